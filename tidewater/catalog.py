@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewater.plans import screen
+from tidewater.plans import code, gaming, music, screen
 from tidewater.sources.landing import read_landing
 
 # ---------------------------------------------------------------- screen time
@@ -46,3 +46,94 @@ def missing_usage_days(spark: SparkSession, landing_dir: str, as_of: str = "2025
     return screen.missing_usage_days(
         read_landing(spark, landing_dir, "app_intervals"), read_landing(spark, landing_dir, "screen_reports"), as_of
     )
+
+
+# ---------------------------------------------------------------------- music
+
+
+def play_history(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return music.play_history(read_landing(spark, landing_dir, "listen_polls"))
+
+
+def plays_quality(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return music.plays_quality(read_landing(spark, landing_dir, "listen_polls"))
+
+
+def play_history_for_day(spark: SparkSession, landing_dir: str, day: str = "2025-03-15") -> DataFrame:
+    return music.play_history_for_day(read_landing(spark, landing_dir, "listen_polls"), day).select(
+        "account_id", "play_history_id", "played_at", "played_date"
+    )
+
+
+def artists_to_refresh(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return music.artists_to_refresh(read_landing(spark, landing_dir, "listen_polls"))
+
+
+def artist_genre_history(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return music.artist_genre_history(read_landing(spark, landing_dir, "artist_fetches"))
+
+
+def artist_current(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return music.artist_current(read_landing(spark, landing_dir, "artist_fetches"))
+
+
+def artist_dimension_changes(spark: SparkSession, landing_dir: str, as_of: str = "2025-04-01") -> DataFrame:
+    return music.artist_dimension_changes(read_landing(spark, landing_dir, "artist_fetches"), as_of)
+
+
+def artist_history_integrity(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return music.artist_history_integrity(read_landing(spark, landing_dir, "artist_fetches"))
+
+
+def referenced_artists(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return music.referenced_artists(
+        read_landing(spark, landing_dir, "listen_polls"), read_landing(spark, landing_dir, "artist_fetches")
+    )
+
+
+# --------------------------------------------------------------------- gaming
+
+
+def game_history(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return gaming.game_history(
+        read_landing(spark, landing_dir, "psn_fetches"), read_landing(spark, landing_dir, "game_titles")
+    )
+
+
+def player_profile(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return gaming.player_profile(read_landing(spark, landing_dir, "psn_fetches"))
+
+
+def game_catalogue_current(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return gaming.game_catalogue_current(read_landing(spark, landing_dir, "game_titles"))
+
+
+# --------------------------------------------------------------- code activity
+
+
+def code_activity(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return code.code_activity(
+        read_landing(spark, landing_dir, "repo_events"), read_landing(spark, landing_dir, "commit_details")
+    )
+
+
+def code_activity_quality(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return code.code_activity_quality(
+        read_landing(spark, landing_dir, "repo_events"), read_landing(spark, landing_dir, "commit_details")
+    )
+
+
+def raw_event_quality(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return code.raw_event_quality(read_landing(spark, landing_dir, "repo_events"))
+
+
+def repository_stats(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return code.repository_stats(
+        read_landing(spark, landing_dir, "repo_events"), read_landing(spark, landing_dir, "repo_snapshots")
+    )
+
+
+def repository_stats_quality(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return code.repository_stats_quality(
+        read_landing(spark, landing_dir, "repo_events"), read_landing(spark, landing_dir, "repo_snapshots")
+    )
