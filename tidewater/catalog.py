@@ -12,8 +12,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewater.plans import code, gaming, music, screen
-from tidewater.sources.landing import read_landing
+from tidewater.plans import code, exports, gaming, music, screen
+from tidewater.sources.landing import latest_day, read_landing
+
+
+def day_before_latest(df: DataFrame, ts_col: str) -> str:
+    """Default daily-run day: the day before the latest arrival day (whose folder it reads)."""
+    from datetime import date, timedelta
+
+    return (date.fromisoformat(latest_day(df, ts_col)) - timedelta(days=1)).isoformat()
 
 # ---------------------------------------------------------------- screen time
 
@@ -59,8 +66,9 @@ def plays_quality(spark: SparkSession, landing_dir: str) -> DataFrame:
     return music.plays_quality(read_landing(spark, landing_dir, "listen_polls"))
 
 
-def play_history_for_day(spark: SparkSession, landing_dir: str, day: str = "2025-03-15") -> DataFrame:
-    return music.play_history_for_day(read_landing(spark, landing_dir, "listen_polls"), day).select(
+def play_history_for_day(spark: SparkSession, landing_dir: str, day: str | None = None) -> DataFrame:
+    polls = read_landing(spark, landing_dir, "listen_polls")
+    return music.play_history_for_day(polls, day or latest_day(polls, "polled_at")).select(
         "account_id", "play_history_id", "played_at", "played_date"
     )
 
@@ -77,8 +85,9 @@ def artist_current(spark: SparkSession, landing_dir: str) -> DataFrame:
     return music.artist_current(read_landing(spark, landing_dir, "artist_fetches"))
 
 
-def artist_dimension_changes(spark: SparkSession, landing_dir: str, as_of: str = "2025-04-01") -> DataFrame:
-    return music.artist_dimension_changes(read_landing(spark, landing_dir, "artist_fetches"), as_of)
+def artist_dimension_changes(spark: SparkSession, landing_dir: str, as_of: str | None = None) -> DataFrame:
+    fetches = read_landing(spark, landing_dir, "artist_fetches")
+    return music.artist_dimension_changes(fetches, as_of or latest_day(fetches, "fetched_at"))
 
 
 def artist_history_integrity(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -137,3 +146,34 @@ def repository_stats_quality(spark: SparkSession, landing_dir: str) -> DataFrame
     return code.repository_stats_quality(
         read_landing(spark, landing_dir, "repo_events"), read_landing(spark, landing_dir, "repo_snapshots")
     )
+
+
+# ------------------------------------------------------------ health, workouts
+
+
+def health_metrics(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return exports.health_metrics(read_landing(spark, landing_dir, "csv_uploads"))
+
+
+def health_metrics_for_day(spark: SparkSession, landing_dir: str, day: str | None = None) -> DataFrame:
+    uploads = read_landing(spark, landing_dir, "csv_uploads")
+    return exports.health_metrics_for_day(uploads, day or day_before_latest(uploads, "received_at"))
+
+
+def workouts(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return exports.workouts(read_landing(spark, landing_dir, "csv_uploads"))
+
+
+def workouts_for_day(spark: SparkSession, landing_dir: str, day: str | None = None) -> DataFrame:
+    uploads = read_landing(spark, landing_dir, "csv_uploads")
+    return exports.workouts_for_day(uploads, day or day_before_latest(uploads, "received_at")).select(
+        "user_id", "workout_activity_id", "start_pst", "activity_date"
+    )
+
+
+def csv_upload_routing(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return exports.route_csv_uploads(read_landing(spark, landing_dir, "csv_uploads"))
+
+
+def csv_upload_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return exports.csv_upload_summary(read_landing(spark, landing_dir, "csv_uploads"))

@@ -10,6 +10,7 @@ data lines. No shuffle is involved until the caller deduplicates.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -90,19 +91,30 @@ def _alias(name: Column) -> Column:
     return out.otherwise(name)
 
 
+def materialize(df: DataFrame, keep: list[str], **exprs: Column) -> DataFrame:
+    """Compute ``exprs`` once per row as real columns.
+
+    A one-element ``inline`` is a generator, which the optimizer does not merge
+    into later projections; without it, a document-level value such as the
+    split of a whole body would be recomputed inside every expression that
+    uses it.
+    """
+    return df.select(*keep, F.inline(F.array(F.struct(*[e.alias(n) for n, e in exprs.items()]))))
+
+
 def locate_csv(docs: DataFrame, text_col: str, spec: ExportSpec) -> DataFrame:
-    """Add ``header_found``, ``header_fields`` (raw) , ``names`` and ``data`` (lines) per document.
+    """Add ``header_found``, ``header_fields`` (raw), ``names`` and ``data`` (lines) per document.
 
     The CSV starts at the first line beginning with one of ``spec.header_starts``
     (line one when none does) and ends before the last ``--Boundary`` line that
     follows it (the end of text when there is none). Both line endings are accepted.
     """
-    lines = F.split(F.col(text_col), r"\r?\n")
-    starts = F.transform(lines, lambda l: F.greatest(*[l.startswith(s) for s in spec.header_starts]))
-    found_at = F.array_position(starts, True).cast("int")
-    d = docs.withColumn("_lines", lines).withColumn("_found_at", found_at)
+    keep = [c for c in docs.columns]
+    d = materialize(docs, keep, _lines=F.split(F.col(text_col), r"\r?\n"))
+    starts = F.transform("_lines", lambda l: reduce(lambda a, b: a | b, [l.startswith(s) for s in spec.header_starts]))
+    d = materialize(d, keep + ["_lines"], _found_at=F.array_position(starts, True).cast("int"))
     hp = F.when(F.col("_found_at") > 0, F.col("_found_at")).otherwise(F.lit(1))
-    d = d.withColumn("_hp", hp)
+    d = materialize(d, keep + ["_lines", "_found_at"], _hp=hp)
     boundary_pos = F.filter(
         F.transform(
             F.col("_lines"),
@@ -113,14 +125,18 @@ def locate_csv(docs: DataFrame, text_col: str, spec: ExportSpec) -> DataFrame:
     end = F.coalesce(F.array_max(boundary_pos), F.size("_lines") + 1)
     n_data = F.greatest(end - F.col("_hp") - 1, F.lit(0))
     header_line = F.try_element_at(F.col("_lines"), F.col("_hp"))
-    fields = F.split(header_line, ",")
-    return (
-        d.withColumn("header_found", F.col("_found_at") > 0)
-        .withColumn("header_fields", fields)
-        .withColumn("names", F.transform(fields, lambda h: _alias(normalize_header(h))))
-        .withColumn("data", F.slice(F.col("_lines"), F.col("_hp") + 1, n_data))
-        .drop("_lines", "_found_at", "_hp")
+    d = materialize(
+        d,
+        keep + ["_lines", "_found_at", "_hp"],
+        header_fields=F.split(header_line, ","),
+        data=F.slice(F.col("_lines"), F.col("_hp") + 1, n_data),
     )
+    d = materialize(
+        d,
+        keep + ["_found_at", "header_fields", "data"],
+        names=F.transform("header_fields", lambda h: _alias(normalize_header(h))),
+    )
+    return d.withColumn("header_found", F.col("_found_at") > 0).drop("_found_at")
 
 
 def _cell(values: Column, pos: Column) -> Column:
@@ -139,20 +155,24 @@ def parse_exports(docs: DataFrame, text_col: str, spec: ExportSpec, keep: list[s
     located = locate_csv(docs, text_col, spec)
     wanted = list(spec.time_columns) + list(spec.text_columns) + list(spec.measures)
     positions = {c: F.array_position(F.col("names"), c).cast("int") for c in wanted}
-    located = located.select(*keep, "data", *[p.alias(f"_pos_{c}") for c, p in positions.items()])
-    measure_pos = F.array(*[F.col(f"_pos_{m}") for m in spec.measures])
-
-    def bad_line(line: Column) -> Column:
-        values = F.split(line, ",")
-        return F.exists(
-            measure_pos,
-            lambda p: (p > 0) & _cell(values, p).isNotNull() & _cell(values, p).try_cast("double").isNull(),
-        )
-
-    located = located.where(~F.exists(F.col("data"), bad_line))
-    rows = located.select(*keep, *[f"_pos_{c}" for c in wanted], F.posexplode("data").alias("line", "_text"))
-    rows = rows.where(F.trim(F.col("_text")) != "")
-    values = F.split(F.col("_text"), ",")
+    pos_cols = [f"_pos_{c}" for c in wanted]
+    located = materialize(
+        located,
+        keep,
+        _cells=F.transform("data", lambda l: F.split(l, ",")),
+        **{f"_pos_{c}": p for c, p in positions.items()},
+    )
+    measure_pos = F.filter(F.array(*[F.col(f"_pos_{m}") for m in spec.measures]), lambda p: p > 0)
+
+    def bad_cell(values: Column, p: Column) -> Column:
+        text = F.get(values, p - 1)
+        return F.coalesce((text != "") & text.try_cast("double").isNull(), F.lit(False))
+
+    good = ~F.exists(F.col("_cells"), lambda values: F.exists(measure_pos, lambda p: bad_cell(values, p)))
+    rows = located.where(good).select(*keep, *pos_cols, F.posexplode("_cells").alias("line", "_values"))
+    blank = (F.size("_values") == 1) & (F.trim(F.get(F.col("_values"), 0)) == "")
+    rows = rows.where(~blank)
+    values = F.col("_values")
     out = [F.col(k) for k in keep] + [F.col("line").cast("long").alias("line")]
     for c in spec.time_columns:
         out.append(local_wall_time(_cell(values, F.col(f"_pos_{c}"))).alias(c))

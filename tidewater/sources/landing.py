@@ -94,3 +94,11 @@ def landed_on(df: DataFrame, ts_col: str, day: str) -> DataFrame:
 
 def arrival_day(ts_col: str):
     return utc_date(ts_col)
+
+
+def latest_day(df: DataFrame, ts_col: str) -> str:
+    """The latest UTC arrival day of a table, as ``yyyy-MM-dd`` (one small aggregate)."""
+    value = df.agg(F.max(utc_date(ts_col))).first()[0]
+    if value is None:
+        raise ValueError(f"no rows with {ts_col}")
+    return value.isoformat()
