@@ -12,7 +12,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewater.plans import code, exports, gaming, music, screen
+from pyspark.sql import functions as F
+
+from tidewater.functions.time import utc_day_start
+from tidewater.plans import code, exports, gaming, geo, location, music, screen
 from tidewater.sources.landing import latest_day, read_landing
 
 
@@ -177,3 +180,85 @@ def csv_upload_routing(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def csv_upload_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
     return exports.csv_upload_summary(read_landing(spark, landing_dir, "csv_uploads"))
+
+
+# ---------------------------------------------------------- location, geocoding
+
+
+def _gps(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return read_landing(spark, landing_dir, "gps_uploads")
+
+
+def _lookups(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return read_landing(spark, landing_dir, "geo_lookups")
+
+
+def _after_latest_gps_day(spark: SparkSession, landing_dir: str) -> str:
+    """Default ``as_of``: 00:00 UTC after the latest GPS arrival day."""
+    from datetime import date, timedelta
+
+    return (date.fromisoformat(latest_day(_gps(spark, landing_dir), "received_at")) + timedelta(days=1)).isoformat()
+
+
+def location_history(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return location.location_history(_gps(spark, landing_dir), _lookups(spark, landing_dir))
+
+
+def location_quality(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return location.location_quality(_gps(spark, landing_dir), _lookups(spark, landing_dir))
+
+
+def gps_quarantine(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return location.gps_quarantine(_gps(spark, landing_dir))
+
+
+def gps_upload_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return location.gps_upload_summary(_gps(spark, landing_dir))
+
+
+def geocache_build(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return geo.geocache_build(_lookups(spark, landing_dir))
+
+
+def expire_geocache(spark: SparkSession, landing_dir: str, as_of: str | None = None) -> DataFrame:
+    at = utc_day_start(as_of or _after_latest_gps_day(spark, landing_dir))
+    cache = geo.geocache_build(_lookups(spark, landing_dir), before=at)
+    _, counts = geo.expire_geocache(cache, at)
+    return counts
+
+
+def geocache_stats(spark: SparkSession, landing_dir: str, day: str | None = None) -> DataFrame:
+    day = day or latest_day(_gps(spark, landing_dir), "received_at")
+    at = utc_day_start(day)
+    cache = geo.geocache_build(_lookups(spark, landing_dir), before=at)
+    fixes = location.location_fixes(_gps(spark, landing_dir)).where(F.col("date") == F.lit(day).cast("date"))
+    return geo.geocache_stats(cache, fixes.select("latitude", "longitude").distinct(), at)
+
+
+def geohash_cells(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return geo.geohash_cells(location.distinct_coordinates(_gps(spark, landing_dir)))
+
+
+def geohash_neighbours(spark: SparkSession, landing_dir: str) -> DataFrame:
+    coords = location.distinct_coordinates(_gps(spark, landing_dir))
+    return geo.neighbourhoods(geo.cells_of(coords))
+
+
+def proximity_lookup(spark: SparkSession, landing_dir: str, as_of: str | None = None) -> DataFrame:
+    at = utc_day_start(as_of or _after_latest_gps_day(spark, landing_dir))
+    cache = geo.geocache_build(_lookups(spark, landing_dir), before=at)
+    return geo.proximity_lookup(location.distinct_coordinates(_gps(spark, landing_dir)), cache, at)
+
+
+def geocode_points(spark: SparkSession, landing_dir: str, as_of: str | None = None) -> DataFrame:
+    at = utc_day_start(as_of or _after_latest_gps_day(spark, landing_dir))
+    coords = location.distinct_coordinates(_gps(spark, landing_dir))
+    return geo.geocode_points(coords, _lookups(spark, landing_dir), at)
+
+
+def forward_geocode(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return geo.forward_geocode(_lookups(spark, landing_dir))
+
+
+def address_components(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return geo.address_components(_lookups(spark, landing_dir))

@@ -9,6 +9,8 @@ and are written five at a time in the geohash base-32 alphabet.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -54,24 +56,22 @@ def cell_y(lat: str | Column, precision: int) -> Column:
     return _cell(c, -90.0, 180.0, lat_bits(precision))
 
 
+# Digits that ``conv(n, 10, 32)`` writes, in value order; translated to BASE32.
+_CONV_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
+
+
 def encode_cells(x: Column, y: Column, precision: int) -> Column:
     """Geohash text of integer cell indices ``x`` (longitude) and ``y`` (latitude)."""
     nx, ny = lng_bits(precision), lat_bits(precision)
     total = 5 * precision
-    code = F.lit(0).cast("long")
+    terms = []
     # Interleave: even positions (from the most significant) take longitude bits.
     for pos in range(total):
-        if pos % 2 == 0:
-            src, shift = x, nx - 1 - pos // 2
-        else:
-            src, shift = y, ny - 1 - pos // 2
-        bit = F.shiftright(src, shift).bitwiseAND(F.lit(1))
-        code = code + F.shiftleft(bit, total - 1 - pos)
-    chars = [
-        F.substr(F.lit(BASE32), F.shiftright(code, 5 * (precision - 1 - i)).bitwiseAND(F.lit(31)).cast("int") + 1, F.lit(1))
-        for i in range(precision)
-    ]
-    return F.concat(*chars)
+        src, shift = (x, nx - 1 - pos // 2) if pos % 2 == 0 else (y, ny - 1 - pos // 2)
+        terms.append(F.shiftleft(F.shiftright(src, shift).bitwiseAND(F.lit(1)), total - 1 - pos))
+    code = reduce(lambda a, b: a.bitwiseOR(b), terms)
+    digits = F.lpad(F.conv(code.cast("string"), 10, 32), precision, "0")
+    return F.when(x.isNotNull() & y.isNotNull(), F.translate(digits, _CONV_DIGITS, BASE32))
 
 
 def geohash(lat: str | Column, lng: str | Column, precision: int) -> Column:
