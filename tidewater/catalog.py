@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.time import utc_day_start
-from tidewater.plans import code, exports, gaming, geo, location, music, screen
-from tidewater.sources.landing import latest_day, read_landing
+from tidewater.plans import code, exports, gaming, geo, location, music, refresh, screen
+from tidewater.session import run_folder
+from tidewater.sources.landing import latest_day, read_landing, stream_landing
+from tidewater.streaming import streams
 
 
 def day_before_latest(df: DataFrame, ts_col: str) -> str:
@@ -262,3 +264,105 @@ def forward_geocode(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def address_components(spark: SparkSession, landing_dir: str) -> DataFrame:
     return geo.address_components(_lookups(spark, landing_dir))
+
+
+# ------------------------------------------------------- refresh and upkeep
+
+
+def full_refresh(spark: SparkSession, landing_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Rebuild the ten activity tables into a new folder under the working folder."""
+    return refresh.full_refresh(spark, landing_dir, run_folder(spark, "full_refresh", work_dir))
+
+
+def silver_schema_check(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return refresh.silver_schema_check(spark, landing_dir)
+
+
+def compact_tables(spark: SparkSession, landing_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Refresh the tables into a new folder, then compact them and report files and rows."""
+    root = run_folder(spark, "compact_tables", work_dir)
+    refresh.full_refresh(spark, landing_dir, root).collect()
+    return refresh.compact_tables(spark, root)
+
+
+def landing_profile(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return refresh.landing_profile(spark, landing_dir)
+
+
+# ----------------------------------------------------------------- streams
+
+
+def _stream_result(spark: SparkSession, path: str, like: DataFrame, columns: list[str]) -> DataFrame:
+    return streams.table_or_empty(spark, path, like).select(*columns)
+
+
+def stream_play_history(spark: SparkSession, landing_dir: str, work_dir: str | None = None) -> DataFrame:
+    run = run_folder(spark, "stream_play_history", work_dir)
+    streams.play_history_stream(
+        stream_landing(spark, landing_dir, "listen_polls"), f"{run}/table", f"{run}/quarantine", f"{run}/checkpoint"
+    )
+    like = music.play_history(read_landing(spark, landing_dir, "listen_polls"))
+    return _stream_result(spark, f"{run}/table", like, ["account_id", "play_history_id", "played_at", "played_date", "song_id"])
+
+
+def stream_play_dedupe(spark: SparkSession, landing_dir: str, work_dir: str | None = None) -> DataFrame:
+    run = run_folder(spark, "stream_play_dedupe", work_dir)
+    streams.play_dedupe_stream(stream_landing(spark, landing_dir, "listen_polls"), f"{run}/plays", f"{run}/checkpoint")
+    return spark.read.parquet(f"{run}/plays")
+
+
+def stream_code_activity(spark: SparkSession, landing_dir: str, work_dir: str | None = None) -> DataFrame:
+    run = run_folder(spark, "stream_code_activity", work_dir)
+    commits = read_landing(spark, landing_dir, "commit_details")
+    streams.code_activity_stream(
+        stream_landing(spark, landing_dir, "repo_events"), commits, f"{run}/table", f"{run}/checkpoint"
+    )
+    like = code.code_activity(read_landing(spark, landing_dir, "repo_events"), commits)
+    return _stream_result(spark, f"{run}/table", like, ["primary_key", "date", "created_at", "commit_sha"])
+
+
+def stream_location_history(spark: SparkSession, landing_dir: str, work_dir: str | None = None) -> DataFrame:
+    run = run_folder(spark, "stream_location_history", work_dir)
+    streams.location_stream(stream_landing(spark, landing_dir, "gps_uploads"), f"{run}/table", f"{run}/checkpoint")
+    like = streams._fixes_with_order(read_landing(spark, landing_dir, "gps_uploads"))
+    return _stream_result(spark, f"{run}/table", like, ["device_id", "timestamp", "date", "latitude", "longitude"])
+
+
+def stream_health_metrics(spark: SparkSession, landing_dir: str, work_dir: str | None = None) -> DataFrame:
+    run = run_folder(spark, "stream_health_metrics", work_dir)
+    streams.health_stream(stream_landing(spark, landing_dir, "csv_uploads"), f"{run}/table", f"{run}/checkpoint")
+    like = exports.health_metrics(read_landing(spark, landing_dir, "csv_uploads"))
+    return _stream_result(
+        spark, f"{run}/table", like, ["user_id", "health_activity_id", "date_time_pst", "heart_rate_avg_bpm"]
+    )
+
+
+def stream_workouts(spark: SparkSession, landing_dir: str, work_dir: str | None = None) -> DataFrame:
+    run = run_folder(spark, "stream_workouts", work_dir)
+    streams.workout_stream(stream_landing(spark, landing_dir, "csv_uploads"), f"{run}/table", f"{run}/checkpoint")
+    like = exports.workouts(read_landing(spark, landing_dir, "csv_uploads"))
+    return _stream_result(spark, f"{run}/table", like, ["user_id", "workout_activity_id", "type", "start_pst"])
+
+
+def stream_game_history(spark: SparkSession, landing_dir: str, work_dir: str | None = None) -> DataFrame:
+    run = run_folder(spark, "stream_game_history", work_dir)
+    titles = read_landing(spark, landing_dir, "game_titles")
+    streams.game_history_stream(
+        stream_landing(spark, landing_dir, "psn_fetches"), titles, f"{run}/table", f"{run}/checkpoint"
+    )
+    like = streams._game_rows(read_landing(spark, landing_dir, "psn_fetches"), titles)
+    return _stream_result(spark, f"{run}/table", like, ["processed_date", "account_id", "title_id", "play_count"])
+
+
+def stream_phone_screen_time(spark: SparkSession, landing_dir: str, work_dir: str | None = None) -> DataFrame:
+    run = run_folder(spark, "stream_phone_screen_time", work_dir)
+    streams.phone_stream(stream_landing(spark, landing_dir, "screen_reports"), f"{run}/table", f"{run}/checkpoint")
+    like = streams._phones_with_order(read_landing(spark, landing_dir, "screen_reports"))
+    return _stream_result(spark, f"{run}/table", like, ["id", "total_usage_seconds", "updated_at"])
+
+
+def stream_desktop_screen_time(spark: SparkSession, landing_dir: str, work_dir: str | None = None) -> DataFrame:
+    run = run_folder(spark, "stream_desktop_screen_time", work_dir)
+    streams.desktop_stream(stream_landing(spark, landing_dir, "screen_reports"), f"{run}/table", f"{run}/checkpoint")
+    like = streams._desktop_with_order(read_landing(spark, landing_dir, "screen_reports"))
+    return _stream_result(spark, f"{run}/table", like, screen.DESKTOP_COLUMNS)
