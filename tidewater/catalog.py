@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.time import utc_day_start
-from tidewater.plans import code, exports, gaming, geo, location, music, refresh, screen
+from tidewater.plans import code, exports, gaming, geo, incremental, location, music, refresh, screen, uploads
 from tidewater.session import run_folder
 from tidewater.sources.landing import latest_day, read_landing, stream_landing
 from tidewater.streaming import streams
@@ -366,3 +366,26 @@ def stream_desktop_screen_time(spark: SparkSession, landing_dir: str, work_dir:
     streams.desktop_stream(stream_landing(spark, landing_dir, "screen_reports"), f"{run}/table", f"{run}/checkpoint")
     like = streams._desktop_with_order(read_landing(spark, landing_dir, "screen_reports"))
     return _stream_result(spark, f"{run}/table", like, screen.DESKTOP_COLUMNS)
+
+
+def land_uploads(spark: SparkSession, landing_dir: str, work_dir: str | None = None) -> DataFrame:
+    run = run_folder(spark, "land_uploads", work_dir)
+    return uploads.land_uploads(
+        read_landing(spark, landing_dir, "csv_uploads"),
+        read_landing(spark, landing_dir, "gps_uploads"),
+        read_landing(spark, landing_dir, "screen_reports"),
+        f"{run}/landing",
+        f"{run}/manifest",
+    )
+
+
+def incremental_refresh(
+    spark: SparkSession, landing_dir: str, work_dir: str | None = None, first_run_until: str = "2025-04-01"
+) -> DataFrame:
+    """Two scheduled runs over fresh state: rows landed before ``first_run_until``, then the rest.
+
+    Returns the second run's rows inserted and replaced per table.
+    """
+    run = run_folder(spark, "incremental_refresh", work_dir)
+    incremental.incremental_refresh(spark, landing_dir, f"{run}/tables", f"{run}/state", until=utc_day_start(first_run_until))
+    return incremental.incremental_refresh(spark, landing_dir, f"{run}/tables", f"{run}/state")

@@ -170,14 +170,13 @@ def upsert(
     """
     spark = source.sparkSession
     policy = policy or incoming_wins(keys)
-    repeated = source.groupBy(*keys).count().where("count > 1").limit(1).count()
-    if repeated:
-        raise ValueError(f"upsert source repeats keys {list(keys)}")
     run = uuid.uuid4().hex
     staged_source = f"{path}.incoming-{run}"
     source.write.parquet(staged_source)
     batch = read_table(spark, staged_source, like=source)
     try:
+        if batch.groupBy(*keys).count().where("count > 1").limit(1).count():
+            raise ValueError(f"upsert source repeats keys {list(keys)}")
         if not path_exists(spark, path):
             n = batch.count() if count else 0
             replace_table(batch, path, partition_cols)
@@ -234,3 +233,35 @@ def compact_table(spark: SparkSession, path: str, partition_cols: Sequence[str],
         "rows_before": rows_before,
         "rows_after": rows_after,
     }
+
+
+def replace_groups(group: Sequence[str]) -> MergePolicy:
+    """Every stored row of a group present in the batch is replaced by the batch's rows."""
+
+    def merge(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        groups = incoming.select(*group).distinct()
+        return stored.join(groups, list(group), "left_anti").unionByName(incoming)
+
+    return merge
+
+
+def newer_wins(keys: Sequence[str], order: Sequence[str]) -> MergePolicy:
+    """Per key the later row by ``order`` survives; on a tie the stored row stays."""
+
+    def merge(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        both = stored.withColumn("_stored", F.lit(1)).unionByName(incoming.withColumn("_stored", F.lit(0)))
+        return last_per_key(both, keys, [*order, "_stored"]).drop("_stored")
+
+    return merge
+
+
+def newer_group_wins(group: Sequence[str], order: Sequence[str]) -> MergePolicy:
+    """Per group the rows of the later version by ``order`` survive; on a tie the stored rows stay."""
+
+    def merge(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        both = stored.withColumn("_stored", F.lit(1)).unionByName(incoming.withColumn("_stored", F.lit(0)))
+        marker = F.struct(*order, "_stored")
+        best = both.groupBy(*group).agg(F.max(marker).alias("_best"))
+        return both.join(best, list(group)).where(marker == F.col("_best")).drop("_best", "_stored")
+
+    return merge
