@@ -43,7 +43,7 @@ def lat_bits(precision: int) -> int:
 def _cell(value: Column, low: float, span: float, bits: int) -> Column:
     cells = 1 << bits
     raw = F.floor((value - F.lit(low)) / F.lit(span) * F.lit(float(cells))).cast("long")
-    return F.least(raw, F.lit(cells - 1))
+    return F.when(raw.isNotNull(), F.least(raw, F.lit(cells - 1)))
 
 
 def cell_x(lng: str | Column, precision: int) -> Column:
