@@ -82,7 +82,7 @@ def scd2_apply(existing: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     keys = [key, "start_date_scd"]
     cols = existing.columns
     incoming = changes.select(*cols)
-    return existing.join(incoming.select(*keys), keys, "left_anti").unionByName(incoming)
+    return existing.join(incoming.select(*keys), keys, "left_anti").unionByName(incoming).select(*cols)
 
 
 def overlap_counts(history: DataFrame, key: str) -> DataFrame:

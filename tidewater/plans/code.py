@@ -104,48 +104,50 @@ def code_activity(events: DataFrame, commits: DataFrame) -> DataFrame:
     )
 
 
-CODE_ACTIVITY_RULES = [
-    (
-        "required_not_null",
-        any_null(
-            "date",
-            "created_at",
-            "id",
-            "event_type",
-            "target_repo",
-            "branch_type",
-            "code_additions",
-            "code_deletions",
-            "number_of_changed_files",
-            "primary_key",
+def code_activity_rules():
+    return [
+        (
+            "required_not_null",
+            any_null(
+                "date",
+                "created_at",
+                "id",
+                "event_type",
+                "target_repo",
+                "branch_type",
+                "code_additions",
+                "code_deletions",
+                "number_of_changed_files",
+                "primary_key",
+            ),
         ),
-    ),
-    ("additions_non_negative", outside("code_additions", 0, None)),
-    ("deletions_non_negative", outside("code_deletions", 0, None)),
-    ("files_non_negative", outside("number_of_changed_files", 0, None)),
-    ("primary_key_unique", Unique(("primary_key",))),
-]
+        ("additions_non_negative", outside("code_additions", 0, None)),
+        ("deletions_non_negative", outside("code_deletions", 0, None)),
+        ("files_non_negative", outside("number_of_changed_files", 0, None)),
+        ("primary_key_unique", Unique(("primary_key",))),
+    ]
 
 
 def code_activity_quality(events: DataFrame, commits: DataFrame) -> DataFrame:
-    return rule_report(code_activity(events, commits), CODE_ACTIVITY_RULES)
+    return rule_report(code_activity(events, commits), code_activity_rules())
 
 
-RAW_EVENT_RULES = [
-    ("id_not_null", F.col("event_id").isNull()),
-    ("type_not_null", F.col("type").isNull()),
-    ("created_at_not_null", F.col("created_at").isNull()),
-]
+def raw_event_rules():
+    return [
+        ("id_not_null", F.col("event_id").isNull()),
+        ("type_not_null", F.col("type").isNull()),
+        ("created_at_not_null", F.col("created_at").isNull()),
+    ]
 
 
 def raw_event_quality(events: DataFrame) -> DataFrame:
     """Required fields of raw events: one row per rule, repeats counted."""
-    return rule_report(events, RAW_EVENT_RULES)
+    return rule_report(events, raw_event_rules())
 
 
 def raw_event_failures(events: DataFrame) -> DataFrame:
     """Side output: raw events failing a rule, with the rule's name."""
-    return failing_rows(events, RAW_EVENT_RULES)
+    return failing_rows(events, raw_event_rules())
 
 
 def active_repositories(events: DataFrame) -> DataFrame:
@@ -192,15 +194,16 @@ def repositories_without_snapshot(events: DataFrame, snapshots: DataFrame) -> Da
     return _stats_join(events, snapshots).where(F.col("snapshot_id").isNull()).select("date", "repository")
 
 
-REPO_STATS_RULES = [
-    ("repository_unique_per_date", Unique(("date", "repository"))),
-    ("stargazers_non_negative", outside("stargazers_count", 0, None)),
-    ("forks_non_negative", outside("forks_count", 0, None)),
-    ("open_issues_non_negative", outside("open_issues_count", 0, None)),
-    ("watchers_non_negative", outside("watchers_count", 0, None)),
-    ("fetched_at_not_null", F.col("fetched_at").isNull()),
-]
+def repo_stats_rules():
+    return [
+        ("repository_unique_per_date", Unique(("date", "repository"))),
+        ("stargazers_non_negative", outside("stargazers_count", 0, None)),
+        ("forks_non_negative", outside("forks_count", 0, None)),
+        ("open_issues_non_negative", outside("open_issues_count", 0, None)),
+        ("watchers_non_negative", outside("watchers_count", 0, None)),
+        ("fetched_at_not_null", F.col("fetched_at").isNull()),
+    ]
 
 
 def repository_stats_quality(events: DataFrame, snapshots: DataFrame) -> DataFrame:
-    return rule_report(repository_stats(events, snapshots), REPO_STATS_RULES)
+    return rule_report(repository_stats(events, snapshots), repo_stats_rules())

@@ -148,20 +148,21 @@ def gps_upload_summary(uploads: DataFrame) -> DataFrame:
     )
 
 
-LOCATION_RULES = [
-    ("latitude_not_null", F.col("latitude").isNull()),
-    ("latitude_range", outside("latitude", -90, 90)),
-    ("longitude_not_null", F.col("longitude").isNull()),
-    ("longitude_range", outside("longitude", -180, 180)),
-    ("device_id_not_null", F.col("device_id").isNull()),
-    ("timestamp_not_null", F.col("timestamp").isNull()),
-    ("speed_min", outside("speed", -1, None)),
-    ("battery_range", outside("battery_level", 0, 1)),
-]
+def location_rules():
+    return [
+        ("latitude_not_null", F.col("latitude").isNull()),
+        ("latitude_range", outside("latitude", -90, 90)),
+        ("longitude_not_null", F.col("longitude").isNull()),
+        ("longitude_range", outside("longitude", -180, 180)),
+        ("device_id_not_null", F.col("device_id").isNull()),
+        ("timestamp_not_null", F.col("timestamp").isNull()),
+        ("speed_min", outside("speed", -1, None)),
+        ("battery_range", outside("battery_level", 0, 1)),
+    ]
 
 
 def location_quality(uploads: DataFrame, lookups: DataFrame) -> DataFrame:
-    return rule_report(location_history(uploads, lookups), LOCATION_RULES)
+    return rule_report(location_history(uploads, lookups), location_rules())
 
 
 def distinct_coordinates(uploads: DataFrame) -> DataFrame:

@@ -120,15 +120,16 @@ def distinct_plays(polls: DataFrame) -> DataFrame:
     )
 
 
-PLAY_RULES = [
-    ("no_nulls", any_null(*PLAY_COLUMNS[1:])),
-    ("popularity_range", outside("popularity_points_by_spotify", 0, 100)),
-    ("total_tracks_min", outside("total_tracks", 1, None)),
-]
+def play_rules():
+    return [
+        ("no_nulls", any_null(*PLAY_COLUMNS[1:])),
+        ("popularity_range", outside("popularity_points_by_spotify", 0, 100)),
+        ("total_tracks_min", outside("total_tracks", 1, None)),
+    ]
 
 
 def _quarantine_rules():
-    return [("null_column", any_null(*PLAY_COLUMNS))] + PLAY_RULES[1:]
+    return [("null_column", any_null(*PLAY_COLUMNS))] + play_rules()[1:]
 
 
 def play_history(polls: DataFrame) -> DataFrame:
@@ -145,7 +146,7 @@ def play_quarantine(polls: DataFrame) -> DataFrame:
 
 def plays_quality(polls: DataFrame) -> DataFrame:
     """Contract report over all distinct plays before quarantine."""
-    return rule_report(distinct_plays(polls), PLAY_RULES)
+    return rule_report(distinct_plays(polls), play_rules())
 
 
 def polls_landed_for(polls: DataFrame, day: str) -> DataFrame:

@@ -60,19 +60,20 @@ def compact_tables(spark: SparkSession, table_root: str) -> DataFrame:
 
 
 # Arrival-time column of each landing table for profiling (commit lookups have none).
-PROFILE_TIME = {
-    "listen_polls": F.col("polled_at"),
-    "artist_fetches": F.col("fetched_at"),
-    "game_titles": F.col("fetched_at"),
-    "psn_fetches": F.col("fetched_at"),
-    "repo_events": F.col("fetched_at"),
-    "commit_details": F.lit(None).cast("timestamp"),
-    "repo_snapshots": F.col("fetched_at"),
-    "csv_uploads": F.col("received_at"),
-    "gps_uploads": F.col("received_at"),
-    "geo_lookups": F.col("requested_at"),
-    "screen_reports": F.col("received_at"),
-}
+def profile_time():
+    return {
+        "listen_polls": F.col("polled_at"),
+        "artist_fetches": F.col("fetched_at"),
+        "game_titles": F.col("fetched_at"),
+        "psn_fetches": F.col("fetched_at"),
+        "repo_events": F.col("fetched_at"),
+        "commit_details": F.lit(None).cast("timestamp"),
+        "repo_snapshots": F.col("fetched_at"),
+        "csv_uploads": F.col("received_at"),
+        "gps_uploads": F.col("received_at"),
+        "geo_lookups": F.col("requested_at"),
+        "screen_reports": F.col("received_at"),
+    }
 
 
 def landing_profile(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -82,7 +83,7 @@ def landing_profile(spark: SparkSession, landing_dir: str) -> DataFrame:
     parts = []
     for name in SCHEMAS:
         df = read_landing(spark, landing_dir, name)
-        ts = PROFILE_TIME.get(name, apple_seconds_to_instant(F.col("start_date")))
+        ts = profile_time().get(name, apple_seconds_to_instant(F.col("start_date")))
         stats = df.agg(F.count(F.lit(1)).alias("row_count"), F.min(ts).alias("earliest"), F.max(ts).alias("latest"))
         repeats = df.groupBy(*df.columns).count().agg(
             F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).cast("long").alias("repeated_rows")

@@ -100,7 +100,7 @@ def incoming_wins(keys: Sequence[str]) -> MergePolicy:
     """Matched rows are replaced by the incoming ones; the rest are inserted."""
 
     def merge(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        return stored.join(incoming.select(*keys), list(keys), "left_anti").unionByName(incoming)
+        return stored.join(incoming.select(*keys), list(keys), "left_anti").unionByName(incoming).select(*stored.columns)
 
     return merge
 
