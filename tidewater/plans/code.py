@@ -207,3 +207,21 @@ def repo_stats_rules():
 
 def repository_stats_quality(events: DataFrame, snapshots: DataFrame) -> DataFrame:
     return rule_report(repository_stats(events, snapshots), repo_stats_rules())
+
+
+# Reference SQL (DuckDB dialect, tables as views) for raw_event_quality.
+RAW_EVENT_QUALITY_SQL = """
+WITH c AS (
+  SELECT count(*) AS n,
+         count(*) FILTER (WHERE event_id IS NULL) AS id_null,
+         count(*) FILTER (WHERE type IS NULL) AS type_null,
+         count(*) FILTER (WHERE created_at IS NULL) AS created_null
+  FROM repo_events),
+r AS (
+  SELECT 'id_not_null' AS rule, n AS rows, id_null AS failures FROM c
+  UNION ALL SELECT 'type_not_null', n, type_null FROM c
+  UNION ALL SELECT 'created_at_not_null', n, created_null FROM c)
+SELECT rule, rows, failures,
+       CASE WHEN rows = 0 THEN 'empty_input' WHEN failures > 0 THEN 'failed' ELSE 'passed' END AS status
+FROM r
+"""

@@ -151,3 +151,35 @@ def game_catalogue_current(titles: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("detail_versions"),
     )
     return agg.select("title_id", *[F.col(f"_last.{c}").alias(c) for c in DETAIL_COLUMNS], "detail_versions")
+
+
+# Reference SQL (DuckDB dialect, tables as views) for player_profile.
+PLAYER_PROFILE_SQL = """
+WITH f AS (
+  SELECT profile, profile.accountId AS account_id, (fetched_at AT TIME ZONE 'UTC')::DATE AS processed_date,
+         row_number() OVER (PARTITION BY profile.accountId, (fetched_at AT TIME ZONE 'UTC')::DATE
+                            ORDER BY fetched_at DESC, fetch_id DESC) AS rn
+  FROM psn_fetches WHERE profile IS NOT NULL AND profile.accountId IS NOT NULL)
+SELECT md5(strftime(processed_date, '%Y-%m-%d') || '_' || account_id) AS profile_id,
+       profile.onlineId AS online_id, account_id,
+       profile.trophySummary.level AS trophy_level, profile.trophySummary.progress AS trophy_progress,
+       profile.trophySummary.earnedTrophies.platinum AS platinum_trophies,
+       profile.trophySummary.earnedTrophies.gold AS gold_trophies,
+       profile.trophySummary.earnedTrophies.silver AS silver_trophies,
+       profile.trophySummary.earnedTrophies.bronze AS bronze_trophies,
+       processed_date
+FROM f WHERE rn = 1
+"""
+
+# Reference SQL (DuckDB dialect, tables as views) for game_catalogue_current.
+GAME_CATALOGUE_CURRENT_SQL = """
+WITH d AS (
+  SELECT *, row_number() OVER (PARTITION BY title_id ORDER BY fetched_at DESC, detail_id DESC) AS rn,
+         count(*) OVER (PARTITION BY title_id) AS detail_versions
+  FROM game_titles)
+SELECT title_id, country, defaultProduct.minimumAge AS minimum_playable_age,
+       defaultProduct.contentRating.name AS content_rating, defaultProduct.isBestSelling AS is_best_selling,
+       defaultProduct.genres AS genres, TRY_CAST(left(defaultProduct.releaseDate, 10) AS DATE) AS game_release_date,
+       defaultProduct.leadPublisherName AS publisher, starRating.score AS psn_store_score, detail_versions
+FROM d WHERE rn = 1
+"""

@@ -207,3 +207,15 @@ def forward_geocode(lookups: DataFrame) -> DataFrame:
         F.when(ok, first["lat"]).alias("latitude"),
         F.when(ok, first["lng"]).alias("longitude"),
     )
+
+
+# Reference SQL (DuckDB dialect, tables as views) for forward_geocode.
+FORWARD_GEOCODE_SQL = """
+WITH f AS (
+  SELECT *, row_number() OVER (PARTITION BY address ORDER BY requested_at DESC, lookup_id DESC) AS rn
+  FROM geo_lookups WHERE kind = 'forward' AND address IS NOT NULL)
+SELECT address,
+       CASE WHEN status = 'OK' AND len(results) >= 1 THEN results[1].location.lat END AS latitude,
+       CASE WHEN status = 'OK' AND len(results) >= 1 THEN results[1].location.lng END AS longitude
+FROM f WHERE rn = 1
+"""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.operators.quality import assert_contract, schema_report
-from tidewater.plans.tables import TABLES
+from tidewater.plans.tables import tables
 from tidewater.sinks.tables import compact_table, read_table, replace_table
 from tidewater.sources.landing import SCHEMAS, read_landing
 
@@ -27,7 +27,7 @@ def full_refresh(spark: SparkSession, landing_dir: str, table_root: str) -> Data
     table is reported with a null row count and does not stop the others.
     """
     results = []
-    for spec in TABLES:
+    for spec in tables():
         path = f"{table_root}/{spec.name}"
         try:
             df = assert_contract(spec.build(spark, landing_dir), spec.contract, spec.name)
@@ -41,7 +41,7 @@ def full_refresh(spark: SparkSession, landing_dir: str, table_root: str) -> Data
 
 def silver_schema_check(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Per table and column: declared against actual type, nulls in required columns, extras."""
-    reports = [schema_report(spec.build(spark, landing_dir), spec.contract, spec.name) for spec in TABLES]
+    reports = [schema_report(spec.build(spark, landing_dir), spec.contract, spec.name) for spec in tables()]
     out = reports[0]
     for r in reports[1:]:
         out = out.unionByName(r)
@@ -51,7 +51,7 @@ def silver_schema_check(spark: SparkSession, landing_dir: str) -> DataFrame:
 def compact_tables(spark: SparkSession, table_root: str) -> DataFrame:
     """Compact every activity table under ``table_root``; row counts before and after are reported."""
     rows = []
-    for spec in TABLES:
+    for spec in tables():
         path = f"{table_root}/{spec.name}"
         stats = compact_table(spark, path, spec.partition_cols, spec.contract.schema)
         rows.append((spec.name, stats["files_before"], stats["files_after"], stats["rows_before"], stats["rows_after"]))

@@ -245,3 +245,17 @@ __all__ = [
     "app_usage_daily",
     "missing_usage_days",
 ]
+
+
+# Reference SQL (DuckDB dialect, tables as views) for app_usage_daily with the default zone.
+APP_USAGE_DAILY_SQL = """
+SELECT collector_id,
+       strftime(to_timestamp(start_date + 978307200) AT TIME ZONE 'America/Los_Angeles', '%Y-%m-%d') AS usage_date,
+       value_string AS bundle_id,
+       CASE WHEN source_device_id IS NOT NULL THEN coalesce(source_model, 'Mac') ELSE 'Mac' END AS device_model,
+       sum(end_date - start_date) AS total_usage_seconds
+FROM app_intervals
+WHERE stream_name = '/app/usage' AND value_string IS NOT NULL
+GROUP BY ALL
+HAVING sum(end_date - start_date) > 0
+"""

@@ -59,114 +59,117 @@ def _r(spark: SparkSession, base: str, name: str) -> DataFrame:
     return read_landing(spark, base, name)
 
 
-TABLES: list[TableSpec] = [
-    TableSpec(
-        "play_history",
-        lambda s, b: music.play_history(_r(s, b, "listen_polls")),
-        ("account_id", "play_history_id"),
-        ("played_date",),
-        music.PLAYS_CONTRACT,
-        ("listen_polls",),
-    ),
-    TableSpec(
-        "artist_genre_history",
-        lambda s, b: music.artist_genre_history(_r(s, b, "artist_fetches")),
-        ("artist_id", "start_date_scd"),
-        (),
-        Contract(_schema("artist_id string, name string, genres array<string>, start_date_scd date, end_date_scd date"), False),
-        ("artist_fetches",),
-    ),
-    TableSpec(
-        "game_history",
-        lambda s, b: gaming.game_history(_r(s, b, "psn_fetches"), _r(s, b, "game_titles")),
-        ("processed_date", "account_id", "title_id"),
-        ("processed_date",),
-        Contract(
-            _schema(
-                "play_history_id string, account_id string, title_id string, title_name string, country string, "
-                "minimum_playable_age bigint, content_rating string, is_best_selling boolean, genres array<string>, "
-                "game_release_date date, publisher string, psn_store_score double, play_count bigint, "
-                "first_played_date_time timestamp, last_played_date_time timestamp, "
-                "play_duration_in_seconds double, processed_date date"
+def tables() -> list[TableSpec]:
+    """The table specs (built on call: parsing their DDL needs an active session)."""
+    return [
+        TableSpec(
+            "play_history",
+            lambda s, b: music.play_history(_r(s, b, "listen_polls")),
+            ("account_id", "play_history_id"),
+            ("played_date",),
+            music.PLAYS_CONTRACT,
+            ("listen_polls",),
+        ),
+        TableSpec(
+            "artist_genre_history",
+            lambda s, b: music.artist_genre_history(_r(s, b, "artist_fetches")),
+            ("artist_id", "start_date_scd"),
+            (),
+            Contract(_schema("artist_id string, name string, genres array<string>, start_date_scd date, end_date_scd date"), False),
+            ("artist_fetches",),
+        ),
+        TableSpec(
+            "game_history",
+            lambda s, b: gaming.game_history(_r(s, b, "psn_fetches"), _r(s, b, "game_titles")),
+            ("processed_date", "account_id", "title_id"),
+            ("processed_date",),
+            Contract(
+                _schema(
+                    "play_history_id string, account_id string, title_id string, title_name string, country string, "
+                    "minimum_playable_age bigint, content_rating string, is_best_selling boolean, genres array<string>, "
+                    "game_release_date date, publisher string, psn_store_score double, play_count bigint, "
+                    "first_played_date_time timestamp, last_played_date_time timestamp, "
+                    "play_duration_in_seconds double, processed_date date"
+                ),
+                False,
+            ),
+            ("psn_fetches", "game_titles"),
+        ),
+        TableSpec(
+            "player_profile",
+            lambda s, b: gaming.player_profile(_r(s, b, "psn_fetches")),
+            ("profile_id",),
+            ("processed_date",),
+            Contract(
+                _schema(
+                    "profile_id string, online_id string, account_id string, trophy_level bigint, trophy_progress bigint, "
+                    "platinum_trophies bigint, gold_trophies bigint, silver_trophies bigint, bronze_trophies bigint, "
+                    "processed_date date"
+                ),
+                False,
             ),
-            False,
+            ("psn_fetches",),
         ),
-        ("psn_fetches", "game_titles"),
-    ),
-    TableSpec(
-        "player_profile",
-        lambda s, b: gaming.player_profile(_r(s, b, "psn_fetches")),
-        ("profile_id",),
-        ("processed_date",),
-        Contract(
-            _schema(
-                "profile_id string, online_id string, account_id string, trophy_level bigint, trophy_progress bigint, "
-                "platinum_trophies bigint, gold_trophies bigint, silver_trophies bigint, bronze_trophies bigint, "
-                "processed_date date"
+        TableSpec(
+            "code_activity",
+            lambda s, b: code.code_activity(_r(s, b, "repo_events"), _r(s, b, "commit_details")),
+            ("primary_key",),
+            ("date",),
+            Contract(
+                _schema(
+                    "date date, created_at timestamp, id string, event_type string, target_repo string, "
+                    "target_branch string, branch_type string, commit_sha string, code_additions bigint, "
+                    "code_deletions bigint, number_of_changed_files bigint, primary_key string",
+                    {"target_branch", "commit_sha"},
+                ),
+                True,
             ),
-            False,
+            ("repo_events", "commit_details"),
         ),
-        ("psn_fetches",),
-    ),
-    TableSpec(
-        "code_activity",
-        lambda s, b: code.code_activity(_r(s, b, "repo_events"), _r(s, b, "commit_details")),
-        ("primary_key",),
-        ("date",),
-        Contract(
-            _schema(
-                "date date, created_at timestamp, id string, event_type string, target_repo string, "
-                "target_branch string, branch_type string, commit_sha string, code_additions bigint, "
-                "code_deletions bigint, number_of_changed_files bigint, primary_key string",
-                {"target_branch", "commit_sha"},
+        TableSpec(
+            "health_metrics",
+            lambda s, b: exports.health_metrics(_r(s, b, "csv_uploads")),
+            ("user_id", "health_activity_id"),
+            ("activity_date",),
+            Contract(_schema(_HEALTH_DDL, set(exports.HEALTH_MEASURES)), False),
+            ("csv_uploads",),
+        ),
+        TableSpec(
+            "workouts",
+            lambda s, b: exports.workouts(_r(s, b, "csv_uploads")),
+            ("user_id", "workout_activity_id"),
+            ("activity_date",),
+            Contract(_schema(_WORKOUT_DDL, set(exports.WORKOUT_MEASURES) | {"duration"}), False),
+            ("csv_uploads",),
+        ),
+        TableSpec(
+            "location_history",
+            lambda s, b: location.location_history(_r(s, b, "gps_uploads"), _r(s, b, "geo_lookups")),
+            ("device_id", "timestamp"),
+            ("date",),
+            Contract(
+                _schema(_LOCATION_DDL, set(location.LOCATION_COLUMNS) - {"latitude", "longitude", "device_id", "timestamp"}),
+                False,
             ),
-            True,
+            ("gps_uploads", "geo_lookups"),
         ),
-        ("repo_events", "commit_details"),
-    ),
-    TableSpec(
-        "health_metrics",
-        lambda s, b: exports.health_metrics(_r(s, b, "csv_uploads")),
-        ("user_id", "health_activity_id"),
-        ("activity_date",),
-        Contract(_schema(_HEALTH_DDL, set(exports.HEALTH_MEASURES)), False),
-        ("csv_uploads",),
-    ),
-    TableSpec(
-        "workouts",
-        lambda s, b: exports.workouts(_r(s, b, "csv_uploads")),
-        ("user_id", "workout_activity_id"),
-        ("activity_date",),
-        Contract(_schema(_WORKOUT_DDL, set(exports.WORKOUT_MEASURES) | {"duration"}), False),
-        ("csv_uploads",),
-    ),
-    TableSpec(
-        "location_history",
-        lambda s, b: location.location_history(_r(s, b, "gps_uploads"), _r(s, b, "geo_lookups")),
-        ("device_id", "timestamp"),
-        ("date",),
-        Contract(
-            _schema(_LOCATION_DDL, set(location.LOCATION_COLUMNS) - {"latitude", "longitude", "device_id", "timestamp"}),
-            False,
+        TableSpec(
+            "phone_screen_time",
+            lambda s, b: screen.phone_screen_time(_r(s, b, "screen_reports")),
+            ("id",),
+            ("usage_date",),
+            Contract(_schema(_PHONE_DDL, {"device_name"}), True),
+            ("screen_reports",),
         ),
-        ("gps_uploads", "geo_lookups"),
-    ),
-    TableSpec(
-        "phone_screen_time",
-        lambda s, b: screen.phone_screen_time(_r(s, b, "screen_reports")),
-        ("id",),
-        ("usage_date",),
-        Contract(_schema(_PHONE_DDL, {"device_name"}), True),
-        ("screen_reports",),
-    ),
-    TableSpec(
-        "desktop_screen_time",
-        lambda s, b: screen.desktop_screen_time(_r(s, b, "screen_reports")),
-        ("id",),
-        ("usage_date",),
-        Contract(_schema(_PHONE_DDL + ", bundle_id string, app_name string", {"device_name", "app_name"}), True),
-        ("screen_reports",),
-    ),
-]
-
-BY_NAME = {t.name: t for t in TABLES}
+        TableSpec(
+            "desktop_screen_time",
+            lambda s, b: screen.desktop_screen_time(_r(s, b, "screen_reports")),
+            ("id",),
+            ("usage_date",),
+            Contract(_schema(_PHONE_DDL + ", bundle_id string, app_name string", {"device_name", "app_name"}), True),
+            ("screen_reports",),
+        ),
+    ]
+
+def by_name() -> dict[str, TableSpec]:
+    return {t.name: t for t in tables()}
