@@ -72,15 +72,26 @@ def read_landing(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
 
 
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
+
+
 def stream_landing(spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read one landing table as a file stream: new files in its folder become new micro-batches."""
+    """Read one landing table as a file stream: each new file becomes part of a micro-batch.
+
+    ``<base>/<name>.parquet`` may be a folder that new files land in, or a
+    single file, in which case its folder is watched for that file name.
+    """
     reader = spark.readStream.schema(SCHEMAS[name])
-    path = table_path(base, name)
-    reader = reader.option("pathGlobFilter", path.rsplit("/", 1)[1]) if path.endswith(".parquet") else reader
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    folder = path.rsplit("/", 1)[0]
-    return reader.parquet(folder)
+    path = table_path(base, name)
+    if _is_dir(spark, path):
+        return reader.parquet(path)
+    folder, file_name = path.rsplit("/", 1)
+    return reader.option("pathGlobFilter", file_name).parquet(folder)
 
 
 def landed_on(df: DataFrame, ts_col: str, day: str) -> DataFrame:
