@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.time import utc_day_start
 from tidewater.plans import code, exports, gaming, geo, incremental, location, music, refresh, screen, uploads
 from tidewater.session import run_folder
+from tidewater.sinks.tables import read_table, replace_table
 from tidewater.sources.landing import latest_day, read_landing, stream_landing
 from tidewater.streaming import streams
 
@@ -222,10 +223,18 @@ def geocache_build(spark: SparkSession, landing_dir: str) -> DataFrame:
     return geo.geocache_build(_lookups(spark, landing_dir))
 
 
-def expire_geocache(spark: SparkSession, landing_dir: str, as_of: str | None = None) -> DataFrame:
+def expire_geocache(
+    spark: SparkSession, landing_dir: str, as_of: str | None = None, work_dir: str | None = None
+) -> DataFrame:
+    """Build the cache from lookups before ``as_of``, rewrite it without expired entries, count both."""
     at = utc_day_start(as_of or _after_latest_gps_day(spark, landing_dir))
     cache = geo.geocache_build(_lookups(spark, landing_dir), before=at)
-    _, counts = geo.expire_geocache(cache, at)
+    path = f"{run_folder(spark, 'geocache', work_dir)}/geocache"
+    replace_table(cache, path)
+    stored = read_table(spark, path, like=cache)
+    kept, counts = geo.expire_geocache(stored, at)
+    counts = spark.createDataFrame([tuple(counts.first())], counts.schema)
+    replace_table(kept, path)
     return counts
 
 
@@ -389,3 +398,23 @@ def incremental_refresh(
     run = run_folder(spark, "incremental_refresh", work_dir)
     incremental.incremental_refresh(spark, landing_dir, f"{run}/tables", f"{run}/state", until=utc_day_start(first_run_until))
     return incremental.incremental_refresh(spark, landing_dir, f"{run}/tables", f"{run}/state")
+
+
+def export_quarantine(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Health and workout uploads skipped as unreadable, with the reason."""
+    return exports.export_quarantine(read_landing(spark, landing_dir, "csv_uploads"))
+
+
+def geocache_refresh(
+    spark: SparkSession, landing_dir: str, as_of: str | None = None, work_dir: str | None = None
+) -> DataFrame:
+    """The location job's second output: the cache as of ``as_of`` plus entries from the responses that
+    served its cache misses, written as a table keyed by geohash and returned."""
+    at = utc_day_start(as_of or _after_latest_gps_day(spark, landing_dir))
+    lookups = _lookups(spark, landing_dir)
+    cache = geo.geocache_build(lookups, before=at)
+    points = geo.geocode_points(location.distinct_coordinates(_gps(spark, landing_dir)), lookups, at)
+    refreshed = geo.refresh_geocache(cache, geo.fresh_entries(points, lookups, at))
+    path = f"{run_folder(spark, 'geocache', work_dir)}/geocache"
+    replace_table(refreshed, path)
+    return read_table(spark, path, like=refreshed)

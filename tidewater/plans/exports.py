@@ -120,3 +120,26 @@ def csv_upload_summary(uploads: DataFrame) -> DataFrame:
         workout.select("upload_id", "csv_rows", "csv_columns")
     ).unionByName(other)
     return shaped.select("upload_id", F.col("csv_rows").alias("rows"), F.col("csv_columns").alias("columns"))
+
+
+def export_quarantine(uploads: DataFrame) -> DataFrame:
+    """Health and workout uploads that give no rows, with the reason: undecodable, no header, bad number."""
+    from tidewater.sources.exports import locate_csv
+
+    typed = uploads.where(F.col("data_type").isin("health", "workout"))
+    text = decode_body(F.col("body"), F.col("is_base64_encoded"))
+    docs = typed.select("upload_id", "data_type", text.alias("text"))
+    bad_b64 = docs.where(F.col("text").isNull()).select("upload_id", F.lit("bad_base64").alias("reason"))
+    out = bad_b64
+    for kind, spec, rows_fn in (("health", HEALTH, health_rows), ("workout", WORKOUT, workout_rows)):
+        chosen = docs.where((F.col("data_type") == kind) & F.col("text").isNotNull())
+        located = locate_csv(chosen, "text", spec)
+        no_header = located.where(~F.col("header_found")).select("upload_id", F.lit("no_header").alias("reason"))
+        parsed = rows_fn(typed).select("upload_id").distinct()
+        empty = (
+            located.where(F.col("header_found"))
+            .join(parsed, "upload_id", "left_anti")
+            .select("upload_id", F.lit("no_rows").alias("reason"))
+        )
+        out = out.unionByName(no_header).unionByName(empty)
+    return out

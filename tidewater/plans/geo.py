@@ -219,3 +219,16 @@ SELECT address,
        CASE WHEN status = 'OK' AND len(results) >= 1 THEN results[1].location.lng END AS longitude
 FROM f WHERE rn = 1
 """
+
+
+def fresh_entries(points: DataFrame, lookups: DataFrame, as_of: Column) -> DataFrame:
+    """Cache entries from the exact responses that served a batch's cache misses, under their own cell."""
+    served = points.where(F.col("source") == "fresh").select("latitude", "longitude")
+    used = reverse_ok(lookups, before=as_of).join(served, ["latitude", "longitude"], "left_semi")
+    return geocache_build(used)
+
+
+def refresh_geocache(cache: DataFrame, entries: DataFrame) -> DataFrame:
+    """Merge new entries into the cache: one entry per cell, the most recently cached wins."""
+    both = cache.select(*entries.columns).unionByName(entries)
+    return last_per_key(both, ["geohash"], ["cached_at", "place_id"])
