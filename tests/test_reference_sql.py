@@ -6,10 +6,11 @@ import duckdb
 import pytest
 
 from tidewater import catalog
-from tidewater.plans.code import RAW_EVENT_QUALITY_SQL
-from tidewater.plans.gaming import GAME_CATALOGUE_CURRENT_SQL, PLAYER_PROFILE_SQL
-from tidewater.plans.geo import FORWARD_GEOCODE_SQL
-from tidewater.plans.screen import APP_USAGE_DAILY_SQL
+from tidewater.plans.code import RAW_EVENT_QUALITY_SQL, REPOSITORY_STATS_SQL
+from tidewater.plans.gaming import GAME_CATALOGUE_CURRENT_SQL, GAME_HISTORY_SQL, PLAYER_PROFILE_SQL
+from tidewater.plans.geo import ADDRESS_COMPONENTS_SQL, FORWARD_GEOCODE_SQL
+from tidewater.plans.location import GPS_UPLOAD_SUMMARY_SQL
+from tidewater.plans.screen import APP_USAGE_DAILY_SQL, SCREEN_UPLOAD_ROUTING_SQL
 from tidewater.sources.landing import SCHEMAS
 
 CASES = [
@@ -18,6 +19,11 @@ CASES = [
     (catalog.game_catalogue_current, GAME_CATALOGUE_CURRENT_SQL),
     (catalog.forward_geocode, FORWARD_GEOCODE_SQL),
     (catalog.raw_event_quality, RAW_EVENT_QUALITY_SQL),
+    (catalog.repository_stats, REPOSITORY_STATS_SQL),
+    (catalog.game_history, GAME_HISTORY_SQL),
+    (catalog.address_components, ADDRESS_COMPONENTS_SQL),
+    (catalog.screen_upload_routing, SCREEN_UPLOAD_ROUTING_SQL),
+    (catalog.gps_upload_summary, GPS_UPLOAD_SUMMARY_SQL),
 ]
 
 

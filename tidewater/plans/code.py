@@ -225,3 +225,20 @@ SELECT rule, rows, failures,
        CASE WHEN rows = 0 THEN 'empty_input' WHEN failures > 0 THEN 'failed' ELSE 'passed' END AS status
 FROM r
 """
+
+# Reference SQL (DuckDB dialect, tables as views) for repository_stats.
+REPOSITORY_STATS_SQL = """
+WITH active AS (
+  SELECT DISTINCT (created_at::TIMESTAMPTZ AT TIME ZONE 'UTC')::DATE AS date, repo.name AS repository
+  FROM repo_events WHERE created_at IS NOT NULL AND repo.name IS NOT NULL),
+cand AS (
+  SELECT a.date, a.repository, s.*,
+         row_number() OVER (PARTITION BY a.date, a.repository ORDER BY s.fetched_at DESC, s.snapshot_id DESC) AS rn
+  FROM active a JOIN repo_snapshots s
+    ON s.full_name = a.repository AND s.fetched_at < (a.date + INTERVAL 1 DAY)::TIMESTAMP AT TIME ZONE 'UTC')
+SELECT date, repository, stargazers_count, forks_count, open_issues_count, watchers_count,
+       created_at::TIMESTAMPTZ AT TIME ZONE 'UTC' AS created_at,
+       updated_at::TIMESTAMPTZ AT TIME ZONE 'UTC' AS updated_at,
+       fetched_at AT TIME ZONE 'UTC' AS fetched_at
+FROM cand WHERE rn = 1
+"""

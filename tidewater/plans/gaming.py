@@ -183,3 +183,28 @@ SELECT title_id, country, defaultProduct.minimumAge AS minimum_playable_age,
        defaultProduct.leadPublisherName AS publisher, starRating.score AS psn_store_score, detail_versions
 FROM d WHERE rn = 1
 """
+
+# Reference SQL (DuckDB dialect, tables as views) for game_history.
+GAME_HISTORY_SQL = """
+WITH f AS (
+  SELECT profile.accountId AS account_id, (fetched_at AT TIME ZONE 'UTC')::DATE AS processed_date,
+         fetched_at AS fetch_time, titles,
+         row_number() OVER (PARTITION BY profile.accountId, (fetched_at AT TIME ZONE 'UTC')::DATE
+                            ORDER BY fetched_at DESC, fetch_id DESC) AS rn
+  FROM psn_fetches WHERE profile IS NOT NULL),
+s AS (SELECT account_id, processed_date, fetch_time, UNNEST(titles) AS t FROM f WHERE rn = 1),
+m AS (
+  SELECT s.*, g.country, g.defaultProduct AS p, g.starRating AS r,
+         row_number() OVER (PARTITION BY s.account_id, s.processed_date, s.t.title_id
+                            ORDER BY g.fetched_at DESC, g.detail_id DESC) AS rn
+  FROM s JOIN game_titles g ON g.title_id = s.t.title_id AND g.fetched_at <= s.fetch_time)
+SELECT md5(strftime(processed_date, '%Y-%m-%d') || '_' || t.title_id) AS play_history_id, account_id,
+       t.title_id AS title_id, t.name AS title_name, country, p.minimumAge AS minimum_playable_age,
+       p.contentRating.name AS content_rating, p.isBestSelling AS is_best_selling, p.genres AS genres,
+       TRY_CAST(left(p.releaseDate, 10) AS DATE) AS game_release_date, p.leadPublisherName AS publisher,
+       r.score AS psn_store_score, t.play_count AS play_count,
+       t.first_played_date_time::TIMESTAMPTZ AT TIME ZONE 'UTC' AS first_played_date_time,
+       t.last_played_date_time::TIMESTAMPTZ AT TIME ZONE 'UTC' AS last_played_date_time,
+       t.play_duration AS play_duration_in_seconds, processed_date
+FROM m WHERE rn = 1
+"""

@@ -44,21 +44,17 @@ def pivot_address(result: Column, with_short: bool = True) -> list[Column]:
     return cols
 
 
-def reverse_ok(lookups: DataFrame, before: Column | None = None) -> DataFrame:
-    """Successful reverse lookups with coordinates and at least one result."""
-    ok = lookups.where(
-        (F.col("kind") == "reverse")
-        & (F.col("status") == "OK")
-        & F.col("latitude").isNotNull()
-        & F.col("longitude").isNotNull()
-        & (F.size("results") >= 1)
-    )
+def reverse_ok(lookups: DataFrame, before: Column | None = None, with_coordinates: bool = True) -> DataFrame:
+    """Successful reverse lookups with at least one result (and, by default, coordinates)."""
+    ok = lookups.where((F.col("kind") == "reverse") & (F.col("status") == "OK") & (F.size("results") >= 1))
+    if with_coordinates:
+        ok = ok.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     return ok.where(F.col("requested_at") < before) if before is not None else ok
 
 
 def address_components(lookups: DataFrame) -> DataFrame:
     """Each successful reverse lookup's first result pivoted into address columns."""
-    ok = reverse_ok(lookups)
+    ok = reverse_ok(lookups, with_coordinates=False)
     return ok.select("lookup_id", *pivot_address(F.get(F.col("results"), 0)))
 
 
@@ -232,3 +228,23 @@ def refresh_geocache(cache: DataFrame, entries: DataFrame) -> DataFrame:
     """Merge new entries into the cache: one entry per cell, the most recently cached wins."""
     both = cache.select(*entries.columns).unionByName(entries)
     return last_per_key(both, ["geohash"], ["cached_at", "place_id"])
+
+
+# Reference SQL (DuckDB dialect, tables as views) for address_components.
+ADDRESS_COMPONENTS_SQL = """
+WITH ok AS (
+  SELECT lookup_id, results[1] AS r FROM geo_lookups
+  WHERE kind = 'reverse' AND status = 'OK' AND len(results) >= 1)
+SELECT lookup_id, r.formatted_address, r.place_id,
+  list_filter(r.address_components, lambda c: list_contains(c.types, 'country'))[-1].long_name AS country,
+  list_filter(r.address_components, lambda c: list_contains(c.types, 'country'))[-1].short_name AS country_short,
+  list_filter(r.address_components, lambda c: list_contains(c.types, 'administrative_area_level_1'))[-1].long_name AS state,
+  list_filter(r.address_components, lambda c: list_contains(c.types, 'administrative_area_level_1'))[-1].short_name AS state_short,
+  list_filter(r.address_components, lambda c: list_contains(c.types, 'administrative_area_level_2'))[-1].long_name AS county,
+  list_filter(r.address_components, lambda c: list_contains(c.types, 'administrative_area_level_2'))[-1].short_name AS county_short,
+  list_filter(r.address_components, lambda c: list_contains(c.types, 'locality'))[-1].long_name AS city,
+  list_filter(r.address_components, lambda c: list_contains(c.types, 'locality'))[-1].short_name AS city_short,
+  list_filter(r.address_components, lambda c: list_contains(c.types, 'postal_code'))[-1].long_name AS postal_code,
+  list_filter(r.address_components, lambda c: list_contains(c.types, 'postal_code'))[-1].short_name AS postal_code_short
+FROM ok
+"""

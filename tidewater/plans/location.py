@@ -168,3 +168,16 @@ def location_quality(uploads: DataFrame, lookups: DataFrame) -> DataFrame:
 def distinct_coordinates(uploads: DataFrame) -> DataFrame:
     """Distinct (latitude, longitude) of the location table with the number of fixes at each."""
     return location_fixes(uploads).groupBy("latitude", "longitude").agg(F.count(F.lit(1)).alias("points"))
+
+
+# Reference SQL (DuckDB dialect, tables as views) for gps_upload_summary.
+GPS_UPLOAD_SUMMARY_SQL = """
+WITH u AS (
+  SELECT upload_id, received_at,
+         coalesce(CASE WHEN json_valid(body) THEN json_type(body, '$.locations') END = 'ARRAY', false) AS ok,
+         body
+  FROM gps_uploads)
+SELECT upload_id, (received_at AT TIME ZONE 'UTC')::DATE AS landing_day, ok AS accepted,
+       CASE WHEN ok THEN json_array_length(body, '$.locations') END AS point_count
+FROM u
+"""

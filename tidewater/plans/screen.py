@@ -259,3 +259,25 @@ WHERE stream_name = '/app/usage' AND value_string IS NOT NULL
 GROUP BY ALL
 HAVING sum(end_date - start_date) > 0
 """
+
+# Reference SQL (DuckDB dialect, tables as views) for screen_upload_routing.
+SCREEN_UPLOAD_ROUTING_SQL = """
+WITH r AS (
+  SELECT report_id, received_at, json_valid(body) AS ok_json,
+         CASE WHEN json_valid(body) THEN json_extract_string(body, '$.device_id') END AS device_id,
+         CASE WHEN json_valid(body) THEN lower(json_extract_string(body, '$.device_type')) END AS dtype,
+         CASE WHEN json_valid(body) THEN json_extract_string(body, '$.usage_date') END AS udate
+  FROM screen_reports),
+a AS (
+  SELECT *, ok_json AND coalesce(device_id, '') <> '' AS ok,
+         coalesce(dtype, 'iphone') AS dt,
+         coalesce(nullif(udate, ''), strftime((received_at AT TIME ZONE 'UTC')::DATE, '%Y-%m-%d')) AS ud
+  FROM r)
+SELECT report_id, ok AS accepted,
+       CASE WHEN ok THEN dt END AS device_type,
+       CASE WHEN ok THEN ud END AS usage_date,
+       CASE WHEN ok THEN dt || '/' || replace(ud, '-', '_') || '/' END AS folder,
+       CASE WHEN ok THEN received_at AT TIME ZONE 'UTC' END AS processed_at,
+       CASE WHEN NOT ok_json THEN 'invalid_json' WHEN NOT ok THEN 'missing_device_id' END AS reason
+FROM a
+"""
