@@ -20,22 +20,34 @@ REFRESH_SCHEMA = T.StructType(
 )
 
 
-def full_refresh(spark: SparkSession, landing_dir: str, table_root: str) -> DataFrame:
+def run_concurrently(tasks, max_workers: int = 4) -> list:
+    """Run independent table jobs as concurrent Spark jobs; results keep the order of ``tasks``."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max_workers) as pool:
+        return list(pool.map(lambda task: task(), tasks))
+
+
+def full_refresh(spark: SparkSession, landing_dir: str, table_root: str, max_workers: int = 4) -> DataFrame:
     """Rebuild every activity table from all landing data and replace it through staging.
 
-    Each table is checked against its contract before writing. A failing
-    table is reported with a null row count and does not stop the others.
+    Each table is checked against its contract before writing. Tables are
+    independent, so up to ``max_workers`` of them run as concurrent Spark
+    jobs. A failing table is reported with a null row count and does not stop
+    the others.
     """
-    results = []
-    for spec in tables():
+
+    def refresh_one(spec):
         path = f"{table_root}/{spec.name}"
         try:
             df = assert_contract(spec.build(spark, landing_dir), spec.contract, spec.name)
             replace_table(df, path, spec.partition_cols)
-            results.append((spec.name, read_table(spark, path, like=df).count()))
+            return spec.name, read_table(spark, path, like=df).count()
         except Exception:
             log.exception("refresh of %s failed; continuing with the other tables", spec.name)
-            results.append((spec.name, None))
+            return spec.name, None
+
+    results = run_concurrently([lambda spec=spec: refresh_one(spec) for spec in tables()], max_workers)
     return spark.createDataFrame(results, REFRESH_SCHEMA)
 
 
