@@ -28,3 +28,16 @@ def test_plan_has_no_python_udf_or_cartesian_product(spark, data_dir, job):
 def test_scan_prunes_columns(spark, data_dir):
     plan = catalog.phone_screen_time(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<report_id:bigint,received_at:timestamp,body:string>" in plan
+
+
+@pytest.mark.parametrize(
+    "job", [catalog.phone_screen_time, catalog.desktop_screen_time, catalog.location_history], ids=lambda j: j.__name__
+)
+def test_each_body_is_parsed_once(spark, data_dir, job):
+    plan = job(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") == 1
+
+
+def test_each_export_is_split_into_lines_once(spark, data_dir):
+    plan = catalog.health_metrics(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") <= 3

@@ -41,23 +41,23 @@ def require_match(matched: Column, value: Column, message: Column) -> Column:
 def lookup_with_defaults(
     facts: DataFrame, dim: DataFrame, keys: Sequence[str], defaults: dict[str, object]
 ) -> DataFrame:
-    """Left lookup; ``defaults`` fill the looked-up columns when nothing matches.
+    """Left lookup on text keys; ``defaults`` fill the looked-up columns when nothing matches.
 
-    Facts with a null key never match, so they bypass the join instead of
-    piling up in the single partition that null keys would hash to.
+    A null key never matches. Instead of letting all null-key facts hash into
+    one partition, each is probed with a per-row value that cannot occur in
+    the dimension (a NUL-prefixed row hash), so they spread like any other key
+    and the facts are read in one pass.
     """
-    null_key = F.lit(False)
-    for k in keys:
-        null_key = null_key | F.col(k).isNull()
-    with_key = facts.where(~null_key)
-    without_key = facts.where(null_key)
-    joined = with_key.join(dim, list(keys), "left")
+    spread = F.concat(F.lit("\u0000"), F.xxhash64(*[F.col(c) for c in facts.columns]).cast("string"))
+    probes = [f"_probe_{k}" for k in keys]
+    left = facts.select(
+        "*", *[F.when(F.col(k).isNull(), spread).otherwise(F.col(k)).alias(p) for k, p in zip(keys, probes)]
+    )
+    right = dim.select(*[F.col(k).alias(p) for k, p in zip(keys, probes)], *[c for c in dim.columns if c not in keys])
+    joined = left.join(right, probes, "left").drop(*probes)
     for c, d in defaults.items():
         joined = joined.withColumn(c, F.coalesce(F.col(c), F.lit(d)))
-    filler = without_key
-    for c, d in defaults.items():
-        filler = filler.withColumn(c, F.lit(d).cast(joined.schema[c].dataType))
-    return joined.unionByName(filler.select(*joined.columns))
+    return joined
 
 
 def lookup_many_to_one(facts: DataFrame, dim: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -15,7 +15,7 @@ from tidewater.functions.time import iso_instant, utc_date
 from tidewater.operators.dedupe import first_per_key
 from tidewater.operators.quality import outside, rule_report
 from tidewater.plans.geo import exact_addresses
-from tidewater.sources.bodies import field, parse_json
+from tidewater.sources.bodies import field, with_parsed_json
 
 FIX_COLUMNS = [
     "device_id",
@@ -44,8 +44,7 @@ MINUS_ONE_DEFAULTS = ["speed", "speed_accuracy", "course", "course_accuracy"]
 
 def parse_uploads(uploads: DataFrame) -> DataFrame:
     """Per upload: ``accepted`` (valid JSON with a ``locations`` array), its features and a reason."""
-    v = parse_json("body")
-    d = uploads.select("upload_id", "received_at", "object_key", v.alias("_v"))
+    d = with_parsed_json(uploads.select("upload_id", "received_at", "object_key", "body")).drop("body")
     locs = F.try_variant_get(F.col("_v"), "$.locations", "array<variant>")
     return d.select(
         "upload_id",

@@ -15,7 +15,7 @@ from tidewater.functions.keys import surrogate_key
 from tidewater.functions.text import last_dotted_part
 from tidewater.functions.time import report_time, utc_date
 from tidewater.operators.dedupe import last_per_key
-from tidewater.sources.bodies import field, non_empty_text, parse_json, value_kind
+from tidewater.sources.bodies import field, non_empty_text, value_kind, with_parsed_json
 
 _INTEGER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
@@ -38,8 +38,7 @@ def parse_reports(reports: DataFrame) -> DataFrame:
     ``kind`` is ``phone`` (device type ``iphone`` in any case, or absent),
     ``desktop`` (``mac`` in any case) or null for anything else.
     """
-    v = parse_json("body")
-    parsed = reports.select("report_id", "received_at", v.alias("_v"))
+    parsed = with_parsed_json(reports.select("report_id", "received_at", "body")).drop("body")
     v = F.col("_v")
     dtype = F.lower(field(v, "$.device_type"))
     updated_at = report_time(field(v, "$.updated_at"))
@@ -155,8 +154,7 @@ def screen_quarantine(reports: DataFrame) -> DataFrame:
 
 def route_screen_uploads(reports: DataFrame) -> DataFrame:
     """Landing folder of each report: ``<device_type>/<yyyy_MM_dd>/``, or a rejection reason."""
-    v = parse_json("body")
-    d = reports.select("report_id", "received_at", v.alias("_v"))
+    d = with_parsed_json(reports.select("report_id", "received_at", "body")).drop("body")
     v = F.col("_v")
     device_id = non_empty_text(v, "$.device_id")
     accepted = v.isNotNull() & device_id.isNotNull()
@@ -178,8 +176,7 @@ def route_screen_uploads(reports: DataFrame) -> DataFrame:
 def screen_upload_summary(reports: DataFrame) -> DataFrame:
     """Per accepted report: total seconds and number of apps."""
     routed = route_screen_uploads(reports).where("accepted").select("report_id")
-    v = parse_json("body")
-    d = reports.join(routed, "report_id", "left_semi").select("report_id", v.alias("_v"))
+    d = with_parsed_json(reports.join(routed, "report_id", "left_semi").select("report_id", "body")).drop("body")
     v = F.col("_v")
     apps = F.try_variant_get(v, "$.data", "array<variant>")
     seconds = F.transform(apps, lambda a: field(a, "$.total_usage_seconds", "double"))

@@ -52,3 +52,13 @@ def decode_body(body: Column, is_base64: Column) -> Column:
 
 def base64_ok(body: Column, is_base64: Column) -> Column:
     return ~is_base64 | decode_body(body, is_base64).isNotNull()
+
+
+def with_parsed_json(df, body_col: str = "body", alias: str = "_v"):
+    """Add the parsed body as a column computed once per row.
+
+    The parse sits in a one-row ``inline`` (a generator). Without that
+    barrier the optimizer substitutes the parse into every field read and every
+    pushed-down filter, and one body is parsed many times over.
+    """
+    return df.select(*df.columns, F.inline(F.array(F.struct(parse_json(body_col).alias(alias)))))
