@@ -42,3 +42,51 @@ def test_phone_stream_equals_batch_in_any_arrival_order(spark, work_dir):
     assert {r.id: r.total_usage_seconds for r in got.collect()}.get(
         [r.id for r in batch.collect() if r.device_id == "P"][0]
     ) == 7200
+
+
+def _land(spark, landing, name, batches):
+    for rows in batches:
+        table(spark, name, rows).coalesce(1).write.mode("append").parquet(f"{landing}/{name}.parquet")
+
+
+def test_code_activity_stream_keeps_newer_copy_arriving_first(spark, work_dir):
+    from pyspark.sql import Row
+
+    from builders import ts
+    from tidewater.plans import code
+
+    landing = f"{work_dir}/landing"
+    fetched = ts("2026-01-05T00:00:00Z")
+    newer = [("9", "CreateEvent", "2026-01-01T12:00:00Z", Row(name="o/r"), Row(ref="main", head=None, commits=None, pull_request=None), fetched)]
+    older = [("9", "CreateEvent", "2026-01-01T10:00:00Z", Row(name="o/r"), Row(ref="main", head=None, commits=None, pull_request=None), fetched)]
+    _land(spark, landing, "repo_events", [newer, older])
+    commits = spark.createDataFrame([], "repo string, sha string, stats struct<additions:bigint,deletions:bigint>, files array<string>")
+    target = f"{work_dir}/code"
+    streams.code_activity_stream(stream_landing(spark, landing, "repo_events", 1), commits, target, f"{work_dir}/ck")
+    batch = code.code_activity(spark.read.parquet(f"{landing}/repo_events.parquet"), commits)
+    got = read_table(spark, target, like=batch).select(*batch.columns)
+    assert [r.created_at.hour for r in got.collect()] == [12]
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in batch.collect())
+
+
+def test_location_stream_first_candidate_survives_late_upload(spark, work_dir):
+    import json
+
+    from builders import feature, ts
+
+    landing = f"{work_dir}/landing"
+    fix = lambda speed: {"locations": [feature(1.0, 2.0, timestamp="2026-01-01T10:00:00Z", device_id="d", speed=speed)]}
+    # The upload received first lands in the second file.
+    _land(
+        spark,
+        landing,
+        "gps_uploads",
+        [
+            [(2, ts("2026-01-02T09:00:00Z"), "2026_01_02/b.json", json.dumps(fix(5.0)))],
+            [(1, ts("2026-01-01T11:00:00Z"), "2026_01_01/a.json", json.dumps(fix(1.0)))],
+        ],
+    )
+    target = f"{work_dir}/loc"
+    streams.location_stream(stream_landing(spark, landing, "gps_uploads", 1), target, f"{work_dir}/ck")
+    got = read_table(spark, target, like=streams._fixes_with_order(spark.read.parquet(f"{landing}/gps_uploads.parquet")))
+    assert [(r.speed, r.upload_id) for r in got.collect()] == [(1.0, 1)]

@@ -70,6 +70,14 @@ def read_table(spark: SparkSession, path: str, like: DataFrame | None = None, sc
 
 
 def _write(df: DataFrame, path: str, partition_cols: Sequence[str], mode: str, max_records: int | None = None) -> None:
+    """Write Parquet; partitioned writes are rebalanced by partition value first.
+
+    The ``rebalance`` hint lets adaptive execution gather each partition
+    value's rows into few tasks (few files) while still splitting a value too
+    large for one task, instead of every task writing a file per value.
+    """
+    if partition_cols:
+        df = df.hint("rebalance", *partition_cols)
     writer = df.write.mode(mode)
     if max_records:
         writer = writer.option("maxRecordsPerFile", str(max_records))
@@ -186,12 +194,19 @@ def upsert(
             touched = [tuple(r) for r in batch.select(*partition_cols).distinct().collect()]
             if not touched:
                 return MergeResult(0, 0)
-            cond = F.lit(False)
-            for values in touched:
-                match = F.lit(True)
-                for c, v in zip(partition_cols, values):
-                    match = match & (F.col(c).eqNullSafe(F.lit(v)))
-                cond = cond | match
+            if len(partition_cols) == 1:
+                values = [v[0] for v in touched]
+                present = [v for v in values if v is not None]
+                cond = F.col(partition_cols[0]).isin(present) if present else F.lit(False)
+                if len(present) < len(values):
+                    cond = cond | F.col(partition_cols[0]).isNull()
+            else:
+                cond = F.lit(False)
+                for values in touched:
+                    match = F.lit(True)
+                    for c, v in zip(partition_cols, values):
+                        match = match & (F.col(c).eqNullSafe(F.lit(v)))
+                    cond = cond | match
             stored = stored.where(cond)
         replaced = stored.join(batch.select(*keys), list(keys), "left_semi").count() if count else 0
         inserted = (batch.count() - replaced) if count else 0
@@ -216,14 +231,15 @@ def upsert(
 def compact_table(spark: SparkSession, path: str, partition_cols: Sequence[str], schema, max_records_per_file: int = 5_000_000) -> dict:
     """Rewrite a table into few files per partition, contents unchanged.
 
-    Rows are shuffled by partition value so each partition is written by one
-    task, with ``maxRecordsPerFile`` bounding file size for large partitions.
+    Rows are rebalanced by partition value (see ``_write``) so each value is
+    written by as few tasks as its size allows, with ``maxRecordsPerFile``
+    bounding file size.
     """
     before = data_files(spark, path)
     df = read_table(spark, path, schema=schema)
     rows_before = df.count()
     files = max(1, rows_before // max_records_per_file + 1)
-    layout = df.repartition(*partition_cols) if partition_cols else df.repartition(files)
+    layout = df if partition_cols else df.repartition(files)
     replace_table(layout, path, partition_cols, max_records_per_file)
     after = data_files(spark, path)
     rows_after = read_table(spark, path, schema=schema).count()
