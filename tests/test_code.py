@@ -78,3 +78,14 @@ def test_repository_stats_asof(spark):
     assert got == [("2026-01-01", 1), ("2026-01-03", 3)]
     missing = [(r.repository) for r in code.repositories_without_snapshot(events, snaps).collect()]
     assert missing == ["o/none"]
+
+
+def test_many_to_one_lookup_fails_on_repeated_key(spark):
+    from tidewater.operators.joins import lookup_many_to_one
+
+    facts = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
+    good = spark.createDataFrame([("a", "x"), ("b", "y")], "k string, d string")
+    assert sorted(tuple(r) for r in lookup_many_to_one(facts, good, ["k"]).collect()) == [("a", 1, "x"), ("b", 2, "y")]
+    bad = spark.createDataFrame([("a", "x"), ("a", "z")], "k string, d string")
+    with pytest.raises(Exception):
+        lookup_many_to_one(facts, bad, ["k"]).select("v").collect()

@@ -63,10 +63,12 @@ def lookup_with_defaults(
 def lookup_many_to_one(facts: DataFrame, dim: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left lookup that fails the job when the dimension repeats a key."""
     counted = dim.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
+    # The check is folded into a join key, which the join always reads.
+    first = keys[0]
     checked = counted.withColumn(
-        "_n", require_match(F.col("_n") == 1, F.col("_n"), F.lit("lookup dimension repeats a key"))
-    )
-    return facts.join(checked, list(keys), "left").drop("_n")
+        first, require_match(F.col("_n") == 1, F.col(first), F.lit("lookup dimension repeats a key"))
+    ).drop("_n")
+    return facts.join(checked, list(keys), "left")
 
 
 def lookup_referenced(dim: DataFrame, facts: DataFrame, key: str) -> DataFrame:

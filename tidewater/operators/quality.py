@@ -167,3 +167,21 @@ def assert_contract(df: DataFrame, contract: Contract, table: str) -> DataFrame:
     if problems:
         raise ValueError(f"{table} breaks its contract: " + "; ".join(problems))
     return df.select(*[f.name for f in contract.schema.fields], *[c for c in df.columns if c not in {f.name for f in contract.schema.fields}])
+
+
+def batch_profile(df: DataFrame, ts: str, keys: Sequence[str] = ()) -> DataFrame:
+    """One row: rows, columns, earliest and latest ``ts`` and, with ``keys``, rows repeating a key."""
+    stats = df.agg(
+        F.count(F.lit(1)).cast("long").alias("row_count"),
+        F.min(ts).alias("earliest"),
+        F.max(ts).alias("latest"),
+    ).withColumn("column_count", F.lit(len(df.columns)).cast("long"))
+    if not keys:
+        return stats.withColumn("duplicates", F.lit(0).cast("long"))
+    dup = df.groupBy(*keys).count().agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).cast("long").alias("duplicates"))
+    return stats.crossJoin(dup)
+
+
+def batch_preview(df: DataFrame, rows: int = 5) -> DataFrame:
+    """A few rows to show next to a profile (the limit is the point of a preview)."""
+    return df.limit(rows)

@@ -242,3 +242,14 @@ SELECT date, repository, stargazers_count, forks_count, open_issues_count, watch
        fetched_at AT TIME ZONE 'UTC' AS fetched_at
 FROM cand WHERE rn = 1
 """
+
+
+def filter_event_day(events: DataFrame, day: str) -> DataFrame:
+    """Events of one UTC day: ``day <= created_at < day + 1``; undated events are dropped, a malformed
+    time fails the job."""
+    from tidewater.functions.time import utc_day_start
+
+    start = utc_day_start(day)
+    created = iso_instant("created_at", strict=True)
+    dated = events.where(F.col("created_at").isNotNull())
+    return dated.where((created >= start) & (created < start + F.expr("INTERVAL 1 DAY")))

@@ -230,3 +230,16 @@ def referenced_artists(polls: DataFrame, fetches: DataFrame) -> DataFrame:
         F.coalesce("genres", F.array().cast("array<string>")).alias("genres"),
         F.col("play_mentions").cast("long"),
     )
+
+
+def filter_lookback(plays: DataFrame, as_of: str, hours: int = 6, limit: int = 50) -> DataFrame:
+    """A poll's window: per account, the newest ``limit`` plays after ``as_of`` minus ``hours``.
+
+    The cap is the endpoint's own page size, so the limit here is the feature.
+    """
+    from pyspark.sql import Window
+
+    start = F.lit(as_of).cast("timestamp") - F.expr(f"INTERVAL {int(hours)} HOURS")
+    recent = plays.where(F.col("played_at") > start)
+    rank = F.row_number().over(Window.partitionBy("account_id").orderBy(F.col("played_at").desc(), F.col("play_history_id")))
+    return recent.withColumn("_rank", rank).where(F.col("_rank") <= limit).drop("_rank")
