@@ -36,7 +36,7 @@ def test_phone_stream_equals_batch_in_any_arrival_order(spark, work_dir):
     # Replaying from the same checkpoint changes nothing.
     streams.phone_stream(stream_landing(spark, landing, "screen_reports"), target, f"{work_dir}/ck")
     batch = screen.phone_screen_time(spark.read.parquet(f"{landing}/screen_reports.parquet"))
-    got = read_table(spark, target, like=streams._phones_with_order(spark.read.parquet(f"{landing}/screen_reports.parquet")))
+    got = read_table(spark, target, like=streams.phones_with_order(spark.read.parquet(f"{landing}/screen_reports.parquet")))
     got = got.select(*batch.columns)
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in batch.collect())
     assert {r.id: r.total_usage_seconds for r in got.collect()}.get(
@@ -88,5 +88,5 @@ def test_location_stream_first_candidate_survives_late_upload(spark, work_dir):
     )
     target = f"{work_dir}/loc"
     streams.location_stream(stream_landing(spark, landing, "gps_uploads", 1), target, f"{work_dir}/ck")
-    got = read_table(spark, target, like=streams._fixes_with_order(spark.read.parquet(f"{landing}/gps_uploads.parquet")))
+    got = read_table(spark, target, like=streams.fixes_with_order(spark.read.parquet(f"{landing}/gps_uploads.parquet")))
     assert [(r.speed, r.upload_id) for r in got.collect()] == [(1.0, 1)]

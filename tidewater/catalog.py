@@ -333,7 +333,7 @@ def stream_code_activity(spark: SparkSession, landing_dir: str, work_dir: str |
 def stream_location_history(spark: SparkSession, landing_dir: str, work_dir: str | None = None) -> DataFrame:
     run = run_folder(spark, "stream_location_history", work_dir)
     streams.location_stream(stream_landing(spark, landing_dir, "gps_uploads"), f"{run}/table", f"{run}/checkpoint")
-    like = streams._fixes_with_order(read_landing(spark, landing_dir, "gps_uploads"))
+    like = streams.fixes_with_order(read_landing(spark, landing_dir, "gps_uploads"))
     return _stream_result(spark, f"{run}/table", like, ["device_id", "timestamp", "date", "latitude", "longitude"])
 
 
@@ -359,21 +359,21 @@ def stream_game_history(spark: SparkSession, landing_dir: str, work_dir: str | N
     streams.game_history_stream(
         stream_landing(spark, landing_dir, "psn_fetches"), titles, f"{run}/table", f"{run}/checkpoint"
     )
-    like = streams._game_rows(read_landing(spark, landing_dir, "psn_fetches"), titles)
+    like = streams.game_rows(read_landing(spark, landing_dir, "psn_fetches"), titles)
     return _stream_result(spark, f"{run}/table", like, ["processed_date", "account_id", "title_id", "play_count"])
 
 
 def stream_phone_screen_time(spark: SparkSession, landing_dir: str, work_dir: str | None = None) -> DataFrame:
     run = run_folder(spark, "stream_phone_screen_time", work_dir)
     streams.phone_stream(stream_landing(spark, landing_dir, "screen_reports"), f"{run}/table", f"{run}/checkpoint")
-    like = streams._phones_with_order(read_landing(spark, landing_dir, "screen_reports"))
+    like = streams.phones_with_order(read_landing(spark, landing_dir, "screen_reports"))
     return _stream_result(spark, f"{run}/table", like, ["id", "total_usage_seconds", "updated_at"])
 
 
 def stream_desktop_screen_time(spark: SparkSession, landing_dir: str, work_dir: str | None = None) -> DataFrame:
     run = run_folder(spark, "stream_desktop_screen_time", work_dir)
     streams.desktop_stream(stream_landing(spark, landing_dir, "screen_reports"), f"{run}/table", f"{run}/checkpoint")
-    like = streams._desktop_with_order(read_landing(spark, landing_dir, "screen_reports"))
+    like = streams.desktop_with_order(read_landing(spark, landing_dir, "screen_reports"))
     return _stream_result(spark, f"{run}/table", like, screen.DESKTOP_COLUMNS)
 
 

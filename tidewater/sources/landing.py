@@ -109,7 +109,9 @@ def arrival_day(ts_col: str):
 
 def latest_day(df: DataFrame, ts_col: str) -> str:
     """The latest UTC arrival day of a table, as ``yyyy-MM-dd`` (one small aggregate)."""
-    value = df.agg(F.max(utc_date(ts_col))).first()[0]
+    import datetime as dt
+
+    value = df.agg(F.max(F.unix_micros(F.col(ts_col)))).first()[0]
     if value is None:
         raise ValueError(f"no rows with {ts_col}")
-    return value.isoformat()
+    return (dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=value)).date().isoformat()

@@ -108,7 +108,7 @@ def code_activity_stream(stream: DataFrame, commits: DataFrame, table: str, chec
 LOCATION_ORDER = ["received_at", "upload_id", "position"]
 
 
-def _fixes_with_order(batch: DataFrame) -> DataFrame:
+def fixes_with_order(batch: DataFrame) -> DataFrame:
     valid = location.feature_candidates(batch).where(F.col("reason").isNull())
     cols = location.FIX_COLUMNS + LOCATION_ORDER
     return first_per_key(valid.select(*cols), ["device_id", "timestamp"], LOCATION_ORDER)
@@ -118,7 +118,7 @@ def location_stream(stream: DataFrame, table: str, checkpoint: str) -> None:
     """The first candidate per device and fix time by arrival survives late and repeated uploads."""
     merge_batches(
         stream,
-        _fixes_with_order,
+        fixes_with_order,
         table,
         ["device_id", "timestamp"],
         ["date"],
@@ -158,7 +158,7 @@ def workout_stream(stream: DataFrame, table: str, checkpoint: str) -> None:
     )
 
 
-def _game_rows(batch: DataFrame, titles: DataFrame) -> DataFrame:
+def game_rows(batch: DataFrame, titles: DataFrame) -> DataFrame:
     history = gaming.game_history(batch, titles)
     daily = gaming.daily_fetches(batch).select(
         "account_id", "processed_date", F.col("fetched_at").alias("_fetched_at"), F.col("fetch_id").alias("_fetch_id")
@@ -170,7 +170,7 @@ def game_history_stream(stream: DataFrame, titles: DataFrame, table: str, checkp
     """A later fetch of the same account and day replaces all of that day's title rows."""
     merge_batches(
         stream,
-        lambda b: _game_rows(b, titles),
+        lambda b: game_rows(b, titles),
         table,
         ["processed_date", "account_id", "title_id"],
         ["processed_date"],
@@ -182,7 +182,7 @@ def game_history_stream(stream: DataFrame, titles: DataFrame, table: str, checkp
 PHONE_ORDER = ["updated_at", "_neg_received", "_neg_report"]
 
 
-def _phones_with_order(batch: DataFrame) -> DataFrame:
+def phones_with_order(batch: DataFrame) -> DataFrame:
     parsed = screen.parse_reports(batch).where((F.col("kind") == "phone") & F.col("reason").isNull())
     rows = parsed.select(
         surrogate_key("device_id", "usage_date").alias("id"),
@@ -201,11 +201,11 @@ def _phones_with_order(batch: DataFrame) -> DataFrame:
 def phone_stream(stream: DataFrame, table: str, checkpoint: str) -> None:
     """An older report arriving later never overwrites a newer stored one."""
     merge_batches(
-        stream, _phones_with_order, table, ["id"], ["usage_date"], latest_wins(["id"], PHONE_ORDER), checkpoint
+        stream, phones_with_order, table, ["id"], ["usage_date"], latest_wins(["id"], PHONE_ORDER), checkpoint
     )
 
 
-def _desktop_with_order(batch: DataFrame) -> DataFrame:
+def desktop_with_order(batch: DataFrame) -> DataFrame:
     chosen = screen.chosen_desktop_reports(batch).select(
         "device_id",
         "usage_date",
@@ -221,7 +221,7 @@ def desktop_stream(stream: DataFrame, table: str, checkpoint: str) -> None:
     """The newest whole report per desktop and day replaces the apps of older ones."""
     merge_batches(
         stream,
-        _desktop_with_order,
+        desktop_with_order,
         table,
         ["id"],
         ["usage_date"],
