@@ -117,9 +117,13 @@ def test_missing_usage_days(spark):
     reports = table(
         spark,
         "screen_reports",
-        [screen_report(1, "2025-03-30T10:00:00Z", device_id="M", device_type="mac", updated_at="2025-03-30T10:00:00Z", data=[])],
+        [
+            screen_report(1, "2025-03-30T10:00:00Z", device_id="M", device_type="mac", updated_at="2025-03-30T10:00:00Z", data=[]),
+            # An unparsable time still counts once the report is accepted with its day.
+            screen_report(2, "2025-03-29T10:00:00Z", device_id="M", device_type="Mac", updated_at="soon", usage_date="2025-03-29"),
+        ],
     )
     days = [r.day for r in screen.missing_usage_days(intervals, reports, "2025-04-01").collect()]
-    assert len(days) == 29
-    assert dt.date(2025, 3, 30) not in days
+    assert len(days) == 28
+    assert dt.date(2025, 3, 30) not in days and dt.date(2025, 3, 29) not in days
     assert days == sorted(days)

@@ -222,7 +222,10 @@ def missing_usage_days(intervals: DataFrame, reports: DataFrame, as_of: str, loo
             F.sequence(F.date_sub(F.lit(as_of).cast("date"), lookback), F.date_sub(F.lit(as_of).cast("date"), 1))
         ).alias("day"),
     )
-    parsed = parse_reports(reports).where((F.col("kind") == "desktop") & F.col("reason").isNull())
+    # Accepted desktop reports: valid JSON with a device id, whether or not their time parses.
+    parsed = parse_reports(reports).where(
+        F.col("valid_json") & (F.col("kind") == "desktop") & F.col("device_id").isNotNull() & (F.col("device_id") != "")
+    )
     done = parsed.select(F.col("device_id").alias("collector_id"), F.col("usage_date").alias("_usage_date")).distinct()
     days = days.withColumn("_usage_date", F.date_format("day", "yyyy-MM-dd"))
     return (
