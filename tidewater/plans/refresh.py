@@ -28,7 +28,7 @@ def run_concurrently(tasks, max_workers: int = 4) -> list:
         return list(pool.map(lambda task: task(), tasks))
 
 
-def full_refresh(spark: SparkSession, landing_dir: str, table_root: str, max_workers: int = 4) -> DataFrame:
+def full_refresh(spark: SparkSession, landing_dir: str, table_root: str, max_workers: int = 10) -> DataFrame:
     """Rebuild every activity table from all landing data and replace it through staging.
 
     Each table is checked against its contract before writing. Tables are
