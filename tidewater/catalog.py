@@ -11,7 +11,6 @@ streams, landing, compaction) take ``work_dir`` and otherwise use the session's
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
 from pyspark.sql import functions as F
 
 from tidewater.functions.time import utc_day_start
@@ -28,6 +27,7 @@ def day_before_latest(df: DataFrame, ts_col: str) -> str:
 
     return (date.fromisoformat(latest_day(df, ts_col)) - timedelta(days=1)).isoformat()
 
+
 # ---------------------------------------------------------------- screen time
 
 
@@ -55,10 +55,13 @@ def app_usage_daily(spark: SparkSession, landing_dir: str, zone: str = "America/
     return screen.app_usage_daily(read_landing(spark, landing_dir, "app_intervals"), zone)
 
 
-def missing_usage_days(spark: SparkSession, landing_dir: str, as_of: str = "2025-04-01") -> DataFrame:
-    return screen.missing_usage_days(
-        read_landing(spark, landing_dir, "app_intervals"), read_landing(spark, landing_dir, "screen_reports"), as_of
-    )
+def missing_usage_days(spark: SparkSession, landing_dir: str, as_of: str | None = None) -> DataFrame:
+    """Backfill list as of ``as_of`` (default: the day after the latest report arrived)."""
+    from datetime import date, timedelta
+
+    reports = read_landing(spark, landing_dir, "screen_reports")
+    as_of = as_of or (date.fromisoformat(latest_day(reports, "received_at")) + timedelta(days=1)).isoformat()
+    return screen.missing_usage_days(read_landing(spark, landing_dir, "app_intervals"), reports, as_of)
 
 
 # ---------------------------------------------------------------------- music
