@@ -243,3 +243,34 @@ def filter_lookback(plays: DataFrame, as_of: str, hours: int = 6, limit: int = 5
     recent = plays.where(F.col("played_at") > start)
     rank = F.row_number().over(Window.partitionBy("account_id").orderBy(F.col("played_at").desc(), F.col("play_history_id")))
     return recent.withColumn("_rank", rank).where(F.col("_rank") <= limit).drop("_rank")
+
+
+# Reference SQL (DuckDB dialect, tables as views) for play_history.
+PLAY_HISTORY_SQL = """
+WITH i AS (
+  SELECT account_id, polled_at, poll_id, UNNEST(items) AS it, generate_subscripts(items, 1) AS pos FROM listen_polls),
+d AS (
+  SELECT *, row_number() OVER (PARTITION BY account_id, it.played_at, it.track.id ORDER BY polled_at, poll_id, pos) AS rn
+  FROM i),
+p AS (
+  SELECT account_id,
+         md5(coalesce(it.played_at, 'None') || '_' || coalesce(it.track.id, 'None')) AS play_history_id,
+         it.played_at::TIMESTAMPTZ AT TIME ZONE 'UTC' AS played_at,
+         (it.played_at::TIMESTAMPTZ AT TIME ZONE 'UTC')::DATE AS played_date,
+         it.track.duration_ms / 1000.0 AS duration_seconds,
+         it.track.duration_ms AS duration_ms,
+         list_transform(it.track.artists, lambda a: a.name) AS artist_names,
+         it.track.id AS song_id, it.track.name AS song_name, it.track.album.name AS album_name,
+         it.track.popularity AS popularity_points_by_spotify, it.track.explicit AS is_explicit,
+         it.track.album.release_date AS song_release_date,
+         len(it.track.album.available_markets) AS no_of_available_markets,
+         it.track.album.album_type AS album_type, it.track.album.total_tracks AS total_tracks
+  FROM d WHERE rn = 1)
+SELECT * FROM p
+WHERE account_id IS NOT NULL AND play_history_id IS NOT NULL AND played_at IS NOT NULL AND played_date IS NOT NULL
+  AND duration_seconds IS NOT NULL AND duration_ms IS NOT NULL AND artist_names IS NOT NULL AND song_id IS NOT NULL
+  AND song_name IS NOT NULL AND album_name IS NOT NULL AND popularity_points_by_spotify IS NOT NULL
+  AND is_explicit IS NOT NULL AND song_release_date IS NOT NULL AND no_of_available_markets IS NOT NULL
+  AND album_type IS NOT NULL AND total_tracks IS NOT NULL
+  AND popularity_points_by_spotify BETWEEN 0 AND 100 AND total_tracks >= 1
+"""

@@ -281,3 +281,40 @@ SELECT report_id, ok AS accepted,
        CASE WHEN NOT ok_json THEN 'invalid_json' WHEN NOT ok THEN 'missing_device_id' END AS reason
 FROM a
 """
+
+# Reference SQL (DuckDB dialect, tables as views) for phone_screen_time.
+PHONE_SCREEN_TIME_SQL = r"""
+WITH p AS (
+  SELECT report_id, received_at,
+         json_extract_string(body, '$.device_id') AS device_id,
+         json_extract_string(body, '$.device_name') AS device_name,
+         lower(json_extract_string(body, '$.device_type')) AS dtype,
+         trim(json_extract_string(body, '$.updated_at')) AS ut,
+         json_extract_string(body, '$.usage_date') AS ud,
+         json_type(body, '$.usage_seconds') AS st,
+         json_extract_string(body, '$.usage_seconds') AS sv
+  FROM screen_reports WHERE json_valid(body)),
+iso AS (
+  SELECT *, '^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?))?(Z|z|[+-]\d{2}(?::?\d{2})?)?$' AS pat FROM p),
+t AS (
+  SELECT *,
+    coalesce(
+      CASE WHEN regexp_full_match(ut, pat) THEN TRY_CAST(
+        regexp_extract(ut, pat, 1) || ' ' || coalesce(nullif(regexp_extract(ut, pat, 2), ''), '00:00:00') AS TIMESTAMP) END,
+      try_strptime(replace(trim(regexp_replace(ut, '[\s\p{Z}]+', ' ', 'g')), ' at ', ' '), '%b %d, %Y %I:%M %p')
+    ) AS updated_at,
+    CASE WHEN st IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(sv AS BIGINT)
+         WHEN st = 'DOUBLE' THEN TRY_CAST(trunc(TRY_CAST(sv AS DOUBLE)) AS BIGINT)
+         WHEN st = 'VARCHAR' AND regexp_full_match(sv, '[0-9]+') THEN TRY_CAST(sv AS BIGINT) END AS secs
+  FROM iso),
+k AS (
+  SELECT *, coalesce(nullif(ud, ''), strftime(updated_at, '%Y-%m-%d')) AS usage_date FROM t
+  WHERE (dtype IS NULL OR dtype = 'iphone') AND updated_at IS NOT NULL AND secs IS NOT NULL),
+r AS (
+  SELECT *, md5(coalesce(device_id, 'None') || '_' || coalesce(usage_date, 'None')) AS id,
+         row_number() OVER (PARTITION BY md5(coalesce(device_id, 'None') || '_' || coalesce(usage_date, 'None'))
+                            ORDER BY updated_at DESC, received_at, report_id) AS rn
+  FROM k)
+SELECT id, device_id, usage_date, secs AS total_usage_seconds, updated_at, device_name, 'iphone' AS device_type
+FROM r WHERE rn = 1
+"""
