@@ -11,7 +11,12 @@ from tidewater.plans.gaming import GAME_CATALOGUE_CURRENT_SQL, GAME_HISTORY_SQL,
 from tidewater.plans.geo import ADDRESS_COMPONENTS_SQL, FORWARD_GEOCODE_SQL
 from tidewater.plans.location import GPS_UPLOAD_SUMMARY_SQL
 from tidewater.plans.music import PLAY_HISTORY_SQL
-from tidewater.plans.screen import APP_USAGE_DAILY_SQL, PHONE_SCREEN_TIME_SQL, SCREEN_UPLOAD_ROUTING_SQL
+from tidewater.plans.screen import (
+    APP_USAGE_DAILY_SQL,
+    DESKTOP_SCREEN_TIME_SQL,
+    PHONE_SCREEN_TIME_SQL,
+    SCREEN_UPLOAD_ROUTING_SQL,
+)
 from tidewater.sources.landing import SCHEMAS
 
 CASES = [
@@ -27,6 +32,7 @@ CASES = [
     (catalog.gps_upload_summary, GPS_UPLOAD_SUMMARY_SQL),
     (catalog.phone_screen_time, PHONE_SCREEN_TIME_SQL),
     (catalog.play_history, PLAY_HISTORY_SQL),
+    (catalog.desktop_screen_time, DESKTOP_SCREEN_TIME_SQL),
 ]
 
 

@@ -318,3 +318,45 @@ r AS (
 SELECT id, device_id, usage_date, secs AS total_usage_seconds, updated_at, device_name, 'iphone' AS device_type
 FROM r WHERE rn = 1
 """
+
+# Reference SQL (DuckDB dialect, tables as views) for desktop_screen_time.
+DESKTOP_SCREEN_TIME_SQL = r"""
+WITH p AS (
+  SELECT report_id, received_at, body,
+         json_extract_string(body, '$.device_id') AS device_id,
+         json_extract_string(body, '$.device_name') AS device_name,
+         lower(json_extract_string(body, '$.device_type')) AS dtype,
+         trim(json_extract_string(body, '$.updated_at')) AS ut,
+         json_extract_string(body, '$.usage_date') AS ud,
+         '^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?))?(Z|z|[+-]\d{2}(?::?\d{2})?)?$' AS pat
+  FROM screen_reports WHERE json_valid(body)),
+t AS (
+  SELECT *,
+    coalesce(
+      CASE WHEN regexp_full_match(ut, pat) THEN TRY_CAST(
+        regexp_extract(ut, pat, 1) || ' ' || coalesce(nullif(regexp_extract(ut, pat, 2), ''), '00:00:00') AS TIMESTAMP) END,
+      try_strptime(replace(trim(regexp_replace(ut, '[\s\p{Z}]+', ' ', 'g')), ' at ', ' '), '%b %d, %Y %I:%M %p')
+    ) AS updated_at
+  FROM p WHERE dtype = 'mac'),
+k AS (
+  SELECT *, coalesce(nullif(ud, ''), strftime(updated_at, '%Y-%m-%d')) AS usage_date FROM t WHERE updated_at IS NOT NULL),
+c AS (
+  SELECT *, row_number() OVER (PARTITION BY device_id, usage_date ORDER BY updated_at DESC, received_at, report_id) AS rn
+  FROM k),
+a AS (
+  SELECT device_id, usage_date, updated_at, device_name,
+         UNNEST(CASE WHEN json_type(body, '$.data') = 'ARRAY' THEN json_extract(body, '$.data[*]') END) AS app,
+         generate_subscripts(CASE WHEN json_type(body, '$.data') = 'ARRAY' THEN json_extract(body, '$.data[*]') END, 1) AS pos
+  FROM c WHERE rn = 1),
+b AS (
+  SELECT *, json_extract_string(app, '$.bundle_id') AS bundle_id,
+         TRY_CAST(trunc(TRY_CAST(json_extract_string(app, '$.total_usage_seconds') AS DOUBLE)) AS BIGINT) AS secs
+  FROM a),
+i AS (
+  SELECT *, md5(coalesce(device_id, 'None') || '_' || coalesce(usage_date, 'None') || '_' || bundle_id) AS id FROM b
+  WHERE bundle_id IS NOT NULL AND bundle_id <> ''),
+l AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY pos DESC) AS rn FROM i)
+SELECT id, device_id, usage_date, secs AS total_usage_seconds, updated_at, device_name, 'mac' AS device_type,
+       bundle_id, string_split(bundle_id, '.')[-1] AS app_name
+FROM l WHERE rn = 1
+"""
