@@ -9,7 +9,7 @@ from tidewater import catalog
 from tidewater.plans.code import RAW_EVENT_QUALITY_SQL, REPOSITORY_STATS_SQL
 from tidewater.plans.gaming import GAME_CATALOGUE_CURRENT_SQL, GAME_HISTORY_SQL, PLAYER_PROFILE_SQL
 from tidewater.plans.geo import ADDRESS_COMPONENTS_SQL, FORWARD_GEOCODE_SQL
-from tidewater.plans.location import GPS_UPLOAD_SUMMARY_SQL
+from tidewater.plans.location import GPS_UPLOAD_SUMMARY_SQL, LOCATION_HISTORY_SQL
 from tidewater.plans.music import PLAY_HISTORY_SQL
 from tidewater.plans.screen import (
     APP_USAGE_DAILY_SQL,
@@ -33,6 +33,7 @@ CASES = [
     (catalog.phone_screen_time, PHONE_SCREEN_TIME_SQL),
     (catalog.play_history, PLAY_HISTORY_SQL),
     (catalog.desktop_screen_time, DESKTOP_SCREEN_TIME_SQL),
+    (catalog.location_history, LOCATION_HISTORY_SQL),
 ]
 
 

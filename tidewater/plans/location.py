@@ -180,3 +180,55 @@ SELECT upload_id, (received_at AT TIME ZONE 'UTC')::DATE AS landing_day, ok AS a
        CASE WHEN ok THEN json_array_length(body, '$.locations') END AS point_count
 FROM u
 """
+
+# Reference SQL (DuckDB dialect, tables as views) for location_history.
+LOCATION_HISTORY_SQL = r"""
+WITH u AS (
+  SELECT upload_id, received_at, json_extract(body, '$.locations[*]') AS feats FROM gps_uploads
+  WHERE CASE WHEN json_valid(body) THEN json_type(body, '$.locations') = 'ARRAY' ELSE false END),
+f AS (SELECT upload_id, received_at, UNNEST(feats) AS f, generate_subscripts(feats, 1) - 1 AS pos FROM u),
+c AS (
+  SELECT *, json_extract(f, '$.properties') AS props,
+         CASE WHEN json_type(f, '$.geometry.coordinates') = 'ARRAY' THEN json_array_length(f, '$.geometry.coordinates') END AS n,
+         TRY_CAST(json_extract_string(f, '$.geometry.coordinates[0]') AS DOUBLE) AS longitude,
+         TRY_CAST(json_extract_string(f, '$.geometry.coordinates[1]') AS DOUBLE) AS latitude
+  FROM f WHERE f IS NOT NULL AND json_type(f) <> 'NULL'),
+v AS (
+  SELECT upload_id, received_at, pos, latitude, longitude,
+         json_extract_string(props, '$.device_id') AS device_id,
+         TRY_CAST(json_extract_string(props, '$.timestamp') AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS timestamp,
+         CASE WHEN json_extract(props, '$.speed') IS NULL THEN -1 ELSE TRY_CAST(json_extract_string(props, '$.speed') AS DOUBLE) END AS speed,
+         CASE WHEN json_type(props, '$.motion') = 'ARRAY'
+              THEN array_to_string(from_json(json_extract(props, '$.motion'), '["VARCHAR"]'), ',')
+              ELSE json_extract_string(props, '$.motion') END AS motion,
+         json_extract_string(props, '$.battery_state') AS battery_state,
+         TRY_CAST(json_extract_string(props, '$.battery_level') AS DOUBLE) AS battery_level,
+         TRY_CAST(json_extract_string(props, '$.altitude') AS DOUBLE) AS altitude,
+         TRY_CAST(json_extract_string(props, '$.horizontal_accuracy') AS DOUBLE) AS horizontal_accuracy,
+         TRY_CAST(json_extract_string(props, '$.vertical_accuracy') AS DOUBLE) AS vertical_accuracy,
+         CASE WHEN json_extract(props, '$.speed_accuracy') IS NULL THEN -1 ELSE TRY_CAST(json_extract_string(props, '$.speed_accuracy') AS DOUBLE) END AS speed_accuracy,
+         CASE WHEN json_extract(props, '$.course') IS NULL THEN -1 ELSE TRY_CAST(json_extract_string(props, '$.course') AS DOUBLE) END AS course,
+         CASE WHEN json_extract(props, '$.course_accuracy') IS NULL THEN -1 ELSE TRY_CAST(json_extract_string(props, '$.course_accuracy') AS DOUBLE) END AS course_accuracy,
+         CASE WHEN json_extract(props, '$.wifi') IS NULL THEN '' ELSE json_extract_string(props, '$.wifi') END AS wifi
+  FROM c
+  WHERE n >= 2 AND latitude IS NOT NULL AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180),
+d AS (SELECT *, row_number() OVER (PARTITION BY device_id, timestamp ORDER BY received_at, upload_id, pos) AS rn FROM v),
+r AS (
+  SELECT latitude AS lat, longitude AS lng, results[1] AS res,
+         row_number() OVER (PARTITION BY latitude, longitude ORDER BY requested_at DESC, lookup_id DESC) AS rn
+  FROM geo_lookups
+  WHERE kind = 'reverse' AND status = 'OK' AND latitude IS NOT NULL AND longitude IS NOT NULL AND len(results) >= 1),
+a AS (
+  SELECT lat, lng, res.formatted_address AS formatted_address, res.place_id AS place_id,
+    list_filter(res.address_components, lambda x: list_contains(x.types, 'country'))[-1].long_name AS country,
+    list_filter(res.address_components, lambda x: list_contains(x.types, 'administrative_area_level_1'))[-1].long_name AS state,
+    list_filter(res.address_components, lambda x: list_contains(x.types, 'administrative_area_level_2'))[-1].long_name AS county,
+    list_filter(res.address_components, lambda x: list_contains(x.types, 'locality'))[-1].long_name AS city,
+    list_filter(res.address_components, lambda x: list_contains(x.types, 'postal_code'))[-1].long_name AS postal_code
+  FROM r WHERE rn = 1)
+SELECT device_id, timestamp, timestamp::DATE AS date, latitude, longitude, speed, motion, battery_state, battery_level,
+       altitude, horizontal_accuracy, vertical_accuracy, speed_accuracy, course, course_accuracy, wifi,
+       formatted_address, place_id, country, state, county, city, postal_code
+FROM d LEFT JOIN a ON a.lat = d.latitude AND a.lng = d.longitude
+WHERE rn = 1
+"""
