@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from tidewater import catalog
-from tidewater.plans.code import RAW_EVENT_QUALITY_SQL, REPOSITORY_STATS_SQL
+from tidewater.plans.code import CODE_ACTIVITY_SQL, RAW_EVENT_QUALITY_SQL, REPOSITORY_STATS_SQL
 from tidewater.plans.gaming import GAME_CATALOGUE_CURRENT_SQL, GAME_HISTORY_SQL, PLAYER_PROFILE_SQL
 from tidewater.plans.geo import ADDRESS_COMPONENTS_SQL, FORWARD_GEOCODE_SQL
 from tidewater.plans.location import GPS_UPLOAD_SUMMARY_SQL, LOCATION_HISTORY_SQL
@@ -34,6 +34,7 @@ CASES = [
     (catalog.play_history, PLAY_HISTORY_SQL),
     (catalog.desktop_screen_time, DESKTOP_SCREEN_TIME_SQL),
     (catalog.location_history, LOCATION_HISTORY_SQL),
+    (catalog.code_activity, CODE_ACTIVITY_SQL),
 ]
 
 

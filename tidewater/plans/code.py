@@ -253,3 +253,38 @@ def filter_event_day(events: DataFrame, day: str) -> DataFrame:
     created = iso_instant("created_at", strict=True)
     dated = events.where(F.col("created_at").isNotNull())
     return dated.where((created >= start) & (created < start + F.expr("INTERVAL 1 DAY")))
+
+# Reference SQL (DuckDB dialect, tables as views) for code_activity.
+CODE_ACTIVITY_SQL = """
+WITH e AS (
+  SELECT event_id, type, repo.name AS target_repo, payload, fetched_at,
+         created_at::TIMESTAMPTZ AT TIME ZONE 'UTC' AS created
+  FROM repo_events WHERE type IS DISTINCT FROM 'DeleteEvent' AND created_at IS NOT NULL),
+x AS (
+  SELECT *,
+    CASE
+      WHEN type = 'PushEvent' THEN
+        CASE WHEN payload.commits IS NULL OR len(payload.commits) = 0
+             THEN CASE WHEN payload.head IS NOT NULL THEN [payload.head] ELSE []::VARCHAR[] END
+             ELSE list_filter(list_transform(payload.commits, lambda c: c.sha), lambda s: s IS NOT NULL AND s <> '') END
+      WHEN type = 'PullRequestEvent' THEN [payload.pull_request.head.sha]
+      ELSE [NULL::VARCHAR] END AS shas,
+    CASE WHEN payload.ref <> ''
+         THEN CASE WHEN starts_with(payload.ref, 'refs/heads/') THEN replace(payload.ref, 'refs/heads/', '') ELSE payload.ref END
+         ELSE payload.pull_request.head.ref END AS target_branch
+  FROM e),
+y AS (SELECT *, UNNEST(shas) AS commit_sha FROM x),
+s AS (SELECT DISTINCT ON (repo, sha) repo, sha, stats.additions AS a, stats.deletions AS d, len(files) AS n FROM commit_details),
+j AS (
+  SELECT y.*, coalesce(s.a, 0) AS code_additions, coalesce(s.d, 0) AS code_deletions, coalesce(s.n, 0) AS number_of_changed_files,
+         created::DATE AS date,
+         md5(strftime(created::DATE, '%Y-%m-%d') || event_id || coalesce(commit_sha, 'none')) AS primary_key
+  FROM y LEFT JOIN s ON s.repo = y.target_repo AND s.sha = y.commit_sha),
+l AS (SELECT *, row_number() OVER (PARTITION BY primary_key ORDER BY created DESC, fetched_at DESC) AS rn FROM j)
+SELECT date, created AS created_at, event_id AS id, type AS event_type, target_repo, target_branch,
+       CASE WHEN contains(lower(target_branch), 'feat') THEN 'feature'
+            WHEN contains(lower(target_branch), 'fix') THEN 'fix'
+            WHEN contains(lower(target_branch), 'chore') THEN 'chore' ELSE 'other' END AS branch_type,
+       commit_sha, code_additions, code_deletions, number_of_changed_files, primary_key
+FROM l WHERE rn = 1
+"""
