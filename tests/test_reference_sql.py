@@ -7,6 +7,7 @@ import pytest
 
 from tidewater import catalog
 from tidewater.plans.code import CODE_ACTIVITY_SQL, RAW_EVENT_QUALITY_SQL, REPOSITORY_STATS_SQL
+from tidewater.plans.exports import HEALTH_METRICS_SQL, WORKOUTS_SQL
 from tidewater.plans.gaming import GAME_CATALOGUE_CURRENT_SQL, GAME_HISTORY_SQL, PLAYER_PROFILE_SQL
 from tidewater.plans.geo import ADDRESS_COMPONENTS_SQL, FORWARD_GEOCODE_SQL
 from tidewater.plans.location import GPS_UPLOAD_SUMMARY_SQL, LOCATION_HISTORY_SQL
@@ -35,6 +36,8 @@ CASES = [
     (catalog.desktop_screen_time, DESKTOP_SCREEN_TIME_SQL),
     (catalog.location_history, LOCATION_HISTORY_SQL),
     (catalog.code_activity, CODE_ACTIVITY_SQL),
+    (catalog.health_metrics, HEALTH_METRICS_SQL),
+    (catalog.workouts, WORKOUTS_SQL),
 ]
 
 

@@ -143,3 +143,70 @@ def export_quarantine(uploads: DataFrame) -> DataFrame:
         )
         out = out.unionByName(no_header).unionByName(empty)
     return out
+
+
+
+def _export_sql(data_type: str, header_starts: tuple[str, ...], key_time: str, times: tuple[str, ...], texts: tuple[str, ...], measures: list[str]) -> str:
+    """Reference SQL (DuckDB) for an export table: CSV found, bound by header name, first row per key.
+
+    Leaves a relation ``k`` with the parsed columns, ``key_id``, ``activity_date`` and ``rn`` (1 = kept).
+    """
+    starts = " OR ".join(f"starts_with(l, '{s}')" for s in header_starts)
+    cell = "nullif(vals[list_position(names, '{c}')], '')"
+    wall = r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}(:\d{2})?"
+    time_sql = ",\n         ".join(
+        f"CASE WHEN regexp_full_match(trim({cell.format(c=t)}), '{wall}') THEN TRY_CAST(trim({cell.format(c=t)}) AS TIMESTAMP) END AS {t}"
+        for t in times
+    )
+    text_sql = "".join(f",\n         {cell.format(c=t)} AS {t}" for t in texts)
+    measure_sql = ",\n         ".join(f"TRY_CAST({cell.format(c=m)} AS DOUBLE) AS {m}" for m in measures)
+    bad = " OR ".join(f"({cell.format(c=m)} IS NOT NULL AND TRY_CAST({cell.format(c=m)} AS DOUBLE) IS NULL)" for m in measures)
+    norm = "regexp_replace(regexp_replace(regexp_replace(replace(lower(trim(x)), 'º', ''), '[ ()\\[\\]/\\-]', '_', 'g'), '_+', '_', 'g'), '^_|_$', '', 'g')"
+    return f"""
+WITH u AS (
+  SELECT upload_id, received_at, user_id,
+         CASE WHEN is_base64_encoded THEN TRY(decode(from_base64(body))) ELSE body END AS text
+  FROM csv_uploads WHERE data_type = '{data_type}'),
+s AS (SELECT *, regexp_split_to_array(text, '\\r?\\n') AS lines FROM u WHERE text IS NOT NULL),
+h AS (SELECT *, coalesce(nullif(list_position(list_transform(lines, lambda l: {starts}), true), 0), 1) AS hp FROM s),
+b AS (
+  SELECT *, coalesce(list_max(list_filter(range(1, len(lines) + 1), lambda i: starts_with(lines[i], '--Boundary') AND i > hp)),
+                     len(lines) + 1) AS ep
+  FROM h),
+n AS (
+  SELECT *, list_transform(string_split(lines[hp], ','), lambda x: CASE {norm}
+             WHEN 'date' THEN 'date_time_pst' WHEN 'date_time' THEN 'date_time_pst'
+             WHEN 'start' THEN 'start_pst' WHEN 'end' THEN 'end_pst' ELSE {norm} END) AS names,
+         lines[hp + 1:ep - 1] AS data
+  FROM b),
+r AS (SELECT upload_id, received_at, user_id, names, UNNEST(data) AS line, generate_subscripts(data, 1) - 1 AS line_no FROM n),
+v AS (SELECT *, string_split(line, ',') AS vals FROM r),
+bad AS (SELECT DISTINCT upload_id FROM v WHERE {bad}),
+t AS (
+  SELECT upload_id, received_at, user_id, line_no,
+         {time_sql}{text_sql},
+         {measure_sql}
+  FROM v WHERE trim(line) <> '' AND upload_id NOT IN (SELECT upload_id FROM bad)),
+k AS (
+  SELECT *, md5(strftime({key_time}, '%Y-%m-%d %H:%M:%S')) AS key_id, strftime({key_time}, '%Y-%m-%d') AS activity_date,
+         row_number() OVER (PARTITION BY user_id, md5(strftime({key_time}, '%Y-%m-%d %H:%M:%S'))
+                            ORDER BY received_at, upload_id, line_no) AS rn
+  FROM t WHERE {key_time} IS NOT NULL)
+"""
+
+
+# Reference SQL (DuckDB dialect, tables as views) for health_metrics.
+HEALTH_METRICS_SQL = _export_sql("health", HEALTH.header_starts, "date_time_pst", ("date_time_pst",), (), HEALTH_MEASURES) + (
+    "SELECT user_id, key_id AS health_activity_id, date_time_pst, activity_date, "
+    + ", ".join(HEALTH_MEASURES)
+    + " FROM k WHERE rn = 1"
+)
+
+# Reference SQL (DuckDB dialect, tables as views) for workouts.
+WORKOUTS_SQL = _export_sql(
+    "workout", WORKOUT.header_starts, "start_pst", ("start_pst", "end_pst"), ("type", "duration"), WORKOUT_MEASURES
+) + (
+    "SELECT user_id, key_id AS workout_activity_id, type, start_pst, end_pst, duration, activity_date, "
+    + ", ".join(WORKOUT_MEASURES)
+    + " FROM k WHERE rn = 1"
+)
