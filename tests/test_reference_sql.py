@@ -7,11 +7,16 @@ import pytest
 
 from tidewater import catalog
 from tidewater.plans.code import CODE_ACTIVITY_SQL, RAW_EVENT_QUALITY_SQL, REPOSITORY_STATS_SQL
-from tidewater.plans.exports import HEALTH_METRICS_SQL, WORKOUTS_SQL
+from tidewater.plans.exports import CSV_UPLOAD_ROUTING_SQL, HEALTH_METRICS_SQL, WORKOUTS_SQL
 from tidewater.plans.gaming import GAME_CATALOGUE_CURRENT_SQL, GAME_HISTORY_SQL, PLAYER_PROFILE_SQL
 from tidewater.plans.geo import ADDRESS_COMPONENTS_SQL, FORWARD_GEOCODE_SQL
 from tidewater.plans.location import GPS_UPLOAD_SUMMARY_SQL, LOCATION_HISTORY_SQL
-from tidewater.plans.music import PLAY_HISTORY_SQL
+from tidewater.plans.music import (
+    ARTIST_GENRE_HISTORY_SQL,
+    ARTISTS_TO_REFRESH_SQL,
+    PLAY_HISTORY_SQL,
+    REFERENCED_ARTISTS_SQL,
+)
 from tidewater.plans.screen import (
     APP_USAGE_DAILY_SQL,
     DESKTOP_SCREEN_TIME_SQL,
@@ -38,6 +43,10 @@ CASES = [
     (catalog.code_activity, CODE_ACTIVITY_SQL),
     (catalog.health_metrics, HEALTH_METRICS_SQL),
     (catalog.workouts, WORKOUTS_SQL),
+    (catalog.artist_genre_history, ARTIST_GENRE_HISTORY_SQL),
+    (catalog.artists_to_refresh, ARTISTS_TO_REFRESH_SQL),
+    (catalog.referenced_artists, REFERENCED_ARTISTS_SQL),
+    (catalog.csv_upload_routing, CSV_UPLOAD_ROUTING_SQL),
 ]
 
 

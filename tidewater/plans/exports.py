@@ -210,3 +210,17 @@ WORKOUTS_SQL = _export_sql(
     + ", ".join(WORKOUT_MEASURES)
     + " FROM k WHERE rn = 1"
 )
+
+# Reference SQL (DuckDB dialect, tables as views) for csv_upload_routing.
+CSV_UPLOAD_ROUTING_SQL = """
+WITH r AS (
+  SELECT upload_id, received_at, data_type,
+         CASE WHEN is_base64_encoded AND TRY(decode(from_base64(body))) IS NULL THEN 'bad_base64'
+              WHEN data_type IS NULL THEN 'missing_data_type' END AS reason
+  FROM csv_uploads)
+SELECT upload_id, reason IS NULL AS accepted,
+       CASE WHEN reason IS NULL THEN data_type END AS data_type,
+       CASE WHEN reason IS NULL THEN data_type || '/' || strftime((received_at AT TIME ZONE 'UTC')::DATE, '%Y_%m_%d') || '/' END AS folder,
+       reason
+FROM r
+"""

@@ -274,3 +274,47 @@ WHERE account_id IS NOT NULL AND play_history_id IS NOT NULL AND played_at IS NO
   AND album_type IS NOT NULL AND total_tracks IS NOT NULL
   AND popularity_points_by_spotify BETWEEN 0 AND 100 AND total_tracks >= 1
 """
+
+# Reference SQL (DuckDB dialect, tables as views) for artist_genre_history.
+ARTIST_GENRE_HISTORY_SQL = """
+WITH f AS (
+  SELECT artist_id, (fetched_at AT TIME ZONE 'UTC')::DATE AS day,
+         coalesce(name, 'Unknown') AS name, coalesce(genres, []::VARCHAR[]) AS genres,
+         row_number() OVER (PARTITION BY artist_id, (fetched_at AT TIME ZONE 'UTC')::DATE ORDER BY fetched_at DESC, fetch_id DESC) AS rn
+  FROM artist_fetches WHERE artist_id IS NOT NULL AND artist_id <> ''),
+d AS (
+  SELECT artist_id, day, name, genres,
+         lag(name) OVER (PARTITION BY artist_id ORDER BY day) AS prev_name,
+         lag(genres) OVER (PARTITION BY artist_id ORDER BY day) AS prev_genres,
+         row_number() OVER (PARTITION BY artist_id ORDER BY day) AS k
+  FROM f WHERE rn = 1),
+v AS (
+  SELECT *, CASE WHEN k = 1 THEN DATE '1990-01-01' ELSE day END AS start_date_scd FROM d
+  WHERE k = 1 OR prev_name IS DISTINCT FROM name OR prev_genres IS DISTINCT FROM genres)
+SELECT artist_id, name, genres, start_date_scd,
+       coalesce(lead(day) OVER (PARTITION BY artist_id ORDER BY day), DATE '9999-12-31') AS end_date_scd
+FROM v
+"""
+
+_DISTINCT_PLAY_ARTISTS_SQL = """
+WITH i AS (SELECT account_id, polled_at, poll_id, UNNEST(items) AS it, generate_subscripts(items, 1) AS pos FROM listen_polls),
+d AS (SELECT *, row_number() OVER (PARTITION BY account_id, it.played_at, it.track.id ORDER BY polled_at, poll_id, pos) AS rn FROM i),
+p AS (
+  SELECT (TRY_CAST(it.played_at AS TIMESTAMPTZ) AT TIME ZONE 'UTC')::DATE AS played_date,
+         list_distinct(list_filter(list_transform(it.track.artists, lambda a: a.id), lambda x: x IS NOT NULL AND x <> '')) AS ids
+  FROM d WHERE rn = 1),
+m AS (SELECT played_date, UNNEST(ids) AS artist_id FROM p)
+"""
+
+# Reference SQL (DuckDB dialect, tables as views) for artists_to_refresh.
+ARTISTS_TO_REFRESH_SQL = _DISTINCT_PLAY_ARTISTS_SQL + "SELECT played_date, artist_id, count(*) AS plays FROM m GROUP BY ALL"
+
+# Reference SQL (DuckDB dialect, tables as views) for referenced_artists.
+REFERENCED_ARTISTS_SQL = _DISTINCT_PLAY_ARTISTS_SQL + """,
+c AS (SELECT artist_id, count(*) AS play_mentions FROM m GROUP BY ALL),
+l AS (
+  SELECT *, row_number() OVER (PARTITION BY artist_id ORDER BY fetched_at DESC, fetch_id DESC) AS rn
+  FROM artist_fetches WHERE artist_id IS NOT NULL AND artist_id <> '')
+SELECT l.artist_id, coalesce(name, 'Unknown') AS name, coalesce(genres, []::VARCHAR[]) AS genres, c.play_mentions
+FROM l JOIN c ON c.artist_id = l.artist_id WHERE rn = 1
+"""
