@@ -112,3 +112,12 @@ def test_event_day_and_lookback(spark):
     )
     window = music.filter_lookback(plays, "2026-01-01T23:30:00Z", hours=6, limit=3).collect()
     assert [r.played_at.hour for r in window] == [23, 22, 21]
+
+
+def test_repeated_rows_is_exact(spark):
+    from tidewater.operators.quality import repeated_rows
+
+    rows = [(1, "a", [1, 2]), (1, "a", [1, 2]), (1, "a", [1, 2]), (2, None, None), (2, None, None), (3, "c", [])]
+    df = spark.createDataFrame(rows, "k int, v string, xs array<int>")
+    assert repeated_rows(df).first().repeated_rows == 3
+    assert repeated_rows(df.limit(0)).first().repeated_rows == 0

@@ -17,6 +17,7 @@ from tidewater.plans.music import (
     PLAY_HISTORY_SQL,
     REFERENCED_ARTISTS_SQL,
 )
+from tidewater.plans.refresh import LANDING_PROFILE_SQL
 from tidewater.plans.screen import (
     APP_USAGE_DAILY_SQL,
     DESKTOP_SCREEN_TIME_SQL,
@@ -47,6 +48,7 @@ CASES = [
     (catalog.artists_to_refresh, ARTISTS_TO_REFRESH_SQL),
     (catalog.referenced_artists, REFERENCED_ARTISTS_SQL),
     (catalog.csv_upload_routing, CSV_UPLOAD_ROUTING_SQL),
+    (catalog.landing_profile, LANDING_PROFILE_SQL),
 ]
 
 

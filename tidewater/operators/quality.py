@@ -185,3 +185,19 @@ def batch_profile(df: DataFrame, ts: str, keys: Sequence[str] = ()) -> DataFrame
 def batch_preview(df: DataFrame, rows: int = 5) -> DataFrame:
     """A few rows to show next to a profile (the limit is the point of a preview)."""
     return df.limit(rows)
+
+
+def repeated_rows(df: DataFrame) -> DataFrame:
+    """One row, ``repeated_rows``: rows minus distinct rows over all columns, counted exactly.
+
+    Grouping whole rows would shuffle the entire table. Instead rows are first
+    grouped by a 64-bit hash (eight bytes per row cross the network); only rows
+    whose hash occurs more than once are then compared in full, so hash
+    collisions cannot inflate the count.
+    """
+    hashed = df.withColumn("_h", F.xxhash64(*[F.col(c) for c in df.columns]))
+    candidates = hashed.groupBy("_h").count().where("count > 1").select("_h")
+    suspects = hashed.join(candidates, "_h", "left_semi")
+    return suspects.groupBy(*df.columns).count().agg(
+        F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).cast("long").alias("repeated_rows")
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.operators.quality import assert_contract, schema_report
+from tidewater.operators.quality import assert_contract, repeated_rows, schema_report
 from tidewater.plans.tables import tables
 from tidewater.sinks.tables import compact_table, read_table, replace_table
 from tidewater.sources.landing import SCHEMAS, read_landing
@@ -97,9 +97,7 @@ def landing_profile(spark: SparkSession, landing_dir: str) -> DataFrame:
         df = read_landing(spark, landing_dir, name)
         ts = profile_time().get(name, apple_seconds_to_instant(F.col("start_date")))
         stats = df.agg(F.count(F.lit(1)).alias("row_count"), F.min(ts).alias("earliest"), F.max(ts).alias("latest"))
-        repeats = df.groupBy(*df.columns).count().agg(
-            F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).cast("long").alias("repeated_rows")
-        )
+        repeats = repeated_rows(df)
         parts.append(
             stats.crossJoin(repeats).select(
                 F.lit(name).alias("table_name"),
@@ -114,3 +112,32 @@ def landing_profile(spark: SparkSession, landing_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def _landing_profile_sql() -> str:
+    times = {
+        "listen_polls": "polled_at AT TIME ZONE 'UTC'",
+        "artist_fetches": "fetched_at AT TIME ZONE 'UTC'",
+        "game_titles": "fetched_at AT TIME ZONE 'UTC'",
+        "psn_fetches": "fetched_at AT TIME ZONE 'UTC'",
+        "repo_events": "fetched_at AT TIME ZONE 'UTC'",
+        "commit_details": "NULL::TIMESTAMP",
+        "repo_snapshots": "fetched_at AT TIME ZONE 'UTC'",
+        "csv_uploads": "received_at AT TIME ZONE 'UTC'",
+        "gps_uploads": "received_at AT TIME ZONE 'UTC'",
+        "geo_lookups": "requested_at AT TIME ZONE 'UTC'",
+        "screen_reports": "received_at AT TIME ZONE 'UTC'",
+        "app_intervals": "make_timestamp(CAST(trunc((start_date + 978307200) * 1000000) AS BIGINT))",
+    }
+    parts = []
+    for name, ts in times.items():
+        parts.append(
+            f"SELECT '{name}' AS table_name, count(*) AS row_count, "
+            f"(SELECT count(*) FROM (DESCRIBE {name})) AS column_count, min({ts}) AS earliest, max({ts}) AS latest, "
+            f"count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {name})) AS repeated_rows FROM {name}"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+# Reference SQL (DuckDB dialect, tables as views) for landing_profile.
+LANDING_PROFILE_SQL = _landing_profile_sql()
