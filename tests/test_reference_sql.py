@@ -6,15 +6,22 @@ import duckdb
 import pytest
 
 from tidewater import catalog
-from tidewater.plans.code import CODE_ACTIVITY_SQL, RAW_EVENT_QUALITY_SQL, REPOSITORY_STATS_SQL
+from tidewater.plans.code import (
+    CODE_ACTIVITY_QUALITY_SQL,
+    CODE_ACTIVITY_SQL,
+    RAW_EVENT_QUALITY_SQL,
+    REPOSITORY_STATS_QUALITY_SQL,
+    REPOSITORY_STATS_SQL,
+)
 from tidewater.plans.exports import CSV_UPLOAD_ROUTING_SQL, HEALTH_METRICS_SQL, WORKOUTS_SQL
 from tidewater.plans.gaming import GAME_CATALOGUE_CURRENT_SQL, GAME_HISTORY_SQL, PLAYER_PROFILE_SQL
 from tidewater.plans.geo import ADDRESS_COMPONENTS_SQL, FORWARD_GEOCODE_SQL
-from tidewater.plans.location import GPS_UPLOAD_SUMMARY_SQL, LOCATION_HISTORY_SQL
+from tidewater.plans.location import GPS_UPLOAD_SUMMARY_SQL, LOCATION_HISTORY_SQL, LOCATION_QUALITY_SQL
 from tidewater.plans.music import (
     ARTIST_GENRE_HISTORY_SQL,
     ARTISTS_TO_REFRESH_SQL,
     PLAY_HISTORY_SQL,
+    PLAYS_QUALITY_SQL,
     REFERENCED_ARTISTS_SQL,
 )
 from tidewater.plans.refresh import LANDING_PROFILE_SQL
@@ -49,6 +56,10 @@ CASES = [
     (catalog.referenced_artists, REFERENCED_ARTISTS_SQL),
     (catalog.csv_upload_routing, CSV_UPLOAD_ROUTING_SQL),
     (catalog.landing_profile, LANDING_PROFILE_SQL),
+    (catalog.plays_quality, PLAYS_QUALITY_SQL),
+    (catalog.code_activity_quality, CODE_ACTIVITY_QUALITY_SQL),
+    (catalog.repository_stats_quality, REPOSITORY_STATS_QUALITY_SQL),
+    (catalog.location_quality, LOCATION_QUALITY_SQL),
 ]
 
 

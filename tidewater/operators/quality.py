@@ -201,3 +201,26 @@ def repeated_rows(df: DataFrame) -> DataFrame:
     return suspects.groupBy(*df.columns).count().agg(
         F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).cast("long").alias("repeated_rows")
     )
+
+
+def rule_report_sql(base_sql: str, rules: Sequence[tuple[str, str | Unique]]) -> str:
+    """The rule report as SQL over ``base_sql``: violations are SQL predicates (NULL counts as passing)."""
+    row_rules = [(n, r) for n, r in rules if not isinstance(r, Unique)]
+    counts = ", ".join(f"count(*) FILTER (WHERE coalesce({r}, false)) AS f{i}" for i, (_, r) in enumerate(row_rules))
+    parts = []
+    for name, r in rules:
+        if isinstance(r, Unique):
+            cols = ", ".join(r.columns)
+            parts.append(
+                f"SELECT '{name}' AS rule, (SELECT n FROM c) AS rows, "
+                f"(SELECT coalesce(sum(k), 0) FROM (SELECT count(*) AS k FROM b GROUP BY {cols} HAVING count(*) > 1)) AS failures"
+            )
+        else:
+            i = [n for n, _ in row_rules].index(name)
+            parts.append(f"SELECT '{name}' AS rule, n AS rows, f{i} AS failures FROM c")
+    union = "\nUNION ALL\n".join(parts)
+    return (
+        f"WITH b AS (SELECT * FROM ({base_sql}) AS base),\nc AS (SELECT count(*) AS n{', ' + counts if counts else ''} FROM b),\n"
+        f"r AS (\n{union})\n"
+        "SELECT rule, rows, failures, CASE WHEN rows = 0 THEN 'empty_input' WHEN failures > 0 THEN 'failed' ELSE 'passed' END AS status FROM r"
+    )

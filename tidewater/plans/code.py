@@ -15,7 +15,7 @@ from tidewater.functions.text import branch_name, categorize_by_keywords
 from tidewater.functions.time import iso_instant, utc_date
 from tidewater.operators.dedupe import last_per_key
 from tidewater.operators.joins import asof_condition, lookup_with_defaults, validity_intervals
-from tidewater.operators.quality import Unique, any_null, failing_rows, outside, rule_report
+from tidewater.operators.quality import Unique, any_null, failing_rows, outside, rule_report, rule_report_sql
 
 ACTIVITY_COLUMNS = [
     "date",
@@ -288,3 +288,37 @@ SELECT date, created AS created_at, event_id AS id, type AS event_type, target_r
        commit_sha, code_additions, code_deletions, number_of_changed_files, primary_key
 FROM l WHERE rn = 1
 """
+
+# Reference SQL (DuckDB dialect, tables as views) for code_activity_quality.
+CODE_ACTIVITY_QUALITY_SQL = rule_report_sql(
+    CODE_ACTIVITY_SQL,
+    [
+        (
+            "required_not_null",
+            " OR ".join(
+                f"{c} IS NULL"
+                for c in (
+                    "date", "created_at", "id", "event_type", "target_repo", "branch_type",
+                    "code_additions", "code_deletions", "number_of_changed_files", "primary_key",
+                )
+            ),
+        ),
+        ("additions_non_negative", "code_additions < 0"),
+        ("deletions_non_negative", "code_deletions < 0"),
+        ("files_non_negative", "number_of_changed_files < 0"),
+        ("primary_key_unique", Unique(("primary_key",))),
+    ],
+)
+
+# Reference SQL (DuckDB dialect, tables as views) for repository_stats_quality.
+REPOSITORY_STATS_QUALITY_SQL = rule_report_sql(
+    REPOSITORY_STATS_SQL,
+    [
+        ("repository_unique_per_date", Unique(("date", "repository"))),
+        ("stargazers_non_negative", "stargazers_count < 0"),
+        ("forks_non_negative", "forks_count < 0"),
+        ("open_issues_non_negative", "open_issues_count < 0"),
+        ("watchers_non_negative", "watchers_count < 0"),
+        ("fetched_at_not_null", "fetched_at IS NULL"),
+    ],
+)

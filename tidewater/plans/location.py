@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.time import iso_instant, utc_date
 from tidewater.operators.dedupe import first_per_key
-from tidewater.operators.quality import outside, rule_report
+from tidewater.operators.quality import outside, rule_report, rule_report_sql
 from tidewater.plans.geo import exact_addresses
 from tidewater.sources.bodies import field, with_parsed_json
 
@@ -232,3 +232,18 @@ SELECT device_id, timestamp, timestamp::DATE AS date, latitude, longitude, speed
 FROM d LEFT JOIN a ON a.lat = d.latitude AND a.lng = d.longitude
 WHERE rn = 1
 """
+
+# Reference SQL (DuckDB dialect, tables as views) for location_quality.
+LOCATION_QUALITY_SQL = rule_report_sql(
+    LOCATION_HISTORY_SQL,
+    [
+        ("latitude_not_null", "latitude IS NULL"),
+        ("latitude_range", "latitude NOT BETWEEN -90 AND 90"),
+        ("longitude_not_null", "longitude IS NULL"),
+        ("longitude_range", "longitude NOT BETWEEN -180 AND 180"),
+        ("device_id_not_null", "device_id IS NULL"),
+        ("timestamp_not_null", "timestamp IS NULL"),
+        ("speed_min", "speed < -1"),
+        ("battery_range", "battery_level NOT BETWEEN 0 AND 1"),
+    ],
+)

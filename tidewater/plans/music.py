@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from tidewater.functions.keys import surrogate_key
 from tidewater.functions.time import iso_instant, utc_date, utc_day_start
 from tidewater.operators.dedupe import first_per_key, last_per_key
-from tidewater.operators.quality import Contract, any_null, outside, rule_report, split_by_rules
+from tidewater.operators.quality import Contract, any_null, outside, rule_report, rule_report_sql, split_by_rules
 from tidewater.operators.scd import history_from_snapshots, open_versions, overlap_counts, scd2_changes
 
 PLAY_KEY = ["account_id", "played_at_text", "song_id"]
@@ -245,8 +245,8 @@ def filter_lookback(plays: DataFrame, as_of: str, hours: int = 6, limit: int = 5
     return recent.withColumn("_rank", rank).where(F.col("_rank") <= limit).drop("_rank")
 
 
-# Reference SQL (DuckDB dialect, tables as views) for play_history.
-PLAY_HISTORY_SQL = """
+# Distinct plays before validation (DuckDB dialect), the base of the play references below.
+DISTINCT_PLAYS_SQL = """
 WITH i AS (
   SELECT account_id, polled_at, poll_id, UNNEST(items) AS it, generate_subscripts(items, 1) AS pos FROM listen_polls),
 d AS (
@@ -267,7 +267,10 @@ p AS (
          it.track.album.album_type AS album_type, it.track.album.total_tracks AS total_tracks
   FROM d WHERE rn = 1)
 SELECT * FROM p
-WHERE account_id IS NOT NULL AND play_history_id IS NOT NULL AND played_at IS NOT NULL AND played_date IS NOT NULL
+"""
+
+# Reference SQL (DuckDB dialect, tables as views) for play_history.
+PLAY_HISTORY_SQL = "SELECT * FROM (" + DISTINCT_PLAYS_SQL + ") AS plays\n" + """WHERE account_id IS NOT NULL AND play_history_id IS NOT NULL AND played_at IS NOT NULL AND played_date IS NOT NULL
   AND duration_seconds IS NOT NULL AND duration_ms IS NOT NULL AND artist_names IS NOT NULL AND song_id IS NOT NULL
   AND song_name IS NOT NULL AND album_name IS NOT NULL AND popularity_points_by_spotify IS NOT NULL
   AND is_explicit IS NOT NULL AND song_release_date IS NOT NULL AND no_of_available_markets IS NOT NULL
@@ -275,6 +278,17 @@ WHERE account_id IS NOT NULL AND play_history_id IS NOT NULL AND played_at IS NO
   AND popularity_points_by_spotify BETWEEN 0 AND 100 AND total_tracks >= 1
 """
 
+# Reference SQL (DuckDB dialect, tables as views) for plays_quality.
+PLAYS_QUALITY_SQL = rule_report_sql(
+    DISTINCT_PLAYS_SQL,
+    [
+        ("no_nulls", " OR ".join(f"{c} IS NULL" for c in PLAY_COLUMNS[1:])),
+        ("popularity_range", "popularity_points_by_spotify NOT BETWEEN 0 AND 100"),
+        ("total_tracks_min", "total_tracks < 1"),
+    ],
+)
+
+
 # Reference SQL (DuckDB dialect, tables as views) for artist_genre_history.
 ARTIST_GENRE_HISTORY_SQL = """
 WITH f AS (
