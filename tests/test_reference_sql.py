@@ -15,9 +15,16 @@ from tidewater.plans.code import (
 )
 from tidewater.plans.exports import CSV_UPLOAD_ROUTING_SQL, HEALTH_METRICS_SQL, WORKOUTS_SQL
 from tidewater.plans.gaming import GAME_CATALOGUE_CURRENT_SQL, GAME_HISTORY_SQL, PLAYER_PROFILE_SQL
-from tidewater.plans.geo import ADDRESS_COMPONENTS_SQL, FORWARD_GEOCODE_SQL
-from tidewater.plans.location import GPS_UPLOAD_SUMMARY_SQL, LOCATION_HISTORY_SQL, LOCATION_QUALITY_SQL
+from tidewater.plans.geo import ADDRESS_COMPONENTS_SQL, FORWARD_GEOCODE_SQL, GEOCACHE_BUILD_SQL
+from tidewater.plans.location import (
+    GEOHASH_CELLS_SQL,
+    GPS_UPLOAD_SUMMARY_SQL,
+    LOCATION_HISTORY_SQL,
+    LOCATION_QUALITY_SQL,
+)
 from tidewater.plans.music import (
+    ARTIST_CURRENT_SQL,
+    ARTIST_HISTORY_INTEGRITY_SQL,
     ARTIST_GENRE_HISTORY_SQL,
     ARTISTS_TO_REFRESH_SQL,
     PLAY_HISTORY_SQL,
@@ -60,6 +67,10 @@ CASES = [
     (catalog.code_activity_quality, CODE_ACTIVITY_QUALITY_SQL),
     (catalog.repository_stats_quality, REPOSITORY_STATS_QUALITY_SQL),
     (catalog.location_quality, LOCATION_QUALITY_SQL),
+    (catalog.artist_current, ARTIST_CURRENT_SQL),
+    (catalog.artist_history_integrity, ARTIST_HISTORY_INTEGRITY_SQL),
+    (catalog.geocache_build, GEOCACHE_BUILD_SQL),
+    (catalog.geohash_cells, GEOHASH_CELLS_SQL),
 ]
 
 

@@ -94,3 +94,18 @@ def neighbour_cells(x: Column, y: Column, precision: int) -> Column:
             F.when((ny_ >= 0) & (ny_ < ny_cells), F.struct(F.lit(rank).alias("rank"), nx_.alias("nx"), ny_.alias("ny")))
         )
     return F.filter(F.array(*items), lambda s: s.isNotNull())
+
+
+def geohash_sql(lat: str, lng: str, precision: int) -> str:
+    """The same geohash as a DuckDB expression, for reference queries."""
+    nx, ny = lng_bits(precision), lat_bits(precision)
+    x = f"least(CAST(floor(({lng} + 180.0) / 360.0 * {float(1 << nx)}) AS BIGINT), {(1 << nx) - 1})"
+    y = f"least(CAST(floor(({lat} + 90.0) / 180.0 * {float(1 << ny)}) AS BIGINT), {(1 << ny) - 1})"
+    total = 5 * precision
+    terms = []
+    for pos in range(total):
+        src, shift = (x, nx - 1 - pos // 2) if pos % 2 == 0 else (y, ny - 1 - pos // 2)
+        terms.append(f"(((({src}) >> {shift}) & 1) << {total - 1 - pos})")
+    code = " | ".join(terms)
+    chars = [f"substr('{BASE32}', CAST(((({code}) >> {5 * (precision - 1 - i)}) & 31) + 1 AS INTEGER), 1)" for i in range(precision)]
+    return "(" + " || ".join(chars) + ")"

@@ -248,3 +248,16 @@ SELECT lookup_id, r.formatted_address, r.place_id,
   list_filter(r.address_components, lambda c: list_contains(c.types, 'postal_code'))[-1].short_name AS postal_code_short
 FROM ok
 """
+
+
+# Reference SQL (DuckDB dialect, tables as views) for geocache_build.
+GEOCACHE_BUILD_SQL = f"""
+WITH ok AS (
+  SELECT *, {gh.geohash_sql("latitude", "longitude", CACHE_PRECISION)} AS geohash FROM geo_lookups
+  WHERE kind = 'reverse' AND status = 'OK' AND latitude IS NOT NULL AND longitude IS NOT NULL AND len(results) >= 1),
+l AS (SELECT *, row_number() OVER (PARTITION BY geohash ORDER BY requested_at DESC, lookup_id DESC) AS rn FROM ok)
+SELECT geohash, latitude AS lat, longitude AS lng, results[1].formatted_address AS formatted_address,
+       results[1].place_id AS place_id, requested_at AT TIME ZONE 'UTC' AS cached_at,
+       (requested_at + INTERVAL 30 DAYS) AT TIME ZONE 'UTC' AS expires_at
+FROM l WHERE rn = 1
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.time import iso_instant, utc_date
 from tidewater.operators.dedupe import first_per_key
 from tidewater.operators.quality import outside, rule_report, rule_report_sql
+from tidewater.functions.geohash import geohash_sql
 from tidewater.plans.geo import exact_addresses
 from tidewater.sources.bodies import field, with_parsed_json
 
@@ -247,3 +248,14 @@ LOCATION_QUALITY_SQL = rule_report_sql(
         ("battery_range", "battery_level NOT BETWEEN 0 AND 1"),
     ],
 )
+
+# Reference SQL (DuckDB dialect, tables as views) for geohash_cells.
+GEOHASH_CELLS_SQL = (
+    "SELECT latitude, longitude, "
+    + geohash_sql("latitude", "longitude", 6)
+    + " AS geohash6, "
+    + geohash_sql("latitude", "longitude", 7)
+    + " AS geohash7, count(*) AS points FROM ("
+    + LOCATION_HISTORY_SQL
+    + ") AS fixes GROUP BY latitude, longitude"
+)

@@ -332,3 +332,27 @@ l AS (
 SELECT l.artist_id, coalesce(name, 'Unknown') AS name, coalesce(genres, []::VARCHAR[]) AS genres, c.play_mentions
 FROM l JOIN c ON c.artist_id = l.artist_id WHERE rn = 1
 """
+
+# Reference SQL (DuckDB dialect, tables as views) for artist_current.
+ARTIST_CURRENT_SQL = (
+    "SELECT artist_id, name, genres, start_date_scd FROM ("
+    + ARTIST_GENRE_HISTORY_SQL
+    + ") AS h WHERE end_date_scd = DATE '9999-12-31'"
+)
+
+# Reference SQL (DuckDB dialect, tables as views) for artist_history_integrity: pairs counted by brute force.
+ARTIST_HISTORY_INTEGRITY_SQL = (
+    "WITH h AS (SELECT * FROM ("
+    + ARTIST_GENRE_HISTORY_SQL
+    + """) AS x),
+v AS (SELECT artist_id, count(*) AS versions, count(*) FILTER (WHERE end_date_scd = DATE '9999-12-31') AS open_versions
+      FROM h GROUP BY artist_id),
+o AS (SELECT a.artist_id, count(*) AS pairs FROM h a JOIN h b
+        ON a.artist_id = b.artist_id AND a.start_date_scd < b.start_date_scd
+       AND greatest(a.start_date_scd, b.start_date_scd) < least(a.end_date_scd, b.end_date_scd)
+      GROUP BY a.artist_id)
+SELECT v.artist_id, versions, open_versions, coalesce(pairs, 0) AS "overlaps",
+       open_versions = 1 AND coalesce(pairs, 0) = 0 AS ok
+FROM v LEFT JOIN o ON o.artist_id = v.artist_id
+"""
+)
