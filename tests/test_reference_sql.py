@@ -13,7 +13,14 @@ from tidewater.plans.code import (
     REPOSITORY_STATS_QUALITY_SQL,
     REPOSITORY_STATS_SQL,
 )
-from tidewater.plans.exports import CSV_UPLOAD_ROUTING_SQL, HEALTH_METRICS_SQL, WORKOUTS_SQL
+from tidewater.plans.exports import (
+    CSV_UPLOAD_ROUTING_SQL,
+    CSV_UPLOAD_SUMMARY_SQL,
+    HEALTH_METRICS_FOR_DAY_SQL,
+    HEALTH_METRICS_SQL,
+    WORKOUTS_FOR_DAY_SQL,
+    WORKOUTS_SQL,
+)
 from tidewater.plans.gaming import GAME_CATALOGUE_CURRENT_SQL, GAME_HISTORY_SQL, PLAYER_PROFILE_SQL
 from tidewater.plans.geo import ADDRESS_COMPONENTS_SQL, FORWARD_GEOCODE_SQL, GEOCACHE_BUILD_SQL
 from tidewater.plans.location import (
@@ -27,6 +34,7 @@ from tidewater.plans.music import (
     ARTIST_HISTORY_INTEGRITY_SQL,
     ARTIST_GENRE_HISTORY_SQL,
     ARTISTS_TO_REFRESH_SQL,
+    PLAY_HISTORY_FOR_DAY_SQL,
     PLAY_HISTORY_SQL,
     PLAYS_QUALITY_SQL,
     REFERENCED_ARTISTS_SQL,
@@ -36,6 +44,7 @@ from tidewater.plans.screen import (
     APP_USAGE_DAILY_SQL,
     DESKTOP_SCREEN_TIME_SQL,
     PHONE_SCREEN_TIME_SQL,
+    SCREEN_UPLOAD_SUMMARY_SQL,
     SCREEN_UPLOAD_ROUTING_SQL,
 )
 from tidewater.sources.landing import SCHEMAS
@@ -71,6 +80,11 @@ CASES = [
     (catalog.artist_history_integrity, ARTIST_HISTORY_INTEGRITY_SQL),
     (catalog.geocache_build, GEOCACHE_BUILD_SQL),
     (catalog.geohash_cells, GEOHASH_CELLS_SQL),
+    (catalog.health_metrics_for_day, HEALTH_METRICS_FOR_DAY_SQL),
+    (catalog.workouts_for_day, WORKOUTS_FOR_DAY_SQL),
+    (catalog.csv_upload_summary, CSV_UPLOAD_SUMMARY_SQL),
+    (catalog.screen_upload_summary, SCREEN_UPLOAD_SUMMARY_SQL),
+    (catalog.play_history_for_day, PLAY_HISTORY_FOR_DAY_SQL),
 ]
 
 

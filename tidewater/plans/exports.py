@@ -146,7 +146,15 @@ def export_quarantine(uploads: DataFrame) -> DataFrame:
 
 
 
-def _export_sql(data_type: str, header_starts: tuple[str, ...], key_time: str, times: tuple[str, ...], texts: tuple[str, ...], measures: list[str]) -> str:
+def _export_sql(
+    data_type: str,
+    header_starts: tuple[str, ...],
+    key_time: str,
+    times: tuple[str, ...],
+    texts: tuple[str, ...],
+    measures: list[str],
+    where: str = "true",
+) -> str:
     """Reference SQL (DuckDB) for an export table: CSV found, bound by header name, first row per key.
 
     Leaves a relation ``k`` with the parsed columns, ``key_id``, ``activity_date`` and ``rn`` (1 = kept).
@@ -166,7 +174,7 @@ def _export_sql(data_type: str, header_starts: tuple[str, ...], key_time: str, t
 WITH u AS (
   SELECT upload_id, received_at, user_id,
          CASE WHEN is_base64_encoded THEN TRY(decode(from_base64(body))) ELSE body END AS text
-  FROM csv_uploads WHERE data_type = '{data_type}'),
+  FROM csv_uploads WHERE data_type = '{data_type}' AND {where}),
 s AS (SELECT *, regexp_split_to_array(text, '\\r?\\n') AS lines FROM u WHERE text IS NOT NULL),
 h AS (SELECT *, coalesce(nullif(list_position(list_transform(lines, lambda l: {starts}), true), 0), 1) AS hp FROM s),
 b AS (
@@ -224,3 +232,51 @@ SELECT upload_id, reason IS NULL AS accepted,
        reason
 FROM r
 """
+
+# Uploads that landed on the latest arrival day: the folder the default daily run (day before it) reads.
+_LATEST_LANDING = "(received_at AT TIME ZONE 'UTC')::DATE = (SELECT max(received_at AT TIME ZONE 'UTC')::DATE FROM csv_uploads)"
+
+# Reference SQL (DuckDB dialect, tables as views) for health_metrics_for_day with its default day.
+HEALTH_METRICS_FOR_DAY_SQL = _export_sql(
+    "health", HEALTH.header_starts, "date_time_pst", ("date_time_pst",), (), HEALTH_MEASURES, _LATEST_LANDING
+) + (
+    "SELECT user_id, key_id AS health_activity_id, date_time_pst, activity_date, "
+    + ", ".join(HEALTH_MEASURES)
+    + " FROM k WHERE rn = 1"
+)
+
+# Reference SQL (DuckDB dialect, tables as views) for workouts_for_day with its default day.
+WORKOUTS_FOR_DAY_SQL = _export_sql(
+    "workout", WORKOUT.header_starts, "start_pst", ("start_pst", "end_pst"), ("type", "duration"), WORKOUT_MEASURES, _LATEST_LANDING
+) + "SELECT user_id, key_id AS workout_activity_id, start_pst, activity_date FROM k WHERE rn = 1"
+
+
+def _shape_sql(data_type: str, header_starts: tuple[str, ...]) -> str:
+    starts = " OR ".join(f"starts_with(l, '{s}')" for s in header_starts)
+    return f"""
+  SELECT upload_id, text, lines,
+         list_position(list_transform(lines, lambda l: {starts}), true) AS found,
+         coalesce(nullif(list_position(list_transform(lines, lambda l: {starts}), true), 0), 1) AS hp
+  FROM (SELECT upload_id, text, regexp_split_to_array(text, '\\r?\\n') AS lines FROM d WHERE data_type = '{data_type}') AS x"""
+
+
+# Reference SQL (DuckDB dialect, tables as views) for csv_upload_summary.
+CSV_UPLOAD_SUMMARY_SQL = f"""
+WITH d AS (
+  SELECT upload_id, data_type,
+         CASE WHEN is_base64_encoded THEN TRY(decode(from_base64(body))) ELSE body END AS text
+  FROM csv_uploads),
+h AS ({_shape_sql("health", HEALTH.header_starts)}
+  UNION ALL {_shape_sql("workout", WORKOUT.header_starts)}),
+b AS (
+  SELECT *, coalesce(list_max(list_filter(range(1, len(lines) + 1), lambda i: starts_with(lines[i], '--Boundary') AND i > hp)),
+                     len(lines) + 1) AS ep
+  FROM h),
+s AS (
+  SELECT upload_id,
+         CASE WHEN coalesce(found, 0) > 0 AND text IS NOT NULL
+              THEN len(list_filter(lines[hp + 1:ep - 1], lambda l: trim(l) <> '')) END AS rows,
+         CASE WHEN coalesce(found, 0) > 0 AND text IS NOT NULL THEN len(string_split(lines[hp], ',')) END AS columns
+  FROM b)
+SELECT d.upload_id, s.rows, s.columns FROM d LEFT JOIN s ON s.upload_id = d.upload_id
+"""

@@ -356,3 +356,15 @@ SELECT v.artist_id, versions, open_versions, coalesce(pairs, 0) AS "overlaps",
 FROM v LEFT JOIN o ON o.artist_id = v.artist_id
 """
 )
+
+# Reference SQL (DuckDB dialect, tables as views) for play_history_for_day with its default day (latest poll day).
+PLAY_HISTORY_FOR_DAY_SQL = (
+    "SELECT account_id, play_history_id, played_at, played_date FROM ("
+    + PLAY_HISTORY_SQL.replace(
+        "FROM listen_polls",
+        "FROM listen_polls WHERE starts_with(object_key, strftime((SELECT max(polled_at AT TIME ZONE 'UTC') "
+        "FROM listen_polls), '%Y_%m_%d') || '/')",
+        1,
+    )
+    + ") AS plays"
+)

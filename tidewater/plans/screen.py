@@ -360,3 +360,17 @@ SELECT id, device_id, usage_date, secs AS total_usage_seconds, updated_at, devic
        bundle_id, string_split(bundle_id, '.')[-1] AS app_name
 FROM l WHERE rn = 1
 """
+
+# Reference SQL (DuckDB dialect, tables as views) for screen_upload_summary.
+SCREEN_UPLOAD_SUMMARY_SQL = """
+WITH a AS (
+  SELECT report_id, body FROM screen_reports
+  WHERE json_valid(body) AND coalesce(json_extract_string(body, '$.device_id'), '') <> '')
+SELECT report_id,
+       CASE WHEN json_type(body, '$.data') = 'ARRAY'
+            THEN coalesce(list_sum(list_transform(json_extract(body, '$.data[*]'),
+                   lambda x: TRY_CAST(json_extract_string(x, '$.total_usage_seconds') AS DOUBLE))), 0.0)
+            ELSE TRY_CAST(json_extract_string(body, '$.usage_seconds') AS DOUBLE) END AS total_seconds,
+       CASE WHEN json_type(body, '$.data') = 'ARRAY' THEN json_array_length(body, '$.data') ELSE 1 END AS app_count
+FROM a
+"""
