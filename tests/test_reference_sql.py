@@ -25,6 +25,7 @@ from tidewater.plans.gaming import GAME_CATALOGUE_CURRENT_SQL, GAME_HISTORY_SQL,
 from tidewater.plans.geo import ADDRESS_COMPONENTS_SQL, FORWARD_GEOCODE_SQL, GEOCACHE_BUILD_SQL
 from tidewater.plans.location import (
     GEOHASH_CELLS_SQL,
+    GPS_QUARANTINE_SQL,
     GPS_UPLOAD_SUMMARY_SQL,
     LOCATION_HISTORY_SQL,
     LOCATION_QUALITY_SQL,
@@ -44,6 +45,7 @@ from tidewater.plans.screen import (
     APP_USAGE_DAILY_SQL,
     DESKTOP_SCREEN_TIME_SQL,
     PHONE_SCREEN_TIME_SQL,
+    SCREEN_QUARANTINE_SQL,
     SCREEN_UPLOAD_SUMMARY_SQL,
     SCREEN_UPLOAD_ROUTING_SQL,
 )
@@ -85,6 +87,8 @@ CASES = [
     (catalog.csv_upload_summary, CSV_UPLOAD_SUMMARY_SQL),
     (catalog.screen_upload_summary, SCREEN_UPLOAD_SUMMARY_SQL),
     (catalog.play_history_for_day, PLAY_HISTORY_FOR_DAY_SQL),
+    (catalog.gps_quarantine, GPS_QUARANTINE_SQL),
+    (catalog.screen_quarantine, SCREEN_QUARANTINE_SQL),
 ]
 
 

@@ -259,3 +259,36 @@ GEOHASH_CELLS_SQL = (
     + LOCATION_HISTORY_SQL
     + ") AS fixes GROUP BY latitude, longitude"
 )
+
+# Reference SQL (DuckDB dialect, tables as views) for gps_quarantine.
+GPS_QUARANTINE_SQL = r"""
+WITH u AS (
+  SELECT upload_id, body, json_valid(body) AS ok_json,
+         CASE WHEN json_valid(body) THEN json_type(body, '$.locations') END AS lt
+  FROM gps_uploads),
+bad_uploads AS (
+  SELECT upload_id, NULL::BIGINT AS position, CASE WHEN NOT ok_json THEN 'invalid_json' ELSE 'no_locations' END AS reason
+  FROM u WHERE NOT ok_json OR lt IS DISTINCT FROM 'ARRAY'),
+f AS (
+  SELECT upload_id, UNNEST(json_extract(body, '$.locations[*]')) AS f,
+         generate_subscripts(json_extract(body, '$.locations[*]'), 1) - 1 AS pos
+  FROM u WHERE ok_json AND lt = 'ARRAY'),
+c AS (
+  SELECT upload_id, pos,
+         f IS NULL OR json_type(f) = 'NULL' AS null_feature,
+         CASE WHEN json_type(f, '$.geometry.coordinates') = 'ARRAY' THEN json_array_length(f, '$.geometry.coordinates') END AS n,
+         TRY_CAST(json_extract_string(f, '$.geometry.coordinates[0]') AS DOUBLE) AS lng,
+         TRY_CAST(json_extract_string(f, '$.geometry.coordinates[1]') AS DOUBLE) AS lat
+  FROM f),
+r AS (
+  SELECT upload_id, pos AS position,
+         CASE WHEN null_feature THEN 'null_feature'
+              WHEN n IS NULL OR n < 2 THEN 'short_coordinates'
+              WHEN lat IS NULL THEN 'null_latitude'
+              WHEN lat < -90 OR lat > 90 THEN 'latitude_out_of_range'
+              WHEN lng IS NULL OR lng < -180 OR lng > 180 THEN 'longitude_out_of_range' END AS reason
+  FROM c)
+SELECT * FROM bad_uploads
+UNION ALL
+SELECT upload_id, position, reason FROM r WHERE reason IS NOT NULL
+"""

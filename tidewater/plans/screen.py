@@ -374,3 +374,39 @@ SELECT report_id,
        CASE WHEN json_type(body, '$.data') = 'ARRAY' THEN json_array_length(body, '$.data') ELSE 1 END AS app_count
 FROM a
 """
+
+# Reference SQL (DuckDB dialect, tables as views) for screen_quarantine.
+SCREEN_QUARANTINE_SQL = r"""
+WITH p AS (
+  SELECT report_id, body, json_valid(body) AS ok_json,
+         CASE WHEN json_valid(body) THEN lower(json_extract_string(body, '$.device_type')) END AS dtype,
+         CASE WHEN json_valid(body) THEN trim(json_extract_string(body, '$.updated_at')) END AS ut,
+         CASE WHEN json_valid(body) THEN json_type(body, '$.usage_seconds') END AS st,
+         CASE WHEN json_valid(body) THEN json_extract_string(body, '$.usage_seconds') END AS sv,
+         '^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?))?(Z|z|[+-]\d{2}(?::?\d{2})?)?$' AS pat
+  FROM screen_reports),
+t AS (
+  SELECT *,
+    CASE WHEN dtype = 'mac' THEN 'desktop' WHEN dtype IS NULL OR dtype = 'iphone' THEN 'phone' END AS kind,
+    coalesce(
+      CASE WHEN regexp_full_match(ut, pat) THEN TRY_CAST(
+        regexp_extract(ut, pat, 1) || ' ' || coalesce(nullif(regexp_extract(ut, pat, 2), ''), '00:00:00') AS TIMESTAMP) END,
+      try_strptime(replace(trim(regexp_replace(ut, '[\s\p{Z}]+', ' ', 'g')), ' at ', ' '), '%b %d, %Y %I:%M %p')
+    ) AS updated_at,
+    CASE WHEN st IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(sv AS BIGINT)
+         WHEN st = 'DOUBLE' THEN TRY_CAST(trunc(TRY_CAST(sv AS DOUBLE)) AS BIGINT)
+         WHEN st = 'VARCHAR' AND regexp_full_match(sv, '[0-9]+') THEN TRY_CAST(sv AS BIGINT) END AS secs
+  FROM p),
+r AS (
+  SELECT *, CASE WHEN NOT ok_json THEN 'invalid_json'
+                 WHEN kind IS NOT NULL AND updated_at IS NULL THEN 'bad_updated_at'
+                 WHEN kind = 'phone' AND secs IS NULL THEN 'bad_usage_seconds' END AS reason
+  FROM t),
+apps AS (
+  SELECT report_id, UNNEST(json_extract(body, '$.data[*]')) AS app, generate_subscripts(json_extract(body, '$.data[*]'), 1) - 1 AS pos
+  FROM r WHERE reason IS NULL AND kind = 'desktop' AND json_type(body, '$.data') = 'ARRAY')
+SELECT report_id, NULL::BIGINT AS position, reason FROM r WHERE reason IS NOT NULL
+UNION ALL
+SELECT report_id, pos AS position, 'no_bundle_id' AS reason FROM apps
+WHERE coalesce(json_extract_string(app, '$.bundle_id'), '') = ''
+"""
