@@ -25,6 +25,7 @@ from tidewater.plans.gaming import GAME_CATALOGUE_CURRENT_SQL, GAME_HISTORY_SQL,
 from tidewater.plans.geo import ADDRESS_COMPONENTS_SQL, FORWARD_GEOCODE_SQL, GEOCACHE_BUILD_SQL
 from tidewater.plans.location import (
     GEOHASH_CELLS_SQL,
+    GEOHASH_NEIGHBOURS_SQL,
     GPS_QUARANTINE_SQL,
     GPS_UPLOAD_SUMMARY_SQL,
     LOCATION_HISTORY_SQL,
@@ -32,6 +33,7 @@ from tidewater.plans.location import (
 )
 from tidewater.plans.music import (
     ARTIST_CURRENT_SQL,
+    ARTIST_DIMENSION_CHANGES_SQL,
     ARTIST_HISTORY_INTEGRITY_SQL,
     ARTIST_GENRE_HISTORY_SQL,
     ARTISTS_TO_REFRESH_SQL,
@@ -44,6 +46,7 @@ from tidewater.plans.refresh import LANDING_PROFILE_SQL
 from tidewater.plans.screen import (
     APP_USAGE_DAILY_SQL,
     DESKTOP_SCREEN_TIME_SQL,
+    MISSING_USAGE_DAYS_SQL,
     PHONE_SCREEN_TIME_SQL,
     SCREEN_QUARANTINE_SQL,
     SCREEN_UPLOAD_SUMMARY_SQL,
@@ -89,6 +92,9 @@ CASES = [
     (catalog.play_history_for_day, PLAY_HISTORY_FOR_DAY_SQL),
     (catalog.gps_quarantine, GPS_QUARANTINE_SQL),
     (catalog.screen_quarantine, SCREEN_QUARANTINE_SQL),
+    (catalog.geohash_neighbours, GEOHASH_NEIGHBOURS_SQL),
+    (catalog.artist_dimension_changes, ARTIST_DIMENSION_CHANGES_SQL),
+    (catalog.missing_usage_days, MISSING_USAGE_DAYS_SQL),
 ]
 
 

@@ -96,11 +96,9 @@ def neighbour_cells(x: Column, y: Column, precision: int) -> Column:
     return F.filter(F.array(*items), lambda s: s.isNotNull())
 
 
-def geohash_sql(lat: str, lng: str, precision: int) -> str:
-    """The same geohash as a DuckDB expression, for reference queries."""
+def geohash_cells_sql(x: str, y: str, precision: int) -> str:
+    """Geohash text of integer cells as a DuckDB expression, for reference queries."""
     nx, ny = lng_bits(precision), lat_bits(precision)
-    x = f"least(CAST(floor(({lng} + 180.0) / 360.0 * {float(1 << nx)}) AS BIGINT), {(1 << nx) - 1})"
-    y = f"least(CAST(floor(({lat} + 90.0) / 180.0 * {float(1 << ny)}) AS BIGINT), {(1 << ny) - 1})"
     total = 5 * precision
     terms = []
     for pos in range(total):
@@ -109,3 +107,18 @@ def geohash_sql(lat: str, lng: str, precision: int) -> str:
     code = " | ".join(terms)
     chars = [f"substr('{BASE32}', CAST(((({code}) >> {5 * (precision - 1 - i)}) & 31) + 1 AS INTEGER), 1)" for i in range(precision)]
     return "(" + " || ".join(chars) + ")"
+
+
+def cell_x_sql(lng: str, precision: int) -> str:
+    nx = lng_bits(precision)
+    return f"least(CAST(floor(({lng} + 180.0) / 360.0 * {float(1 << nx)}) AS BIGINT), {(1 << nx) - 1})"
+
+
+def cell_y_sql(lat: str, precision: int) -> str:
+    ny = lat_bits(precision)
+    return f"least(CAST(floor(({lat} + 90.0) / 180.0 * {float(1 << ny)}) AS BIGINT), {(1 << ny) - 1})"
+
+
+def geohash_sql(lat: str, lng: str, precision: int) -> str:
+    """The same geohash as a DuckDB expression, for reference queries."""
+    return geohash_cells_sql(cell_x_sql(lng, precision), cell_y_sql(lat, precision), precision)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.time import iso_instant, utc_date
 from tidewater.operators.dedupe import first_per_key
 from tidewater.operators.quality import outside, rule_report, rule_report_sql
-from tidewater.functions.geohash import geohash_sql
+from tidewater.functions.geohash import NEIGHBOUR_OFFSETS, cell_x_sql, cell_y_sql, geohash_cells_sql, geohash_sql
 from tidewater.plans.geo import exact_addresses
 from tidewater.sources.bodies import field, with_parsed_json
 
@@ -292,3 +292,21 @@ SELECT * FROM bad_uploads
 UNION ALL
 SELECT upload_id, position, reason FROM r WHERE reason IS NOT NULL
 """
+
+# Reference SQL (DuckDB dialect, tables as views) for geohash_neighbours.
+GEOHASH_NEIGHBOURS_SQL = (
+    "WITH c AS (SELECT DISTINCT "
+    + geohash_sql("latitude", "longitude", 6)
+    + " AS geohash, "
+    + cell_x_sql("longitude", 6)
+    + " AS x, "
+    + cell_y_sql("latitude", 6)
+    + " AS y FROM ("
+    + LOCATION_HISTORY_SQL
+    + ") AS fixes),\no AS (SELECT * FROM (VALUES "
+    + ", ".join(f"({r}, {dx}, {dy})" for r, dx, dy in NEIGHBOUR_OFFSETS)
+    + ") AS t(rank, dx, dy)),\nn AS (SELECT geohash, rank, ((x + dx) % 32768 + 32768) % 32768 AS nx, y + dy AS ny FROM c, o)\n"
+    + "SELECT geohash, CAST(rank AS INTEGER) AS rank, "
+    + geohash_cells_sql("nx", "ny", 6)
+    + " AS neighbour FROM n WHERE ny >= 0 AND ny < 32768"
+)

@@ -368,3 +368,32 @@ PLAY_HISTORY_FOR_DAY_SQL = (
     )
     + ") AS plays"
 )
+
+_DAY = "(SELECT max(fetched_at AT TIME ZONE 'UTC')::DATE FROM artist_fetches)"
+
+# Reference SQL (DuckDB dialect, tables as views) for artist_dimension_changes with its default day (latest fetch day).
+ARTIST_DIMENSION_CHANGES_SQL = (
+    "WITH h AS (SELECT * FROM ("
+    + ARTIST_GENRE_HISTORY_SQL.replace(
+        "FROM artist_fetches WHERE",
+        f"FROM artist_fetches WHERE (fetched_at AT TIME ZONE 'UTC')::DATE < {_DAY} AND",
+        1,
+    )
+    + f""") AS x WHERE end_date_scd = DATE '9999-12-31'),
+i AS (
+  SELECT artist_id, coalesce(name, 'Unknown') AS name, coalesce(genres, []::VARCHAR[]) AS genres,
+         row_number() OVER (PARTITION BY artist_id ORDER BY fetched_at DESC, fetch_id DESC) AS rn
+  FROM artist_fetches
+  WHERE artist_id IS NOT NULL AND artist_id <> '' AND (fetched_at AT TIME ZONE 'UTC')::DATE = {_DAY}),
+j AS (SELECT i.artist_id, i.name, i.genres, h.name AS old_name, h.genres AS old_genres, h.start_date_scd AS old_start
+      FROM i LEFT JOIN h ON h.artist_id = i.artist_id WHERE i.rn = 1)
+SELECT artist_id, name, genres, DATE '1990-01-01' AS start_date_scd, DATE '9999-12-31' AS end_date_scd, 'new' AS change
+FROM j WHERE old_start IS NULL
+UNION ALL
+SELECT artist_id, old_name, old_genres, old_start, {_DAY}, 'close' FROM j
+WHERE old_start IS NOT NULL AND (old_name IS DISTINCT FROM name OR old_genres IS DISTINCT FROM genres)
+UNION ALL
+SELECT artist_id, name, genres, {_DAY}, DATE '9999-12-31', 'open' FROM j
+WHERE old_start IS NOT NULL AND (old_name IS DISTINCT FROM name OR old_genres IS DISTINCT FROM genres)
+"""
+)

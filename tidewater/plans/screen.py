@@ -410,3 +410,27 @@ UNION ALL
 SELECT report_id, pos AS position, 'no_bundle_id' AS reason FROM apps
 WHERE coalesce(json_extract_string(app, '$.bundle_id'), '') = ''
 """
+
+# Reference SQL (DuckDB dialect, tables as views) for missing_usage_days with its default day
+# (the day after the latest report arrived).
+MISSING_USAGE_DAYS_SQL = r"""
+WITH a AS (SELECT max(received_at AT TIME ZONE 'UTC')::DATE + 1 AS as_of FROM screen_reports),
+p AS (
+  SELECT json_extract_string(body, '$.device_id') AS device_id,
+         trim(json_extract_string(body, '$.updated_at')) AS ut, json_extract_string(body, '$.usage_date') AS ud,
+         '^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?))?(Z|z|[+-]\d{2}(?::?\d{2})?)?$' AS pat
+  FROM screen_reports
+  WHERE json_valid(body) AND lower(json_extract_string(body, '$.device_type')) = 'mac'
+    AND coalesce(json_extract_string(body, '$.device_id'), '') <> ''),
+d AS (
+  SELECT DISTINCT device_id, coalesce(nullif(ud, ''), strftime(coalesce(
+      CASE WHEN regexp_full_match(ut, pat) THEN TRY_CAST(
+        regexp_extract(ut, pat, 1) || ' ' || coalesce(nullif(regexp_extract(ut, pat, 2), ''), '00:00:00') AS TIMESTAMP) END,
+      try_strptime(replace(trim(regexp_replace(ut, '[\s\p{Z}]+', ' ', 'g')), ' at ', ' '), '%b %d, %Y %I:%M %p')
+    ), '%Y-%m-%d')) AS usage_date
+  FROM p),
+c AS (SELECT DISTINCT collector_id FROM app_intervals),
+g AS (SELECT c.collector_id, CAST(UNNEST(generate_series(a.as_of - 30, a.as_of - 1, INTERVAL 1 DAY)) AS DATE) AS day FROM c, a)
+SELECT collector_id, day FROM g
+WHERE NOT EXISTS (SELECT 1 FROM d WHERE d.device_id = g.collector_id AND d.usage_date = strftime(g.day, '%Y-%m-%d'))
+"""
