@@ -94,3 +94,61 @@ def test_cache_and_proximity(spark):
     assert kept.count() == 0 and tuple(counts.first()) == (1, 0)
     fwd = geo.forward_geocode(lookups).collect()
     assert [(r.address, r.latitude) for r in fwd] == [("1 main st", 37.7749)]
+
+
+def test_geocode_points_prefers_cache_then_exact_response(spark):
+    lookups = table(
+        spark,
+        "geo_lookups",
+        [
+            (1, "reverse", ts("2026-01-01T00:00:00Z"), 37.7749, -122.4194, None, "OK",
+             [("1 Main St", "p1", (37.7749, -122.4194), [("US", "US", ["country"])])]),
+            (2, "reverse", ts("2026-01-01T00:00:00Z"), 0.0, 0.0, None, "OK",
+             [("Null Island", "p0", (0.0, 0.0), [])]),
+            # Requested after as_of: neither cached nor fresh for this batch.
+            (3, "reverse", ts("2026-02-01T00:00:00Z"), 10.0, 10.0, None, "OK",
+             [("Later", "p3", (10.0, 10.0), [])]),
+        ],
+    )
+    at = F.lit("2026-01-15T00:00:00Z").cast("timestamp")
+    coords = spark.createDataFrame(
+        [(37.7750, -122.4195), (0.0, 0.0), (10.0, 10.0), (-45.0, 100.0)], "latitude double, longitude double"
+    )
+    got = {(r.latitude, r.longitude): (r.source, r.place_id) for r in geo.geocode_points(coords, lookups, at).collect()}
+    # (0, 0) sits in a cached cell too, so the cache serves it before the exact response.
+    assert got == {
+        (37.775, -122.4195): ("cache", "p1"),
+        (0.0, 0.0): ("cache", "p0"),
+        (10.0, 10.0): ("none", None),
+        (-45.0, 100.0): ("none", None),
+    }
+    cache = geo.geocache_build(lookups, before=at)
+    stats = geo.geocache_stats(cache, coords, at).first()
+    assert (stats.total, stats.valid, stats.expired, stats.hits, stats.misses) == (2, 2, 0, 2, 2)
+    # A month later the January entries have expired: (0, 0) falls back to its exact response, (10, 10) is
+    # served by the February entry, and the refreshed cache holds one entry per cell.
+    later = F.lit("2026-03-01T00:00:00Z").cast("timestamp")
+    points = geo.geocode_points(coords, lookups, later)
+    got = {(r.latitude, r.longitude): (r.source, r.place_id) for r in points.collect()}
+    assert got[(0.0, 0.0)] == ("fresh", "p0") and got[(10.0, 10.0)] == ("cache", "p3")
+    assert got[(37.775, -122.4195)] == ("none", None)
+    refreshed = geo.refresh_geocache(geo.geocache_build(lookups, before=at), geo.fresh_entries(points, lookups, later))
+    assert sorted(r.place_id for r in refreshed.collect()) == ["p0", "p1"]
+
+
+def test_export_quarantine_reasons(spark):
+    from builders import b64
+    from tidewater.plans import exports
+
+    uploads = table(
+        spark,
+        "csv_uploads",
+        [
+            (1, ts("2026-01-02T00:00:00Z"), "u", "health", True, "%%%"),
+            (2, ts("2026-01-02T00:00:00Z"), "u", "health", False, "<html>error</html>"),
+            (3, ts("2026-01-02T00:00:00Z"), "u", "workout", False, "Type,Start\nRun,not-a-time"),
+            (4, ts("2026-01-02T00:00:00Z"), "u", "health", True, b64("Date,Step Count (steps)\n2026-01-01 00:00,5")),
+        ],
+    )
+    got = sorted((r.upload_id, r.reason) for r in exports.export_quarantine(uploads).collect())
+    assert got == [(1, "bad_base64"), (2, "no_header"), (3, "no_rows")]
