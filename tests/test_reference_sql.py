@@ -24,12 +24,15 @@ from tidewater.plans.exports import (
 from tidewater.plans.gaming import GAME_CATALOGUE_CURRENT_SQL, GAME_HISTORY_SQL, PLAYER_PROFILE_SQL
 from tidewater.plans.geo import ADDRESS_COMPONENTS_SQL, FORWARD_GEOCODE_SQL, GEOCACHE_BUILD_SQL
 from tidewater.plans.location import (
+    EXPIRE_GEOCACHE_SQL,
+    GEOCODE_POINTS_SQL,
     GEOHASH_CELLS_SQL,
     GEOHASH_NEIGHBOURS_SQL,
     GPS_QUARANTINE_SQL,
     GPS_UPLOAD_SUMMARY_SQL,
     LOCATION_HISTORY_SQL,
     LOCATION_QUALITY_SQL,
+    PROXIMITY_LOOKUP_SQL,
 )
 from tidewater.plans.music import (
     ARTIST_CURRENT_SQL,
@@ -95,6 +98,9 @@ CASES = [
     (catalog.geohash_neighbours, GEOHASH_NEIGHBOURS_SQL),
     (catalog.artist_dimension_changes, ARTIST_DIMENSION_CHANGES_SQL),
     (catalog.missing_usage_days, MISSING_USAGE_DAYS_SQL),
+    (catalog.proximity_lookup, PROXIMITY_LOOKUP_SQL),
+    (catalog.geocode_points, GEOCODE_POINTS_SQL),
+    (catalog.expire_geocache, EXPIRE_GEOCACHE_SQL),
 ]
 
 

@@ -261,3 +261,4 @@ SELECT geohash, latitude AS lat, longitude AS lng, results[1].formatted_address
        (requested_at + INTERVAL 30 DAYS) AT TIME ZONE 'UTC' AS expires_at
 FROM l WHERE rn = 1
 """
+

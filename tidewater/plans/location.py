@@ -15,7 +15,7 @@ from tidewater.functions.time import iso_instant, utc_date
 from tidewater.operators.dedupe import first_per_key
 from tidewater.operators.quality import outside, rule_report, rule_report_sql
 from tidewater.functions.geohash import NEIGHBOUR_OFFSETS, cell_x_sql, cell_y_sql, geohash_cells_sql, geohash_sql
-from tidewater.plans.geo import exact_addresses
+from tidewater.plans.geo import CACHE_PRECISION, exact_addresses
 from tidewater.sources.bodies import field, with_parsed_json
 
 FIX_COLUMNS = [
@@ -310,3 +310,75 @@ GEOHASH_NEIGHBOURS_SQL = (
     + geohash_cells_sql("nx", "ny", 6)
     + " AS neighbour FROM n WHERE ny >= 0 AND ny < 32768"
 )
+
+
+def _asof_sql_parts() -> dict[str, str]:
+    """Shared pieces of the as-of reference queries (DuckDB dialect)."""
+    as_of = "(SELECT ((max(received_at AT TIME ZONE 'UTC')::DATE + 1)::TIMESTAMP) FROM gps_uploads)"
+    cache = f"""
+  SELECT geohash, results[1].formatted_address AS formatted_address, results[1].place_id AS place_id,
+         requested_at AT TIME ZONE 'UTC' AS cached_at, (requested_at + INTERVAL 30 DAYS) AT TIME ZONE 'UTC' AS expires_at
+  FROM (SELECT *, row_number() OVER (PARTITION BY geohash ORDER BY requested_at DESC, lookup_id DESC) AS rn
+        FROM (SELECT *, {geohash_sql("latitude", "longitude", CACHE_PRECISION)} AS geohash FROM geo_lookups
+              WHERE kind = 'reverse' AND status = 'OK' AND latitude IS NOT NULL AND longitude IS NOT NULL
+                AND len(results) >= 1 AND requested_at AT TIME ZONE 'UTC' < {as_of}) AS ok) AS l
+  WHERE rn = 1"""
+    offsets = ", ".join(f"({r}, {dx}, {dy})" for r, dx, dy in NEIGHBOUR_OFFSETS)
+    x = cell_x_sql("longitude", CACHE_PRECISION)
+    y = cell_y_sql("latitude", CACHE_PRECISION)
+    near = f"""
+  SELECT p.latitude, p.longitude, h.neighbour AS matched_geohash, h.formatted_address, h.place_id
+  FROM pts p LEFT JOIN (
+    SELECT latitude, longitude, neighbour, formatted_address, place_id,
+           row_number() OVER (PARTITION BY latitude, longitude ORDER BY rank) AS rn
+    FROM (SELECT latitude, longitude, rank, {geohash_cells_sql("nx", "ny", CACHE_PRECISION)} AS neighbour
+          FROM (SELECT latitude, longitude, rank, ({x} + dx + 32768) % 32768 AS nx, {y} + dy AS ny
+                FROM pts, (VALUES {offsets}) AS o(rank, dx, dy)) AS m
+          WHERE ny >= 0 AND ny < 32768) AS n
+    JOIN (SELECT geohash AS cell, formatted_address, place_id FROM cache WHERE expires_at > {as_of}) AS c
+      ON c.cell = n.neighbour
+  ) AS h ON h.latitude = p.latitude AND h.longitude = p.longitude AND h.rn = 1"""
+    points = f"SELECT DISTINCT latitude, longitude FROM ({LOCATION_HISTORY_SQL}) AS fixes"
+    return {"as_of": as_of, "cache": cache, "near": near, "points": points}
+
+
+def _proximity_sql() -> str:
+    q = _asof_sql_parts()
+    return f"WITH cache AS ({q['cache']}),\npts AS ({q['points']})\n{q['near']}"
+
+
+def _geocode_points_sql() -> str:
+    q = _asof_sql_parts()
+    return f"""WITH cache AS ({q['cache']}),
+pts AS ({q['points']}),
+near AS ({q['near']}),
+fresh AS (
+  SELECT latitude, longitude, results[1].formatted_address AS formatted_address, results[1].place_id AS place_id
+  FROM (SELECT *, row_number() OVER (PARTITION BY latitude, longitude ORDER BY requested_at DESC, lookup_id DESC) AS rn
+        FROM geo_lookups
+        WHERE kind = 'reverse' AND status = 'OK' AND latitude IS NOT NULL AND longitude IS NOT NULL
+          AND len(results) >= 1 AND requested_at AT TIME ZONE 'UTC' < {q['as_of']}) AS l
+  WHERE rn = 1)
+SELECT n.latitude, n.longitude,
+       CASE WHEN n.matched_geohash IS NOT NULL THEN 'cache' WHEN f.latitude IS NOT NULL THEN 'fresh' ELSE 'none' END AS source,
+       CASE WHEN n.matched_geohash IS NOT NULL THEN n.formatted_address ELSE f.formatted_address END AS formatted_address,
+       CASE WHEN n.matched_geohash IS NOT NULL THEN n.place_id ELSE f.place_id END AS place_id
+FROM near n LEFT JOIN fresh f ON f.latitude = n.latitude AND f.longitude = n.longitude"""
+
+
+def _expire_geocache_sql() -> str:
+    q = _asof_sql_parts()
+    return f"""WITH cache AS ({q['cache']})
+SELECT count(*) FILTER (WHERE expires_at <= {q['as_of']}) AS removed,
+       count(*) FILTER (WHERE expires_at > {q['as_of']}) AS remaining
+FROM cache"""
+
+
+# Reference SQL (DuckDB dialect, tables as views) for proximity_lookup with its default as_of.
+PROXIMITY_LOOKUP_SQL = _proximity_sql()
+
+# Reference SQL (DuckDB dialect, tables as views) for geocode_points with its default as_of.
+GEOCODE_POINTS_SQL = _geocode_points_sql()
+
+# Reference SQL (DuckDB dialect, tables as views) for expire_geocache with its default as_of.
+EXPIRE_GEOCACHE_SQL = _expire_geocache_sql()
