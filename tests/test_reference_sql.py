@@ -25,6 +25,7 @@ from tidewater.plans.gaming import GAME_CATALOGUE_CURRENT_SQL, GAME_HISTORY_SQL,
 from tidewater.plans.geo import ADDRESS_COMPONENTS_SQL, FORWARD_GEOCODE_SQL, GEOCACHE_BUILD_SQL
 from tidewater.plans.location import (
     EXPIRE_GEOCACHE_SQL,
+    GEOCACHE_STATS_SQL,
     GEOCODE_POINTS_SQL,
     GEOHASH_CELLS_SQL,
     GEOHASH_NEIGHBOURS_SQL,
@@ -101,6 +102,7 @@ CASES = [
     (catalog.proximity_lookup, PROXIMITY_LOOKUP_SQL),
     (catalog.geocode_points, GEOCODE_POINTS_SQL),
     (catalog.expire_geocache, EXPIRE_GEOCACHE_SQL),
+    (catalog.geocache_stats, GEOCACHE_STATS_SQL),
 ]
 
 

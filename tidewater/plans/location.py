@@ -312,9 +312,8 @@ GEOHASH_NEIGHBOURS_SQL = (
 )
 
 
-def _asof_sql_parts() -> dict[str, str]:
-    """Shared pieces of the as-of reference queries (DuckDB dialect)."""
-    as_of = "(SELECT ((max(received_at AT TIME ZONE 'UTC')::DATE + 1)::TIMESTAMP) FROM gps_uploads)"
+def _asof_sql_parts(as_of: str = "(SELECT ((max(received_at AT TIME ZONE 'UTC')::DATE + 1)::TIMESTAMP) FROM gps_uploads)") -> dict[str, str]:
+    """Shared pieces of the as-of reference queries (DuckDB dialect); ``as_of`` is an SQL timestamp expression."""
     cache = f"""
   SELECT geohash, results[1].formatted_address AS formatted_address, results[1].place_id AS place_id,
          requested_at AT TIME ZONE 'UTC' AS cached_at, (requested_at + INTERVAL 30 DAYS) AT TIME ZONE 'UTC' AS expires_at
@@ -382,3 +381,21 @@ GEOCODE_POINTS_SQL = _geocode_points_sql()
 
 # Reference SQL (DuckDB dialect, tables as views) for expire_geocache with its default as_of.
 EXPIRE_GEOCACHE_SQL = _expire_geocache_sql()
+
+
+def _geocache_stats_sql() -> str:
+    day = "(SELECT max(received_at AT TIME ZONE 'UTC')::DATE FROM gps_uploads)"
+    q = _asof_sql_parts(f"({day})::TIMESTAMP")
+    points = q["points"].replace(") AS fixes", f") AS fixes WHERE date = {day}")
+    return f"""WITH cache AS ({q['cache']}),
+pts AS ({points}),
+near AS ({q['near']})
+SELECT (SELECT count(*) FROM cache) AS total,
+       (SELECT count(*) FROM cache WHERE expires_at > ({day})::TIMESTAMP) AS valid,
+       (SELECT count(*) FROM cache WHERE NOT expires_at > ({day})::TIMESTAMP) AS expired,
+       (SELECT count(*) FROM near WHERE matched_geohash IS NOT NULL) AS hits,
+       (SELECT count(*) FROM near WHERE matched_geohash IS NULL) AS misses"""
+
+
+# Reference SQL (DuckDB dialect, tables as views) for geocache_stats with its default day.
+GEOCACHE_STATS_SQL = _geocache_stats_sql()
