@@ -16,6 +16,7 @@ from tidewater.plans.code import (
 from tidewater.plans.exports import (
     CSV_UPLOAD_ROUTING_SQL,
     CSV_UPLOAD_SUMMARY_SQL,
+    EXPORT_QUARANTINE_SQL,
     HEALTH_METRICS_FOR_DAY_SQL,
     HEALTH_METRICS_SQL,
     WORKOUTS_FOR_DAY_SQL,
@@ -103,6 +104,7 @@ CASES = [
     (catalog.geocode_points, GEOCODE_POINTS_SQL),
     (catalog.expire_geocache, EXPIRE_GEOCACHE_SQL),
     (catalog.geocache_stats, GEOCACHE_STATS_SQL),
+    (catalog.export_quarantine, EXPORT_QUARANTINE_SQL),
 ]
 
 

@@ -280,3 +280,32 @@ s AS (
   FROM b)
 SELECT d.upload_id, s.rows, s.columns FROM d LEFT JOIN s ON s.upload_id = d.upload_id
 """
+
+
+def _export_quarantine_sql() -> str:
+    def found(starts: tuple[str, ...]) -> str:
+        cond = " OR ".join(f"starts_with(l, '{s}')" for s in starts)
+        return f"coalesce(list_position(list_transform(regexp_split_to_array(text, '\\r?\\n'), lambda l: {cond}), true), 0)"
+
+    health = _export_sql("health", HEALTH.header_starts, "date_time_pst", ("date_time_pst",), (), HEALTH_MEASURES)
+    workout = _export_sql(
+        "workout", WORKOUT.header_starts, "start_pst", ("start_pst", "end_pst"), ("type", "duration"), WORKOUT_MEASURES
+    )
+    return f"""
+WITH d AS (
+  SELECT upload_id, data_type, CASE WHEN is_base64_encoded THEN TRY(decode(from_base64(body))) ELSE body END AS text
+  FROM csv_uploads WHERE data_type IN ('health', 'workout')),
+f AS (
+  SELECT upload_id, CASE data_type WHEN 'health' THEN {found(HEALTH.header_starts)} ELSE {found(WORKOUT.header_starts)} END AS found
+  FROM d WHERE text IS NOT NULL),
+parsed AS (
+  SELECT upload_id FROM ({health} SELECT upload_id FROM k) AS h
+  UNION SELECT upload_id FROM ({workout} SELECT upload_id FROM k) AS w)
+SELECT upload_id, 'bad_base64' AS reason FROM d WHERE text IS NULL
+UNION ALL SELECT upload_id, 'no_header' FROM f WHERE found = 0
+UNION ALL SELECT upload_id, 'no_rows' FROM f WHERE found > 0 AND upload_id NOT IN (SELECT upload_id FROM parsed)
+"""
+
+
+# Reference SQL (DuckDB dialect, tables as views) for export_quarantine.
+EXPORT_QUARANTINE_SQL = _export_quarantine_sql()
