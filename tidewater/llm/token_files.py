@@ -213,7 +213,7 @@ def word_encoder(path: str, id_type: str) -> WordTable:
             ids = tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
         return np.array(ids, id_type).tobytes()
 
-    table = WordTable(ids_of)
+    table = WordTable(ids_of, 600_000)
     return table
 
 

@@ -20,7 +20,7 @@ class WordTable(dict):
     The limit bounds a task's memory. It never changes a value, only how often it is computed.
     """
 
-    def __init__(self, compute: Callable[[bytes], object], limit: int = 600_000):
+    def __init__(self, compute: Callable[[bytes], object], limit: int = 400_000):
         super().__init__()
         self.compute = compute
         self.limit = limit
