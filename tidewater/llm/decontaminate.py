@@ -126,9 +126,11 @@ class ItemIndex:
             return []
         step = self.passage // 2
         rows = rows[places]
-        pieces, starts = np.unique(places // step, return_index=True)
+        # each word counts once in a piece
+        pieces, distinct = np.divmod(np.unique(places // step * len(self.rows) + rows), len(self.rows))
+        pieces, starts = np.unique(pieces, return_index=True)
         sums = np.zeros((int(pieces[-1]) + 2, BLOCKS), np.float32)
-        sums[pieces] = np.add.reduceat(self.bounds[rows], starts)
+        sums[pieces] = np.add.reduceat(self.bounds[distinct], starts)
         found: dict[int, tuple[float, float, float]] = {}
         # a passage is two pieces on end, so that each item lies whole in one
         for piece in np.flatnonzero(((sums[:-1] + sums[1:]) >= LEAST_SCORE - 1e-3).any(axis=1)):
