@@ -40,6 +40,19 @@ def _unpacked(data: bytes, count: int) -> np.ndarray:
     return np.frombuffer(data, f"<u{len(data) // count}").astype(np.uint64) if count else np.empty(0, np.uint64)
 
 
+def _squeezed(factors: np.ndarray) -> bytes:
+    """Factors of one text, compressed field by field after their number."""
+    fields = factors["ratio"].tobytes() + factors["bucket"].tobytes()
+    return len(factors).to_bytes(4, "little") + pa.compress(fields, "zstd", asbytes=True)
+
+
+def _factors(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Ratios and buckets that ``_squeezed`` was given."""
+    count = int.from_bytes(data[:4], "little")
+    fields = pa.decompress(data[4:], 5 * count, "zstd", asbytes=True) if count else b""
+    return np.frombuffer(fields, "<f4", count), np.frombuffer(fields, np.uint8, count, 4 * count)
+
+
 class _Tokens:
     """Words and bigrams of a shard's texts, each text closed by an end token."""
 
@@ -143,7 +156,7 @@ def _score(parts: int, total: int, distinct: int, documents: int):
         use = bucket > 0
         ends = np.cumsum(sums(use.astype(np.int64)))
         factors = factors[use]
-        packed = [factors[a:b].tobytes() for a, b in zip(np.concatenate([[0], ends[:-1]]), ends)]
+        packed = [_squeezed(factors[a:b]) for a, b in zip(np.concatenate([[0], ends[:-1]]), ends)]
 
         # the same with each training text's own counts taken away
         size = np.repeat(tokens.sizes, tokens.sizes)
@@ -237,9 +250,9 @@ def score_documents(docs: DataFrame, test: Column, bytes_per_shard: int = BYTES_
         for batch in batches:
             gains = []
             for data in batch["factors"].to_pylist():
-                factors = np.frombuffer(data, _FACTOR)
-                weight = weights[factors["bucket"]]
-                gains.append(float(np.log10(weight * factors["ratio"] + (1 - weight)).sum()))
+                ratio, bucket = _factors(data)
+                weight = weights[bucket]
+                gains.append(float(np.log10(weight * ratio + (1 - weight)).sum()))
             score = pa.array(batch["base_score"].to_numpy() + np.array(gains))
             names = ["doc_id", "held_out", "n_tokens", "n_known"]
             columns = [*(batch[name] for name in names), pa.array([total] * len(batch), pa.int64()), batch["base_score"], score]
