@@ -17,8 +17,8 @@ def table(spark, name: str, rows: list[tuple]):
     return spark.createDataFrame(rows, SCHEMAS[name])
 
 
-def track(song_id, name="Song", duration_ms=180000, popularity=50, markets=("US", "GB"), total_tracks=10, artists=None):
-    artists = artists if artists is not None else [("a1", "Artist One")]
+def track(song_id, name="Song", duration_ms=203500, popularity=37, markets=("NO", "PT"), total_tracks=7, artists=None):
+    artists = artists if artists is not None else [("a1", "The Lanterns")]
     return (
         song_id,
         name,
@@ -26,7 +26,7 @@ def track(song_id, name="Song", duration_ms=180000, popularity=50, markets=("US"
         popularity,
         False,
         artists,
-        ("Album", "2020-01-01", list(markets), "album", total_tracks),
+        ("Harbour Songs", "2017-06-09", list(markets), "album", total_tracks),
     )
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions import geohash as gh
 from tidewater.functions.keys import surrogate_key
-from tidewater.functions.text import branch_name, categorize_by_keywords, last_dotted_part, normalize_header
+from tidewater.functions.text import branch_name, categorize_by_keywords, csv_cells, last_dotted_part, normalize_header
 from tidewater.functions.time import report_time, utc_date
 
 
@@ -84,9 +84,9 @@ def test_utc_date_ignores_session_zone(spark):
 def test_branch_rules(spark):
     df = spark.createDataFrame(
         [
-            ("refs/heads/feat/add-login", None),
-            ("refs/heads/fix/bug-123", None),
-            ("chore/update-deps", None),
+            ("refs/heads/feat/tide-table", None),
+            ("refs/heads/fix/late-ferry", None),
+            ("chore/sweep-deck", None),
             ("", "prefix/x"),
             (None, "main"),
             ("refs/heads/refs/heads/Feature/x", None),
@@ -98,9 +98,9 @@ def test_branch_rules(spark):
         "b", categorize_by_keywords(F.col("b")).alias("t")
     ).collect()
     assert [(r.b, r.t) for r in out] == [
-        ("feat/add-login", "feature"),
-        ("fix/bug-123", "fix"),
-        ("chore/update-deps", "chore"),
+        ("feat/tide-table", "feature"),
+        ("fix/late-ferry", "fix"),
+        ("chore/sweep-deck", "chore"),
         ("prefix/x", "fix"),
         ("main", "other"),
         ("Feature/x", "feature"),
@@ -120,3 +120,9 @@ def test_header_normalisation(spark):
 def test_app_name_is_last_dotted_part(spark):
     row = spark.createDataFrame([("com.apple.Safari",)], "b string").select(last_dotted_part(F.col("b")).alias("a")).first()
     assert row.a == "Safari"
+
+
+def test_quoted_csv_cells(spark):
+    lines = ['a,b,', '"Run, slow",3', '"say ""hi""",,"x"', ',"",1', '"open,2']
+    rows = spark.createDataFrame([(line,) for line in lines], "line string").select(csv_cells(F.col("line"))).collect()
+    assert [row[0] for row in rows] == [["a", "b", ""], ["Run, slow", "3"], ['say "hi"', "", "x"], ["", "", "1"], ['"open', "2"]]

@@ -28,10 +28,10 @@ def test_play_history_flattens_and_dedupes(spark):
     rows = {r.play_history_id: r for r in music.play_history(_polls(spark)).collect()}
     assert len(rows) == 2
     first = rows["66e54dad71cafbf495827f0e83106529"]
-    assert first.duration_seconds == 180.0
+    assert first.duration_seconds == 203.5
     assert first.no_of_available_markets == 2
     assert first.played_date == dt.date(2024, 5, 20)
-    assert first.artist_names == ["Artist One"]
+    assert first.artist_names == ["The Lanterns"]
 
 
 def test_play_quarantine_and_quality(spark):

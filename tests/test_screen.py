@@ -10,15 +10,15 @@ def test_newest_phone_report_wins(spark):
         spark,
         "screen_reports",
         [
-            screen_report(1, "2026-02-16T18:05:00Z", device_id="P1", updated_at="Feb 16, 2026 at 6:00 PM", usage_date="2026-02-16", usage_seconds="3600"),
-            screen_report(2, "2026-02-16T20:05:00Z", device_id="P1", device_type="iPhone", updated_at="Feb 16, 2026 at 8:00 PM", usage_date="2026-02-16", usage_seconds="7200"),
+            screen_report(1, "2024-11-03T07:40:00Z", device_id="pocket", updated_at="Nov 3, 2024 at 7:35 AM", usage_date="2024-11-03", usage_seconds="840"),
+            screen_report(2, "2024-11-03T12:20:00Z", device_id="pocket", device_type="iPhone", updated_at="Nov 3, 2024 at 12:15 PM", usage_date="2024-11-03", usage_seconds="2310"),
             # Decimal text rejects the report even though it is the newest.
-            screen_report(3, "2026-02-16T21:05:00Z", device_id="P1", updated_at="2026-02-16T21:00:00Z", usage_date="2026-02-16", usage_seconds="12.7"),
+            screen_report(3, "2024-11-03T13:30:00Z", device_id="pocket", updated_at="2024-11-03T13:25:00Z", usage_date="2024-11-03", usage_seconds="12.7"),
         ],
     )
     rows = screen.phone_screen_time(reports).collect()
     assert len(rows) == 1
-    assert rows[0].total_usage_seconds == 7200
+    assert rows[0].total_usage_seconds == 2310
     assert rows[0].device_type == "iphone"
     reasons = {(r.report_id, r.reason) for r in screen.screen_quarantine(reports).collect()}
     assert reasons == {(3, "bad_usage_seconds")}
@@ -29,16 +29,16 @@ def test_phone_seconds_kinds_and_day_fallback(spark):
         spark,
         "screen_reports",
         [
-            screen_report(1, "2025-02-20T10:00:00Z", device_id="A", updated_at="2025-02-20T10:10:13Z", usage_date="", usage_seconds=150),
-            screen_report(2, "2025-02-20T10:00:00Z", device_id="B", updated_at="2025-02-20T10:10:13-08:00", usage_seconds=12.9),
-            screen_report(3, "2025-02-20T10:00:00Z", device_id="C", updated_at="2025-02-20T10:10:13Z", usage_seconds=None),
-            (4, dt.datetime(2025, 2, 20, tzinfo=dt.timezone.utc), '{"device_id": "D", "updated_'),
+            screen_report(1, "2024-07-09T10:00:00Z", device_id="A", updated_at="2024-07-09T21:47:05Z", usage_date="", usage_seconds=417),
+            screen_report(2, "2024-07-09T10:00:00Z", device_id="B", updated_at="2024-07-09T21:47:05-08:00", usage_seconds=12.9),
+            screen_report(3, "2024-07-09T10:00:00Z", device_id="C", updated_at="2024-07-09T21:47:05Z", usage_seconds=None),
+            (4, dt.datetime(2024, 7, 9, tzinfo=dt.timezone.utc), '{"device_id": "D", "updated_'),
         ],
     )
     rows = {r.device_id: r for r in screen.phone_screen_time(reports).collect()}
-    assert rows["A"].usage_date == "2025-02-20" and rows["A"].total_usage_seconds == 150
+    assert rows["A"].usage_date == "2024-07-09" and rows["A"].total_usage_seconds == 417
     assert rows["B"].total_usage_seconds == 12
-    assert rows["B"].updated_at == dt.datetime(2025, 2, 20, 10, 10, 13)
+    assert rows["B"].updated_at == dt.datetime(2024, 7, 9, 21, 47, 5)
     assert set(rows) == {"A", "B"}
     reasons = {(r.report_id, r.reason) for r in screen.screen_quarantine(reports).collect()}
     assert reasons == {(3, "bad_usage_seconds"), (4, "invalid_json")}
@@ -49,25 +49,25 @@ def test_desktop_newest_whole_report(spark):
         spark,
         "screen_reports",
         [
-            screen_report(1, "2026-02-16T19:01:00Z", device_id="M", device_type="mac", updated_at="Feb 16, 2026 at 7:00 PM", usage_date="2026-02-16", data=[{"bundle_id": "com.apple.Safari", "total_usage_seconds": 999}]),
+            screen_report(1, "2024-11-03T09:12:00Z", device_id="M", device_type="mac", updated_at="Nov 3, 2024 at 9:10 AM", usage_date="2024-11-03", data=[{"bundle_id": "org.sample.Sketchpad", "total_usage_seconds": 71}]),
             screen_report(
                 2,
-                "2026-02-16T20:01:00Z",
+                "2024-11-03T12:16:00Z",
                 device_id="M",
                 device_type="Mac",
-                updated_at="Feb 16, 2026 at 8:00 PM",
-                usage_date="2026-02-16",
+                updated_at="Nov 3, 2024 at 12:15 PM",
+                usage_date="2024-11-03",
                 data=[
-                    {"bundle_id": "com.apple.Safari", "total_usage_seconds": 100.9},
+                    {"bundle_id": "org.sample.Sketchpad", "total_usage_seconds": 33.9},
                     {"bundle_id": "", "total_usage_seconds": 5},
                     {"total_usage_seconds": 5},
-                    {"bundle_id": "com.apple.Safari", "total_usage_seconds": 120.2},
+                    {"bundle_id": "org.sample.Sketchpad", "total_usage_seconds": 58.2},
                 ],
             ),
         ],
     )
     rows = screen.desktop_screen_time(reports).collect()
-    assert [(r.app_name, r.total_usage_seconds, r.device_type) for r in rows] == [("Safari", 120, "mac")]
+    assert [(r.app_name, r.total_usage_seconds, r.device_type) for r in rows] == [("Sketchpad", 58, "mac")]
     bad = sorted((r.report_id, r.position, r.reason) for r in screen.screen_quarantine(reports).collect())
     assert bad == [(2, 1, "no_bundle_id"), (2, 2, "no_bundle_id")]
 
@@ -77,17 +77,17 @@ def test_upload_routing_and_summary(spark):
         spark,
         "screen_reports",
         [
-            screen_report(1, "2023-01-01T05:00:00Z", device_id="M", device_type="Mac", data=[{"bundle_id": "a.b", "total_usage_seconds": 100}, {"bundle_id": "c.d", "total_usage_seconds": 200}, {"bundle_id": "e.f", "total_usage_seconds": None}]),
-            screen_report(2, "2023-01-02T05:00:00Z", device_id="", usage_seconds="5"),
-            screen_report(3, "2023-01-02T05:00:00Z", device_id="P", usage_date="2023-01-03", usage_seconds="42"),
+            screen_report(1, "2024-05-11T05:00:00Z", device_id="M", device_type="Mac", data=[{"bundle_id": "a.b", "total_usage_seconds": 37}, {"bundle_id": "c.d", "total_usage_seconds": 51}, {"bundle_id": "e.f", "total_usage_seconds": None}]),
+            screen_report(2, "2024-05-12T05:00:00Z", device_id="", usage_seconds="5"),
+            screen_report(3, "2024-05-12T05:00:00Z", device_id="P", usage_date="2024-05-14", usage_seconds="63"),
         ],
     )
     routed = {r.report_id: r for r in screen.route_screen_uploads(reports).collect()}
-    assert routed[1].folder == "mac/2023_01_01/" and routed[1].accepted
+    assert routed[1].folder == "mac/2024_05_11/" and routed[1].accepted
     assert routed[2].reason == "missing_device_id" and routed[2].folder is None
-    assert routed[3].folder == "iphone/2023_01_03/"
+    assert routed[3].folder == "iphone/2024_05_14/"
     summary = {r.report_id: (r.total_seconds, r.app_count) for r in screen.screen_upload_summary(reports).collect()}
-    assert summary == {1: (300.0, 3), 3: (42.0, 1)}
+    assert summary == {1: (88.0, 3), 3: (63.0, 1)}
 
 
 def test_app_usage_daily_matches_brute_force(spark):

@@ -47,3 +47,16 @@ def last_dotted_part(value: Column) -> Column:
 def split_owner_repo(value: Column) -> Column:
     """``owner/repo`` split at the first slash into a two-element array."""
     return F.split(value, "/", 2)
+
+
+def csv_cells(line: Column) -> Column:
+    """Cells of one CSV line; a quoted cell may hold commas and doubled quotation marks."""
+    cells = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(r',("[^"]*(?:""[^"]*)*"|[^,]*)'), 1)
+    plain = F.transform(
+        cells,
+        lambda c: F.when(
+            c.startswith('"') & c.endswith('"') & (F.length(c) > 1),
+            F.replace(F.substring(c, F.lit(2), F.length(c) - 2), F.lit('""'), F.lit('"')),
+        ).otherwise(c),
+    )
+    return F.when(line.contains('"'), plain).otherwise(F.split(line, ","))

@@ -188,7 +188,10 @@ n AS (
          lines[hp + 1:ep - 1] AS data
   FROM b),
 r AS (SELECT upload_id, received_at, user_id, names, UNNEST(data) AS line, generate_subscripts(data, 1) - 1 AS line_no FROM n),
-v AS (SELECT *, string_split(line, ',') AS vals FROM r),
+v AS (
+  SELECT *, list_transform(regexp_extract_all(',' || line, ',("[^"]*(?:""[^"]*)*"|[^,]*)', 1),
+    lambda x: CASE WHEN x LIKE '"%"' THEN replace(x[2:-2], '""', '"') ELSE x END) AS vals
+  FROM r),
 bad AS (SELECT DISTINCT upload_id FROM v WHERE {bad}),
 t AS (
   SELECT upload_id, received_at, user_id, line_no,

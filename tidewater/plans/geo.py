@@ -218,10 +218,10 @@ FROM f WHERE rn = 1
 
 
 def fresh_entries(points: DataFrame, lookups: DataFrame, as_of: Column) -> DataFrame:
-    """Cache entries from the exact responses that served a batch's cache misses, under their own cell."""
+    """Cache entries from the exact responses that served a batch's cache misses, cached at ``as_of``."""
     served = points.where(F.col("source") == "fresh").select("latitude", "longitude")
     used = reverse_ok(lookups, before=as_of).join(served, ["latitude", "longitude"], "left_semi")
-    return geocache_build(used)
+    return geocache_build(used).withColumns({"cached_at": as_of, "expires_at": as_of + F.expr(CACHE_TTL)})
 
 
 def refresh_geocache(cache: DataFrame, entries: DataFrame) -> DataFrame:

@@ -24,6 +24,7 @@ DEFAULT_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.parquet.aggregatePushdown": "true",
+    "spark.sql.variant.allowDuplicateKeys": "true",  # JSON bodies that repeat a key keep its last value
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

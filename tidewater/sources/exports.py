@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.functions.text import normalize_header
+from tidewater.functions.text import csv_cells, normalize_header
 from tidewater.functions.time import local_wall_time
 
 # Health export measures, as normalised column names, in output order.
@@ -128,7 +128,7 @@ def locate_csv(docs: DataFrame, text_col: str, spec: ExportSpec) -> DataFrame:
     d = materialize(
         d,
         keep + ["_lines", "_found_at", "_hp"],
-        header_fields=F.split(header_line, ","),
+        header_fields=csv_cells(header_line),
         data=F.slice(F.col("_lines"), F.col("_hp") + 1, n_data),
     )
     d = materialize(
@@ -159,7 +159,7 @@ def parse_exports(docs: DataFrame, text_col: str, spec: ExportSpec, keep: list[s
     located = materialize(
         located,
         keep,
-        _cells=F.transform("data", lambda l: F.split(l, ",")),
+        _cells=F.transform("data", csv_cells),
         **{f"_pos_{c}": p for c, p in positions.items()},
     )
     measure_pos = F.filter(F.array(*[F.col(f"_pos_{m}") for m in spec.measures]), lambda p: p > 0)
