@@ -31,20 +31,20 @@ def test_landed_exports_read_back_as_the_same_table(spark, work_dir):
         spark,
         "csv_uploads",
         [
-            (1, ts("2026-02-17T08:00:00Z"), "u", "health", False, multipart("Date,Active Energy (kcal)\n2026-02-16 00:00:00,10")),
-            (2, ts("2026-02-18T08:00:00Z"), "u", "health", False, "Date,Active Energy (kcal)\n2026-02-17 00:00:00,11"),
+            (1, ts("2024-03-27T08:00:00Z"), "u", "health", False, multipart("Date,Active Energy (kcal)\n2024-03-26 00:00:00,10")),
+            (2, ts("2024-03-28T08:00:00Z"), "u", "health", False, "Date,Active Energy (kcal)\n2024-03-27 00:00:00,11"),
         ],
     )
     gps = table(spark, "gps_uploads", [])
-    reports = table(spark, "screen_reports", [screen_report(5, "2026-02-17T09:00:00Z", device_id="M", device_type="mac", updated_at="2026-02-17T09:00:00Z", data=[])])
+    reports = table(spark, "screen_reports", [screen_report(5, "2024-03-27T09:00:00Z", device_id="M", device_type="mac", updated_at="2024-03-27T09:00:00Z", data=[])])
     manifest = uploads.land_uploads(csv, gps, reports, f"{work_dir}/landing", f"{work_dir}/manifest").collect()
     assert sorted((r.source, r.upload_id, r.folder) for r in manifest) == [
-        ("csv", 1, "health/2026_02_17/"),
-        ("csv", 2, "health/2026_02_18/"),
-        ("screen", 5, "mac/2026_02_17/"),
+        ("csv", 1, "health/2024_03_27/"),
+        ("csv", 2, "health/2024_03_28/"),
+        ("screen", 5, "mac/2024_03_27/"),
     ]
-    docs = scan_landing_days(spark, f"{work_dir}/landing/health", dt.date(2026, 2, 16), dt.date(2026, 2, 17), lag_days=1)
-    assert sorted(r.landing_date for r in docs.collect()) == [dt.date(2026, 2, 17), dt.date(2026, 2, 18)]
+    docs = scan_landing_days(spark, f"{work_dir}/landing/health", dt.date(2024, 3, 26), dt.date(2024, 3, 27), lag_days=1)
+    assert sorted(r.landing_date for r in docs.collect()) == [dt.date(2024, 3, 27), dt.date(2024, 3, 28)]
     as_uploads = docs.select(
         F.lit("u").alias("user_id"),
         F.col("landing_date").cast("timestamp").alias("received_at"),
@@ -56,7 +56,7 @@ def test_landed_exports_read_back_as_the_same_table(spark, work_dir):
     assert sorted(tuple(r) for r in from_files.collect()) == sorted(tuple(r) for r in direct.collect())
     landed = scan_json_documents(spark, f"{work_dir}/landing/mac", T.StructType([T.StructField("device_id", T.StringType()), T.StructField("processed_at", T.StringType())]))
     row = landed.first()
-    assert row.device_id == "M" and row.processed_at.startswith("2026-02-17T09:00:00")
+    assert row.device_id == "M" and row.processed_at.startswith("2024-03-27T09:00:00")
 
 
 def test_json_scans_strict_and_tolerant(spark, work_dir):
@@ -72,7 +72,7 @@ def test_json_scans_strict_and_tolerant(spark, work_dir):
         scan_json_documents(spark, base, schema).collect()
     with pytest.raises(FileNotFoundError):
         scan_json_documents(spark, f"{work_dir}/missing", schema)
-    assert landing_day_folders("/b", dt.date(2026, 2, 16), dt.date(2026, 2, 16), 1) == ["/b/2026_02_17"]
+    assert landing_day_folders("/b", dt.date(2024, 3, 26), dt.date(2024, 3, 26), 1) == ["/b/2024_03_27"]
     assert scan_text_documents(spark, base, "*.json").count() == 3
 
 
@@ -121,3 +121,12 @@ def test_repeated_rows_is_exact(spark):
     df = spark.createDataFrame(rows, "k int, v string, xs array<int>")
     assert repeated_rows(df).first().repeated_rows == 3
     assert repeated_rows(df.limit(0)).first().repeated_rows == 0
+
+
+def test_landing_lists_files_that_hold_other_content(spark, work_dir):
+    none = table(spark, "gps_uploads", []), table(spark, "screen_reports", [])
+    for run, body in enumerate(["Date,Step Count (steps)\n2024-08-02,1", "Date,Step Count (steps)\n2024-08-02,2"]):
+        csv = table(spark, "csv_uploads", [(1, ts("2024-08-03T08:00:00Z"), "u", "health", False, body)])
+        landed = uploads.land_uploads(csv, *none, f"{work_dir}/landing", f"{work_dir}/manifest{run}").count()
+        assert landed == 1 - run
+    assert [r.reason for r in spark.read.parquet(f"{work_dir}/manifest1").collect()] == ["other_content"]

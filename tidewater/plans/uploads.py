@@ -42,6 +42,9 @@ def landing_files(csv_uploads: DataFrame, gps_uploads: DataFrame, reports: DataF
 
 
 def land_uploads(csv_uploads: DataFrame, gps_uploads: DataFrame, reports: DataFrame, root: str, manifest: str) -> DataFrame:
-    """Write every accepted upload as one text file; the manifest of written files is saved once."""
+    """Write every accepted upload as one text file and return the files in place.
+
+    The saved manifest also lists, with a reason, uploads whose file was already there with other content.
+    """
     write_landing(landing_files(csv_uploads, gps_uploads, reports), root).write.mode("errorifexists").parquet(manifest)
-    return csv_uploads.sparkSession.read.parquet(manifest)
+    return csv_uploads.sparkSession.read.parquet(manifest).where("reason is null").drop("reason")
