@@ -148,6 +148,7 @@ def test_export_quarantine_reasons(spark):
             (2, ts("2026-01-02T00:00:00Z"), "u", "health", False, "<html>error</html>"),
             (3, ts("2026-01-02T00:00:00Z"), "u", "workout", False, "Type,Start\nRun,not-a-time"),
             (4, ts("2026-01-02T00:00:00Z"), "u", "health", True, b64("Date,Step Count (steps)\n2026-01-01 00:00,5")),
+            (5, ts("2026-01-02T00:00:00Z"), "u", "health", False, "Step Count (steps),Date\n5,2026-01-01 00:00"),
         ],
     )
     got = sorted((r.upload_id, r.reason) for r in exports.export_quarantine(uploads).collect())

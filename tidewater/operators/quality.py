@@ -48,10 +48,12 @@ def rule_report(df: DataFrame, rules: Sequence[tuple[str, Column | Unique]]) ->
         F.count(F.lit(1)).alias("rows"),
         *[F.count_if(F.coalesce(r, F.lit(False))).alias(f"r{i}") for i, (_, r) in enumerate(row_rules)],
     )
-    parts = []
     order = {n: i for i, (n, _) in enumerate(rules)}
-    for i, (name, _) in enumerate(row_rules):
-        parts.append(totals.select(F.lit(name).alias("rule"), "rows", F.col(f"r{i}").cast("long").alias("failures")))
+    counted = [
+        F.struct(F.lit(name).alias("rule"), "rows", F.col(f"r{i}").cast("long").alias("failures"))
+        for i, (name, _) in enumerate(row_rules)
+    ]
+    parts = [totals.select(F.inline(F.array(*counted)))] if counted else []
     for name, r in rules:
         if isinstance(r, Unique):
             dup = (
@@ -112,7 +114,6 @@ def schema_report(df: DataFrame, contract: Contract, table: str) -> DataFrame:
     Null counts of every non-nullable column come from one aggregation.
     """
     actual = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-    checks = []
     non_nullable = [f.name for f in contract.schema.fields if not f.nullable and f.name in actual]
     nulls = df.agg(
         *[F.count_if(F.col(c).isNull()).alias(c) for c in non_nullable] or [F.lit(0).alias("_none")]
@@ -131,21 +132,18 @@ def schema_report(df: DataFrame, contract: Contract, table: str) -> DataFrame:
     extra = [c for c in actual if c not in {f.name for f in contract.schema.fields}]
     for c in extra:
         rows.append((c, None, actual[c], "unexpected" if contract.strict else "ok", False))
-    for name, expected, got, status, check_nulls in rows:
-        violations = F.col(name).cast("long") if check_nulls else F.lit(0).cast("long")
-        checks.append(
-            nulls.select(
-                F.lit(table).alias("table_name"),
-                F.lit(name).alias("column"),
-                F.lit(expected).cast("string").alias("expected"),
-                F.lit(got).cast("string").alias("actual"),
-                violations.alias("null_violations"),
-                F.lit(status).alias("_status"),
-            )
+    checks = [
+        F.struct(
+            F.lit(table).alias("table_name"),
+            F.lit(name).alias("column"),
+            F.lit(expected).cast("string").alias("expected"),
+            F.lit(got).cast("string").alias("actual"),
+            (F.col(name) if check_nulls else F.lit(0)).cast("long").alias("null_violations"),
+            F.lit(status).alias("_status"),
         )
-    out = checks[0]
-    for c in checks[1:]:
-        out = out.unionByName(c)
+        for name, expected, got, status, check_nulls in rows
+    ]
+    out = nulls.select(F.inline(F.array(*checks)))
     status = F.when((F.col("_status") == "ok") & (F.col("null_violations") > 0), F.lit("null_violation")).otherwise(
         F.col("_status")
     )

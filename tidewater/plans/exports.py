@@ -129,19 +129,12 @@ def export_quarantine(uploads: DataFrame) -> DataFrame:
     typed = uploads.where(F.col("data_type").isin("health", "workout"))
     text = decode_body(F.col("body"), F.col("is_base64_encoded"))
     docs = typed.select("upload_id", "data_type", text.alias("text"))
-    bad_b64 = docs.where(F.col("text").isNull()).select("upload_id", F.lit("bad_base64").alias("reason"))
-    out = bad_b64
+    out = docs.where(F.col("text").isNull()).select("upload_id", F.lit("bad_base64").alias("reason"))
+    reason = F.when(F.col("header_found"), "no_rows").otherwise("no_header").alias("reason")
     for kind, spec, rows_fn in (("health", HEALTH, health_rows), ("workout", WORKOUT, workout_rows)):
-        chosen = docs.where((F.col("data_type") == kind) & F.col("text").isNotNull())
-        located = locate_csv(chosen, "text", spec)
-        no_header = located.where(~F.col("header_found")).select("upload_id", F.lit("no_header").alias("reason"))
-        parsed = rows_fn(typed).select("upload_id").distinct()
-        empty = (
-            located.where(F.col("header_found"))
-            .join(parsed, "upload_id", "left_anti")
-            .select("upload_id", F.lit("no_rows").alias("reason"))
-        )
-        out = out.unionByName(no_header).unionByName(empty)
+        located = locate_csv(docs.where((F.col("data_type") == kind) & F.col("text").isNotNull()), "text", spec)
+        parsed = rows_fn(typed).select("upload_id")
+        out = out.unionByName(located.select("upload_id", reason).join(parsed, "upload_id", "left_anti"))
     return out
 
 
