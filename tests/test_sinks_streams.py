@@ -1,9 +1,11 @@
 import os
 
-from builders import screen_report, table
+import pytest
+from builders import screen_report, table, track, ts
 
-from tidewater.plans import screen
-from tidewater.sinks.tables import incoming_wins, read_table, upsert
+from tidewater.plans import exports, gaming, music, screen
+from tidewater.sinks import tables
+from tidewater.sinks.tables import incoming_wins, read_table, replace_table, upsert
 from tidewater.sources.landing import stream_landing
 from tidewater.streaming import streams
 
@@ -24,9 +26,9 @@ def test_upsert_twice_equals_once_and_keeps_other_partitions(spark, work_dir):
 
 def test_phone_stream_equals_batch_in_any_arrival_order(spark, work_dir):
     landing = f"{work_dir}/landing"
-    newer = [screen_report(2, "2026-02-16T20:05:00Z", device_id="P", updated_at="2026-02-16T20:00:00Z", usage_date="2026-02-16", usage_seconds=7200)]
-    older = [screen_report(1, "2026-02-16T21:05:00Z", device_id="P", updated_at="2026-02-16T18:00:00Z", usage_date="2026-02-16", usage_seconds=3600)]
-    other = [screen_report(3, "2026-02-17T09:00:00Z", device_id="Q", updated_at="2026-02-17T09:00:00Z", usage_seconds="10")]
+    newer = [screen_report(2, "2024-06-21T15:41:00Z", device_id="P", updated_at="2024-06-21T15:38:00Z", usage_date="2024-06-21", usage_seconds=1930)]
+    older = [screen_report(1, "2024-06-21T16:02:00Z", device_id="P", updated_at="2024-06-21T08:14:00Z", usage_date="2024-06-21", usage_seconds=455)]
+    other = [screen_report(3, "2024-06-22T09:00:00Z", device_id="Q", updated_at="2024-06-22T09:00:00Z", usage_seconds="10")]
     # Each batch lands as its own file, so the stream sees three micro-batches.
     for rows in (newer, older, other):
         table(spark, "screen_reports", rows).coalesce(1).write.mode("append").parquet(f"{landing}/screen_reports.parquet")
@@ -41,7 +43,7 @@ def test_phone_stream_equals_batch_in_any_arrival_order(spark, work_dir):
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in batch.collect())
     assert {r.id: r.total_usage_seconds for r in got.collect()}.get(
         [r.id for r in batch.collect() if r.device_id == "P"][0]
-    ) == 7200
+    ) == 1930
 
 
 def _land(spark, landing, name, batches):
@@ -90,3 +92,56 @@ def test_location_stream_first_candidate_survives_late_upload(spark, work_dir):
     streams.location_stream(stream_landing(spark, landing, "gps_uploads", 1), target, f"{work_dir}/ck")
     got = read_table(spark, target, like=streams.fixes_with_order(spark.read.parquet(f"{landing}/gps_uploads.parquet")))
     assert [(r.speed, r.upload_id) for r in got.collect()] == [(1.0, 1)]
+
+
+def test_next_write_completes_an_interrupted_swap(spark, work_dir, monkeypatch):
+    path, columns = f"{work_dir}/t", "k int, v string"
+    replace_table(spark.createDataFrame([(1, "old")], columns), path)
+    rename = tables._rename
+
+    def stop_before_staged(spark, src, dst):
+        if ".staging-" in src:
+            raise OSError("stopped")
+        rename(spark, src, dst)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(tables, "_rename", stop_before_staged)
+        with pytest.raises(OSError, match="stopped"):
+            replace_table(spark.createDataFrame([(1, "new"), (2, "b")], columns), path)
+    assert not os.path.exists(path)
+    upsert(spark.createDataFrame([(3, "c")], columns), path, ["k"])
+    assert sorted(tuple(r) for r in spark.read.parquet(path).collect()) == [(1, "new"), (2, "b"), (3, "c")]
+
+
+def test_health_stream_keeps_first_received_upload_landing_late(spark, work_dir):
+    landing = f"{work_dir}/landing"
+    csv = "Date,Step Count (steps)\n2024-08-02 06:00:00,"
+    late = (1, ts("2024-08-03T05:00:00Z"), "u", "health", False, csv + "31")
+    early = (2, ts("2024-08-03T09:00:00Z"), "u", "health", False, csv + "77")
+    _land(spark, landing, "csv_uploads", [[early], [late]])
+    streams.health_stream(stream_landing(spark, landing, "csv_uploads", 1), f"{work_dir}/health", f"{work_dir}/ck")
+    batch = exports.health_metrics(spark.read.parquet(f"{landing}/csv_uploads.parquet"))
+    got = read_table(spark, f"{work_dir}/health", like=batch)
+    assert [tuple(r) for r in got.collect()] == [tuple(r) for r in batch.collect()]
+
+
+def test_play_stream_keeps_the_first_poll_of_a_changed_play(spark, work_dir):
+    landing = f"{work_dir}/landing"
+    polls = [
+        [(n, "acc", ts(f"2024-08-02T{hour}:00:00Z"), "2024_08_02/x.json", [("2024-08-02T09:30:00Z", track("s", popularity=popularity))])]
+        for n, hour, popularity in ((1, 12, 21), (2, 15, 64))
+    ]
+    _land(spark, landing, "listen_polls", polls)
+    stream = stream_landing(spark, landing, "listen_polls", 1)
+    streams.play_history_stream(stream, f"{work_dir}/plays", f"{work_dir}/bad", f"{work_dir}/ck")
+    batch = music.play_history(spark.read.parquet(f"{landing}/listen_polls.parquet"))
+    got = read_table(spark, f"{work_dir}/plays", like=batch)
+    assert [tuple(r) for r in got.collect()] == [tuple(r) for r in batch.collect()]
+    assert got.first().popularity_points_by_spotify == 21
+
+
+def test_game_history_fails_on_unknown_title_whatever_is_selected(spark):
+    titles = [("T1", "Kite Race", 3, "2024-08-01T10:00:00Z", "2024-08-02T10:00:00Z", 90.0)]
+    fetches = table(spark, "psn_fetches", [(1, ts("2024-08-02T12:00:00Z"), ("a", "player", None), titles)])
+    with pytest.raises(Exception, match="no store details for title T1"):
+        gaming.game_history(fetches, table(spark, "game_titles", [])).select("account_id").collect()

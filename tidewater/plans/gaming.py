@@ -103,16 +103,17 @@ def game_history(fetches: DataFrame, titles: DataFrame) -> DataFrame:
     cond = (stats["title_id"] == versions["_d_title"]) & asof_condition(
         stats["fetched_at"], versions["valid_from"], versions["valid_to"]
     )
-    joined = stats.join(versions, cond, "left")
-    checked_title = require_match(
+    # The check is a filter, which runs whatever columns the caller selects.
+    found = require_match(
         F.col("_matched").isNotNull(),
-        F.col("title_id"),
+        F.lit(True),
         F.concat(F.lit("no store details for title "), F.coalesce(F.col("title_id"), F.lit("None"))),
     )
+    joined = stats.join(versions, cond, "left").where(found)
     return joined.select(
         surrogate_key(F.date_format("processed_date", "yyyy-MM-dd"), "title_id").alias("play_history_id"),
         "account_id",
-        checked_title.alias("title_id"),
+        "title_id",
         "title_name",
         *DETAIL_COLUMNS,
         "play_count",

@@ -19,6 +19,8 @@ from tidewater.operators.quality import Contract, any_null, outside, rule_report
 from tidewater.operators.scd import history_from_snapshots, open_versions, overlap_counts, scd2_changes
 
 PLAY_KEY = ["account_id", "played_at_text", "song_id"]
+# The first poll that lists a play decides its row.
+PLAY_ORDER = ["polled_at", "poll_id", "item_pos"]
 
 PLAY_COLUMNS = [
     "account_id",
@@ -93,9 +95,9 @@ def flatten_polls(polls: DataFrame) -> DataFrame:
 def distinct_plays(polls: DataFrame) -> DataFrame:
     """Every distinct play with the table's columns, before validation.
 
-    Also carries ``played_at_text`` and ``artist_ids`` for callers that need them.
+    Also carries ``played_at_text``, ``artist_ids`` and ``PLAY_ORDER`` for callers that need them.
     """
-    flat = first_per_key(flatten_polls(polls), PLAY_KEY, ["polled_at", "poll_id", "item_pos"])
+    flat = first_per_key(flatten_polls(polls), PLAY_KEY, PLAY_ORDER)
     played_at = iso_instant("played_at_text")
     markets = F.col("available_markets")
     return flat.select(
@@ -117,6 +119,7 @@ def distinct_plays(polls: DataFrame) -> DataFrame:
         "total_tracks",
         "played_at_text",
         F.transform("artists", lambda a: a["id"]).alias("artist_ids"),
+        *PLAY_ORDER,
     )
 
 
@@ -132,10 +135,15 @@ def _quarantine_rules():
     return [("null_column", any_null(*PLAY_COLUMNS))] + play_rules()[1:]
 
 
+def plays_with_order(polls: DataFrame) -> DataFrame:
+    """The validated plays and the poll each was taken from."""
+    kept, _ = split_by_rules(distinct_plays(polls), _quarantine_rules())
+    return kept.select(*PLAY_COLUMNS, *PLAY_ORDER)
+
+
 def play_history(polls: DataFrame) -> DataFrame:
     """The validated play table; rows breaking the plays contract are left out."""
-    kept, _ = split_by_rules(distinct_plays(polls), _quarantine_rules())
-    return kept.select(*PLAY_COLUMNS)
+    return plays_with_order(polls).select(*PLAY_COLUMNS)
 
 
 def play_quarantine(polls: DataFrame) -> DataFrame:

@@ -1,9 +1,10 @@
 """Activity tables stored as partitioned Parquet.
 
 * ``replace_table`` writes a complete new version to a staging folder and
-  swaps it in with two renames, so readers see either the old or the new
-  table. The previous version is kept beside it under a ``.replaced-<run>``
-  name for recovery; retention is left to the operator.
+  swaps it in with two renames. Between them a reader finds no table; if the
+  run stops there, the next write completes the swap first. The previous
+  version is kept beside the table under a ``.replaced-<run>`` name;
+  retention is left to the operator.
 * ``upsert`` merges a batch into a table keyed so that the key determines the
   partition: only the partitions the batch touches are read, merged, staged
   and then overwritten (dynamic partition overwrite); every other partition
@@ -43,6 +44,28 @@ def _rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not rename {src} to {dst}")
 
 
+def _swap_in(spark: SparkSession, path: str, run: str) -> None:
+    """Put the run's staged version in the table's place and keep the old one beside it."""
+    if path_exists(spark, path):
+        _rename(spark, path, f"{path}.replaced-{run}")
+    _rename(spark, f"{path}.staging-{run}", path)
+
+
+def _finish_swap(spark: SparkSession, path: str) -> None:
+    """Complete a swap whose run stopped between its two renames.
+
+    Only then is there no table, but both the old and the staged version of one run.
+    """
+    fs, jpath = _fs(spark, path)
+    if fs.exists(jpath) or not fs.exists(jpath.getParent()):
+        return
+    beside = {status.getPath().getName() for status in fs.listStatus(jpath.getParent())}
+    replaced = f"{jpath.getName()}.replaced-"
+    for run in [name.removeprefix(replaced) for name in beside if name.startswith(replaced)]:
+        if f"{jpath.getName()}.staging-{run}" in beside:
+            _rename(spark, f"{path}.staging-{run}", path)
+
+
 def _remove_own(spark: SparkSession, path: str) -> None:
     """Delete a staging folder this run created."""
     fs, jpath = _fs(spark, path)
@@ -92,11 +115,9 @@ def replace_table(
     """Replace a whole table (schema included) through a staging folder and a swap."""
     spark = df.sparkSession
     run = uuid.uuid4().hex
-    staging = f"{path}.staging-{run}"
-    _write(df, staging, partition_cols, "errorifexists", max_records_per_file)
-    if path_exists(spark, path):
-        _rename(spark, path, f"{path}.replaced-{run}")
-    _rename(spark, staging, path)
+    _finish_swap(spark, path)
+    _write(df, f"{path}.staging-{run}", partition_cols, "errorifexists", max_records_per_file)
+    _swap_in(spark, path, run)
 
 
 # ------------------------------------------------------------------ policies
@@ -179,6 +200,7 @@ def upsert(
     spark = source.sparkSession
     policy = policy or incoming_wins(keys)
     run = uuid.uuid4().hex
+    _finish_swap(spark, path)
     staged_source = f"{path}.incoming-{run}"
     source.write.parquet(staged_source)
     batch = read_table(spark, staged_source, like=source)
@@ -211,7 +233,7 @@ def upsert(
         replaced = stored.join(batch.select(*keys), list(keys), "left_semi").count() if count else 0
         inserted = (batch.count() - replaced) if count else 0
         merged = policy(stored, batch)
-        staging = f"{path}.merge-{run}"
+        staging = f"{path}.staging-{run}"
         _write(merged, staging, partition_cols, "errorifexists")
         staged = read_table(spark, staging, like=source)
         if partition_cols:
@@ -220,9 +242,7 @@ def upsert(
             ).parquet(path)
             _remove_own(spark, staging)
         else:
-            if path_exists(spark, path):
-                _rename(spark, path, f"{path}.replaced-{run}")
-            _rename(spark, staging, path)
+            _swap_in(spark, path, run)
         return MergeResult(inserted, replaced)
     finally:
         _remove_own(spark, staged_source)

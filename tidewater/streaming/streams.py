@@ -5,8 +5,9 @@ as the batch job on each micro-batch and merges the result into the table
 with ``foreachBatch``. Progress lives in the checkpoint, so a restarted
 stream resumes where it stopped; every merge policy is idempotent, so a
 replayed batch changes nothing. Merge policies compare stored and incoming
-rows by the same order the batch job uses, which makes the final table equal
-to the batch table however the input is split into micro-batches.
+rows by the same order the batch job uses, so late and repeated files do not
+change the final table. A newest game fetch or desktop report without rows
+leaves no row to compare by, so the older rows stay.
 """
 
 from __future__ import annotations
@@ -27,7 +28,6 @@ from tidewater.sinks.tables import (
     latest_wins,
     path_exists,
     read_table,
-    stored_wins,
     upsert,
 )
 
@@ -79,14 +79,14 @@ def table_or_empty(spark: SparkSession, path: str, like: DataFrame) -> DataFrame
 
 
 def play_history_stream(stream: DataFrame, table: str, quarantine: str, checkpoint: str) -> None:
-    """Plays of each batch upserted by play day; contract violations go to a quarantine table."""
+    """Plays upserted by play day, each from the first poll with a valid row; contract violations go to a quarantine table."""
     merge_batches(
         stream,
-        music.play_history,
+        music.plays_with_order,
         table,
         ["account_id", "play_history_id"],
         ["played_date"],
-        incoming_wins(["account_id", "play_history_id"]),
+        earliest_wins(["account_id", "play_history_id"], music.PLAY_ORDER),
         checkpoint,
         side_outputs={quarantine: (music.play_quarantine, ["account_id", "play_history_id"])},
     )
@@ -132,7 +132,7 @@ def _first_rows(rows: DataFrame, columns: Sequence[str], keys: Sequence[str]) ->
 
 
 def health_stream(stream: DataFrame, table: str, checkpoint: str) -> None:
-    """Only keys not yet stored are inserted: uploads arrive in order, so the first row stays."""
+    """The first row received per user and reading stays, even if its upload lands late."""
     keys = ["user_id", "health_activity_id"]
     merge_batches(
         stream,
@@ -140,7 +140,7 @@ def health_stream(stream: DataFrame, table: str, checkpoint: str) -> None:
         table,
         keys,
         ["activity_date"],
-        stored_wins(keys),
+        earliest_wins(keys, exports.ORDER),
         checkpoint,
     )
 
@@ -153,7 +153,7 @@ def workout_stream(stream: DataFrame, table: str, checkpoint: str) -> None:
         table,
         keys,
         ["activity_date"],
-        stored_wins(keys),
+        earliest_wins(keys, exports.ORDER),
         checkpoint,
     )
 
