@@ -16,6 +16,7 @@ compared with every block.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from math import comb
 
@@ -26,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.words import lists_of, shingle_hashes, texts_of, word_hashes
+from tidewater.session import run_folder
 
 SKETCH = 64
 #: Texts compared in one task, and those of a larger family that all its blocks see.
@@ -47,29 +49,37 @@ def shingles_of(text: bytes, size: int) -> np.ndarray:
     return shingle_hashes(word_hashes(text.lower().split()), size)
 
 
-def components(links: DataFrame) -> DataFrame:
+def stored(rows: DataFrame, folder: str) -> DataFrame:
+    """The rows as a table in the shared folder: cuts the lineage, and joins are planned by the table's real size."""
+    path = f"{folder}/{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def components(links: DataFrame, folder: str) -> DataFrame:
     """Connected components of an undirected graph of long ids ``a`` and ``b``: node, component (its smallest node).
 
     Labels spread to neighbours and then jump to their own label's label, so long chains close in few rounds.
     """
-    both = links.select("a", "b").union(links.select("b", "a")).distinct().checkpoint()
-    labels = both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("a"), F.min("b")).alias("component")).checkpoint()
+    both = stored(links.select("a", "b").union(links.select("b", "a")).distinct(), folder)
+    labels = stored(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("a"), F.min("b")).alias("component")), folder)
     while True:
         near = both.join(labels.select(F.col("node").alias("b"), "component"), "b")
         near = near.groupBy(F.col("a").alias("node")).agg(F.min("component").alias("near"))
         spread = labels.join(near, "node").select("node", "component", F.least("component", "near").alias("next"))
         above = labels.select(F.col("node").alias("next"), F.col("component").alias("jump"))
         new = spread.join(above, "next").select("node", F.col("jump").alias("component"), F.col("component").alias("old"))
-        new = new.checkpoint()
+        new = stored(new, folder)
         labels = new.select("node", "component")
-        if not new.where("component != old").limit(1).count():
+        if new.where("component != old").isEmpty():
             return labels
 
 
 def _links(size: int, percent: int, fewest: int):
-    """Links that connect whatever is similar among the texts of one task."""
+    """Links from the smallest id of each group to the others, for what is connected among the texts of one task."""
 
     def find(table: pa.Table) -> pa.Table:
+        table = table.sort_by("node")
         nodes = table["node"].to_numpy()
         sets = [shingles_of(text, size) for text in texts_of(table["text"])]
         sizes = np.array([len(s) for s in sets])
@@ -96,7 +106,7 @@ def _links(size: int, percent: int, fewest: int):
                     if 100 * common >= percent * (sizes[at] + sizes[other] - common):
                         left[other] = False
                         reached.append(int(other))
-                        found.append((nodes[at], nodes[other]))
+                        found.append((nodes[first], nodes[other]))
                 mark[own] = False
         a, b = zip(*found) if found else ((), ())
         return pa.table([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
@@ -112,6 +122,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     id. Rows that share an id count as one document. Other columns are ignored.
     """
     fewest = _fewest(percent)
+    folder = run_folder(docs.sparkSession, "near-duplicates")
     source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,11 +135,12 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
             ]
             yield pa.record_batch(columns, ["doc_id", "n_shingles", "mark", "sketch"])
 
-    sketches = source.mapInArrow(sketch, "doc_id long, n_shingles long, mark binary, sketch array<long>").checkpoint()
+    sketches = stored(source.mapInArrow(sketch, "doc_id long, n_shingles long, mark binary, sketch array<long>"), folder)
     classes = (
         sketches.where("mark is not null and doc_id is not null").groupBy("mark")
         .agg(F.min("doc_id").alias("node"), F.first("sketch").alias("sketch"))
     )
+    classes = stored(classes, folder)
     entries = classes.select("node", F.size("sketch").alias("width"), F.explode("sketch").alias("value"))
     lists = entries.groupBy("value").agg(F.count("*").alias("texts")).where("texts > 1")
     shared = entries.join(lists, "value").groupBy("node").agg(
@@ -138,16 +150,17 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     least = F.when(F.col("width") < SKETCH, F.least(share, F.lit(fewest))).otherwise(fewest).cast("int")
     rarest = F.slice("shared", F.lit(1), F.size("shared") - least + 1)
     keys = shared.where(F.size("shared") >= least).select("node", F.explode(rarest).alias("key"))
-    keys = keys.select("node", F.col("key.value").alias("value")).checkpoint()
+    keys = stored(keys.select("node", F.col("key.value").alias("value")), folder)
     heads = keys.groupBy("value").agg(F.min("node").alias("head"))
-    families = components(keys.join(heads, "value").select(F.col("node").alias("a"), F.col("head").alias("b")))
+    families = components(keys.join(heads, "value").select(F.col("node").alias("a"), F.col("head").alias("b")), folder)
     counts = families.groupBy(F.col("component").alias("family")).agg(F.count("*").alias("size")).where("size > 1")
-    families = families.withColumnRenamed("component", "family").join(counts, "family").checkpoint()
+    families = families.withColumnRenamed("component", "family").join(counts, "family")
+    families = stored(families, folder)
 
     def confirmed(members: DataFrame) -> DataFrame:
         """Links among the texts that share a family and a part."""
         texts = members.join(source.withColumnRenamed("doc_id", "node"), "node")
-        return texts.groupBy("family", "part").applyInArrow(_links(shingle, percent, fewest), "a long, b long").checkpoint()
+        return stored(texts.groupBy("family", "part").applyInArrow(_links(shingle, percent, fewest), "a long, b long"), folder)
 
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     dealt = families.withColumn("part", F.pmod(F.xxhash64("node"), blocks).cast("int"))
@@ -157,11 +170,11 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     pivots = large.groupBy("family", "size", F.pmod(order, F.lit(PIVOTS))).agg(F.min_by("node", order).alias("node"))
     members = dealt.select("node", "family", "part")
     links = confirmed(members.union(pivots.select("node", "family", every_part)).distinct())
-    found = components(links)
-    if large.limit(1).count():
+    found = components(links, folder)
+    if not large.isEmpty():
         joined = large.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
         main = joined.groupBy("family", "component").count().groupBy("family").agg(F.max_by("component", "count").alias("main"))
-        apart = joined.join(main, "family").where("component != main").select("node", "family", "size").checkpoint()
+        apart = stored(joined.join(main, "family").where("component != main").select("node", "family", "size"), folder)
         groups = max(1, -(-apart.count() // BLOCK))
         group = F.pmod(F.xxhash64("node", F.lit(2)), F.lit(groups)).cast("int")
         crossed = apart.select("node", "family", every_part, group.alias("group"))
@@ -169,12 +182,12 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
         both = crossed.union(members.join(meet, ["family", "part"]).select("node", "family", "part", "group")).distinct()
         part = (F.col("part") * groups + F.col("group")).alias("part")
         links = links.union(confirmed(both.select("node", "family", part)))
-        found = components(links)
+        found = components(links, folder)
 
-    groups = classes.select("mark", "node").join(found, "node").select("mark", "component")
+    groups = classes.select("mark", "node").join(found, "node", "left")
+    groups = groups.select("mark", F.coalesce("component", "node").alias("component"))
     joined = sketches.select("doc_id", "n_shingles", "mark").join(groups, "mark", "left")
-    joined = joined.join(classes.select("mark", "node"), "mark", "left")
-    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "node", "doc_id"))
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
     return joined.select(
         "doc_id", "n_shingles", component.alias("component_id"),
         F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"),
