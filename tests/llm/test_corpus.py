@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidewater.llm import near_dedup
-from tidewater.llm.language import language_of, learn_languages
+from tidewater.llm.language import count_grams, language_of, learn_languages
 from tidewater.llm.lm_score import score_documents
 from tidewater.llm.near_dedup import near_duplicates
 from tidewater.llm.reply_trees import best_threads, format_threads, read_back
@@ -104,3 +104,15 @@ def test_toxic_texts_are_found_among_unseen_ones(spark):
     assert unseen.where("found != (toxic = 1)").count() <= 3
     blank = spark.createDataFrame([(None,), ("",)], "text string").select(toxicity_of(spark, chain)["toxic"]).collect()
     assert blank[0] == blank[1] and blank[0][0] < 0.5
+
+
+def test_counts_of_word_parts_equal_a_plain_count():
+    words = ["tide", "é", "漢字", "aa", "tidewater"]
+    counts = np.array([[1, 0], [2, 5], [0, 7], [3, 3], [1, 1]])
+    expected = Counter()
+    for word, row in zip(words, counts.tolist()):
+        parts = [*word, *(f"<{word}>"[i : i + n] for n in (2, 3, 4, 5) for i in range(len(word) + 3 - n))]
+        for part in parts:
+            expected.update({(part, at): times for at, times in enumerate(row)})
+    found = {(part, at): n for parts, rows in count_grams(words, counts) for part, row in zip(parts, rows) for at, n in enumerate(row)}
+    assert found == dict(expected)

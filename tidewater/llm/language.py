@@ -10,22 +10,23 @@ that does not depend on the corpus.
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.words import WordTable, count_rows, texts_of
+from tidewater.llm.words import WordTable, lists_of, mix, texts_of
 
 #: Entries rarer than this share of all are not kept: at most 50,000 words, and as many n-grams of each length.
 LEAST_SHARE = 2e-5
 LENGTHS = (5, 4, 3, 2, 1)
-#: Distinct entries that a counting task holds before it hands them on.
-HELD = 200_000
+#: Distinct words, and characters of words, that a counting task holds before it hands their counts on.
+HELD, HELD_CHARACTERS = 200_000, 1_000_000
 UNKNOWN = "und"
 _LETTER = re.compile(r"[^\W\d_]")
 _NO_LETTER = re.compile(r"[\W\d_]+")
@@ -43,6 +44,27 @@ def _grams(word: str, length: int) -> list[str]:
     return [word[i : i + length] for i in range(len(word) - length + 1)]
 
 
+def count_grams(words: list[str], counts: np.ndarray) -> Iterator[tuple[list[str], np.ndarray]]:
+    """For each length, the distinct n-grams of the words and their counts, from a row of counts for each word."""
+    text = "".join(f"<{word}>" for word in words)
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+    owner = np.repeat(np.arange(len(words)), [len(word) + 2 for word in words])
+    for length in LENGTHS:
+        whole = owner[: len(owner) - length + 1] == owner[length - 1 :]
+        if length == 1:  # single characters come without the marks
+            whole = (codes != ord("<")) & (codes != ord(">"))
+        starts = np.flatnonzero(whole)
+        if not len(starts):
+            continue
+        keys = np.zeros(len(starts), np.uint64)
+        for offset in range(length):
+            keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + codes[starts + offset])
+        order = np.argsort(keys)
+        firsts = np.flatnonzero(np.concatenate([[True], np.diff(keys[order]) != 0]))
+        grams = [text[at : at + length] for at in starts[order[firsts]].tolist()]
+        yield grams, np.add.reduceat(counts[owner[starts[order]]], firsts, axis=0)
+
+
 @dataclass
 class LanguageModel:
     """Log frequencies by language of words and of n-grams of each length, and the share of each language."""
@@ -99,19 +121,24 @@ def learn_languages(docs: DataFrame, least_share: float = LEAST_SHARE) -> Langua
     priors = np.log([row["count"] for row in found]) if found else np.empty(0)
     place = {language: i for i, language in enumerate(languages)}
 
+    def batch_of(entries: list[str], counts: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch([pa.array([e.encode() for e in entries], pa.binary()), lists_of(list(counts), pa.int64())], ["entry", "counts"])
+
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [Counter() for _ in languages]
 
         def rows() -> pa.RecordBatch:
-            counts: dict[bytes, np.ndarray] = {}
+            entries: dict[str, int] = {}
+            found = []
             for at, counter in enumerate(held):
                 for word, times in counter.items():
-                    if letters := _letters(word).encode():
-                        if letters not in counts:
-                            counts[letters] = np.zeros(len(languages), np.int64)
-                        counts[letters][at] += times
+                    if letters := _letters(word):
+                        found.append((entries.setdefault(letters, len(entries)), at, times))
                 counter.clear()
-            return count_rows(counts, "entry")
+            counts = np.zeros((len(entries), len(languages)), np.int64)
+            entry, at, times = np.array(found, np.int64).reshape(-1, 3).T
+            np.add.at(counts, (entry, at), times)
+            return batch_of(list(entries), counts)
 
         for batch in batches:
             for text, language in zip(texts_of(batch["text"]), batch["lang"].to_pylist()):
@@ -120,25 +147,20 @@ def learn_languages(docs: DataFrame, least_share: float = LEAST_SHARE) -> Langua
                     yield rows()
         yield rows()
 
-    def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # one whole number holds the counts of all languages, 64 bits each: one addition instead of many
-        width = 8 * len(languages)
-        counts: dict[str, int] = defaultdict(int)
-
-        def rows() -> pa.RecordBatch:
-            found = {gram.encode(): np.frombuffer(n.to_bytes(width, "little"), "<i8") for gram, n in counts.items()}
-            counts.clear()
-            return count_rows(found, "entry")
-
+    def count_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[str] = []
+        counts: list[np.ndarray] = []
+        characters = 0
         for batch in batches:
-            for word, times in zip(batch["entry"].to_pylist(), batch["counts"].to_pylist()):
-                word, times = word.decode(), int.from_bytes(np.array(times, "<i8").tobytes(), "little")
-                for length in LENGTHS:
-                    for gram in _grams(word, length):
-                        counts[gram] += times
-            if len(counts) > HELD:
-                yield rows()
-        yield rows()
+            words = [word.decode() for word in batch["entry"].to_pylist()]
+            held += words
+            counts.append(batch["counts"].flatten().to_numpy().reshape(-1, len(languages)))
+            characters += sum(map(len, words))
+            if characters > HELD_CHARACTERS:
+                yield from starmap(batch_of, count_grams(held, np.concatenate(counts)))
+                held, counts, characters = [], [], 0
+        if held:
+            yield from starmap(batch_of, count_grams(held, np.concatenate(counts)))
 
     def summed(rows: DataFrame) -> DataFrame:
         sums = [F.sum(F.col("counts")[i]).alias(f"c{i}") for i in range(len(languages))]
@@ -148,7 +170,7 @@ def learn_languages(docs: DataFrame, least_share: float = LEAST_SHARE) -> Langua
         return LanguageModel([], priors, {}, {}, np.empty((0, 0)))
     schema = "entry binary, counts array<bigint>"
     words = summed(docs.mapInArrow(count_words, schema)).checkpoint()
-    grams = summed(words.mapInArrow(count_grams, schema)).checkpoint()
+    grams = summed(words.mapInArrow(count_parts, schema)).checkpoint()
 
     def totals(rows: DataFrame) -> np.ndarray:
         row = rows.agg(*[F.coalesce(F.sum(F.col("counts")[i]), F.lit(0)) for i in range(len(languages))]).first()

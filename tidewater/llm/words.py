@@ -65,12 +65,6 @@ def shingle_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     return np.unique(mix(combined))
 
 
-def count_rows(counts: dict[bytes, np.ndarray], first: str) -> pa.RecordBatch:
-    """Arrow rows of keys and their arrays of counts."""
-    rows = list(counts.values())
-    return pa.record_batch([pa.array(list(counts), pa.binary()), lists_of(rows, pa.int64())], [first, "counts"])
-
-
 def texts_of(column: pa.Array) -> list[bytes]:
     """Texts of a binary Arrow column, a null one as empty."""
     return [text or b"" for text in column.to_pylist()]
