@@ -10,6 +10,7 @@ that does not depend on the corpus.
 from __future__ import annotations
 
 import re
+import struct
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -34,7 +35,8 @@ _NO_LETTER = re.compile(r"[\W\d_]+")
 
 def _letters(word: bytes) -> str:
     """The letters of a word in lower case."""
-    return _NO_LETTER.sub("", word.decode("utf-8", "replace").lower())
+    lower = word.decode("utf-8", "replace").lower()
+    return lower if lower.isalpha() else _NO_LETTER.sub("", lower)
 
 
 def _grams(word: str, length: int) -> list[str]:
@@ -65,35 +67,43 @@ def count_grams(words: list[str], counts: np.ndarray) -> Iterator[tuple[list[str
         yield grams, np.add.reduceat(counts[owner[starts[order]]], firsts, axis=0)
 
 
+#: A row of the model's log frequencies and the weight it has in a word's score.
+_PART = np.dtype([("row", "<i4"), ("weight", "<f4")])
+
+
+def _rows(entries: dict[str, np.ndarray], first: int) -> dict[str, bytes]:
+    """The number of each entry's row, as packed in ``_PART``."""
+    return {entry: struct.pack("<i", row) for row, entry in enumerate(entries, first)}
+
+
 @dataclass
 class LanguageModel:
-    """Log frequencies by language of words and of n-grams of each length, and the share of each language."""
+    """The share of each language, and log frequencies by language with the rows of words and of n-grams."""
 
     languages: list[str]
     priors: np.ndarray
-    words: dict[str, np.ndarray]
-    grams: dict[str, int]
-    gram_logs: np.ndarray
+    words: dict[str, bytes]
+    grams: dict[str, bytes]
+    logs: np.ndarray
     table: WordTable | None = field(default=None, repr=False)
 
-    def _scores(self, word: bytes) -> bytes:
+    def _parts(self, word: bytes) -> bytes:
+        """What a word's score is the weighted sum of: its own row, or the mean of its longest known n-grams."""
         letters = _letters(word)
-        if letters in self.words:
-            return self.words[letters].tobytes()
-        for length in LENGTHS if letters else ():
-            known = [self.grams[g] for g in _grams(letters, length) if g in self.grams]
-            if known:
-                return (np.add.reduce(self.gram_logs[known]) / np.float32(len(known))).tobytes()
-        return np.zeros(len(self.languages), np.float32).tobytes()
+        known = [self.words[letters]] if letters in self.words else []
+        for length in LENGTHS:
+            known = known or [self.grams[g] for g in _grams(letters, length) if g in self.grams]
+        weight = struct.pack("<f", 1 / max(1, len(known)))
+        return weight.join(known) + weight if known else b""
 
     def predict(self, text: bytes) -> tuple[str, float]:
         """Most probable language and its probability; ``und`` and 0 without a letter."""
         if not self.languages or not _LETTER.search(text.decode("utf-8", "replace")):
             return UNKNOWN, 0.0
         if self.table is None:
-            self.table = WordTable(self._scores, limit=60_000_000 // (150 + 4 * len(self.languages)))
-        scores = np.frombuffer(b"".join(map(self.table.__getitem__, text.split())), np.float32)
-        total = self.priors + scores.reshape(-1, len(self.languages)).sum(axis=0, dtype=np.float64)
+            self.table = WordTable(self._parts)
+        parts = np.frombuffer(b"".join(map(self.table.__getitem__, text.split())), _PART)
+        total = self.priors + (self.logs[parts["row"]] * parts["weight"][:, None]).sum(axis=0, dtype=np.float64)
         best = int(total.argmax())
         return self.languages[best], float(1 / np.exp(total - total[best]).sum())
 
@@ -180,10 +190,9 @@ def learn_languages(docs: DataFrame, least_share: float = LEAST_SHARE) -> Langua
     for length in LENGTHS:
         rows = grams.where(F.char_length(F.col("entry").cast("string")) == length)
         known |= _frequencies(rows, totals(rows), least_share)
-    return LanguageModel(
-        languages, priors - np.log(np.exp(priors).sum()), _frequencies(words, totals(words), least_share),
-        {gram: at for at, gram in enumerate(known)}, np.array(list(known.values()), np.float32).reshape(-1, len(languages)),
-    )
+    whole = _frequencies(words, totals(words), least_share)
+    logs = np.array([*whole.values(), *known.values()], np.float32).reshape(-1, len(languages))
+    return LanguageModel(languages, priors - np.log(np.exp(priors).sum()), _rows(whole, 0), _rows(known, len(whole)), logs)
 
 
 def language_of(spark: SparkSession, model: LanguageModel, text: str = "text") -> Column:
