@@ -61,13 +61,20 @@ def silver_schema_check(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def compact_tables(spark: SparkSession, table_root: str) -> DataFrame:
-    """Compact every activity table under ``table_root``; row counts before and after are reported."""
+    """Compact every activity table under ``table_root``; files and rows before and after are reported.
+
+    A failing table is reported with its error and null counts and does not stop the others.
+    """
+    counts = ["files_before", "files_after", "rows_before", "rows_after"]
     rows = []
     for spec in tables():
-        path = f"{table_root}/{spec.name}"
-        stats = compact_table(spark, path, spec.partition_cols, spec.contract.schema)
-        rows.append((spec.name, stats["files_before"], stats["files_after"], stats["rows_before"], stats["rows_after"]))
-    schema = "table_name string, files_before bigint, files_after bigint, rows_before bigint, rows_after bigint"
+        try:
+            stats = compact_table(spark, f"{table_root}/{spec.name}", spec.partition_cols, spec.contract.schema)
+            rows.append((spec.name, *(stats[c] for c in counts), None))
+        except Exception as error:
+            log.exception("compaction of %s failed; continuing with the other tables", spec.name)
+            rows.append((spec.name, *(None for _ in counts), f"{type(error).__name__}: {error}"))
+    schema = f"table_name string, {', '.join(f'{c} bigint' for c in counts)}, error string"
     return spark.createDataFrame(rows, schema)
 
 
