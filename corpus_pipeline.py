@@ -17,6 +17,9 @@ from tidewater.llm.pieces import encode_pieces
 from tidewater.llm.toxicity import learn_toxicity, toxicity_of
 from tidewater.session import run_folder
 
+#: Documents in a learned language have nearly all of what its texts usually know, those in another one mostly below a third.
+LEAST_KNOWN = 0.4
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that are more probably clean than toxic."""
@@ -25,9 +28,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents whose language is more probable than all others together."""
+    """Keep documents whose language is more probable than all others together and knows what they are made of."""
     found = language_of(spark, learn_languages(docs))
-    return docs.withColumn("_found", found).where((F.col("_found.lang") != UNKNOWN) & (F.col("_found.score") >= 0.5)).select(docs.columns)
+    sure = (F.col("_found.lang") != UNKNOWN) & (F.col("_found.score") >= 0.5) & (F.col("_found.known") >= LEAST_KNOWN)
+    return docs.withColumn("_found", found).where(sure).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

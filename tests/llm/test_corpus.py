@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_known_languages
 from tidewater.llm import near_dedup
 from tidewater.llm.language import count_grams, language_of, learn_languages
 from tidewater.llm.lm_score import score_documents
@@ -90,6 +91,20 @@ def test_languages_are_told_apart(spark):
     assert table.select(language_of(spark, nothing)["lang"].alias("l")).where("l != 'und'").count() == 0
 
 
+def test_texts_in_languages_that_were_not_learned_are_dropped(spark):
+    english = "the tide comes in twice a day and the boats wait for it in the harbour while people on the quay talk about weather and fish".split()
+    german = "die flut kommt zweimal am tag und die boote warten im hafen auf sie während leute am kai über wetter und fische reden".split()
+    random = np.random.default_rng(4)
+    rows = [(lang, " ".join(random.choice(words, 20))) for lang, words in (("en", english), ("de", german)) for _ in range(60)]
+    others = [  # no language is given for these, so they teach nothing
+        (None, "la marea sube dos veces al día y los barcos esperan en el puerto mientras la gente habla del tiempo"),
+        (None, "прилив приходит дважды в день и лодки ждут его в гавани"),
+    ]
+    docs = spark.createDataFrame([*rows, *others], "lang string, text string")
+    kept = keep_known_languages(spark, docs, "").collect()
+    assert sorted(map(tuple, kept)) == sorted(rows)
+
+
 def test_toxic_texts_are_found_among_unseen_ones(spark):
     random = np.random.default_rng(6)
     words = [f"plain{i}" for i in range(200)]

@@ -5,6 +5,10 @@ by its character n-grams, the longest length first, going down to single
 characters until some are known. The frequencies come from all training texts;
 the model keeps the entries above a fixed share of them, so its size has a bound
 that does not depend on the corpus.
+
+The comparison alone always finds a winner, also for a text in none of the
+languages. So the model also tells how much of a text the winner's own texts
+know: the share of its n-grams that are usual there.
 """
 
 from __future__ import annotations
@@ -31,6 +35,7 @@ HELD, HELD_CHARACTERS = 200_000, 1_000_000
 UNKNOWN = "und"
 _LETTER = re.compile(r"[^\W\d_]")
 _NO_LETTER = re.compile(r"[\W\d_]+")
+_DIGIT = re.compile(rb"[0-9]")
 
 
 def _letters(word: bytes) -> str:
@@ -46,6 +51,15 @@ def _grams(word: str, length: int) -> list[str]:
     return [word[i : i + length] for i in range(len(word) - length + 1)]
 
 
+def _marks(word: bytes, length: int) -> list[str]:
+    """N-grams of a word by which its language is confirmed; a word shorter than that is one as a whole.
+
+    Words with digits, such as numbers, codes and addresses, belong to no language and have none.
+    """
+    letters = "" if _DIGIT.search(word) else _letters(word)
+    return _grams(letters, min(length, len(letters) + 2)) if letters else []
+
+
 def count_grams(words: list[str], counts: np.ndarray) -> Iterator[tuple[list[str], np.ndarray]]:
     """For each length, the distinct n-grams of the words and their counts, from a row of counts for each word."""
     text = "".join(f"<{word}>" for word in words)
@@ -67,6 +81,8 @@ def count_grams(words: list[str], counts: np.ndarray) -> Iterator[tuple[list[str
         yield grams, np.add.reduceat(counts[owner[starts[order]]], firsts, axis=0)
 
 
+#: The row of an n-gram that the model does not have.
+_NO_ROW = struct.pack("<i", -1)
 #: A row of the model's log frequencies and the weight it has in a word's score.
 _PART = np.dtype([("row", "<i4"), ("weight", "<f4")])
 
@@ -78,14 +94,22 @@ def _rows(entries: dict[str, np.ndarray], first: int) -> dict[str, bytes]:
 
 @dataclass
 class LanguageModel:
-    """The share of each language, and log frequencies by language with the rows of words and of n-grams."""
+    """The share of each language, and log frequencies by language with the rows of words and of n-grams.
+
+    ``usual`` tells by row and language what is usual there, with a last row for unknown n-grams. ``lengths`` has the
+    length of the n-grams that confirm each language, ``typical`` the share of them that are usual in its own texts.
+    """
 
     languages: list[str]
     priors: np.ndarray
     words: dict[str, bytes]
     grams: dict[str, bytes]
     logs: np.ndarray
+    usual: np.ndarray
+    lengths: list[int]
+    typical: list[float]
     table: WordTable | None = field(default=None, repr=False)
+    marks: dict[int, WordTable] = field(default_factory=dict, repr=False)
 
     def _parts(self, word: bytes) -> bytes:
         """What a word's score is the weighted sum of: its own row, or the mean of its longest known n-grams."""
@@ -96,28 +120,45 @@ class LanguageModel:
         weight = struct.pack("<f", 1 / max(1, len(known)))
         return weight.join(known) + weight if known else b""
 
-    def predict(self, text: bytes) -> tuple[str, float]:
-        """Most probable language and its probability; ``und`` and 0 without a letter."""
+    def _known(self, words: list[bytes], language: int) -> float:
+        """Share of the words' n-grams that are usual in a language, as a part of what its own texts have."""
+        length = self.lengths[language]
+        if length not in self.marks:
+            self.marks[length] = WordTable(lambda w: b"".join(self.grams.get(g, _NO_ROW) for g in _marks(w, length)))
+        rows = np.frombuffer(b"".join(map(self.marks[length].__getitem__, words)), "<i4")
+        if not len(rows):
+            return 0.0
+        typical = self.typical[language]
+        return min(1.0, float(self.usual[rows, language].mean()) / typical) if typical else 1.0
+
+    def predict(self, text: bytes) -> tuple[str, float, float]:
+        """Most probable language, its probability and how far its own texts know this one; ``und`` and 0 without a letter."""
         if not self.languages or not _LETTER.search(text.decode("utf-8", "replace")):
-            return UNKNOWN, 0.0
+            return UNKNOWN, 0.0, 0.0
         if self.table is None:
             self.table = WordTable(self._parts)
-        parts = np.frombuffer(b"".join(map(self.table.__getitem__, text.split())), _PART)
+        words = text.split()
+        parts = np.frombuffer(b"".join(map(self.table.__getitem__, words)), _PART)
         total = self.priors + (self.logs[parts["row"]] * parts["weight"][:, None]).sum(axis=0, dtype=np.float64)
         best = int(total.argmax())
-        return self.languages[best], float(1 / np.exp(total - total[best]).sum())
+        return self.languages[best], float(1 / np.exp(total - total[best]).sum()), self._known(words, best)
+
 
+def _frequencies(counts: DataFrame, totals: np.ndarray, least: float) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarray]:
+    """Of the entries above the least share: smoothed log frequency by language, centred over the languages.
 
-def _frequencies(counts: DataFrame, totals: np.ndarray, least: float) -> dict[str, np.ndarray]:
-    """Smoothed log frequency by language of the entries above the least share, centred over the languages."""
+    Also whether each is usual in a language, by the same share of its own total, and how much of that total is.
+    """
     enough = F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b) >= max(2.0, least * float(totals.sum()))
     kept = counts.where(enough).toArrow()
     if not len(kept):
-        return {}
+        return {}, np.empty((0, len(totals)), bool), np.zeros(len(totals))
     rows = np.array(kept["counts"].to_pylist(), np.float64)
+    usual = rows >= np.maximum(2.0, least * totals)
     logs = np.log((rows + 0.5) / (totals + 0.5 * len(rows)))
     logs -= logs.mean(axis=1, keepdims=True)
-    return dict(zip((key.decode() for key in kept["entry"].to_pylist()), logs.astype(np.float32)))
+    found = dict(zip((key.decode() for key in kept["entry"].to_pylist()), logs.astype(np.float32)))
+    return found, usual, (rows * usual).sum(axis=0) / np.maximum(totals, 1)
 
 
 def learn_languages(docs: DataFrame, least_share: float = LEAST_SHARE) -> LanguageModel:
@@ -177,7 +218,7 @@ def learn_languages(docs: DataFrame, least_share: float = LEAST_SHARE) -> Langua
         return rows.groupBy("entry").agg(*sums).select("entry", F.array(*[f"c{i}" for i in range(len(languages))]).alias("counts"))
 
     if not languages:
-        return LanguageModel([], priors, {}, {}, np.empty((0, 0)))
+        return LanguageModel([], priors, {}, {}, np.empty((0, 0)), np.empty((0, 0), bool), [], [])
     schema = "entry binary, counts array<bigint>"
     words = summed(docs.mapInArrow(count_words, schema)).checkpoint()
     grams = summed(words.mapInArrow(count_parts, schema)).checkpoint()
@@ -186,26 +227,41 @@ def learn_languages(docs: DataFrame, least_share: float = LEAST_SHARE) -> Langua
         row = rows.agg(*[F.coalesce(F.sum(F.col("counts")[i]), F.lit(0)) for i in range(len(languages))]).first()
         return np.array(row, np.float64)
 
+    whole, usual, _ = _frequencies(words, totals(words), least_share)
     known: dict[str, np.ndarray] = {}
+    tables, shares = [usual], []
     for length in LENGTHS:
         rows = grams.where(F.char_length(F.col("entry").cast("string")) == length)
-        known |= _frequencies(rows, totals(rows), least_share)
-    whole = _frequencies(words, totals(words), least_share)
-    logs = np.array([*whole.values(), *known.values()], np.float32).reshape(-1, len(languages))
-    return LanguageModel(languages, priors - np.log(np.exp(priors).sum()), _rows(whole, 0), _rows(known, len(whole)), logs)
+        found, usual, share = _frequencies(rows, totals(rows), least_share)
+        known |= found
+        tables.append(usual)
+        shares.append(share)
+    # long n-grams tell most, but in scripts without spaces few of them come again
+    chosen = [next((i for i, share in enumerate(shares) if share[at] >= 0.5), len(LENGTHS) - 1) for at in range(len(languages))]
+    return LanguageModel(
+        languages, priors - np.log(np.exp(priors).sum()), _rows(whole, 0), _rows(known, len(whole)),
+        np.array([*whole.values(), *known.values()], np.float32).reshape(-1, len(languages)),
+        np.concatenate([*tables, np.zeros((1, len(languages)), bool)]),
+        [LENGTHS[i] for i in chosen], [float(shares[i][at]) for at, i in enumerate(chosen)],
+    )
 
 
 def language_of(spark: SparkSession, model: LanguageModel, text: str = "text") -> Column:
-    """Column of a struct of ``lang`` and ``score`` for the whole text; null and letterless texts are ``und`` with 0."""
+    """Column of a struct of ``lang``, ``score`` and ``known`` for the whole text.
+
+    ``score`` compares the learned languages with each other. ``known`` is near 1 for a text like those the language was
+    learned from and near 0 for one in a language that was not learned. Null and letterless texts are ``und`` with 0.
+    """
     shared = spark.sparkContext.broadcast(model)
 
-    @F.arrow_udf("lang string, score double")
+    @F.arrow_udf("lang string, score double, known double")
     def predict(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in columns:
             found = [shared.value.predict(text) for text in texts_of(texts)]
-            languages, scores = zip(*found) if found else ((), ())
+            languages, scores, known = zip(*found) if found else ((), (), ())
             yield pa.StructArray.from_arrays(
-                [pa.array(languages, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"]
+                [pa.array(languages, pa.string()), pa.array(scores, pa.float64()), pa.array(known, pa.float64())],
+                ["lang", "score", "known"],
             )
 
     return predict(F.col(text).cast("binary"))
