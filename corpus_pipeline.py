@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.decontaminate import leaked_items, questions_and_answers
+from tidewater.llm.decontaminate import leaked_items, whole_items
 from tidewater.llm.language import UNKNOWN, language_of, learn_languages
 from tidewater.llm.near_dedup import near_duplicates
 from tidewater.llm.pieces import encode_pieces
@@ -42,7 +42,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents in which no benchmark item is found."""
-    items = questions_and_answers(spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    items = whole_items(spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
     return docs.where(F.size(leaked_items(spark, items)) == 0)
 
 

@@ -1,6 +1,6 @@
 import numpy as np
 
-from tidewater.llm.decontaminate import ItemIndex, leaked_items
+from tidewater.llm.decontaminate import ItemIndex, leaked_items, whole_items
 from tidewater.llm.url_rules import judge_urls
 from tidewater.llm.vector_search import scaled, top_inner_products
 
@@ -70,3 +70,13 @@ def test_leaks_need_question_and_answer(spark):
     found = {row.doc_id: [leak.item_id for leak in row.leaks] for row in docs.withColumn("leaks", leaked_items(spark, table)).collect()}
     assert found == {1: [7], 2: [], 3: [], 4: [], 5: [], 6: [9]}
     assert docs.withColumn("leaks", leaked_items(spark, table.limit(0))).where("size(leaks) > 0").count() == 0
+
+
+def test_a_partial_quote_of_an_item_without_answer_is_found(spark):
+    items = [(key, f"{question} {answer}") for key, question, answer in _items(np.random.default_rng(5), 60)]
+    words = items[7][1].split()
+    most, little = (" ".join(words[: int(len(words) * share)]) for share in (0.75, 0.3))
+    docs = spark.createDataFrame([(1, f"before {most} after"), (2, f"before {little} after")], "doc_id int, text string")
+    table = whole_items(spark.createDataFrame([*items, (99, None)], "item_id long, text string"))
+    found = {row.doc_id: [leak.item_id for leak in row.leaks] for row in docs.withColumn("leaks", leaked_items(spark, table)).collect()}
+    assert found == {1: [7], 2: []}

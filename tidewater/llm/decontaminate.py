@@ -178,18 +178,16 @@ def _search_udf(shared, kind: str):
     return search
 
 
-def questions_and_answers(benchmark: DataFrame) -> DataFrame:
-    """Split items that are one text: the last quarter of the words is taken for the answer."""
-    words = F.split(F.trim(F.coalesce("text", F.lit(""))), r"\s+")
-    cut = F.ceil(F.size(words) * 0.75).cast("int")
-    return benchmark.select(
-        "item_id", F.array_join(F.slice(words, F.lit(1), cut), " ").alias("question"),
-        F.array_join(F.slice(words, cut + 1, F.size(words)), " ").alias("answer"),
-    )
+def whole_items(benchmark: DataFrame) -> DataFrame:
+    """Items that are one text, without an answer of their own: the overlap is taken over the whole text."""
+    return benchmark.select("item_id", F.col("text").alias("question"), F.lit(None).cast("string").alias("answer"))
 
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every benchmark item found in a document: doc_id, item_id, score and the overlap of question and answer."""
-    items = questions_and_answers(spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    """Every benchmark item found in a document: doc_id, item_id, score and the overlap of question and answer.
+
+    The items are one text each, so ``question`` is the overlap of the whole item and ``answer`` is 1.
+    """
+    items = whole_items(spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     return docs.select("doc_id", F.inline(leaked_items(spark, items)))
