@@ -105,6 +105,13 @@ def test_texts_in_languages_that_were_not_learned_are_dropped(spark):
     assert sorted(map(tuple, kept)) == sorted(rows)
 
 
+def test_a_small_language_keeps_its_words(spark):
+    large = spark.createDataFrame([("aa", " ".join(f"{a}{b}" for a in ("ka", "to", "mi") for b in ("ne", "ro", "su")))], "lang string, text string")
+    small = spark.createDataFrame([("bb", "schein verung schein verung")], "lang string, text string")
+    model = learn_languages(large.withColumn("text", F.repeat(F.concat("text", F.lit(" ")), 1000)).union(small), least_share=0.01)
+    assert {"schein", "verung", "kane"} <= set(model.words)
+
+
 def test_toxic_texts_are_found_among_unseen_ones(spark):
     random = np.random.default_rng(6)
     words = [f"plain{i}" for i in range(200)]

@@ -3,8 +3,9 @@
 A known word adds its log frequency in each language. An unknown one is judged
 by its character n-grams, the longest length first, going down to single
 characters until some are known. The frequencies come from all training texts;
-the model keeps the entries above a fixed share of them, so its size has a bound
-that does not depend on the corpus.
+the model keeps the entries above a fixed share of any language's own, so a small
+language has as many as a large one, and the size has a bound that depends on the
+number of languages but not on the corpus.
 
 The comparison alone always finds a winner, also for a text in none of the
 languages. So the model also tells how much of a text the winner's own texts
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.words import WordTable, lists_of, mix, texts_of
 
-#: Entries rarer than this share of all are not kept: at most 50,000 words, and as many n-grams of each length.
+#: Entries rarer than this share in every language are not kept: at most 50,000 words a language, and as many n-grams of each length.
 LEAST_SHARE = 2e-5
 LENGTHS = (5, 4, 3, 2, 1)
 #: Distinct words, and characters of words, that a counting task holds before it hands their counts on.
@@ -145,12 +146,14 @@ class LanguageModel:
 
 
 def _frequencies(counts: DataFrame, totals: np.ndarray, least: float) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarray]:
-    """Of the entries above the least share: smoothed log frequency by language, centred over the languages.
+    """Of the entries above the least share of any language's total: smoothed log frequency by language, centred over them.
 
     Also whether each is usual in a language, by the same share of its own total, and how much of that total is.
     """
-    enough = F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b) >= max(2.0, least * float(totals.sum()))
-    kept = counts.where(enough).toArrow()
+    repeated = F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b) >= 2
+    limits = F.array(*[F.lit(max(1.0, least * float(total))) for total in totals])
+    enough = F.exists(F.zip_with("counts", limits, lambda times, limit: times >= limit), lambda passes: passes)
+    kept = counts.where(repeated & enough).toArrow()
     if not len(kept):
         return {}, np.empty((0, len(totals)), bool), np.zeros(len(totals))
     rows = np.array(kept["counts"].to_pylist(), np.float64)
