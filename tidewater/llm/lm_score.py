@@ -20,14 +20,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.language import held_out
+from tidewater.llm.tables import without_leftovers
 from tidewater.llm.words import mix, texts_of, word_hashes
 
-#: Text in one shard; a task holds some twenty times as much.
-BYTES_PER_SHARD = 8 << 20
+#: Text in one shard; a task holds some twenty times as much. Shards whose counts meet in one part of the hash space.
+BYTES_PER_SHARD, SHARDS_PER_PART = 8 << 20, 4
 START, END = np.uint64(0x5354415254), np.uint64(0x454E44)
 #: Contexts by the binary logarithm of their count; ratios of the two estimates by eighths of theirs.
 BUCKETS, BINS, MIDDLE = 32, 640, 320
-_FACTOR = np.dtype([("ratio", "<f4"), ("bucket", "u1")])
+#: A factor is the binary logarithm of the ratio in steps of 1/512, the lowest for none, and the context's bucket.
+_FACTOR, STEPS, NONE = np.dtype([("ratio", "<i2"), ("bucket", "u1")]), 512, -32768
 
 
 def _packed(values: np.ndarray) -> bytes:
@@ -49,8 +51,9 @@ def _squeezed(factors: np.ndarray) -> bytes:
 def _factors(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Ratios and buckets that ``_squeezed`` was given."""
     count = int.from_bytes(data[:4], "little")
-    fields = pa.decompress(data[4:], 5 * count, "zstd", asbytes=True) if count else b""
-    return np.frombuffer(fields, "<f4", count), np.frombuffer(fields, np.uint8, count, 4 * count)
+    fields = pa.decompress(data[4:], 3 * count, "zstd", asbytes=True) if count else b""
+    steps = np.frombuffer(fields, "<i2", count)
+    return np.where(steps == NONE, 0, np.exp2(steps / STEPS)), np.frombuffer(fields, np.uint8, count, 2 * count)
 
 
 class _Tokens:
@@ -152,7 +155,9 @@ def _score(parts: int, total: int, distinct: int, documents: int):
             return np.add.reduceat(values, tokens.starts)
 
         factors = np.empty(len(word), _FACTOR)
-        factors["ratio"], factors["bucket"] = ratio, bucket
+        with np.errstate(divide="ignore"):
+            factors["ratio"] = np.where(ratio > 0, np.clip(np.rint(STEPS * np.log2(ratio)), NONE + 1, -NONE - 1), NONE)
+        factors["bucket"] = bucket
         use = bucket > 0
         ends = np.cumsum(sums(use.astype(np.int64)))
         factors = factors[use]
@@ -224,23 +229,25 @@ def score_documents(docs: DataFrame, test: Column, bytes_per_shard: int = BYTES_
             yield pa.record_batch([pa.array(held.view(np.int64)), pa.array(times, pa.int64())], ["word", "times"])
 
     words = source.where("not held_out").select("text").mapInArrow(count, "word long, times long")
-    distinct, inside = words.groupBy("word").agg(F.sum("times").alias("times")).agg(F.count("*"), F.sum("times")).first()
+    with without_leftovers(docs.sparkSession):
+        distinct, inside = words.groupBy("word").agg(F.sum("times").alias("times")).agg(F.count("*"), F.sum("times")).first()
     size, documents = source.agg(F.sum(F.octet_length("text") + 8), F.sum((~F.col("held_out")).cast("long"))).first()
     documents = documents or 0
     total, distinct = (inside or 0) + documents, distinct + min(documents, 1)
     shards = max(1, -(-(size or 0) // bytes_per_shard))
+    parts = -(-shards // SHARDS_PER_PART)
     dealt = source.withColumns({
         "text": F.coalesce("text", F.lit(b"")), "train": ~F.col("held_out"),
         "shard": F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int"),
     })
     sent = dealt.groupBy("shard").applyInArrow(
-        _send(shards), "shard int, gram int, part int, size long, first binary, gaps binary, counts binary"
+        _send(parts), "shard int, gram int, part int, size long, first binary, gaps binary, counts binary"
     )
     added = sent.groupBy("gram", "part").applyInArrow(
         _add, "shard int, gram int, part int, size long, places binary, others binary"
     )
     scored = dealt.groupBy("shard").cogroup(added.groupBy("shard")).applyInArrow(
-        _score(shards, total, distinct, documents),
+        _score(parts, total, distinct, documents),
         "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, factors binary, cell long, times long",
     ).checkpoint()
     cells = scored.where("cell is not null").groupBy("cell").agg(F.sum("times")).collect()

@@ -7,16 +7,15 @@ common values are less likely than one in ten million. A text therefore needs
 that many values that others keep too, and it need only be looked up under its
 rarest ones, which leaves out the values of passages that many texts quote.
 
-What the lists connect are families. Inside a family every link is confirmed on
-the full shingle sets, from one text to all those not yet reached, so a family of
-n copies gives n - 1 links and never all pairs. Families too large for one task
-are cut into blocks that share a few pivots; what these leave apart is then
-compared with every block.
+What the lists connect are families. Inside a family the union sketch of two texts
+estimates their similarity, and every link is then confirmed on the full shingle
+sets, from one text to all those not yet reached, so a family of n copies gives
+n - 1 links and never all pairs. Families too large for one task are cut into blocks
+that share a few pivots; what these leave apart is then compared with every block.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 from math import comb
 
@@ -26,6 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.llm.tables import likely_in, stored
 from tidewater.llm.words import lists_of, shingle_hashes, texts_of, word_hashes
 from tidewater.session import run_folder
 
@@ -49,13 +49,6 @@ def shingles_of(text: bytes, size: int) -> np.ndarray:
     return shingle_hashes(word_hashes(text.lower().split()), size)
 
 
-def stored(rows: DataFrame, folder: str) -> DataFrame:
-    """The rows as a table in the shared folder: cuts the lineage, and joins are planned by the table's real size."""
-    path = f"{folder}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def components(links: DataFrame, folder: str) -> DataFrame:
     """Connected components of an undirected graph of long ids ``a`` and ``b``: node, component (its smallest node).
 
@@ -75,6 +68,20 @@ def components(links: DataFrame, folder: str) -> DataFrame:
             return labels
 
 
+def _alike(own: np.ndarray, others: np.ndarray, percent: int, fewest: int) -> np.ndarray:
+    """Which of the other sketches may belong to similar texts, by their union sketch with ``own``.
+
+    The union's lowest values are a sketch of both texts together, and the share of them that both have estimates the
+    similarity. A union with fewer values than a sketch is complete, and the estimate exact. Missing values are -1.
+    """
+    place = np.searchsorted(own, others)
+    shared = own[np.minimum(place, len(own) - 1)] == others
+    rank = place + np.arange(others.shape[1]) - (np.cumsum(shared, axis=1) - shared)
+    inside = (shared & (rank < SKETCH)).sum(axis=1)
+    width = len(own) + (others >= 0).sum(axis=1) - shared.sum(axis=1)
+    return np.where(width < SKETCH, 100 * inside >= percent * width, inside >= fewest)
+
+
 def _links(size: int, percent: int, fewest: int):
     """Links from the smallest id of each group to the others, for what is connected among the texts of one task."""
 
@@ -89,6 +96,8 @@ def _links(size: int, percent: int, fewest: int):
         sketch = np.concatenate([ids[a : a + k] for a, k in zip(starts, kept)])
         sketch_starts = np.concatenate([[0], np.cumsum(kept)[:-1]])
         least = np.where(sizes < SKETCH, np.minimum(-(-percent * sizes // 100), fewest), fewest)
+        lines = np.full((len(sets), SKETCH), -1)
+        lines[np.arange(SKETCH) < kept[:, None]] = sketch
         mark = np.zeros(ids.max() + 1, bool)
         left = np.ones(len(sets), bool)
         found = []
@@ -101,7 +110,7 @@ def _links(size: int, percent: int, fewest: int):
                 mark[own[: kept[at]]] = True
                 close = np.flatnonzero(left & (np.add.reduceat(mark[sketch], sketch_starts, dtype=np.int64) >= np.minimum(least, least[at])))
                 mark[own] = True
-                for other in close:
+                for other in close[_alike(lines[at, : kept[at]], lines[close], percent, fewest)]:
                     common = int(mark[ids[starts[other] : starts[other + 1]]].sum())
                     if 100 * common >= percent * (sizes[at] + sizes[other] - common):
                         left[other] = False
@@ -159,7 +168,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
 
     def confirmed(members: DataFrame) -> DataFrame:
         """Links among the texts that share a family and a part."""
-        texts = members.join(source.withColumnRenamed("doc_id", "node"), "node")
+        texts = members.join(likely_in(source.withColumnRenamed("doc_id", "node"), "node", members.select("node")), "node")
         return stored(texts.groupBy("family", "part").applyInArrow(_links(shingle, percent, fewest), "a long, b long"), folder)
 
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
