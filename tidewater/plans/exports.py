@@ -8,6 +8,8 @@ order of arrival (``received_at``, ``upload_id``, line).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,12 +33,15 @@ WORKOUT_COLUMNS = [
 ORDER = ["received_at", "upload_id", "line"]
 
 
-def route_csv_uploads(uploads: DataFrame) -> DataFrame:
-    """Landing folder ``<data_type>/<yyyy_MM_dd of arrival>/`` of each upload, or a rejection reason."""
+def route_csv_uploads(uploads: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Landing folder ``<data_type>/<yyyy_MM_dd of arrival>/`` of each upload, or a rejection reason.
+
+    ``keep`` names columns of ``uploads`` to hand on.
+    """
     text = decode_body(F.col("body"), F.col("is_base64_encoded"))
     bad_b64 = F.col("is_base64_encoded") & text.isNull()
     reason = F.when(bad_b64, F.lit("bad_base64")).when(F.col("data_type").isNull(), F.lit("missing_data_type"))
-    routed = uploads.select("upload_id", "received_at", "data_type", reason.alias("reason"))
+    routed = uploads.select("upload_id", "received_at", "data_type", reason.alias("reason"), *keep)
     ok = F.col("reason").isNull()
     return routed.select(
         "upload_id",
@@ -46,6 +51,7 @@ def route_csv_uploads(uploads: DataFrame) -> DataFrame:
             ok, F.concat(F.col("data_type"), F.lit("/"), F.date_format(utc_date("received_at"), "yyyy_MM_dd"), F.lit("/"))
         ).alias("folder"),
         "reason",
+        *keep,
     )
 
 

@@ -8,6 +8,8 @@ explicit nulls stay null, which is why bodies are read as ``VARIANT``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,9 +45,12 @@ LOCATION_COLUMNS = FIX_COLUMNS + ADDRESS_COLUMNS
 MINUS_ONE_DEFAULTS = ["speed", "speed_accuracy", "course", "course_accuracy"]
 
 
-def parse_uploads(uploads: DataFrame) -> DataFrame:
-    """Per upload: ``accepted`` (valid JSON with a ``locations`` array), its features and a reason."""
-    d = with_parsed_json(uploads.select("upload_id", "received_at", "object_key", "body")).drop("body")
+def parse_uploads(uploads: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Per upload: ``accepted`` (valid JSON with a ``locations`` array), its features and a reason.
+
+    ``keep`` names columns of ``uploads`` to hand on, such as the body.
+    """
+    d = with_parsed_json(uploads.select("upload_id", "received_at", "object_key", "body"))
     locs = F.try_variant_get(F.col("_v"), "$.locations", "array<variant>")
     return d.select(
         "upload_id",
@@ -54,6 +59,7 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
         (F.col("_v").isNotNull() & locs.isNotNull()).alias("accepted"),
         locs.alias("features"),
         F.when(F.col("_v").isNull(), F.lit("invalid_json")).when(locs.isNull(), F.lit("no_locations")).alias("reason"),
+        *keep,
     )
 
 

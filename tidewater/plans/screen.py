@@ -8,6 +8,8 @@ own ``updated_at``) wins, ties going to the first received.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -152,9 +154,12 @@ def screen_quarantine(reports: DataFrame) -> DataFrame:
     return bad_reports.unionByName(bad_apps)
 
 
-def route_screen_uploads(reports: DataFrame) -> DataFrame:
-    """Landing folder of each report: ``<device_type>/<yyyy_MM_dd>/``, or a rejection reason."""
-    d = with_parsed_json(reports.select("report_id", "received_at", "body")).drop("body")
+def route_screen_uploads(reports: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Landing folder of each report: ``<device_type>/<yyyy_MM_dd>/``, or a rejection reason.
+
+    ``keep`` names columns of ``reports`` to hand on, such as the body.
+    """
+    d = with_parsed_json(reports.select("report_id", "received_at", "body"))
     v = F.col("_v")
     device_id = non_empty_text(v, "$.device_id")
     accepted = v.isNotNull() & device_id.isNotNull()
@@ -170,6 +175,7 @@ def route_screen_uploads(reports: DataFrame) -> DataFrame:
         ),
         F.when(accepted, F.col("received_at")).alias("processed_at"),
         F.when(v.isNull(), F.lit("invalid_json")).when(~accepted, F.lit("missing_device_id")).alias("reason"),
+        *keep,
     )
 
 
