@@ -10,11 +10,15 @@ streams, landing, compaction) take ``work_dir`` and otherwise use the session's
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.time import utc_day_start
-from tidewater.plans import code, exports, gaming, geo, incremental, location, music, refresh, screen, uploads
+from tidewater.plans import (
+    checked, code, exports, gaming, geo, incremental, location, music, rebuild, refresh, screen, summary, uploads,
+)
 from tidewater.session import run_folder
 from tidewater.sinks.tables import read_table, replace_table
 from tidewater.sources.landing import latest_day, read_landing, stream_landing
@@ -23,7 +27,7 @@ from tidewater.streaming import streams
 
 def day_before_latest(df: DataFrame, ts_col: str) -> str:
     """Default daily-run day: the day before the latest arrival day (whose folder it reads)."""
-    from datetime import date, timedelta
+    from datetime import timedelta
 
     return (date.fromisoformat(latest_day(df, ts_col)) - timedelta(days=1)).isoformat()
 
@@ -57,7 +61,7 @@ def app_usage_daily(spark: SparkSession, landing_dir: str, zone: str = "America/
 
 def missing_usage_days(spark: SparkSession, landing_dir: str, as_of: str | None = None) -> DataFrame:
     """Backfill list as of ``as_of`` (default: the day after the latest report arrived)."""
-    from datetime import date, timedelta
+    from datetime import timedelta
 
     reports = read_landing(spark, landing_dir, "screen_reports")
     as_of = as_of or (date.fromisoformat(latest_day(reports, "received_at")) + timedelta(days=1)).isoformat()
@@ -201,7 +205,7 @@ def _lookups(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def _after_latest_gps_day(spark: SparkSession, landing_dir: str) -> str:
     """Default ``as_of``: 00:00 UTC after the latest GPS arrival day."""
-    from datetime import date, timedelta
+    from datetime import timedelta
 
     return (date.fromisoformat(latest_day(_gps(spark, landing_dir), "received_at")) + timedelta(days=1)).isoformat()
 
@@ -421,3 +425,37 @@ def geocache_refresh(
     path = f"{run_folder(spark, 'geocache', work_dir)}/geocache"
     replace_table(refreshed, path)
     return read_table(spark, path, like=refreshed)
+
+
+def rebuild_from_files(spark: SparkSession, landing_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Land all accepted uploads as files, then build the upload-fed tables from the files alone."""
+    root = run_folder(spark, "rebuild_from_files", work_dir)
+    rebuild.land_and_register(*(read_landing(spark, landing_dir, name) for name in ("csv_uploads", "gps_uploads", "screen_reports")), root)
+    return rebuild.rebuild_from_files(spark, root)
+
+
+def contract_checked_load(spark: SparkSession, landing_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Write six activity tables without the rows that break their contract, and list those rows."""
+    return checked.contract_checked_load(checked.finished_rows(spark, landing_dir), run_folder(spark, "contract_checked_load", work_dir))
+
+
+def daily_activity_summary(
+    spark: SparkSession,
+    landing_dir: str,
+    first_day: date | None = None,
+    last_day: date | None = None,
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Refresh the activity tables into a new folder, then add them up by day."""
+    root = run_folder(spark, "daily_activity_summary", work_dir)
+    refresh.full_refresh(spark, landing_dir, root, only=summary.SUMMARIZED)
+    return summary.daily_activity_summary(spark, root, first_day, last_day)
+
+
+def table_maintenance(
+    spark: SparkSession, landing_dir: str, retention_hours: int = 168, work_dir: str | None = None
+) -> DataFrame:
+    """Refresh the ten tables into a new folder, then run their weekly upkeep."""
+    root = run_folder(spark, "table_maintenance", work_dir)
+    refresh.full_refresh(spark, landing_dir, root)
+    return refresh.table_maintenance(spark, root, retention_hours)

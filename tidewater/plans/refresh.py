@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+import time
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ from pyspark.sql import types as T
 
 from tidewater.operators.quality import assert_contract, repeated_rows, schema_report
 from tidewater.plans.tables import tables
-from tidewater.sinks.tables import compact_table, read_table, replace_table
+from tidewater.sinks.tables import compact_table, read_table, replace_table, unused_files
 from tidewater.sources.landing import SCHEMAS, read_landing
 
 log = logging.getLogger(__name__)
@@ -28,8 +30,10 @@ def run_concurrently(tasks, max_workers: int = 4) -> list:
         return list(pool.map(lambda task: task(), tasks))
 
 
-def full_refresh(spark: SparkSession, landing_dir: str, table_root: str, max_workers: int = 10) -> DataFrame:
-    """Rebuild every activity table from all landing data and replace it through staging.
+def full_refresh(
+    spark: SparkSession, landing_dir: str, table_root: str, max_workers: int = 10, only: Collection[str] | None = None
+) -> DataFrame:
+    """Rebuild every activity table, or those named in ``only``, from all landing data and replace it through staging.
 
     Each table is checked against its contract before writing. Tables are
     independent, so up to ``max_workers`` of them run as concurrent Spark
@@ -47,7 +51,7 @@ def full_refresh(spark: SparkSession, landing_dir: str, table_root: str, max_wor
             log.exception("refresh of %s failed; continuing with the other tables", spec.name)
             return spec.name, None
 
-    results = run_concurrently([lambda spec=spec: refresh_one(spec) for spec in tables()], max_workers)
+    results = run_concurrently([lambda spec=spec: refresh_one(spec) for spec in tables() if only is None or spec.name in only], max_workers)
     return spark.createDataFrame(results, REFRESH_SCHEMA)
 
 
@@ -78,6 +82,30 @@ def compact_tables(spark: SparkSession, table_root: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
+def table_maintenance(spark: SparkSession, table_root: str, retention_hours: int = 168) -> DataFrame:
+    """Weekly upkeep of every activity table: ``table_name, status, row_count``.
+
+    Merges small files, then lists the files past retention that no table uses any more in ``unused_files`` under
+    ``table_root``, for the storage's own clean-up. A missing or damaged table gives ``error`` and a null count, keeps its
+    files and does not stop the others.
+    """
+    oldest = int((time.time() - 3600 * retention_hours) * 1000)
+
+    def maintain(spec):
+        path = f"{table_root}/{spec.name}"
+        try:
+            rows = compact_table(spark, path, spec.partition_cols, spec.contract.schema)["rows_after"]
+            return (spec.name, "success", rows), unused_files(spark, path, oldest)
+        except Exception:
+            log.exception("upkeep of %s failed; continuing with the other tables", spec.name)
+            return (spec.name, "error", None), []
+
+    results = run_concurrently([lambda spec=spec: maintain(spec) for spec in tables()])
+    unused = [(report[0], *file) for report, files in results for file in files]
+    replace_table(spark.createDataFrame(unused, "table_name string, path string, bytes bigint, modified_ms bigint"), f"{table_root}/unused_files")
+    return spark.createDataFrame([report for report, _ in results], "table_name string, status string, row_count bigint")
+
+
 # Arrival-time column of each landing table for profiling (commit lookups have none).
 def profile_time():
     return {

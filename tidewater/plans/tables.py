@@ -9,7 +9,8 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.operators.quality import Contract
@@ -171,5 +172,25 @@ def tables() -> list[TableSpec]:
         ),
     ]
 
+
 def by_name() -> dict[str, TableSpec]:
     return {t.name: t for t in tables()}
+
+
+#: Owner and record id of the tables that reports name single rows of.
+_IDENTITY = {
+    "play_history": ("account_id", "play_history_id"),
+    "code_activity": (None, "primary_key"),
+    "health_metrics": ("user_id", "health_activity_id"),
+    "workouts": ("user_id", "workout_activity_id"),
+    "location_history": ("device_id", "timestamp"),
+    "phone_screen_time": ("device_id", "id"),
+    "desktop_screen_time": ("device_id", "id"),
+}
+
+
+def record_identity(table: str) -> list[Column]:
+    """``owner_id`` and ``record_id`` of a table's rows as text; a time counts in microseconds since 1970."""
+    owner, record = _IDENTITY[table]
+    record_id = F.unix_micros(record) if record == "timestamp" else F.col(record)
+    return [(F.col(owner) if owner else F.lit(None)).cast("string").alias("owner_id"), record_id.cast("string").alias("record_id")]

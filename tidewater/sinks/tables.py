@@ -16,8 +16,10 @@ stored one, the earlier or the later by an order, or a whole group at once.
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -120,6 +122,17 @@ def replace_table(
     _swap_in(spark, path, run)
 
 
+@contextmanager
+def write_once(rows: DataFrame, path: str) -> Iterator[DataFrame]:
+    """Compute ``rows`` into a new folder below ``path`` and lend them out; the folder goes when the block ends."""
+    folder = f"{path}-{uuid.uuid4().hex}"
+    rows.write.parquet(folder)
+    try:
+        yield read_table(rows.sparkSession, folder, like=rows)
+    finally:
+        _remove_own(rows.sparkSession, folder)
+
+
 # ------------------------------------------------------------------ policies
 
 MergePolicy = Callable[[DataFrame, DataFrame], DataFrame]
@@ -248,29 +261,62 @@ def upsert(
         _remove_own(spark, staged_source)
 
 
-def compact_table(spark: SparkSession, path: str, partition_cols: Sequence[str], schema, max_records_per_file: int = 5_000_000) -> dict:
-    """Rewrite a table into few files per partition, contents unchanged.
-
-    Rows are rebalanced by partition value (see ``_write``) so each value is
-    written by as few tasks as its size allows, with ``maxRecordsPerFile``
-    bounding file size.
+def _small_file_folders(spark: SparkSession, path: str, target_bytes: int) -> list[str]:
+    """Folders of a table that hold two or more files of less than half the target size."""
+    fs, jpath = _fs(spark, path)
+    small: dict[str, int] = {}
+    files = fs.listFiles(jpath, True)
+    while files.hasNext():
+        status = files.next()
+        if status.getPath().getName().endswith(".parquet") and 2 * status.getLen() < target_bytes:
+            folder = status.getPath().getParent().toString()
+            small[folder] = small.get(folder, 0) + 1
+    return sorted(folder for folder, count in small.items() if count > 1)
+
+
+def compact_table(spark: SparkSession, path: str, partition_cols: Sequence[str], schema, target_bytes: int = 128 << 20) -> dict:
+    """Merge the small files of a table, contents unchanged, and report files and rows before and after.
+
+    Only partitions that hold several small files are read and rewritten; all others keep their files. The merged rows
+    are complete in a staged copy before any file is replaced, so a file that cannot be read stops the merge and nothing
+    is lost.
     """
-    before = data_files(spark, path)
-    df = read_table(spark, path, schema=schema)
-    rows_before = df.count()
-    files = max(1, rows_before // max_records_per_file + 1)
-    layout = df if partition_cols else df.repartition(files)
-    replace_table(layout, path, partition_cols, max_records_per_file)
-    after = data_files(spark, path)
-    rows_after = read_table(spark, path, schema=schema).count()
+    before, rows_before = data_files(spark, path), read_table(spark, path, schema=schema).count()
+    folders = _small_file_folders(spark, path, target_bytes)
+    if folders and not partition_cols:
+        size = _fs(spark, path)[0].getContentSummary(_fs(spark, path)[1]).getLength()
+        replace_table(read_table(spark, path, schema=schema).repartition(-(-size // target_bytes)), path)
+    elif folders:
+        rows = spark.read.schema(schema).option("basePath", path).parquet(*folders)
+        with write_once(rows.select(*schema.names), f"{path}.merged") as merged:
+            merged.hint("rebalance", *partition_cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+                *partition_cols
+            ).parquet(path)
     return {
         "files_before": before,
-        "files_after": after,
+        "files_after": data_files(spark, path),
         "rows_before": rows_before,
-        "rows_after": rows_after,
+        "rows_after": read_table(spark, path, schema=schema).count(),
     }
 
 
+def unused_files(spark: SparkSession, path: str, older_than_ms: int) -> list[tuple[str, int, int]]:
+    """Files left beside a table by replaced versions and stopped runs, last changed before a time: path, bytes, time.
+
+    The table itself never reads them. They are listed, not deleted: only the run that made a file deletes it.
+    """
+    fs, jpath = _fs(spark, path)
+    found = []
+    for status in fs.listStatus(jpath.getParent()) if fs.exists(jpath.getParent()) else []:
+        if re.match(re.escape(jpath.getName()) + r"\.(replaced|staging|incoming|merged)-", status.getPath().getName()):
+            files = fs.listFiles(status.getPath(), True)
+            while files.hasNext():
+                file = files.next()
+                if file.getModificationTime() < older_than_ms:
+                    found.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return found
+
+
 def replace_groups(group: Sequence[str]) -> MergePolicy:
     """Every stored row of a group present in the batch is replaced by the batch's rows."""
 
