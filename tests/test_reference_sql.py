@@ -24,6 +24,15 @@ from tidewater.plans.exports import (
 )
 from tidewater.plans.gaming import GAME_CATALOGUE_CURRENT_SQL, GAME_HISTORY_SQL, PLAYER_PROFILE_SQL
 from tidewater.plans.geo import ADDRESS_COMPONENTS_SQL, FORWARD_GEOCODE_SQL, GEOCACHE_BUILD_SQL
+from tidewater.plans.insights import (
+    DETAILS_TO_FETCH_SQL,
+    GAME_PLAYTIME_DAILY_SQL,
+    GENRE_LISTENING_DAILY_SQL,
+    LISTENING_CHARTS_SQL,
+    LISTENING_GAPS_SQL,
+    PLACE_STAYS_SQL,
+    WORKOUT_HEALTH_SQL,
+)
 from tidewater.plans.location import (
     EXPIRE_GEOCACHE_SQL,
     GEOCACHE_STATS_SQL,
@@ -105,6 +114,13 @@ CASES = [
     (catalog.expire_geocache, EXPIRE_GEOCACHE_SQL),
     (catalog.geocache_stats, GEOCACHE_STATS_SQL),
     (catalog.export_quarantine, EXPORT_QUARANTINE_SQL),
+    (catalog.place_stays, PLACE_STAYS_SQL),
+    (catalog.workout_health, WORKOUT_HEALTH_SQL),
+    (catalog.genre_listening_daily, GENRE_LISTENING_DAILY_SQL),
+    (catalog.game_playtime_daily, GAME_PLAYTIME_DAILY_SQL),
+    (catalog.details_to_fetch, DETAILS_TO_FETCH_SQL),
+    (catalog.listening_charts, LISTENING_CHARTS_SQL),
+    (catalog.listening_gaps, LISTENING_GAPS_SQL),
 ]
 
 

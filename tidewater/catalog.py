@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.time import utc_day_start
 from tidewater.plans import (
-    checked, code, exports, gaming, geo, incremental, location, music, rebuild, refresh, screen, summary, uploads,
+    checked, code, exports, gaming, geo, incremental, insights, location, music, rebuild, refresh, screen, summary, uploads,
 )
 from tidewater.session import run_folder
 from tidewater.sinks.tables import read_table, replace_table
@@ -459,3 +459,47 @@ def table_maintenance(
     root = run_folder(spark, "table_maintenance", work_dir)
     refresh.full_refresh(spark, landing_dir, root)
     return refresh.table_maintenance(spark, root, retention_hours)
+
+
+# ---------------------------------------------------------- derived tables
+
+
+def place_stays(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return insights.place_stays(location.location_fixes(_gps(spark, landing_dir)))
+
+
+def workout_health(spark: SparkSession, landing_dir: str) -> DataFrame:
+    exported = read_landing(spark, landing_dir, "csv_uploads")
+    return insights.workout_health(exports.workouts(exported), exports.health_metrics(exported))
+
+
+def genre_listening_daily(spark: SparkSession, landing_dir: str) -> DataFrame:
+    polls, fetches = read_landing(spark, landing_dir, "listen_polls"), read_landing(spark, landing_dir, "artist_fetches")
+    return insights.genre_listening_daily(music.play_history(polls), polls, music.artist_genre_history(fetches))
+
+
+def game_playtime_daily(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return insights.game_playtime_daily(read_landing(spark, landing_dir, "psn_fetches"))
+
+
+def details_to_fetch(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return insights.details_to_fetch(read_landing(spark, landing_dir, "repo_events"), read_landing(spark, landing_dir, "psn_fetches"))
+
+
+def listening_charts(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return insights.listening_charts(music.play_history(read_landing(spark, landing_dir, "listen_polls")))
+
+
+def listening_gaps(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return insights.listening_gaps(read_landing(spark, landing_dir, "listen_polls"))
+
+
+def artist_history_merge(
+    spark: SparkSession, landing_dir: str, as_of: str | None = None, work_dir: str | None = None
+) -> DataFrame:
+    """Store the history of the days before ``as_of``, merge that day's changes into it and return the table."""
+    fetches = read_landing(spark, landing_dir, "artist_fetches")
+    day = as_of or latest_day(fetches, "fetched_at")
+    path = f"{run_folder(spark, 'artist_history_merge', work_dir)}/artist_genre_history"
+    replace_table(music.artist_genre_history(fetches.where(F.col("fetched_at") < utc_day_start(day))), path)
+    return music.merge_artist_day(fetches, path, day)

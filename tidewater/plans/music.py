@@ -16,7 +16,8 @@ from tidewater.functions.keys import surrogate_key
 from tidewater.functions.time import iso_instant, utc_date, utc_day_start
 from tidewater.operators.dedupe import first_per_key, last_per_key
 from tidewater.operators.quality import Contract, any_null, outside, rule_report, rule_report_sql, split_by_rules
-from tidewater.operators.scd import history_from_snapshots, open_versions, overlap_counts, scd2_changes
+from tidewater.operators.scd import history_from_snapshots, open_versions, overlap_counts, scd2_apply, scd2_changes
+from tidewater.sinks.tables import path_exists, read_table, upsert
 
 PLAY_KEY = ["account_id", "played_at_text", "song_id"]
 # The first poll that lists a play decides its row.
@@ -218,6 +219,22 @@ def artist_dimension_changes(fetches: DataFrame, as_of: str) -> DataFrame:
     return scd2_changes(incoming, existing, "artist_id", ["name", "genres"], as_of)
 
 
+def merge_artist_day(fetches: DataFrame, path: str, day: str) -> DataFrame:
+    """Merge the changes of one UTC day into the stored artist history at ``path`` and return the whole table.
+
+    Merging a day again, or a day without fetches, changes nothing. A table that is missing starts empty.
+    """
+    spark, start, keys = fetches.sparkSession, utc_day_start(day), ["artist_id", "start_date_scd"]
+    incoming = artist_fetch_days(
+        fetches.where((F.col("fetched_at") >= start) & (F.col("fetched_at") < start + F.expr("INTERVAL 1 DAY")))
+    )
+    empty = artist_genre_history(fetches.limit(0))
+    stored = read_table(spark, path, like=empty) if path_exists(spark, path) else empty
+    changes = scd2_changes(incoming, stored, "artist_id", ["name", "genres"], day).select(*empty.columns)
+    upsert(changes, path, keys, policy=lambda history, new: scd2_apply(history, new, "artist_id"), count=False)
+    return read_table(spark, path, like=empty)
+
+
 def artist_history_integrity(fetches: DataFrame) -> DataFrame:
     return overlap_counts(artist_genre_history(fetches), "artist_id")
 
