@@ -1,9 +1,13 @@
 """Refresh jobs over the smallest landing folder: incremental runs equal one full rebuild."""
 
+from builders import screen_report, table, track, ts
+from pyspark.sql import functions as F
+
 from tidewater.functions.time import utc_day_start
 from tidewater.plans import incremental, refresh
 from tidewater.plans.tables import tables
 from tidewater.sinks.tables import read_table
+from tidewater.sources.landing import SCHEMAS
 
 
 def test_incremental_equals_full_refresh(spark, data_dir, work_dir):
@@ -42,3 +46,36 @@ def test_compaction_goes_on_after_a_failing_table(spark, monkeypatch):
     assert set(report) == {spec.name for spec in tables()}
     assert report.pop(broken)[1:] == (None, None, None, None, "OSError: unreadable file")
     assert all(r[1:] == (9, 1, 5, 5, None) for r in report.values())
+
+
+def test_incremental_runs_follow_first_polls_and_newest_reports(spark, work_dir):
+    """Made-up landings in two runs: a rejected first poll, and a newest fetch and report without rows."""
+    landing, profile = f"{work_dir}/landing", ("a", "player", (7, 50, (1, 2, 3, 4)))
+    title = ("T1", "Kite Race", 3, "2024-08-01T10:00:00Z", "2024-08-02T10:00:00Z", 90.0)
+    report = {"device_id": "m", "device_type": "mac", "usage_date": "2024-08-02"}
+    app = [{"bundle_id": "org.x.App", "total_usage_seconds": 5}]
+    rows = {
+        "listen_polls": [
+            (n, "acc", ts(f"2024-08-0{n}T12:00:00Z"), "k", [("2024-08-01T09:30:00Z", track("s", duration_ms=duration)), ("2024-08-01T09:40:00Z", track("t"))])
+            for n, duration in ((1, None), (3, 1000))
+        ],
+        "psn_fetches": [(1, ts("2024-08-02T10:00:00Z"), profile, [title]), (2, ts("2024-08-02T22:00:00Z"), profile, [])],
+        "game_titles": [(1, ts("2024-01-01T00:00:00Z"), "T1", "US", (4.5,), (3, ("E",), False, ["Racing"], "2020-01-01T00:00:00Z", "Pub"))],
+        "screen_reports": [
+            screen_report(1, "2024-08-02T10:00:00Z", updated_at="2024-08-02T10:00:00Z", data=app, **report),
+            screen_report(2, "2024-08-02T22:00:00Z", updated_at="2024-08-02T21:00:00Z", data=[], **report),
+            screen_report(3, "2024-08-02T23:00:00Z", updated_at="2024-08-02T20:00:00Z", data=app, **report),
+        ],
+    }
+    for name in SCHEMAS:
+        table(spark, name, rows.get(name, [])).coalesce(1).write.parquet(f"{landing}/{name}.parquet")
+    for until in ("2024-08-02 12:00:00", "2024-08-02 22:30:00", None):
+        limit = F.lit(until).cast("timestamp") if until else None
+        incremental.incremental_refresh(spark, landing, f"{work_dir}/inc", f"{work_dir}/state", until=limit)
+    refresh.full_refresh(spark, landing, f"{work_dir}/full")
+    sizes = {}
+    for spec in tables():
+        a, b = (sorted(map(str, read_table(spark, f"{work_dir}/{kind}/{spec.name}", schema=spec.contract.schema).collect())) for kind in ("full", "inc"))
+        assert a == b, spec.name
+        sizes[spec.name] = len(a)
+    assert (sizes["play_history"], sizes["game_history"], sizes["player_profile"], sizes["desktop_screen_time"]) == (1, 0, 1, 0)

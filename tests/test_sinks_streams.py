@@ -133,9 +133,9 @@ def test_play_stream_keeps_the_first_poll_of_a_changed_play(spark, work_dir):
     ]
     _land(spark, landing, "listen_polls", polls)
     stream = stream_landing(spark, landing, "listen_polls", 1)
-    streams.play_history_stream(stream, f"{work_dir}/plays", f"{work_dir}/bad", f"{work_dir}/ck")
+    streams.play_history_stream(stream, f"{work_dir}/plays", f"{work_dir}/ck")
     batch = music.play_history(spark.read.parquet(f"{landing}/listen_polls.parquet"))
-    got = read_table(spark, f"{work_dir}/plays", like=batch)
+    got, _ = streams.stored_plays(spark.read.parquet(f"{work_dir}/plays"))
     assert [tuple(r) for r in got.collect()] == [tuple(r) for r in batch.collect()]
     assert got.first().popularity_points_by_spotify == 21
 
@@ -145,3 +145,69 @@ def test_game_history_fails_on_unknown_title_whatever_is_selected(spark):
     fetches = table(spark, "psn_fetches", [(1, ts("2024-08-02T12:00:00Z"), ("a", "player", None), titles)])
     with pytest.raises(Exception, match="no store details for title T1"):
         gaming.game_history(fetches, table(spark, "game_titles", [])).select("account_id").collect()
+
+
+def _fetches():
+    """Made-up fetches: the later one of the first day has no titles, the second day's lands last but is older."""
+    title = ("T1", "Kite Race", 3, "2024-08-01T10:00:00Z", "2024-08-02T10:00:00Z", 90.0)
+    profile = ("a", "player", None)
+    return [
+        [(1, ts("2024-08-02T10:00:00Z"), profile, [title]), (5, ts("2024-08-03T12:00:00Z"), profile, [title])],
+        [(2, ts("2024-08-02T12:00:00Z"), profile, [])],
+        [(3, ts("2024-08-03T09:00:00Z"), profile, [("T2", *title[1:])])],
+    ]
+
+
+def _reports():
+    apps = [{"bundle_id": "org.x.App", "total_usage_seconds": 5}]
+    common = {"device_id": "m", "device_type": "mac", "usage_date": "2024-08-02"}
+    return [
+        [screen_report(1, "2024-08-02T10:00:00Z", updated_at="2024-08-02T10:00:00Z", data=apps, **common)],
+        [screen_report(2, "2024-08-02T12:00:00Z", updated_at="2024-08-02T12:00:00Z", data=[], **common)],
+        [screen_report(3, "2024-08-02T13:00:00Z", updated_at="2024-08-02T11:00:00Z", data=apps, **common)],
+        [(4, ts("2024-08-02T14:00:00Z"), '{"device_type": "mac", "updated_at": "2024-08-02T14:00:00Z", "data": [{"bundle_id": "b", "total_usage_seconds": 1}]}')],
+    ]
+
+
+def test_a_newest_fetch_or_report_without_rows_removes_the_older_rows(spark, work_dir):
+    landing = f"{work_dir}/landing"
+    titles = table(spark, "game_titles", [
+        (n, ts("2024-01-01T00:00:00Z"), title, "US", (4.5,), (3, ("E",), False, ["Racing"], "2020-01-01T00:00:00Z", "Pub")) for n, title in ((1, "T1"), (2, "T2"))
+    ])
+    _land(spark, landing, "psn_fetches", _fetches())
+    _land(spark, landing, "screen_reports", _reports())
+    for _ in range(2):  # the second time nothing new has landed
+        streams.game_history_stream(stream_landing(spark, landing, "psn_fetches", 1), titles, f"{work_dir}/games", f"{work_dir}/ck1")
+        streams.desktop_stream(stream_landing(spark, landing, "screen_reports", 1), f"{work_dir}/apps", f"{work_dir}/ck2")
+    for path, batch in (
+        ("games", gaming.game_history(spark.read.parquet(f"{landing}/psn_fetches.parquet"), titles)),
+        ("apps", screen.desktop_screen_time(spark.read.parquet(f"{landing}/screen_reports.parquet"))),
+    ):
+        rows = sorted(map(str, batch.collect()))
+        assert len(rows) == 1 and sorted(map(str, read_table(spark, f"{work_dir}/{path}", like=batch).collect())) == rows
+
+
+def test_a_play_whose_first_poll_breaks_the_contract_stays_out(spark, work_dir):
+    landing = f"{work_dir}/landing"
+    polls = [
+        [(n, "acc", ts(f"2024-08-02T{hour}:00:00Z"), "2024_08_02/x.json", [("2024-08-02T09:30:00Z", track("s", duration_ms=duration))])]
+        for n, hour, duration in ((1, 12, None), (2, 15, 1000))
+    ]
+    _land(spark, landing, "listen_polls", polls)
+    streams.play_history_stream(stream_landing(spark, landing, "listen_polls", 1), f"{work_dir}/plays", f"{work_dir}/ck")
+    plays, quarantine = streams.stored_plays(spark.read.parquet(f"{work_dir}/plays"))
+    assert music.play_history(spark.read.parquet(f"{landing}/listen_polls.parquet")).count() == plays.count() == 0
+    assert [r.reason for r in quarantine.collect()] == ["null_column"]
+
+
+def test_plays_behind_the_watermark_are_brought_back(spark, work_dir):
+    landing = f"{work_dir}/landing"
+    polls = [
+        [(n, "acc", ts(f"{day}T12:00:00Z"), "k", [(f"{day}T09:30:00Z", track("s"))])] for n, day in ((1, "2024-08-09"), (2, "2024-08-10"), (3, "2024-08-01"))
+    ]
+    for rows in polls:  # one run each, so that the watermark has moved on before the late file
+        _land(spark, landing, "listen_polls", [rows])
+        streams.play_dedupe_stream(stream_landing(spark, landing, "listen_polls"), f"{work_dir}/out", f"{work_dir}/ck")
+    emitted = spark.read.parquet(f"{work_dir}/out")
+    late = streams.late_plays(spark.read.parquet(f"{landing}/listen_polls.parquet"), emitted)
+    assert emitted.count() == 2 and [r.played_at_text for r in late.collect()] == ["2024-08-01T09:30:00Z"]

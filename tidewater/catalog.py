@@ -21,7 +21,7 @@ from tidewater.plans import (
 )
 from tidewater.session import run_folder
 from tidewater.sinks.tables import read_table, replace_table
-from tidewater.sources.landing import latest_day, read_landing, stream_landing
+from tidewater.sources.landing import latest_day, middle_day, read_landing, stream_landing
 from tidewater.streaming import streams
 
 
@@ -314,17 +314,17 @@ def _stream_result(spark: SparkSession, path: str, like: DataFrame, columns: lis
 
 def stream_play_history(spark: SparkSession, landing_dir: str, work_dir: str | None = None) -> DataFrame:
     run = run_folder(spark, "stream_play_history", work_dir)
-    streams.play_history_stream(
-        stream_landing(spark, landing_dir, "listen_polls"), f"{run}/table", f"{run}/quarantine", f"{run}/checkpoint"
-    )
-    like = music.play_history(read_landing(spark, landing_dir, "listen_polls"))
-    return _stream_result(spark, f"{run}/table", like, ["account_id", "play_history_id", "played_at", "played_date", "song_id"])
+    streams.play_history_stream(stream_landing(spark, landing_dir, "listen_polls"), f"{run}/table", f"{run}/checkpoint")
+    like = music.marked_plays(read_landing(spark, landing_dir, "listen_polls"))
+    plays, _ = streams.stored_plays(streams.table_or_empty(spark, f"{run}/table", like))
+    return plays.select("account_id", "play_history_id", "played_at", "played_date", "song_id")
 
 
 def stream_play_dedupe(spark: SparkSession, landing_dir: str, work_dir: str | None = None) -> DataFrame:
     run = run_folder(spark, "stream_play_dedupe", work_dir)
     streams.play_dedupe_stream(stream_landing(spark, landing_dir, "listen_polls"), f"{run}/plays", f"{run}/checkpoint")
-    return spark.read.parquet(f"{run}/plays")
+    emitted = spark.read.parquet(f"{run}/plays")
+    return emitted.unionByName(streams.late_plays(read_landing(spark, landing_dir, "listen_polls"), emitted))
 
 
 def stream_code_activity(spark: SparkSession, landing_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -366,7 +366,7 @@ def stream_game_history(spark: SparkSession, landing_dir: str, work_dir: str | N
     streams.game_history_stream(
         stream_landing(spark, landing_dir, "psn_fetches"), titles, f"{run}/table", f"{run}/checkpoint"
     )
-    like = streams.game_rows(read_landing(spark, landing_dir, "psn_fetches"), titles)
+    like = gaming.game_history(read_landing(spark, landing_dir, "psn_fetches"), titles)
     return _stream_result(spark, f"{run}/table", like, ["processed_date", "account_id", "title_id", "play_count"])
 
 
@@ -380,7 +380,7 @@ def stream_phone_screen_time(spark: SparkSession, landing_dir: str, work_dir: st
 def stream_desktop_screen_time(spark: SparkSession, landing_dir: str, work_dir: str | None = None) -> DataFrame:
     run = run_folder(spark, "stream_desktop_screen_time", work_dir)
     streams.desktop_stream(stream_landing(spark, landing_dir, "screen_reports"), f"{run}/table", f"{run}/checkpoint")
-    like = streams.desktop_with_order(read_landing(spark, landing_dir, "screen_reports"))
+    like = screen.desktop_screen_time(read_landing(spark, landing_dir, "screen_reports"))
     return _stream_result(spark, f"{run}/table", like, screen.DESKTOP_COLUMNS)
 
 
@@ -396,13 +396,15 @@ def land_uploads(spark: SparkSession, landing_dir: str, work_dir: str | None = N
 
 
 def incremental_refresh(
-    spark: SparkSession, landing_dir: str, work_dir: str | None = None, first_run_until: str = "2025-04-01"
+    spark: SparkSession, landing_dir: str, work_dir: str | None = None, first_run_until: str | None = None
 ) -> DataFrame:
     """Two scheduled runs over fresh state: rows landed before ``first_run_until``, then the rest.
 
-    Returns the second run's rows inserted and replaced per table.
+    The default is the middle of the days on which screen reports landed. Returns the second run's rows inserted and
+    replaced per table.
     """
     run = run_folder(spark, "incremental_refresh", work_dir)
+    first_run_until = first_run_until or middle_day(read_landing(spark, landing_dir, "screen_reports"), "received_at")
     incremental.incremental_refresh(spark, landing_dir, f"{run}/tables", f"{run}/state", until=utc_day_start(first_run_until))
     return incremental.incremental_refresh(spark, landing_dir, f"{run}/tables", f"{run}/state")
 

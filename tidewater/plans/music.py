@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from tidewater.functions.keys import surrogate_key
 from tidewater.functions.time import iso_instant, utc_date, utc_day_start
 from tidewater.operators.dedupe import first_per_key, last_per_key
-from tidewater.operators.quality import Contract, any_null, outside, rule_report, rule_report_sql, split_by_rules
+from tidewater.operators.quality import Contract, any_null, first_failure, outside, rule_report, rule_report_sql, split_by_rules
 from tidewater.operators.scd import history_from_snapshots, open_versions, overlap_counts, scd2_apply, scd2_changes
 from tidewater.sinks.tables import path_exists, read_table, upsert
 
@@ -136,15 +136,15 @@ def _quarantine_rules():
     return [("null_column", any_null(*PLAY_COLUMNS))] + play_rules()[1:]
 
 
-def plays_with_order(polls: DataFrame) -> DataFrame:
-    """The validated plays and the poll each was taken from."""
-    kept, _ = split_by_rules(distinct_plays(polls), _quarantine_rules())
-    return kept.select(*PLAY_COLUMNS, *PLAY_ORDER)
+def marked_plays(polls: DataFrame) -> DataFrame:
+    """Every distinct play, the poll it was taken from, and as ``reason`` the first rule it breaks, if any."""
+    return distinct_plays(polls).withColumn("reason", first_failure(_quarantine_rules())).select(*PLAY_COLUMNS, *PLAY_ORDER, "reason")
 
 
 def play_history(polls: DataFrame) -> DataFrame:
     """The validated play table; rows breaking the plays contract are left out."""
-    return plays_with_order(polls).select(*PLAY_COLUMNS)
+    kept, _ = split_by_rules(distinct_plays(polls), _quarantine_rules())
+    return kept.select(*PLAY_COLUMNS)
 
 
 def play_quarantine(polls: DataFrame) -> DataFrame:

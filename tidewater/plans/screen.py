@@ -66,9 +66,8 @@ def parse_reports(reports: DataFrame) -> DataFrame:
     return parsed.withColumn("reason", reason)
 
 
-def _newest_first_order():
-    # Latest updated_at wins; among equal times the first received wins.
-    return ["updated_at", "_neg_received", "_neg_report"]
+#: The latest updated_at wins; among equal times the first received.
+REPORT_ORDER = ["updated_at", "_neg_received", "_neg_report"]
 
 
 def _with_order(df: DataFrame) -> DataFrame:
@@ -95,7 +94,7 @@ def phone_screen_time(reports: DataFrame) -> DataFrame:
             "report_id",
         )
     )
-    return last_per_key(phones, ["id"], _newest_first_order()).select(*PHONE_COLUMNS)
+    return last_per_key(phones, ["id"], REPORT_ORDER).select(*PHONE_COLUMNS)
 
 
 def chosen_desktop_reports(reports: DataFrame) -> DataFrame:
@@ -104,7 +103,7 @@ def chosen_desktop_reports(reports: DataFrame) -> DataFrame:
     desks = _with_order(
         desks.select("device_id", "usage_date", "updated_at", "device_name", "received_at", "report_id", "apps")
     )
-    return last_per_key(desks, ["device_id", "usage_date"], _newest_first_order())
+    return last_per_key(desks, ["device_id", "usage_date"], REPORT_ORDER)
 
 
 def desktop_screen_time(reports: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -174,28 +175,57 @@ def latest_wins(keys: Sequence[str], order: Sequence[str]) -> MergePolicy:
     return merge
 
 
-def latest_group_wins(group: Sequence[str], order: Sequence[str]) -> MergePolicy:
-    """Per group, all rows of the latest version (by ``order``) survive and replace the group."""
-
-    def merge(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        both = stored.unionByName(incoming)
-        best = both.groupBy(*group).agg(F.max(F.struct(*order)).alias("_best"))
-        return (
-            both.join(best, list(group))
-            .where(F.struct(*order) == F.col("_best"))
-            .drop("_best")
-            .dropDuplicates()
-        )
-
-    return merge
-
-
 @dataclass
 class MergeResult:
     inserted: int
     replaced: int
 
 
+def _match(rows: DataFrame, groups: DataFrame, how: str) -> DataFrame:
+    """``left_semi`` or ``left_anti`` join of rows with groups on all group columns; nulls match nulls."""
+    renamed = groups.toDF(*[f"_group_{c}" for c in groups.columns])
+    same = F.lit(True)
+    for c in groups.columns:
+        same = same & F.col(c).eqNullSafe(F.col(f"_group_{c}"))
+    return rows.join(renamed, same, how)
+
+
+def _emptied_folders(stored: DataFrame, merged: DataFrame, partition_cols: Sequence[str]) -> list[str]:
+    """Folders of stored partitions that have no rows after a merge."""
+    folder = F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("_folder")
+    emptied = _match(stored.select(*partition_cols, folder).distinct(), merged.select(*partition_cols).distinct(), "left_anti")
+    return [unquote(row[0]) for row in emptied.select("_folder").distinct().collect()]
+
+
+def newer_groups(versions: DataFrame, seen_path: str, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Versions of groups that are not older, by ``order``, than the newest version recorded at ``seen_path``.
+
+    A version may have no rows, so the table alone cannot tell what is newest.
+    """
+    versions = versions.select(*group, F.struct(*order).alias("version"))
+    if not path_exists(versions.sparkSession, seen_path):
+        return versions
+    seen = read_table(versions.sparkSession, seen_path, like=versions)
+    best = versions.unionByName(seen).groupBy(*group).agg(F.max("version").alias("version"))
+    return _match(versions, best, "left_semi")
+
+
+def replace_newer_groups(
+    rows: DataFrame, versions: DataFrame, path: str, seen_path: str, keys: Sequence[str], partition_cols: Sequence[str],
+    group: Sequence[str], order: Sequence[str], count: bool = False,
+) -> MergeResult:
+    """Replace every group of ``versions`` that is newer than what the table holds by its ``rows``, also by none.
+
+    ``versions`` has one row per group with its ``order``. The newest versions are recorded at ``seen_path`` after the
+    merge, so a run that stops between is repeated in full.
+    """
+    with write_once(newer_groups(versions, seen_path, group, order), f"{seen_path}.newer") as newer:
+        groups = newer.select(*group)
+        outcome = upsert(_match(rows, groups, "left_semi"), path, keys, partition_cols, None, count, groups)
+        upsert(newer, seen_path, group, policy=latest_wins(group, ["version"]), count=False)
+    return outcome
+
+
 def upsert(
     source: DataFrame,
     path: str,
@@ -203,12 +233,15 @@ def upsert(
     partition_cols: Sequence[str] = (),
     policy: MergePolicy | None = None,
     count: bool = True,
+    groups: DataFrame | None = None,
 ) -> MergeResult:
-    """Merge ``source`` into the table at ``path``; never deletes keys.
+    """Merge ``source`` into the table at ``path``; deletes nothing but rows of ``groups``.
 
     Repeated keys in ``source`` are an error. With ``partition_cols`` only the
     touched partitions are rewritten; a table without partitions is replaced
-    through a staging folder.
+    through a staging folder. ``groups`` has columns of the table, the partition
+    columns among them: stored rows that match one of its rows are removed first,
+    also where ``source`` brings nothing in their place.
     """
     spark = source.sparkSession
     policy = policy or incoming_wins(keys)
@@ -226,7 +259,10 @@ def upsert(
             return MergeResult(n, 0)
         stored = read_table(spark, path, like=source)
         if partition_cols:
-            touched = [tuple(r) for r in batch.select(*partition_cols).distinct().collect()]
+            reached = batch.select(*partition_cols)
+            if groups is not None:
+                reached = reached.union(groups.select(*partition_cols))
+            touched = [tuple(r) for r in reached.distinct().collect()]
             if not touched:
                 return MergeResult(0, 0)
             if len(partition_cols) == 1:
@@ -245,14 +281,18 @@ def upsert(
             stored = stored.where(cond)
         replaced = stored.join(batch.select(*keys), list(keys), "left_semi").count() if count else 0
         inserted = (batch.count() - replaced) if count else 0
-        merged = policy(stored, batch)
+        kept = stored if groups is None else _match(stored, groups, "left_anti")
+        merged = policy(kept, batch)
         staging = f"{path}.staging-{run}"
         _write(merged, staging, partition_cols, "errorifexists")
         staged = read_table(spark, staging, like=source)
         if partition_cols:
+            emptied = [] if groups is None else _emptied_folders(stored, staged, partition_cols)
             staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
                 *partition_cols
             ).parquet(path)
+            for folder in emptied:  # dynamic overwrite leaves a partition alone that gets no rows
+                staged.limit(0).drop(*partition_cols).write.mode("overwrite").parquet(folder)
             _remove_own(spark, staging)
         else:
             _swap_in(spark, path, run)
@@ -335,15 +375,3 @@ def newer_wins(keys: Sequence[str], order: Sequence[str]) -> MergePolicy:
         return last_per_key(both, keys, [*order, "_stored"]).drop("_stored")
 
     return merge
-
-
-def newer_group_wins(group: Sequence[str], order: Sequence[str]) -> MergePolicy:
-    """Per group the rows of the later version by ``order`` survive; on a tie the stored rows stay."""
-
-    def merge(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        both = stored.withColumn("_stored", F.lit(1)).unionByName(incoming.withColumn("_stored", F.lit(0)))
-        marker = F.struct(*order, "_stored")
-        best = both.groupBy(*group).agg(F.max(marker).alias("_best"))
-        return both.join(best, list(group)).where(marker == F.col("_best")).drop("_best", "_stored")
-
-    return merge

@@ -115,3 +115,9 @@ def latest_day(df: DataFrame, ts_col: str) -> str:
     if value is None:
         raise ValueError(f"no rows with {ts_col}")
     return (dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=value)).date().isoformat()
+
+
+def middle_day(df: DataFrame, ts_col: str) -> str:
+    """The UTC day half-way between the first and the last arrival of a table, as ``yyyy-MM-dd``."""
+    seconds = (F.min(F.unix_seconds(ts_col)) + F.max(F.unix_seconds(ts_col))) / 2
+    return df.agg(utc_date(F.timestamp_seconds(seconds)).cast("string")).first()[0] or "1970-01-01"

@@ -6,8 +6,8 @@ with ``foreachBatch``. Progress lives in the checkpoint, so a restarted
 stream resumes where it stopped; every merge policy is idempotent, so a
 replayed batch changes nothing. Merge policies compare stored and incoming
 rows by the same order the batch job uses, so late and repeated files do not
-change the final table. A newest game fetch or desktop report without rows
-leaves no row to compare by, so the older rows stay.
+change the final table. Where a whole fetch or report replaces an older one, the
+newest version of each is recorded beside the table, as it may have no rows.
 """
 
 from __future__ import annotations
@@ -23,11 +23,10 @@ from tidewater.plans import code, exports, gaming, location, music, screen
 from tidewater.sinks.tables import (
     MergePolicy,
     earliest_wins,
-    incoming_wins,
-    latest_group_wins,
     latest_wins,
     path_exists,
     read_table,
+    replace_newer_groups,
     upsert,
 )
 
@@ -56,15 +55,11 @@ def merge_batches(
     partition_cols: Sequence[str],
     policy: MergePolicy,
     checkpoint: str,
-    side_outputs: dict[str, tuple[Callable[[DataFrame], DataFrame], Sequence[str]]] | None = None,
 ) -> None:
     """Run ``pipeline`` on each micro-batch and upsert it into ``table`` with ``policy``."""
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        out = pipeline(batch)
-        upsert(out, table, keys, partition_cols, policy, count=False)
-        for path, (side, side_keys) in (side_outputs or {}).items():
-            upsert(side(batch), path, side_keys, (), incoming_wins(side_keys), count=False)
+        upsert(pipeline(batch), table, keys, partition_cols, policy, count=False)
 
     run_stream(stream, on_batch, checkpoint)
 
@@ -78,20 +73,24 @@ def table_or_empty(spark: SparkSession, path: str, like: DataFrame) -> DataFrame
 # ----------------------------------------------------------------- pipelines
 
 
-def play_history_stream(stream: DataFrame, table: str, quarantine: str, checkpoint: str) -> None:
-    """Plays upserted by play day, each from the first poll with a valid row; contract violations go to a quarantine table."""
+def play_history_stream(stream: DataFrame, table: str, checkpoint: str) -> None:
+    """Every play from the first poll that holds it, upserted by play day.
+
+    Plays that break the contract are quarantined in place: they stay in the table with a ``reason``, so that a later
+    poll of the same play does not stand in for the first. ``stored_plays`` takes the two apart.
+    """
+    keys = ["account_id", "play_history_id"]
     merge_batches(
-        stream,
-        music.plays_with_order,
-        table,
-        ["account_id", "play_history_id"],
-        ["played_date"],
-        earliest_wins(["account_id", "play_history_id"], music.PLAY_ORDER),
-        checkpoint,
-        side_outputs={quarantine: (music.play_quarantine, ["account_id", "play_history_id"])},
+        stream, music.marked_plays, table, keys, ["played_date"], earliest_wins(keys, music.PLAY_ORDER), checkpoint
     )
 
 
+def stored_plays(table: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The valid plays of a table that ``play_history_stream`` keeps, and its quarantine with reasons."""
+    valid = F.col("reason").isNull()
+    return table.where(valid).select(*music.PLAY_COLUMNS), table.where(~valid).select(*music.PLAY_COLUMNS, "reason")
+
+
 def code_activity_stream(stream: DataFrame, commits: DataFrame, table: str, checkpoint: str) -> None:
     """Per primary key the row with the latest ``created_at`` survives, even if it arrived first."""
     merge_batches(
@@ -158,23 +157,36 @@ def workout_stream(stream: DataFrame, table: str, checkpoint: str) -> None:
     )
 
 
-def game_rows(batch: DataFrame, titles: DataFrame) -> DataFrame:
-    history = gaming.game_history(batch, titles)
-    daily = gaming.daily_fetches(batch).select(
-        "account_id", "processed_date", F.col("fetched_at").alias("_fetched_at"), F.col("fetch_id").alias("_fetch_id")
-    )
-    return history.join(daily, ["account_id", "processed_date"])
+def replace_batches(
+    stream: DataFrame,
+    versions: Callable[[DataFrame], DataFrame],
+    pipeline: Callable[[DataFrame], DataFrame],
+    table: str,
+    keys: Sequence[str],
+    partition_cols: Sequence[str],
+    group: Sequence[str],
+    order: Sequence[str],
+    checkpoint: str,
+) -> None:
+    """Per micro-batch, let the newest version of each group replace the group's stored rows, even by none."""
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        replace_newer_groups(pipeline(batch), versions(batch), table, f"{table}_newest", keys, partition_cols, group, order)
+
+    run_stream(stream, on_batch, checkpoint)
 
 
 def game_history_stream(stream: DataFrame, titles: DataFrame, table: str, checkpoint: str) -> None:
     """A later fetch of the same account and day replaces all of that day's title rows."""
-    merge_batches(
+    replace_batches(
         stream,
-        lambda b: game_rows(b, titles),
+        lambda b: gaming.daily_fetches(b).where("account_id is not null"),
+        lambda b: gaming.game_history(b, titles),
         table,
         ["processed_date", "account_id", "title_id"],
         ["processed_date"],
-        latest_group_wins(["processed_date", "account_id"], ["_fetched_at", "_fetch_id"]),
+        ["processed_date", "account_id"],
+        ["fetched_at", "fetch_id"],
         checkpoint,
     )
 
@@ -205,43 +217,27 @@ def phone_stream(stream: DataFrame, table: str, checkpoint: str) -> None:
     )
 
 
-def desktop_with_order(batch: DataFrame) -> DataFrame:
-    chosen = screen.chosen_desktop_reports(batch).select(
-        "device_id",
-        "usage_date",
-        F.col("updated_at").alias("_updated_at"),
-        F.col("_neg_received"),
-        F.col("_neg_report"),
-    )
-    apps = screen.desktop_screen_time(batch)
-    return apps.join(chosen, ["device_id", "usage_date"])
-
-
 def desktop_stream(stream: DataFrame, table: str, checkpoint: str) -> None:
     """The newest whole report per desktop and day replaces the apps of older ones."""
-    merge_batches(
+    replace_batches(
         stream,
-        desktop_with_order,
+        screen.chosen_desktop_reports,
+        screen.desktop_screen_time,
         table,
         ["id"],
         ["usage_date"],
-        latest_group_wins(["device_id", "usage_date"], ["_updated_at", "_neg_received", "_neg_report"]),
+        ["device_id", "usage_date"],
+        screen.REPORT_ORDER,
         checkpoint,
     )
 
 
 def play_dedupe_stream(stream: DataFrame, sink: str, checkpoint: str, delay: str = "1 day") -> None:
-    """Emit each play once from overlapping polls, keeping dedup state for ``delay`` of event time."""
-    plays = music.flatten_polls(stream).select(
-        "account_id",
-        "played_at_text",
-        "song_id",
-        "song_name",
-        F.col("played_at_text").try_cast("timestamp").alias("played_at"),
-    ).where(F.col("played_at").isNotNull())
-    once = plays.withWatermark("played_at", delay).dropDuplicatesWithinWatermark(
-        ["account_id", "played_at_text", "song_id"]
-    )
+    """Emit each play once from overlapping polls, keeping dedup state for ``delay`` of event time.
+
+    A play that lands later than that is no longer in the state and would be dropped. ``late_plays`` brings those back.
+    """
+    once = _timed_plays(stream).withWatermark("played_at", delay).dropDuplicatesWithinWatermark(DEDUPE_KEY)
     query = (
         once.writeStream.format("parquet")
         .option("path", sink)
@@ -251,3 +247,18 @@ def play_dedupe_stream(stream: DataFrame, sink: str, checkpoint: str, delay: str
         .start()
     )
     query.awaitTermination()
+
+
+DEDUPE_KEY = ["account_id", "played_at_text", "song_id"]
+
+
+def _timed_plays(polls: DataFrame) -> DataFrame:
+    played_at = F.col("played_at_text").try_cast("timestamp").alias("played_at")
+    plays = music.flatten_polls(polls).select(*DEDUPE_KEY, "song_name", played_at)
+    return plays.where(F.col("played_at").isNotNull())
+
+
+def late_plays(polls: DataFrame, emitted: DataFrame) -> DataFrame:
+    """Plays of the landed polls that the stream never emitted, each once: the batch run that completes its output."""
+    missed = _timed_plays(polls).dropDuplicates(DEDUPE_KEY)
+    return missed.join(emitted.select(*DEDUPE_KEY), DEDUPE_KEY, "left_anti").select(*emitted.columns)
