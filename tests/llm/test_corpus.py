@@ -138,3 +138,22 @@ def test_counts_of_word_parts_equal_a_plain_count():
             expected.update({(part, at): times for at, times in enumerate(row)})
     found = {(part, at): n for parts, rows in count_grams(words, counts) for part, row in zip(parts, rows) for at, n in enumerate(row)}
     assert found == dict(expected)
+
+
+def test_number_signs_are_no_letters(spark):
+    rows = [(i, "the house and the garden", "en") for i in range(20)] + [(20 + i, "das Haus und der Garten", "de") for i in range(20)]
+    model = learn_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    signs = spark.createDataFrame([("½ ² ②",), ("½x the",), ("12",), (None,)], "text string")
+    assert [r[0] == "und" for r in signs.select(language_of(spark, model)["lang"]).collect()] == [True, False, True, True]
+
+
+def test_the_pipeline_keeps_clean_documents_and_encodes_them(spark, data_dir):
+    import corpus_pipeline
+
+    folder = f"{data_dir}/sf0.001"
+    found = corpus_pipeline.run(spark, folder)
+    texts = {r.doc_id: (r.text or "").encode() for r in spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect()}
+    rows = found.collect()
+    assert found.columns == ["doc_id", "ids", "ends"] and len(texts) / 3 < len(rows) < len(texts)
+    assert len({r.doc_id for r in rows}) == len(rows)
+    assert all(r.ends[-2] == len(texts[r.doc_id]) or r.ends[-1] == len(texts[r.doc_id]) for r in rows)

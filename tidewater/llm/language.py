@@ -35,14 +35,18 @@ LENGTHS = (5, 4, 3, 2, 1)
 HELD, HELD_CHARACTERS = 200_000, 1_000_000
 UNKNOWN = "und"
 _LETTER = re.compile(r"[^\W\d_]")
-_NO_LETTER = re.compile(r"[\W\d_]+")
 _DIGIT = re.compile(rb"[0-9]")
 
 
 def _letters(word: bytes) -> str:
     """The letters of a word in lower case."""
     lower = word.decode("utf-8", "replace").lower()
-    return lower if lower.isalpha() else _NO_LETTER.sub("", lower)
+    return lower if lower.isalpha() else "".join(filter(str.isalpha, lower))
+
+
+def _has_letter(text: str) -> bool:
+    """Number signs such as a half are no letters, though the pattern takes them for some."""
+    return any(found.group().isalpha() for found in _LETTER.finditer(text))
 
 
 def _grams(word: str, length: int) -> list[str]:
@@ -134,7 +138,7 @@ class LanguageModel:
 
     def predict(self, text: bytes) -> tuple[str, float, float]:
         """Most probable language, its probability and how far its own texts know this one; ``und`` and 0 without a letter."""
-        if not self.languages or not _LETTER.search(text.decode("utf-8", "replace")):
+        if not self.languages or not _has_letter(text.decode("utf-8", "replace")):
             return UNKNOWN, 0.0, 0.0
         if self.table is None:
             self.table = WordTable(self._parts)
