@@ -157,3 +157,10 @@ def test_the_pipeline_keeps_clean_documents_and_encodes_them(spark, data_dir):
     assert found.columns == ["doc_id", "ids", "ends"] and len(texts) / 3 < len(rows) < len(texts)
     assert len({r.doc_id for r in rows}) == len(rows)
     assert all(r.ends[-2] == len(texts[r.doc_id]) or r.ends[-1] == len(texts[r.doc_id]) for r in rows)
+
+
+def test_without_labels_nothing_is_toxic(spark):
+    docs = spark.createDataFrame([(1, "some words"), (2, None)], "doc_id long, text string")
+    chain = learn_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"), ["toxic"])
+    assert [r[0] for r in docs.select(toxicity_of(spark, chain)["toxic"]).collect()] == [0.5, 0.5]
+    assert docs.limit(0).select(toxicity_of(spark, chain)).count() == 0

@@ -149,7 +149,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, categories: list[str], sa
 
     schema = "doc_id long, marks binary, " + ", ".join(f"{c} int" for c in categories)
     table = rows.mapInArrow(vectors, schema).toArrow().sort_by("doc_id")
-    bits = np.frombuffer(b"".join(table["marks"].to_pylist()), np.uint8).reshape(len(table), -1)
+    bits = np.frombuffer(b"".join(table["marks"].to_pylist()), np.uint8).reshape(len(table), -(-len(features) // 8))
     x = np.unpackbits(bits, axis=1, count=len(features)).astype(np.float64) if len(table) else np.zeros((0, len(features)))
     y = np.column_stack([table[c].to_numpy() for c in categories]).astype(np.float64)
     chain.weights = fit_chain(x, y, np.arange(len(x)) % FOLDS)
@@ -164,7 +164,7 @@ def toxicity_of(spark: SparkSession, chain: ToxicityChain, text: str = "text") -
     @F.arrow_udf(", ".join(f"{c} double" for c in chain.categories))
     def predict(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in columns:
-            x = np.array([shared.value.vector(text) for text in texts_of(texts)]).reshape(len(texts), -1)
+            x = np.array([shared.value.vector(text) for text in texts_of(texts)]).reshape(len(texts), len(shared.value.features))
             yield pa.StructArray.from_arrays(list(map(pa.array, shared.value.predict(x).T)), shared.value.categories)
 
     return predict(F.col(text).cast("binary"))
@@ -175,4 +175,4 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     chain = learn_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), ["quality", "toxic"])
     found = docs.select("doc_id", toxicity_of(spark, chain).alias("chance"))
-    return found.select("doc_id", (F.col("chance.toxic") >= 0.5).alias("is_toxic"), "chance.toxic", "chance.quality")
+    return found.select("doc_id", (F.col("chance.toxic") > 0.5).alias("is_toxic"), "chance.toxic", "chance.quality")
