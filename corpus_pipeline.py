@@ -22,12 +22,12 @@ LEAST_KNOWN = 0.4
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents that are more probably clean than toxic.
+    """Keep documents that are not more probably toxic than clean.
 
     A null or empty text is judged like any other; repeated rows share their verdict. Without labels nothing is toxic.
     """
     chain = learn_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), ["quality", "toxic"])
-    return docs.where(toxicity_of(spark, chain)["toxic"] < 0.5)
+    return docs.where(toxicity_of(spark, chain)["toxic"] <= 0.5)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
