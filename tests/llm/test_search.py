@@ -1,5 +1,6 @@
 import numpy as np
 
+from tidewater.llm import url_rules
 from tidewater.llm.decontaminate import ItemIndex, leaked_items, whole_items
 from tidewater.llm.url_rules import judge_urls
 from tidewater.llm.vector_search import scaled, top_inner_products
@@ -41,6 +42,24 @@ def test_url_rules(spark):
     assert all(row.verdict == ("block" if row.rule in blocked else "allow") for row in rows)
 
 
+def test_rules_reach_all_hosts_however_the_runs_are_cut(spark, monkeypatch):
+    monkeypatch.setattr(url_rules, "RUN", 7)
+    random = np.random.default_rng(6)
+    # most hosts stand below one parent, and some names continue others without a dot between
+    tail = ["users.example.com"] * 6 + ["example.com", "example-a.com", "com", "org"]
+    hosts = [".".join([*random.choice(["a", "b", "a-", "ab", ""], random.integers(0, 4)), random.choice(tail)]) for _ in range(600)]
+    rules = {(host, path) for host in [*hosts[:40], *tail] for path in random.choice(["/", "/x/", "/x/y"], 2)}
+    pages = [(i, f"http://{host}{random.choice(['/x/y', '/x/', '/z'])}") for i, host in enumerate(hosts)]
+    expected = {}
+    for i, url in pages:
+        host, path = url[7:].split("/", 1)
+        fits = [rule for rule in rules if f".{host}".endswith(f".{rule[0]}") and f"/{path}".startswith(rule[1])]
+        expected[i] = "".join(max(fits, key=lambda rule: (len(rule[0]), len(rule[1])))) if fits else None
+    table = spark.createDataFrame([(*rule, "block") for rule in rules], "host string, path string, verdict string")
+    found = judge_urls(spark.createDataFrame(pages, "page_id int, url string"), table).collect()
+    assert len(found) == len(pages) and {row.page_id: row.rule for row in found} == expected
+
+
 def _items(random, count):
     words = [f"w{i}" for i in range(400)]
     return [(i, " ".join(random.choice(words, random.integers(6, 30))), " ".join(random.choice(words, 4))) for i in range(count)]

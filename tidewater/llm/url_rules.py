@@ -7,8 +7,10 @@ still open: it drops those that have ended and hands the rest to each host.
 The path decides among them.
 
 Only distinct hosts are swept, so a host with very many pages weighs no more
-than any other. They are dealt into short runs by domain; a rule goes to the one
-run that its host belongs to, and to several only if it is a whole domain's.
+than any other. Rules and hosts are sorted together and cut into short runs,
+wherever the cuts fall: a domain with millions of subdomains takes many runs.
+A rule that is still open where a run starts has a host that the first one of
+the run ends with, so each run looks its open rules up by these few names.
 """
 
 from __future__ import annotations
@@ -16,7 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-HOSTS_PER_RUN = 1_000
+#: Hosts and rules in one sweep.
+RUN = 500
 _PATHS = "array<struct<length:int,path:string,verdict:string>>"
 _OPEN = f"array<struct<until:string,host:string,paths:{_PATHS}>>"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -58,11 +61,33 @@ def url_parts(url: str) -> tuple[Column, Column]:
     return F.coalesce(F.translate(host, _UPPER, _LOWER), F.lit("")), F.coalesce(path, F.lit(""))
 
 
-def _with_key(table: DataFrame) -> DataFrame:
-    """Sweep key of ``host`` and its first three labels from the right."""
-    labels = F.reverse(F.split("host", r"\.", -1))
-    table = table.withColumn("labels", labels).withColumn("key", F.concat(F.array_join("labels", "."), F.lit(".")))
-    return table.withColumns({f"label{i}": F.coalesce(F.get("labels", F.lit(i)), F.lit("")) for i in range(3)})
+def _key(host: str) -> Column:
+    """Place of a host in the sweep: its labels from the right, each followed by a dot."""
+    return F.concat(F.array_join(F.reverse(F.split(host, r"\.", -1)), "."), F.lit("."))
+
+
+def _sorted_runs(events: DataFrame) -> DataFrame:
+    """Events in key order, a rule before the hosts it holds, with the number of their run.
+
+    Spark draws the ranges from a sample, so the order is stored before it is used twice.
+    """
+    at = F.monotonically_increasing_id()
+    ordered = events.repartitionByRange("key").sortWithinPartitions("key", "is_host")
+    return ordered.withColumn("run", F.floor(at / RUN)).checkpoint()
+
+
+def _still_open(events: DataFrame) -> DataFrame:
+    """Rules that begin before a run and hold its first event, as events of that run."""
+    first = events.groupBy("run").agg(F.min(F.struct("key", "is_host")).alias("first")).select("run", "first.*")
+    labels = F.split("key", r"\.", -1)
+    above = first.withColumn("labels", labels).select(
+        "run", F.explode(F.expr("""
+            transform(sequence(1, size(labels) - 1), n -> struct(
+                concat(array_join(slice(labels, 1, n), '.'), '.') as key, n < size(labels) - 1 or is_host as earlier))
+        """)).alias("above"),
+    )
+    above = above.where("above.earlier").select("run", "above.key")
+    return events.where("not is_host").drop("run").join(above, "key").select(*events.columns)
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
@@ -76,10 +101,6 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     host, path = url_parts("url")
     parsed = pages.select("page_id", "url").select("page_id", host.alias("host"), path.alias("path"))
     hosts = parsed.select("host").where("host != ''").distinct()
-    runs = max(1, -(-hosts.count() // HOSTS_PER_RUN))
-    run = F.pmod(F.xxhash64("label2"), F.lit(runs)).alias("run")
-    hosts = _with_key(hosts).select("label0", "label1", run, "key", "host")
-
     longest = F.sort_array(F.collect_list(F.struct(F.length("path").alias("length"), "path", "verdict")), asc=False)
     rules = (
         rules.where("host is not null and host != ''")
@@ -87,21 +108,14 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
         .groupBy("host", "path").agg(F.max("verdict").alias("verdict"))
         .groupBy("host").agg(longest.alias("paths"))
     )
-    rules = _with_key(rules).withColumn("until", F.concat(F.expr("left(key, length(key) - 1)"), F.lit("/")))
-    rules = rules.withColumn("run", run)
-    places = hosts.select("label0", "label1", "run").distinct()
-    columns = ["label0", "label1", "run", "key", "host", "until", "paths"]
-    spread = [
-        rules.where(F.size("labels") == 1).drop("label1", "run").join(places, "label0"),
-        rules.where(F.size("labels") == 2).drop("run").join(places, ["label0", "label1"]),
-        rules.where(F.size("labels") > 2),
-    ]
-    events = hosts.withColumns({"until": F.lit(None).cast("string"), "paths": F.lit(None).cast(_PATHS)})
-    for part in spread:
-        events = events.unionByName(part.select(*columns))
-    event = F.struct("key", F.col("until").isNull().alias("is_host"), "host", "until", "paths")
+    rules = rules.withColumns({"key": _key("host"), "is_host": F.lit(False)})
+    rules = rules.withColumn("until", F.concat(F.expr("left(key, length(key) - 1)"), F.lit("/")))
+    hosts = hosts.withColumns({"key": _key("host"), "is_host": F.lit(True)})
+    events = _sorted_runs(hosts.unionByName(rules, allowMissingColumns=True))
+    event = F.struct("key", "is_host", "host", "until", "paths")
     found = (
-        events.groupBy("label0", "label1", "run").agg(F.sort_array(F.collect_list(event)).alias("events"))
+        events.unionByName(_still_open(events))
+        .groupBy("run").agg(F.sort_array(F.collect_list(event)).alias("events"))
         .select(F.inline(F.expr(_SWEEP)))
         .where(F.size("open") > 0)
     )
