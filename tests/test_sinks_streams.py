@@ -14,14 +14,14 @@ def test_upsert_twice_equals_once_and_keeps_other_partitions(spark, work_dir):
     path = f"{work_dir}/t"
     first = spark.createDataFrame([(1, "a", "2026-01-01"), (2, "b", "2026-01-02")], "k int, v string, day string")
     upsert(first, path, ["k"], ["day"])
-    untouched = sorted(os.listdir(f"{path}/day=2026-01-02"))
+    untouched = sorted(os.listdir(f"{tables.table_folder(spark, path)}/day=2026-01-02"))
     batch = spark.createDataFrame([(1, "a2", "2026-01-01"), (3, "c", "2026-01-01")], "k int, v string, day string")
     once = upsert(batch, path, ["k"], ["day"], incoming_wins(["k"]))
     assert (once.inserted, once.replaced) == (1, 1)
     upsert(batch, path, ["k"], ["day"], incoming_wins(["k"]))
     rows = sorted(tuple(r) for r in read_table(spark, path, like=first).collect())
     assert rows == [(1, "a2", "2026-01-01"), (2, "b", "2026-01-02"), (3, "c", "2026-01-01")]
-    assert sorted(os.listdir(f"{path}/day=2026-01-02")) == untouched
+    assert sorted(os.listdir(f"{tables.table_folder(spark, path)}/day=2026-01-02")) == untouched
 
 
 def test_phone_stream_equals_batch_in_any_arrival_order(spark, work_dir):
@@ -94,23 +94,35 @@ def test_location_stream_first_candidate_survives_late_upload(spark, work_dir):
     assert [(r.speed, r.upload_id) for r in got.collect()] == [(1.0, 1)]
 
 
-def test_next_write_completes_an_interrupted_swap(spark, work_dir, monkeypatch):
+def test_readers_find_a_whole_table_whenever_they_come(spark, work_dir, monkeypatch):
     path, columns = f"{work_dir}/t", "k int, v string"
     replace_table(spark.createDataFrame([(1, "old")], columns), path)
     rename = tables._rename
+    seen = []
 
-    def stop_before_staged(spark, src, dst):
-        if ".staging-" in src:
-            raise OSError("stopped")
-        rename(spark, src, dst)
+    def rows():
+        return sorted(tuple(r) for r in read_table(spark, path).collect())
 
-    with monkeypatch.context() as patched:
-        patched.setattr(tables, "_rename", stop_before_staged)
-        with pytest.raises(OSError, match="stopped"):
-            replace_table(spark.createDataFrame([(1, "new"), (2, "b")], columns), path)
-    assert not os.path.exists(path)
+    def watched(spark, src, dst):
+        seen.append(rows())
+        rename(spark, src, dst)
+        seen.append(rows())
+
+    def stopped(spark, src, dst):
+        raise OSError("stopped")
+
+    new = spark.createDataFrame([(1, "new"), (2, "b")], columns)
+    monkeypatch.setattr(tables, "_rename", stopped)
+    with pytest.raises(OSError, match="stopped"):
+        replace_table(new, path)
+    assert rows() == [(1, "old")]
+    earlier = read_table(spark, path)
+    monkeypatch.setattr(tables, "_rename", watched)
+    replace_table(new, path)
+    assert seen == [[(1, "old")], [(1, "new"), (2, "b")]]
+    assert [tuple(r) for r in earlier.collect()] == [(1, "old")]
     upsert(spark.createDataFrame([(3, "c")], columns), path, ["k"])
-    assert sorted(tuple(r) for r in spark.read.parquet(path).collect()) == [(1, "new"), (2, "b"), (3, "c")]
+    assert rows() == [(1, "new"), (2, "b"), (3, "c")]
 
 
 def test_health_stream_keeps_first_received_upload_landing_late(spark, work_dir):
@@ -135,7 +147,7 @@ def test_play_stream_keeps_the_first_poll_of_a_changed_play(spark, work_dir):
     stream = stream_landing(spark, landing, "listen_polls", 1)
     streams.play_history_stream(stream, f"{work_dir}/plays", f"{work_dir}/ck")
     batch = music.play_history(spark.read.parquet(f"{landing}/listen_polls.parquet"))
-    got, _ = streams.stored_plays(spark.read.parquet(f"{work_dir}/plays"))
+    got, _ = streams.stored_plays(read_table(spark, f"{work_dir}/plays"))
     assert [tuple(r) for r in got.collect()] == [tuple(r) for r in batch.collect()]
     assert got.first().popularity_points_by_spotify == 21
 
@@ -195,7 +207,7 @@ def test_a_play_whose_first_poll_breaks_the_contract_stays_out(spark, work_dir):
     ]
     _land(spark, landing, "listen_polls", polls)
     streams.play_history_stream(stream_landing(spark, landing, "listen_polls", 1), f"{work_dir}/plays", f"{work_dir}/ck")
-    plays, quarantine = streams.stored_plays(spark.read.parquet(f"{work_dir}/plays"))
+    plays, quarantine = streams.stored_plays(read_table(spark, f"{work_dir}/plays"))
     assert music.play_history(spark.read.parquet(f"{landing}/listen_polls.parquet")).count() == plays.count() == 0
     assert [r.reason for r in quarantine.collect()] == ["null_column"]
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tidewater.plans import checked, exports, location, music, rebuild, refresh, screen, summary
 from tidewater.plans.tables import by_name
-from tidewater.sinks.tables import compact_table, read_table, replace_table, unused_files
+from tidewater.sinks.tables import compact_table, read_table, replace_table, table_folder, unused_files
 
 
 def _uploads(spark):
@@ -147,7 +147,7 @@ def test_compaction_merges_only_small_files_and_keeps_all_rows(spark, work_dir):
 def test_upkeep_goes_on_after_missing_and_damaged_tables(spark, work_dir):
     _write_day_tables(spark, work_dir)
     replace_table(read_table(spark, f"{work_dir}/workouts", schema=by_name()["workouts"].contract.schema), f"{work_dir}/workouts", ["activity_date"])
-    damaged = f"{work_dir}/location_history/date=2024-01-01"
+    damaged = f"{table_folder(spark, f'{work_dir}/location_history')}/date=2024-01-01"
     for name in os.listdir(damaged):
         if name.endswith(".parquet"):
             with open(f"{damaged}/{name}", "wb") as file:
@@ -159,5 +159,5 @@ def test_upkeep_goes_on_after_missing_and_damaged_tables(spark, work_dir):
     assert report["location_history"] == report["player_profile"] == ("error", None)
     assert sorted(os.listdir(damaged)) == files
     unused = read_table(spark, f"{work_dir}/unused_files").collect()
-    assert unused and {r.table_name for r in unused} == {"workouts"} and all(".replaced-" in r.path for r in unused)
+    assert unused and {r.table_name for r in unused} == {"workouts"} and all("/workouts.v1/" in r.path for r in unused)
     assert unused_files(spark, f"{work_dir}/workouts", 0) == []

@@ -1,10 +1,11 @@
 """Activity tables stored as partitioned Parquet.
 
 * ``replace_table`` writes a complete new version to a staging folder and
-  swaps it in with two renames. Between them a reader finds no table; if the
-  run stops there, the next write completes the swap first. The previous
-  version is kept beside the table under a ``.replaced-<run>`` name;
-  retention is left to the operator.
+  renames it to ``<table>.v<number>``. The highest number is the table, so that
+  one rename switches all readers: whenever they come, and wherever a run
+  stops, they find a whole table. Earlier versions stay for readers that still
+  use them; retention is left to the operator. ``read_table`` and
+  ``table_folder`` find the version; a plain folder is a table's first one.
 * ``upsert`` merges a batch into a table keyed so that the key determines the
   partition: only the partitions the batch touches are read, merged, staged
   and then overwritten (dynamic partition overwrite); every other partition
@@ -35,8 +36,30 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
+def _beside(spark: SparkSession, path: str) -> list[tuple[str, str]]:
+    """Folders made for a table: what follows the table's name, and the whole path."""
     fs, jpath = _fs(spark, path)
+    if not fs.exists(jpath.getParent()):
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(jpath.getParent())]
+    own = f"{jpath.getName()}."
+    return [(name.removeprefix(own), f"{path.rstrip('/')}.{name.removeprefix(own)}") for name in names if name.startswith(own)]
+
+
+def _newest(spark: SparkSession, path: str) -> int:
+    """Number of a table's newest version, 0 if it has none or is a plain folder."""
+    return max((int(end[1:]) for end, _ in _beside(spark, path) if re.fullmatch(r"v\d+", end)), default=0)
+
+
+def table_folder(spark: SparkSession, path: str) -> str:
+    """Folder with the newest version of the table at ``path``."""
+    newest = _newest(spark, path)
+    return f"{path.rstrip('/')}.v{newest}" if newest else path
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a table at ``path``."""
+    fs, jpath = _fs(spark, table_folder(spark, path))
     return bool(fs.exists(jpath))
 
 
@@ -47,26 +70,9 @@ def _rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not rename {src} to {dst}")
 
 
-def _swap_in(spark: SparkSession, path: str, run: str) -> None:
-    """Put the run's staged version in the table's place and keep the old one beside it."""
-    if path_exists(spark, path):
-        _rename(spark, path, f"{path}.replaced-{run}")
-    _rename(spark, f"{path}.staging-{run}", path)
-
-
-def _finish_swap(spark: SparkSession, path: str) -> None:
-    """Complete a swap whose run stopped between its two renames.
-
-    Only then is there no table, but both the old and the staged version of one run.
-    """
-    fs, jpath = _fs(spark, path)
-    if fs.exists(jpath) or not fs.exists(jpath.getParent()):
-        return
-    beside = {status.getPath().getName() for status in fs.listStatus(jpath.getParent())}
-    replaced = f"{jpath.getName()}.replaced-"
-    for run in [name.removeprefix(replaced) for name in beside if name.startswith(replaced)]:
-        if f"{jpath.getName()}.staging-{run}" in beside:
-            _rename(spark, f"{path}.staging-{run}", path)
+def _publish(spark: SparkSession, staging: str, path: str) -> None:
+    """Make a complete staged version the table."""
+    _rename(spark, staging, f"{path.rstrip('/')}.v{_newest(spark, path) + 1}")
 
 
 def _remove_own(spark: SparkSession, path: str) -> None:
@@ -77,7 +83,7 @@ def _remove_own(spark: SparkSession, path: str) -> None:
 
 def data_files(spark: SparkSession, path: str) -> int:
     """Number of Parquet data files under a table folder."""
-    fs, jpath = _fs(spark, path)
+    fs, jpath = _fs(spark, table_folder(spark, path))
     it = fs.listFiles(jpath, True)
     n = 0
     while it.hasNext():
@@ -88,10 +94,10 @@ def data_files(spark: SparkSession, path: str) -> int:
 
 
 def read_table(spark: SparkSession, path: str, like: DataFrame | None = None, schema=None) -> DataFrame:
-    """Read a table; partition columns take the declared types, not inferred ones."""
+    """Read a table's newest version; partition columns take the declared types, not inferred ones."""
     schema = schema if schema is not None else (like.schema if like is not None else None)
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    df = reader.parquet(path)
+    df = reader.parquet(table_folder(spark, path))
     return df.select(*[f.name for f in schema.fields]) if schema is not None else df
 
 
@@ -115,12 +121,10 @@ def _write(df: DataFrame, path: str, partition_cols: Sequence[str], mode: str, m
 def replace_table(
     df: DataFrame, path: str, partition_cols: Sequence[str] = (), max_records_per_file: int | None = None
 ) -> None:
-    """Replace a whole table (schema included) through a staging folder and a swap."""
-    spark = df.sparkSession
-    run = uuid.uuid4().hex
-    _finish_swap(spark, path)
-    _write(df, f"{path}.staging-{run}", partition_cols, "errorifexists", max_records_per_file)
-    _swap_in(spark, path, run)
+    """Replace a whole table (schema included) by a new version, which readers see once it is complete."""
+    staging = f"{path}.staging-{uuid.uuid4().hex}"
+    _write(df, staging, partition_cols, "errorifexists", max_records_per_file)
+    _publish(df.sparkSession, staging, path)
 
 
 @contextmanager
@@ -238,15 +242,14 @@ def upsert(
     """Merge ``source`` into the table at ``path``; deletes nothing but rows of ``groups``.
 
     Repeated keys in ``source`` are an error. With ``partition_cols`` only the
-    touched partitions are rewritten; a table without partitions is replaced
-    through a staging folder. ``groups`` has columns of the table, the partition
+    touched partitions are rewritten; a table without partitions gets a new
+    version. ``groups`` has columns of the table, the partition
     columns among them: stored rows that match one of its rows are removed first,
     also where ``source`` brings nothing in their place.
     """
     spark = source.sparkSession
     policy = policy or incoming_wins(keys)
     run = uuid.uuid4().hex
-    _finish_swap(spark, path)
     staged_source = f"{path}.incoming-{run}"
     source.write.parquet(staged_source)
     batch = read_table(spark, staged_source, like=source)
@@ -290,12 +293,12 @@ def upsert(
             emptied = [] if groups is None else _emptied_folders(stored, staged, partition_cols)
             staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
                 *partition_cols
-            ).parquet(path)
+            ).parquet(table_folder(spark, path))
             for folder in emptied:  # dynamic overwrite leaves a partition alone that gets no rows
                 staged.limit(0).drop(*partition_cols).write.mode("overwrite").parquet(folder)
             _remove_own(spark, staging)
         else:
-            _swap_in(spark, path, run)
+            _publish(spark, staging, path)
         return MergeResult(inserted, replaced)
     finally:
         _remove_own(spark, staged_source)
@@ -303,7 +306,7 @@ def upsert(
 
 def _small_file_folders(spark: SparkSession, path: str, target_bytes: int) -> list[str]:
     """Folders of a table that hold two or more files of less than half the target size."""
-    fs, jpath = _fs(spark, path)
+    fs, jpath = _fs(spark, table_folder(spark, path))
     small: dict[str, int] = {}
     files = fs.listFiles(jpath, True)
     while files.hasNext():
@@ -324,14 +327,16 @@ def compact_table(spark: SparkSession, path: str, partition_cols: Sequence[str],
     before, rows_before = data_files(spark, path), read_table(spark, path, schema=schema).count()
     folders = _small_file_folders(spark, path, target_bytes)
     if folders and not partition_cols:
-        size = _fs(spark, path)[0].getContentSummary(_fs(spark, path)[1]).getLength()
+        fs, jpath = _fs(spark, table_folder(spark, path))
+        size = fs.getContentSummary(jpath).getLength()
         replace_table(read_table(spark, path, schema=schema).repartition(-(-size // target_bytes)), path)
     elif folders:
-        rows = spark.read.schema(schema).option("basePath", path).parquet(*folders)
+        current = table_folder(spark, path)
+        rows = spark.read.schema(schema).option("basePath", current).parquet(*folders)
         with write_once(rows.select(*schema.names), f"{path}.merged") as merged:
             merged.hint("rebalance", *partition_cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
                 *partition_cols
-            ).parquet(path)
+            ).parquet(current)
     return {
         "files_before": before,
         "files_after": data_files(spark, path),
@@ -345,15 +350,16 @@ def unused_files(spark: SparkSession, path: str, older_than_ms: int) -> list[tup
 
     The table itself never reads them. They are listed, not deleted: only the run that made a file deletes it.
     """
-    fs, jpath = _fs(spark, path)
+    fs, plain = _fs(spark, path)
+    current = table_folder(spark, path)
+    beside = [folder for end, folder in _beside(spark, path) if re.match(r"v\d+$|(staging|incoming|merged)-", end)]
     found = []
-    for status in fs.listStatus(jpath.getParent()) if fs.exists(jpath.getParent()) else []:
-        if re.match(re.escape(jpath.getName()) + r"\.(replaced|staging|incoming|merged)-", status.getPath().getName()):
-            files = fs.listFiles(status.getPath(), True)
-            while files.hasNext():
-                file = files.next()
-                if file.getModificationTime() < older_than_ms:
-                    found.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    for folder in [*beside, *([path] if fs.exists(plain) else [])]:
+        files = fs.listFiles(_fs(spark, folder)[1], True) if folder != current else None
+        while files and files.hasNext():
+            file = files.next()
+            if file.getModificationTime() < older_than_ms:
+                found.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
     return found
 
 
