@@ -6,6 +6,7 @@ import duckdb
 import pytest
 
 from tidewater import catalog
+from tidewater.plans.backfill import DESKTOP_USAGE_BACKFILL_SQL
 from tidewater.plans.code import (
     CODE_ACTIVITY_QUALITY_SQL,
     CODE_ACTIVITY_SQL,
@@ -121,6 +122,7 @@ CASES = [
     (catalog.details_to_fetch, DETAILS_TO_FETCH_SQL),
     (catalog.listening_charts, LISTENING_CHARTS_SQL),
     (catalog.listening_gaps, LISTENING_GAPS_SQL),
+    (catalog.desktop_usage_backfill, DESKTOP_USAGE_BACKFILL_SQL),
 ]
 
 

@@ -10,14 +10,14 @@ streams, landing, compaction) take ``work_dir`` and otherwise use the session's
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.time import utc_day_start
 from tidewater.plans import (
-    checked, code, exports, gaming, geo, incremental, insights, location, music, rebuild, refresh, screen, summary, uploads,
+    backfill, checked, code, exports, gaming, geo, incremental, insights, location, music, rebuild, refresh, screen, summary, uploads,
 )
 from tidewater.session import run_folder
 from tidewater.sinks.tables import read_table, replace_table
@@ -27,8 +27,6 @@ from tidewater.streaming import streams
 
 def day_before_latest(df: DataFrame, ts_col: str) -> str:
     """Default daily-run day: the day before the latest arrival day (whose folder it reads)."""
-    from datetime import timedelta
-
     return (date.fromisoformat(latest_day(df, ts_col)) - timedelta(days=1)).isoformat()
 
 
@@ -61,11 +59,21 @@ def app_usage_daily(spark: SparkSession, landing_dir: str, zone: str = "America/
 
 def missing_usage_days(spark: SparkSession, landing_dir: str, as_of: str | None = None) -> DataFrame:
     """Backfill list as of ``as_of`` (default: the day after the latest report arrived)."""
-    from datetime import timedelta
+    reports = read_landing(spark, landing_dir, "screen_reports")
+    return screen.missing_usage_days(read_landing(spark, landing_dir, "app_intervals"), reports, as_of or _day_after_latest(reports))
+
+
+def _day_after_latest(reports: DataFrame) -> str:
+    return (date.fromisoformat(latest_day(reports, "received_at")) + timedelta(days=1)).isoformat()
 
+
+def desktop_usage_backfill(spark: SparkSession, landing_dir: str, as_of: str | None = None, work_dir: str | None = None) -> DataFrame:
+    """Build and land the desktop reports missing as of ``as_of`` (default: the day after the latest report arrived)."""
     reports = read_landing(spark, landing_dir, "screen_reports")
-    as_of = as_of or (date.fromisoformat(latest_day(reports, "received_at")) + timedelta(days=1)).isoformat()
-    return screen.missing_usage_days(read_landing(spark, landing_dir, "app_intervals"), reports, as_of)
+    root = run_folder(spark, "desktop_usage_backfill", work_dir)
+    return backfill.desktop_usage_backfill(
+        read_landing(spark, landing_dir, "app_intervals"), reports, root, as_of or _day_after_latest(reports)
+    )
 
 
 # ---------------------------------------------------------------------- music
@@ -205,8 +213,6 @@ def _lookups(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def _after_latest_gps_day(spark: SparkSession, landing_dir: str) -> str:
     """Default ``as_of``: 00:00 UTC after the latest GPS arrival day."""
-    from datetime import timedelta
-
     return (date.fromisoformat(latest_day(_gps(spark, landing_dir), "received_at")) + timedelta(days=1)).isoformat()
 
 

@@ -12,6 +12,18 @@ from tidewater.sinks.landing import screen_body_with_processed_at, write_landing
 from tidewater.sources.bodies import decode_body
 
 
+def report_files(reports: DataFrame) -> DataFrame:
+    """The file of every accepted screen-time report: ``upload_id, user_id, received_at, folder, name, content``."""
+    return route_screen_uploads(reports, ["body"]).where("accepted").select(
+        F.col("report_id").alias("upload_id"),
+        F.lit(None).cast("string").alias("user_id"),
+        F.col("processed_at").alias("received_at"),
+        "folder",
+        F.concat(F.col("report_id").cast("string"), F.lit(".json")).alias("name"),
+        screen_body_with_processed_at(F.col("body"), F.col("processed_at")).alias("content"),
+    )
+
+
 def landing_files(csv_uploads: DataFrame, gps_uploads: DataFrame, reports: DataFrame) -> DataFrame:
     """The file of every accepted upload: ``source, upload_id, user_id, received_at, folder, name, content``.
 
@@ -29,15 +41,7 @@ def landing_files(csv_uploads: DataFrame, gps_uploads: DataFrame, reports: DataF
         F.substring_index("object_key", "/", -1).alias("name"),
         F.col("body").alias("content"),
     )
-    screen = route_screen_uploads(reports, ["body"]).where("accepted").select(
-        F.col("report_id").alias("upload_id"),
-        F.lit(None).cast("string").alias("user_id"),
-        F.col("processed_at").alias("received_at"),
-        "folder",
-        F.concat(F.col("report_id").cast("string"), F.lit(".json")).alias("name"),
-        screen_body_with_processed_at(F.col("body"), F.col("processed_at")).alias("content"),
-    )
-    sources = {"csv": csv, "gps": gps, "screen": screen}
+    sources = {"csv": csv, "gps": gps, "screen": report_files(reports)}
     files = [df.select(F.lit(source).alias("source"), *gps.columns) for source, df in sources.items()]
     return files[0].unionByName(files[1]).unionByName(files[2])
 
