@@ -1,6 +1,8 @@
 import numpy as np
 
-from tidewater.llm import url_rules
+from pyspark.sql import functions as F
+
+from tidewater.llm import decontaminate, url_rules
 from tidewater.llm.decontaminate import ItemIndex, leaked_items, whole_items
 from tidewater.llm.url_rules import judge_urls
 from tidewater.llm.vector_search import scaled, top_inner_products
@@ -91,6 +93,25 @@ def test_leaks_need_question_and_answer(spark):
     assert docs.withColumn("leaks", leaked_items(spark, table.limit(0))).where("size(leaks) > 0").count() == 0
 
 
+def test_scores_do_not_depend_on_how_items_are_dealt(spark, monkeypatch):
+    random = np.random.default_rng(8)
+    items = [*_items(random, 50), (50, " ".join(random.choice([f"w{i}" for i in range(400)], 700)), "")]
+    docs = [(i, f"{items[i][1]} {items[i][2]} x y z") for i in range(0, 51, 5)]
+    docs = spark.createDataFrame(docs, "doc_id int, text string")
+    table = spark.createDataFrame(items, "item_id long, question string, answer string")
+
+    def found():
+        rows = docs.select("doc_id", F.explode(leaked_items(spark, table)).alias("leak")).select("doc_id", "leak.*").collect()
+        return {(row.doc_id, row.item_id): round(row.score, 9) for row in rows}
+
+    index = ItemIndex(items)
+    by_one_index = {(row.doc_id, leak[0]): round(leak[1], 9) for row in docs.collect() for leak in index.leaks(row.text.encode())}
+    assert {(i, i) for i in range(0, 51, 5)} <= set(by_one_index)
+    assert found() == by_one_index
+    monkeypatch.setattr(decontaminate, "ITEMS_PER_INDEX", 12)
+    assert found() == by_one_index
+
+
 def test_a_partial_quote_of_an_item_without_answer_is_found(spark):
     items = [(key, f"{question} {answer}") for key, question, answer in _items(np.random.default_rng(5), 60)]
     words = items[7][1].split()

@@ -13,11 +13,13 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType
 
 from tidewater.llm.words import WordTable, texts_of
 
@@ -25,9 +27,11 @@ K1, B = 1.2, 0.75
 #: Share of an item's own score that a passage needs, and of the shingles of its question and answer.
 LEAST_SCORE, LEAST_OVERLAP = 0.6, 0.5
 SHINGLE = 3
-#: Items in one index; more items take more passes over the texts.
-ITEMS_PER_INDEX = 20_000
+#: Items in one index, and the words up to which they share one. Longer items have indexes of their own, for items up to
+#: 4, 16, ... times as long, so that they do not widen the passages in which short ones are looked for.
+ITEMS_PER_INDEX, SHORT_ITEM = 20_000, 64
 BLOCKS = 64
+_FOUND = "array<struct<item_id:long,score:double,question:double,answer:double>>"
 _MARKS = b".,;:!?\"'()[]"
 
 
@@ -43,9 +47,13 @@ def _shingles(words: list[bytes]) -> set[tuple]:
 
 
 class ItemIndex:
-    """Postings of all items, with the highest contribution of each word to each block of items."""
+    """Postings of its items, with the highest contribution of each word to each block of items.
 
-    def __init__(self, items: list[tuple[int, str | None, str | None]]):
+    Where these are only some of all items, ``among`` tells what the scores need to know of all: their number, their mean
+    length, and how many of them have each word.
+    """
+
+    def __init__(self, items: list[tuple[int, str | None, str | None]], among: tuple[int, float, dict[bytes, int]] | None = None):
         split = [(key, _words(question), _words(answer)) for key, question, answer in items]
         split = [item for item in split if item[1] or item[2]]
         # items of like length share a block, which keeps the bounds tight
@@ -54,15 +62,15 @@ class ItemIndex:
         self.parts = [(_shingles(question), _shingles(answer)) for _, question, answer in split]
         texts = [Counter(question + answer) for _, question, answer in split]
         lengths = np.array([sum(text.values()) for text in texts])
-        self.passage = 2 * max(64, int(lengths.max(initial=0)))
+        self.passage = 2 * max(SHORT_ITEM, int(lengths.max(initial=0)))
         self.block_of = np.arange(len(split)) * BLOCKS // max(1, len(split))
-        frequency = Counter(word for text in texts for word in text)
+        count, mean, frequency = among or (len(texts), lengths.mean() if texts else 0, Counter(word for text in texts for word in text))
         postings: dict[bytes, dict[int, float]] = defaultdict(dict)
         for at, text in enumerate(texts):
             scores = {}
             for word, times in text.items():
-                rarity = np.log(1 + (len(texts) - frequency[word] + 0.5) / (frequency[word] + 0.5))
-                scores[word] = rarity * times * (K1 + 1) / (times + K1 * (1 - B + B * lengths[at] / lengths.mean()))
+                rarity = np.log(1 + (count - frequency[word] + 0.5) / (frequency[word] + 0.5))
+                scores[word] = rarity * times * (K1 + 1) / (times + K1 * (1 - B + B * lengths[at] / mean))
             own = sum(scores.values())
             for word, score in scores.items():
                 postings[word][at] = score / own
@@ -150,21 +158,45 @@ def _shingles_of_all(words: list[bytes]) -> set[tuple]:
     return {s for size in range(1, SHINGLE + 1) for s in zip(*(words[i:] for i in range(size)))}
 
 
+@F.arrow_udf(ArrayType(BinaryType()))
+def _item_words(question: pa.Array, answer: pa.Array) -> pa.Array:
+    both = zip(texts_of(question), texts_of(answer))
+    return pa.array([_words(first) + _words(second) for first, second in both], pa.list_(pa.binary()))
+
+
+def item_searches(spark: SparkSession, items: DataFrame, text: str = "text") -> list[Column]:
+    """One column for each index of test items, with those it finds in each whole text: see ``leaked_items``.
+
+    How the items are dealt over indexes changes no score.
+    """
+    kept = items.select(F.col("item_id").cast("long"), "question", "answer").where("item_id is not null").distinct()
+    words = _item_words(F.col("question").cast("binary"), F.col("answer").cast("binary"))
+    kept = kept.withColumn("words", words).withColumn("length", F.size("words")).where("length > 0")
+    kept = kept.withColumn("size", F.ceil(F.log(4.0, F.greatest(F.col("length") / SHORT_ITEM, F.lit(1.0)))))
+    sizes = kept.groupBy("size").agg(F.count("*").alias("items"), F.sum("length").alias("words")).orderBy("size").collect()
+    parts = [(row.size, group, -(-row["items"] // ITEMS_PER_INDEX)) for row in sizes for group in range(-(-row["items"] // ITEMS_PER_INDEX))]
+    count = sum(row["items"] for row in sizes)
+    having = kept.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
+    found = []
+    for size, group, groups in parts:
+        part = kept.where((F.col("size") == size) & (F.pmod(F.xxhash64("item_id"), F.lit(groups)) == group))
+        among = None
+        if len(parts) > 1:
+            own = part.select(F.explode("words").alias("word")).distinct()
+            among = count, sum(row["words"] for row in sizes) / count, {bytes(word): n for word, n in having.join(own, "word").collect()}
+        index = ItemIndex([tuple(row) for row in part.select("item_id", "question", "answer").collect()], among)
+        found.append(_search_udf(spark.sparkContext.broadcast(index), _FOUND)(F.col(text).cast("binary")))
+    return found
+
+
 def leaked_items(spark: SparkSession, items: DataFrame, text: str = "text") -> Column:
     """Column with the test items found in each whole text, an array of item_id, score, question and answer.
 
     ``items`` has item_id, question and answer; a part that is null or empty counts as found, and items without any word
-    or without an id are left out. A null text holds nothing.
+    or without an id are left out. A null text holds nothing. Each task holds all indexes; where they are many,
+    ``item_searches`` gives one at a time.
     """
-    kept = items.select(F.col("item_id").cast("long"), "question", "answer").where("item_id is not null").distinct()
-    groups = -(-kept.count() // ITEMS_PER_INDEX)
-    kind = "array<struct<item_id:long,score:double,question:double,answer:double>>"
-    found = F.array().cast(kind)
-    for group in range(groups):
-        part = kept.where(F.pmod(F.xxhash64("item_id"), F.lit(groups)) == group)
-        shared = spark.sparkContext.broadcast(ItemIndex([tuple(row) for row in part.collect()]))
-        found = F.concat(found, _search_udf(shared, kind)(F.col(text).cast("binary")))
-    return found
+    return F.concat(F.array().cast(_FOUND), *item_searches(spark, items, text))
 
 
 def _search_udf(shared, kind: str):
@@ -190,4 +222,6 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     items = whole_items(spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    return docs.select("doc_id", F.inline(leaked_items(spark, items)))
+    # a pass for each index, so that a task holds only one
+    passes = [docs.select("doc_id", F.inline(search)) for search in item_searches(spark, items)]
+    return reduce(DataFrame.unionAll, passes or [docs.select("doc_id", F.inline(F.array().cast(_FOUND)))])
