@@ -41,3 +41,18 @@ def test_each_body_is_parsed_once(spark, data_dir, job):
 def test_each_export_is_split_into_lines_once(spark, data_dir):
     plan = catalog.health_metrics(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("split(") <= 3
+
+
+@pytest.mark.parametrize(
+    "job,unused",
+    [
+        (catalog.artists_to_refresh, "available_markets"),
+        (catalog.geohash_cells, "battery_level"),
+        (catalog.geocache_stats, "battery_level"),
+        (catalog.code_activity, "first(files"),
+        (catalog.play_history, "available_markets, available_markets#"),
+    ],
+    ids=lambda value: getattr(value, "__name__", None),
+)
+def test_rows_are_narrow_before_one_is_picked_per_key(spark, data_dir, job, unused):
+    assert unused not in job(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()

@@ -255,7 +255,8 @@ def geocache_stats(spark: SparkSession, landing_dir: str, day: str | None = None
     day = day or latest_day(_gps(spark, landing_dir), "received_at")
     at = utc_day_start(day)
     cache = geo.geocache_build(_lookups(spark, landing_dir), before=at)
-    fixes = location.location_fixes(_gps(spark, landing_dir)).where(F.col("date") == F.lit(day).cast("date"))
+    fixes = location.location_fixes(_gps(spark, landing_dir), ["timestamp", "latitude", "longitude"])
+    fixes = fixes.where((F.col("timestamp") >= at) & (F.col("timestamp") < at + F.expr("INTERVAL 1 DAY")))
     return geo.geocache_stats(cache, fixes.select("latitude", "longitude").distinct(), at)
 
 

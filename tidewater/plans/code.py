@@ -50,13 +50,14 @@ def commit_shas(event_type, payload):
 
 def commit_stats(commits: DataFrame) -> DataFrame:
     """One row per (repo, sha) of landed commit lookups (repeats are exact copies)."""
-    return commits.dropDuplicates(["repo", "sha"]).select(
+    counted = commits.select(
         F.col("repo").alias("target_repo"),
         F.col("sha").alias("commit_sha"),
         F.col("stats.additions").alias("code_additions"),
         F.col("stats.deletions").alias("code_deletions"),
         F.size("files").cast("long").alias("number_of_changed_files"),
     )
+    return counted.dropDuplicates(["target_repo", "commit_sha"])
 
 
 def code_activity(events: DataFrame, commits: DataFrame) -> DataFrame:

@@ -61,11 +61,11 @@ def address_components(lookups: DataFrame) -> DataFrame:
 def exact_addresses(lookups: DataFrame, before: Column | None = None) -> DataFrame:
     """Per exact coordinate, the first result of its latest successful reverse lookup."""
     latest = last_per_key(
-        reverse_ok(lookups, before).select("latitude", "longitude", "requested_at", "lookup_id", "results"),
+        reverse_ok(lookups, before).select("latitude", "longitude", "requested_at", "lookup_id", F.get("results", F.lit(0)).alias("result")),
         ["latitude", "longitude"],
         ["requested_at", "lookup_id"],
     )
-    return latest.select("latitude", "longitude", "requested_at", "lookup_id", *pivot_address(F.get(F.col("results"), 0), False))
+    return latest.select("latitude", "longitude", "requested_at", "lookup_id", *pivot_address(F.col("result"), False))
 
 
 def geocache_build(lookups: DataFrame, before: Column | None = None) -> DataFrame:
@@ -73,8 +73,10 @@ def geocache_build(lookups: DataFrame, before: Column | None = None) -> DataFram
     ok = reverse_ok(lookups, before).withColumn(
         "geohash", gh.geohash("latitude", "longitude", CACHE_PRECISION)
     )
+    first = F.get("results", F.lit(0))
+    ok = ok.withColumn("place", F.struct(first["formatted_address"].alias("formatted_address"), first["place_id"].alias("place_id")))
     latest = last_per_key(
-        ok.select("geohash", "latitude", "longitude", "requested_at", "lookup_id", "results"),
+        ok.select("geohash", "latitude", "longitude", "requested_at", "lookup_id", "place.*"),
         ["geohash"],
         ["requested_at", "lookup_id"],
     )
@@ -82,8 +84,8 @@ def geocache_build(lookups: DataFrame, before: Column | None = None) -> DataFram
         "geohash",
         F.col("latitude").alias("lat"),
         F.col("longitude").alias("lng"),
-        F.get(F.col("results"), 0)["formatted_address"].alias("formatted_address"),
-        F.get(F.col("results"), 0)["place_id"].alias("place_id"),
+        "formatted_address",
+        "place_id",
         F.col("requested_at").alias("cached_at"),
         (F.col("requested_at") + F.expr(CACHE_TTL)).alias("expires_at"),
     )

@@ -114,11 +114,16 @@ def feature_candidates(uploads: DataFrame) -> DataFrame:
     )
 
 
-def location_fixes(uploads: DataFrame) -> DataFrame:
-    """Valid fixes, one per device and fix time: the first candidate by arrival wins."""
+def location_fixes(uploads: DataFrame, columns: Sequence[str] = FIX_COLUMNS) -> DataFrame:
+    """Valid fixes, one per device and fix time: the first candidate by arrival wins.
+
+    Only the ``columns`` asked for are parsed and shuffled.
+    """
     valid = feature_candidates(uploads).where(F.col("reason").isNull())
     order = ["received_at", "upload_id", "position"]
-    return first_per_key(valid.select(*FIX_COLUMNS, *order), ["device_id", "timestamp"], order).select(*FIX_COLUMNS)
+    key = ["device_id", "timestamp"]
+    rest = [column for column in columns if column not in key]
+    return first_per_key(valid.select(*key, *rest, *order), key, order).select(*columns)
 
 
 def location_history(uploads: DataFrame, lookups: DataFrame) -> DataFrame:
@@ -173,7 +178,7 @@ def location_quality(uploads: DataFrame, lookups: DataFrame) -> DataFrame:
 
 def distinct_coordinates(uploads: DataFrame) -> DataFrame:
     """Distinct (latitude, longitude) of the location table with the number of fixes at each."""
-    return location_fixes(uploads).groupBy("latitude", "longitude").agg(F.count(F.lit(1)).alias("points"))
+    return location_fixes(uploads, ["latitude", "longitude"]).groupBy("latitude", "longitude").agg(F.count(F.lit(1)).alias("points"))
 
 
 # Reference SQL (DuckDB dialect, tables as views) for gps_upload_summary.

@@ -73,6 +73,7 @@ def flatten_polls(polls: DataFrame) -> DataFrame:
         "account_id", "polled_at", "poll_id", F.posexplode("items").alias("item_pos", "item")
     )
     t = F.col("item.track")
+    markets = t["album"]["available_markets"]
     return items.select(
         "account_id",
         "polled_at",
@@ -87,7 +88,7 @@ def flatten_polls(polls: DataFrame) -> DataFrame:
         t["artists"].alias("artists"),
         t["album"]["name"].alias("album_name"),
         t["album"]["release_date"].alias("song_release_date"),
-        t["album"]["available_markets"].alias("available_markets"),
+        F.when(markets.isNotNull(), F.size(markets)).cast("long").alias("no_of_available_markets"),
         t["album"]["album_type"].alias("album_type"),
         t["album"]["total_tracks"].alias("total_tracks"),
     )
@@ -100,7 +101,6 @@ def distinct_plays(polls: DataFrame) -> DataFrame:
     """
     flat = first_per_key(flatten_polls(polls), PLAY_KEY, PLAY_ORDER)
     played_at = iso_instant("played_at_text")
-    markets = F.col("available_markets")
     return flat.select(
         "account_id",
         surrogate_key("played_at_text", "song_id").alias("play_history_id"),
@@ -115,7 +115,7 @@ def distinct_plays(polls: DataFrame) -> DataFrame:
         "popularity_points_by_spotify",
         "is_explicit",
         "song_release_date",
-        F.when(markets.isNotNull(), F.size(markets)).cast("long").alias("no_of_available_markets"),
+        "no_of_available_markets",
         "album_type",
         "total_tracks",
         "played_at_text",
@@ -169,9 +169,10 @@ def play_history_for_day(polls: DataFrame, day: str) -> DataFrame:
 
 
 def _play_artists(polls: DataFrame) -> DataFrame:
-    plays = distinct_plays(polls)
-    ids = F.array_distinct(F.filter("artist_ids", lambda i: i.isNotNull() & (i != "")))
-    return plays.select("played_date", F.explode(ids).alias("artist_id"))
+    ids = F.array_distinct(F.filter(F.transform("artists", lambda a: a["id"]), lambda i: i.isNotNull() & (i != "")))
+    mentions = flatten_polls(polls).select(*PLAY_KEY, *PLAY_ORDER, ids.alias("artist_ids"))
+    plays = first_per_key(mentions, PLAY_KEY, PLAY_ORDER)
+    return plays.select(utc_date(iso_instant("played_at_text")).alias("played_date"), F.explode("artist_ids").alias("artist_id"))
 
 
 def artists_to_refresh(polls: DataFrame) -> DataFrame:
