@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from tidewater.llm.pieces import PieceEncoder, encode_pieces, piece_digests
-from tidewater.llm.token_files import EliasFano, TokenFile, read_token_files, write_token_files
+from tidewater.llm.token_files import EliasFano, TokenFile, read_token_files, word_encoder, write_token_files
 
 
 @pytest.mark.parametrize("values", [[], [0], [7], [0, 0, 3, 3, 900, 2**40], list(range(0, 5000, 3)), [5] * 600])
@@ -36,6 +36,32 @@ def test_token_files_hold_what_the_library_encodes(spark, texts, tokenizers_dir,
     assert [(key, ids.tolist()) for key, ids in found] == contents
 
 
+def test_words_of_latin_letters_go_straight_to_the_model(tokenizers_dir, monkeypatch):
+    import tokenizers
+
+    path = os.path.join(tokenizers_dir, "word_bpe_49k.json")
+    library = tokenizers.Tokenizer.from_file(path)
+
+    class Counted:
+        whole_way: list[str] = []
+
+        def __getattr__(self, name):
+            return getattr(library, name)
+
+        def encode(self, text, **options):
+            self.whole_way.append(text)
+            return library.encode(text, **options)
+
+    monkeypatch.setattr(tokenizers, "Tokenizer", type("Tokenizer", (), {"from_file": staticmethod(lambda _: Counted())}))
+    word_encoder.cache_clear()
+    table = word_encoder(path, "<u2")
+    word_encoder.cache_clear()
+    plain = ["Straße", "niño,", "ÉTÉ!!", "mot***", "well.", "ª", "ﬁn", "İx", "don't.", "e\u0301a", "a<|endoftext|>.", "Σας", "x1..."]
+    for word in plain:
+        assert table[word.encode()] == np.array(library.encode(word, add_special_tokens=False).ids, "<u2").tobytes(), word
+    assert not {"Straße", "niño", "niño,", "ÉTÉ", "ÉTÉ!!", "mot", "mot***", "well", "well."} & set(Counted.whole_way)
+
+
 def test_an_empty_table_gives_no_token_files(spark, texts, tokenizers_dir, work_dir):
     path = os.path.join(tokenizers_dir, "word_bpe_49k.json")
     assert write_token_files(texts.limit(0), path, f"file://{work_dir}", end_id=2).count() == 0

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import json
 import os
+import string
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -40,6 +41,9 @@ BYTES_PER_FILE = 32 << 20
 SELECT_STEP = 256
 #: Ids that a reading task holds at a time.
 IDS_PER_READ = 2 << 20
+#: Letters below this code point never combine with the letter before them; above it, words take the tokenizer's whole way.
+LATIN_END = 0x250
+SIGNS = string.punctuation.encode()
 _ONES = np.array([bin(b).count("1") for b in range(256)], np.uint8)
 
 
@@ -196,22 +200,37 @@ class _Writer:
 def word_encoder(path: str, id_type: str) -> WordTable:
     """Ids of each word under a tokenizer that drops white space and never joins words across it.
 
-    A letter and a closing full stop or comma are always apart, so the stem is looked up on its own. Plain
-    lower-case words skip the normalizer, which leaves them as they are.
+    Letters and the signs after them are always apart, so both are looked up on their own. Words of Latin letters go
+    straight to the model, spelled as the tokenizer's normalizer and pre-tokenizer spell each letter; all others take
+    the tokenizer's whole way.
     """
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    model = tokenizer.model
+    tokenize = tokenizer.model.tokenize
+    codes = {i: np.array([i], id_type).tobytes() for i in tokenizer.get_vocab().values()}
+    letters = {}
+    for letter in filter(str.isalpha, map(chr, range(LATIN_END))):
+        if not tokenizer.normalizer or not tokenizer.pre_tokenizer:
+            break
+        pieces = tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(letter))
+        if len(pieces) == 1:  # a letter that becomes several pieces would cut its word
+            letters[letter] = pieces[0][0]
 
     def ids_of(word: bytes) -> bytes:
-        if len(word) > 1 and word[-1:] in (b".", b",") and word[-2:-1].isalpha():
-            return table[word[:-1]] + table[word[-1:]]
-        if word.isalpha() and word.isascii():
-            ids = [token.id for token in model.tokenize(word.lower().decode())]
-        else:
-            ids = tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
-        return np.array(ids, id_type).tobytes()
+        stem = word.rstrip(SIGNS)
+        try:
+            spelled = "".join([letters[letter] for letter in stem.decode()])
+        except (KeyError, UnicodeDecodeError):
+            if len(word) > 1 and word[-1:] in (b".", b",") and word[-2:-1].isalpha():
+                return table[word[:-1]] + table[word[-1:]]
+            spelled = ""
+        if spelled and stem != word:
+            return table[stem] + table[word[len(stem) :]]
+        if spelled:
+            return b"".join([codes[token.id] for token in tokenize(spelled)])
+        ids = tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
+        return b"".join([codes[i] for i in ids])
 
     table = WordTable(ids_of, 600_000)
     return table
