@@ -64,6 +64,15 @@ def test_tables_from_files_equal_tables_from_uploads(spark, work_dir):
     assert Counter(map(tuple, rebuild.rebuild_from_files(spark, work_dir).collect())) == rows
 
 
+def test_landed_files_are_opened_by_tasks_and_not_listed_first(spark, work_dir):
+    rebuild.land_and_register(*_uploads(spark), work_dir)
+    landed = rebuild.landed_uploads(spark, work_dir, "csv")
+    assert not [file for file in landed.inputFiles() if f"/{rebuild.LANDED}/" in file]
+    assert sorted((r.upload_id, r.path.split("/")[0]) for r in landed.collect()) == [
+        (1, "health"), (2, "health"), (3, "Health"), (4, "workout"), (5, "workout"),
+    ]
+
+
 def test_every_row_is_in_its_table_or_in_quarantine(spark, work_dir):
     polls = [(1, "acc", ts("2024-03-26T12:00:00Z"), "k", [
         ("2024-03-26T10:00:00Z", track("good")), ("2024-03-26T10:05:00Z", track("both", duration_ms=None, popularity=101)),
