@@ -223,3 +223,17 @@ def test_plays_behind_the_watermark_are_brought_back(spark, work_dir):
     emitted = spark.read.parquet(f"{work_dir}/out")
     late = streams.late_plays(spark.read.parquet(f"{landing}/listen_polls.parquet"), emitted)
     assert emitted.count() == 2 and [r.played_at_text for r in late.collect()] == ["2024-08-01T09:30:00Z"]
+
+
+def test_upsert_writes_merged_rows_once(spark, work_dir, monkeypatch):
+    from pyspark.sql import DataFrameWriter
+
+    written, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path, *a, **b: written.append(path) or write(self, path, *a, **b))
+    path, columns = f"{work_dir}/t", "k int, day string, v string"
+    upsert(spark.createDataFrame([(1, "a", "old"), (2, "a", "old"), (3, "b", "old")], columns), path, ["k"], ["day"])
+    assert len(written) == 1
+    outcome = upsert(spark.createDataFrame([(2, "a", "new"), (4, "c", "new")], columns), path, ["k"], ["day"])
+    assert (outcome.inserted, outcome.replaced, len(written)) == (1, 1, 3)  # the batch, then the touched partitions
+    rows = {tuple(r) for r in read_table(spark, path).select("k", "day", "v").collect()}
+    assert rows == {(1, "a", "old"), (2, "a", "new"), (3, "b", "old"), (4, "c", "new")}

@@ -84,11 +84,9 @@ def code_activity(events: DataFrame, commits: DataFrame) -> DataFrame:
         ["target_repo", "commit_sha"],
         {"code_additions": 0, "code_deletions": 0, "number_of_changed_files": 0},
     )
-    keyed = with_stats.withColumn(
-        "primary_key",
-        F.md5(F.concat(F.date_format("date", "yyyy-MM-dd"), F.col("id"), F.coalesce("commit_sha", F.lit("none")))),
-    )
-    latest = last_per_key(keyed, ["primary_key"], ["created_at", "fetched_at"])
+    # Hashed only after the shuffle: the text repeats other columns and compresses well, its hash does not.
+    key = F.concat(F.date_format("date", "yyyy-MM-dd"), F.col("id"), F.coalesce("commit_sha", F.lit("none")))
+    latest = last_per_key(with_stats.withColumn("_key", key), ["_key"], ["created_at", "fetched_at"])
     return latest.select(
         "date",
         "created_at",
@@ -101,7 +99,7 @@ def code_activity(events: DataFrame, commits: DataFrame) -> DataFrame:
         F.col("code_additions").cast("long"),
         F.col("code_deletions").cast("long"),
         F.col("number_of_changed_files").cast("long"),
-        "primary_key",
+        F.md5("_key").alias("primary_key"),
     )
 
 
